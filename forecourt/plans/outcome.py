@@ -1,0 +1,57 @@
+"""How a load went, stage by stage."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from forecourt.frames import from_records
+from forecourt.quality.evaluation import CheckResult, QualityError, Status
+
+STAGES = ("ingest", "lookups", "snapshot", "silver", "star", "marts", "revenue_check", "audits", "gate")
+
+_SCHEMA = "stage_no int, stage string, status string, row_count bigint, checks bigint, failed bigint, warned bigint"
+
+
+@dataclass(frozen=True)
+class StageOutcome:
+    """The number of rows in what a stage published, and the results of its checks."""
+
+    row_count: int
+    results: list[CheckResult]
+
+    @property
+    def failed_checks(self) -> list[str]:
+        return [result.check_name for result in self.results if result.failed]
+
+
+@dataclass(frozen=True)
+class LoadOutcome:
+    """The outcomes of the stages that ran, by name. The others were skipped."""
+
+    stages: dict[str, StageOutcome]
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """One row for each of `STAGES`."""
+        rows = [{"stage_no": number, "stage": name, **self._summary(name)} for number, name in enumerate(STAGES, 1)]
+        return from_records(spark, rows, _SCHEMA)
+
+    def _summary(self, name: str) -> dict:
+        if name not in self.stages:
+            return {"status": "skipped"}
+        stage = self.stages[name]
+        return {
+            "status": "failed" if stage.failed_checks else "ok",
+            "row_count": stage.row_count,
+            "checks": len(stage.results),
+            "failed": len(stage.failed_checks),
+            "warned": sum(result.status is Status.WARN for result in stage.results),
+        }
+
+
+class StageFailed(QualityError):
+    """The checks of a stage stopped a load. ``outcome`` tells how far it came."""
+
+    def __init__(self, stage: str, outcome: LoadOutcome):
+        self.stage = stage
+        self.outcome = outcome
+        super().__init__(f"Stage {stage} failed its checks: {', '.join(outcome.stages[stage].failed_checks)}")
