@@ -9,7 +9,6 @@ from forecourt.functions.money import exceeds_tolerance, to_money
 from forecourt.functions.text import normalize_upper
 from forecourt.functions.times import month_key
 from forecourt.operators.components import connected_components, links_by_shared_value
-from forecourt.operators.joins import lookup_join
 from forecourt.operators.reconcile import reconcile_totals, side_by_side
 from forecourt.operators.versions import drop_null_keys
 from forecourt.settings import DEFAULTS
@@ -58,7 +57,8 @@ def customer_identity_groups(raw_customers: DataFrame) -> DataFrame:
         links_by_shared_value(versions, "customer_id", ["name", trait]) for trait in ("address", "dealership_id")
     )
     groups = connected_components(same_address.union(same_dealership)).withColumnRenamed("node", "customer_id")
-    return lookup_join(versions.select("customer_id").distinct(), groups, "customer_id").select(
+    customer_ids = versions.select("customer_id").distinct()
+    return customer_ids.join(groups, "customer_id", "left").select(
         "customer_id",
         F.coalesce("component", "customer_id").alias("group_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),

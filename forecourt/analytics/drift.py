@@ -5,11 +5,12 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.frames import Tables, from_records, union_all
-from forecourt.functions.times import BEGINNING, local_time, modified_at
+from forecourt.analytics.timeliness import change_times
+from forecourt.frames import Tables, from_records
+from forecourt.functions.times import BEGINNING, local_time
 from forecourt.operators.joins import lookup_join
 from forecourt.settings import DEFAULTS
-from forecourt.sources.schemas import ENTITIES, SOURCE_TABLES
+from forecourt.sources.schemas import SOURCE_TABLES
 
 # The values of a sale that reports are built on. A change in any other column restates nothing.
 REPORTED_VALUES = ("amount_paid", "list_price", "segment", "region", "month")
@@ -21,15 +22,7 @@ def missed_rows(source: Tables, last_load: datetime | date, lookback: timedelta
     Their newest version arrived after that load, yet is older than the table's load limit.
     """
     was_loaded = F.col("arrived_at") < local_time(last_load)
-    versions = union_all(
-        source[entity.source].select(
-            F.lit(entity.source).alias("table_name"),
-            F.col(entity.key).alias("id"),
-            F.when(was_loaded, modified_at()).alias("stored"),
-            modified_at().alias("modified"),
-        )
-        for entity in ENTITIES
-    ).where(F.isnotnull("id"))
+    versions = change_times(source).withColumn("stored", F.when(was_loaded, F.col("modified_at")))
     marks = dict(versions.groupBy("table_name").agg(F.max("stored")).collect())
     limits = from_records(
         versions.sparkSession,
@@ -37,7 +30,7 @@ def missed_rows(source: Tables, last_load: datetime | date, lookback: timedelta
         "table_name string, load_limit timestamp_ntz",
     )
     newest = versions.groupBy("table_name", "id").agg(
-        F.max("stored").alias("stored_modified_at"), F.max("modified").alias("source_modified_at")
+        F.max("stored").alias("stored_modified_at"), F.max("modified_at").alias("source_modified_at")
     )
     stored, in_source = F.col("stored_modified_at"), F.col("source_modified_at")
     problem = F.when(stored.isNull(), "missing").when(stored < in_source, "stale")
@@ -51,9 +44,8 @@ def missed_rows(source: Tables, last_load: datetime | date, lookback: timedelta
 def restated_sales(old_fact: DataFrame, new_fact: DataFrame) -> DataFrame:
     """The sales that a rebuild of the fact has ``added`` or ``restated``, with their values before and after."""
     values = F.struct(*REPORTED_VALUES)
-    pairs = lookup_join(
-        new_fact.select("sale_id", values.alias("new")), old_fact.select("sale_id", values.alias("old")), "sale_id"
-    )
+    old, new = old_fact.select("sale_id", values.alias("old")), new_fact.select("sale_id", values.alias("new"))
+    pairs = new.join(old, "sale_id", "left")
     return pairs.where(~F.col("new").eqNullSafe(F.col("old"))).select(
         "sale_id",
         F.when(F.isnull("old"), "added").otherwise("restated").alias("change"),

@@ -1,10 +1,12 @@
 """What changes of list prices and price bands do to the picture that the fact gives."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import money_sum, to_money
-from forecourt.functions.times import modified_at
+from forecourt.functions.times import local_time, modified_at
 from forecourt.operators.as_of import as_of_join
 from forecourt.operators.bands import band_join, bands_containing
 from forecourt.operators.joins import lookup_join
@@ -12,23 +14,29 @@ from forecourt.operators.versions import dedup_latest
 from forecourt.sources.schemas import VEHICLES
 
 
-def priced_at_sale_time(fact: DataFrame, raw_vehicles: DataFrame, price_bands: DataFrame) -> DataFrame:
-    """Each sale with the list price and segment of the moment it was made, beside those of the fact.
+def priced_at_sale_time(
+    sales: DataFrame, dim_vehicle: DataFrame, raw_vehicles: DataFrame, price_bands: DataFrame
+) -> DataFrame:
+    """Each sale with the list price and segment of the moment it was made, beside today's.
 
     The raw vehicles are needed because only they still hold the earlier prices.
     """
-    versions = raw_vehicles.select(*VEHICLES.columns, modified_at().alias("modified_at"))
-    prices = dedup_latest(versions, ["vehicle_id", "modified_at"]).withColumn("price_then", to_money("list_price"))
-    sales = fact.withColumnsRenamed({"list_price": "price_now", "segment": "segment_now"}).select(
-        "sale_id", "vehicle_id", "sold_at", "amount_paid", "price_now", "segment_now"
+    # Today's values travel with every earlier price, and with an entry before all of them that has no
+    # price. The sales then get both kinds in one join.
+    dawn = local_time(datetime.min)
+    today = dim_vehicle.select("vehicle_id", "list_price", "segment").toDF("vehicle_id", "price_now", "segment_now")
+    history = lookup_join(_price_history(raw_vehicles), today, "vehicle_id").unionByName(
+        today.withColumn("since", dawn), allowMissingColumns=True
     )
+    dated = sales.select("sale_id", "vehicle_id", "sold_at", "amount_paid", F.coalesce("sold_at", dawn).alias("at"))
+    priced = as_of_join(dated, history, ["vehicle_id"], "at", "since", ["price_then", "price_now", "segment_now"])
 
     def in_force(band: Column) -> Column:
         sold_at = F.col("sold_at")
         return (band.published_at <= sold_at) & (band.superseded_at.isNull() | (sold_at < band.superseded_at))
 
     segmented = band_join(
-        as_of_join(sales, prices, ["vehicle_id"], "sold_at", "modified_at", ["price_then"]),
+        priced,
         lookup_join(price_bands, _editions(price_bands), "published_at"),
         "price_then",
         "min_price",
@@ -56,7 +64,7 @@ def edition_impact(vehicles: DataFrame, sales: DataFrame, price_bands: DataFrame
     compared over those few pools, and not over the catalogue.
     """
     sold = sales.groupBy("vehicle_id").agg(F.count("*").alias("sales_count"), F.sum("amount_paid").alias("revenue"))
-    catalogue = lookup_join(vehicles.select("vehicle_id", "list_price", F.lit(1).alias("vehicles")), sold, "vehicle_id")
+    catalogue = vehicles.withColumn("vehicles", F.lit(1)).join(sold, "vehicle_id", "left")
     bands = price_bands.select("segment_order", "segment", "published_at", "min_price", "max_price")
     totals = [
         F.sum("vehicles").alias("vehicles"),
@@ -79,6 +87,13 @@ def edition_impact(vehicles: DataFrame, sales: DataFrame, price_bands: DataFrame
     )
 
 
+def _price_history(raw_vehicles: DataFrame) -> DataFrame:
+    """Each price that a vehicle has had, and ``since`` when. Ties are broken as in the silver layer."""
+    versions = raw_vehicles.select(*VEHICLES.columns, modified_at().alias("since"))
+    chosen = dedup_latest(versions, ["vehicle_id", "since"], modified="since")
+    return chosen.select("vehicle_id", "since", to_money("list_price").alias("price_then"))
+
+
 def _editions(price_bands: DataFrame) -> DataFrame:
     """When each edition was published and superseded. There are only as many as people have written."""
     following = F.lead("published_at").over(Window.orderBy("published_at"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import TOTAL, money_ratio, money_sum
+from forecourt.models.marts import sales_volume
 from forecourt.operators.joins import flatten_hierarchy, lookup_join
 from forecourt.operators.periods import latest_period, previous
 from forecourt.operators.ranking import top_k_with_ties
@@ -30,13 +31,13 @@ def seller_daily_sales(sales: DataFrame, sellers: DataFrame) -> DataFrame:
     daily = (
         sales.where(F.isnotnull("sold_at"))
         .groupBy("seller_id", F.col("sold_at").cast("date").alias("sold_on"))
-        .agg(F.count("*").alias("sales_count"), money_sum("amount_paid").alias("revenue"))
+        .agg(*sales_volume())
     )
     month_so_far = Window.partitionBy("seller_id", F.trunc("sold_on", "month")).orderBy("sold_on")
-    running = daily.withColumn("month_to_date", F.sum("revenue").over(month_so_far).cast(TOTAL))
-    return lookup_join(running, sellers, "seller_id", ["seller"]).select(
-        "seller_id", "sold_on", "seller", "sales_count", "revenue", "month_to_date"
-    )
+    month_to_date = F.sum("revenue").over(month_so_far).cast(TOTAL).alias("month_to_date")
+    # No seller has more rows than there are days, so the join and the window can share one shuffle.
+    named = daily.join(sellers, "seller_id", "left")
+    return named.select("seller_id", "sold_on", "seller", "sales_count", "revenue", month_to_date)
 
 
 def segment_contributions(fact: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.keys import concat_strict
 from forecourt.functions.money import money_sum
-from forecourt.operators.joins import lookup_join, orphans
+from forecourt.operators.joins import orphans
 from forecourt.operators.reconcile import reconcile_by_key, reconcile_counts, reconcile_totals
 
 
@@ -38,7 +38,7 @@ def customer_spend(sales: DataFrame, customer_totals: DataFrame, tolerance: Deci
 def vehicle_max_price(vehicles: DataFrame, sales: DataFrame, purchase_list: DataFrame, tolerance: Decimal) -> DataFrame:
     """The highest amount paid for each vehicle name against the purchase list's, which must know the name."""
     by_id = sales.groupBy("vehicle_id").agg(F.max("amount_paid").alias("highest"))
-    actual = lookup_join(vehicles, by_id, "vehicle_id").groupBy("vehicle").agg(F.max("highest").alias("actual_max"))
+    actual = vehicles.join(by_id, "vehicle_id", "left").groupBy("vehicle").agg(F.max("highest").alias("actual_max"))
     reported = purchase_list.groupBy("vehicle").agg(F.max("amount_paid").alias("reported_max"))
     return reconcile_by_key(actual, reported, "vehicle", tolerance, missing="flag")
 

@@ -1,6 +1,6 @@
 """The models of each layer: what they are called, what they read and how they are stored."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -97,16 +97,23 @@ RECONCILIATIONS = (
     ),
 )
 
+# Computed for its check alone, and never published.
+REVENUE_GAPS = _amount_audit("revenue_gaps", audits.monthly_revenue, "fact_sales", "mart_monthly_summary")
+
 GOLD = (*DIMENSIONS, FACT, *MARTS)
 AUDITS = (*ORPHAN_AUDITS, *RECONCILIATIONS)
-MODELS = {model.name: model for model in (*SILVER, *GOLD, *AUDITS)}
+MODELS = {model.name: model for model in (*SILVER, *GOLD, *AUDITS, REVENUE_GAPS)}
+
+
+def names_of(models: Iterable[Model]) -> tuple[str, ...]:
+    """The names of models, in their order."""
+    return tuple(model.name for model in models)
 
 
 class DerivedTables:
     """Every table of the warehouse, computed straight from a source when it is asked for.
 
-    This answers a single question without loading a warehouse. Spark leaves out the columns and
-    lookups that the question does not need.
+    This answers a single question without loading a warehouse.
     """
 
     def __init__(self, source: Tables, settings: Settings = DEFAULTS):
@@ -119,6 +126,11 @@ class DerivedTables:
             self._frames[name] = MODELS[name].build(self, self._settings) if name in MODELS else self._source[name]
         return self._frames[name]
 
+    def without_geography(self) -> "DerivedTables":
+        """Leave the geography out of the fact. That saves three joins, and no mart or analysis reads it."""
+        self._frames[FACT.name] = fact.priced(self["silver_sales"], self["dim_vehicle"])
+        return self
+
     def sharing(self, *names: str) -> "DerivedTables":
         """Compute the named tables now, once, because many others are about to read them."""
         for name in names:

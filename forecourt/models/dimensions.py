@@ -25,7 +25,9 @@ def city(cities: DataFrame, states: DataFrame) -> DataFrame:
 
 def dealership(dealerships: DataFrame, cities: DataFrame, states: DataFrame) -> DataFrame:
     """Dealerships with their city, state and region."""
-    located = flatten_hierarchy(dealerships, (cities, "city_id", ["city", "state_id"]), (states, "state_id", _STATE_COLUMNS))
+    located = flatten_hierarchy(
+        dealerships, (cities, "city_id", ["city", "state_id"]), (states, "state_id", _STATE_COLUMNS)
+    )
     return _dimension(located, "dealership", "city", *_STATE_COLUMNS)
 
 

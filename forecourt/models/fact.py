@@ -51,15 +51,17 @@ def enrich(
     The geography tables are joined one by one. Spark knows the size of each from its files and
     broadcasts it, whereas it would shuffle all sales before it learned the size of their join.
     """
-    priced = lookup_join(
-        silver_sales, dim_vehicle, "vehicle_id", ["list_price", "standard_type", "segment", "segment_order"]
-    )
     located = flatten_hierarchy(
-        priced,
+        priced(silver_sales, dim_vehicle),
         (dealerships, "dealership_id", ["city_id"]),
         (cities, "city_id", ["state_id"]),
         (states, "state_id", ["region", "region_order"]),
     )
-    return located.withColumnsRenamed({"region_order": "region_id", "segment_order": "segment_id"}).withColumns(
-        {"quantity": F.lit(1), **discount_measures("list_price", "amount_paid")}
-    )
+    return located.withColumnRenamed("region_order", "region_id").withColumn("quantity", F.lit(1))
+
+
+def priced(silver_sales: DataFrame, dim_vehicle: DataFrame) -> DataFrame:
+    """Add the part of the fact that comes from the vehicle: list price, discount, segment and type."""
+    vehicles = dim_vehicle.withColumnRenamed("segment_order", "segment_id")
+    listed = lookup_join(silver_sales, vehicles, "vehicle_id", ["list_price", "standard_type", "segment", "segment_id"])
+    return listed.withColumns(discount_measures("list_price", "amount_paid"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import DISCOUNT_CLASSES, money_mean, money_ratio, money_sum, safe_divide
-from forecourt.operators.joins import flatten_hierarchy, lookup_join
+from forecourt.operators.joins import lookup_join
 from forecourt.operators.periods import growth, share_of_total
 from forecourt.operators.ranking import rank_within, top_label
 from forecourt.storage.scratch import materialize
@@ -19,20 +19,19 @@ _CORE_MEASURES = ("sales_count", "revenue", "avg_ticket", "avg_discount")
 
 def sales_by_seller(fact: DataFrame, dim_seller: DataFrame, dim_dealership: DataFrame) -> DataFrame:
     """Sales, customers, rank and growth of each seller. The state is that of the seller's home dealership."""
-    monthly = fact.groupBy("month", "seller_id").agg(*_core_measures(), *_reach("customer"))
-    monthly = materialize(monthly.withColumn("growth", growth("revenue", "month", ["seller_id"])))
-    named = flatten_hierarchy(
-        rank_within(monthly, ["month"], "revenue", "revenue_rank"),
-        (dim_seller, "seller_id", ["seller", "dealership_id", "dealership"]),
-        (dim_dealership, "dealership_id", ["state", "state_code"]),
-    )
+    monthly = fact.groupBy("month", "seller_id").agg(*sales_volume(), *_averages(), *_reach("customer"))
+    ranked = rank_within(materialize(monthly), ["month"], "revenue", "revenue_rank")
+    # No seller has more rows than there are months, so the join and the window can share one shuffle.
+    with_seller = ranked.join(dim_seller, "seller_id", "left")
+    with_growth = with_seller.withColumn("growth", growth("revenue", "month", ["seller_id"]))
+    named = lookup_join(with_growth, dim_dealership, "dealership_id", ["state", "state_code"])
     names = ("seller", "dealership", "state", "state_code")
     return named.select("month", "seller_id", *names, *_CORE_MEASURES, "customers", "revenue_rank", "growth")
 
 
 def sales_by_dealership(fact: DataFrame, dim_dealership: DataFrame) -> DataFrame:
     """Sales, reach, revenue share, rank and growth of each dealership."""
-    monthly = fact.groupBy("month", "dealership_id").agg(*_core_measures(), *_reach("customer", "seller"))
+    monthly = fact.groupBy("month", "dealership_id").agg(*sales_volume(), *_averages(), *_reach("customer", "seller"))
     monthly = materialize(monthly.withColumn("growth", growth("revenue", "month", ["dealership_id"])))
     ranked = rank_within(monthly, ["month"], "revenue", "revenue_rank")
     compared = share_of_total(ranked, "month", "revenue", "revenue_share")
@@ -48,8 +47,13 @@ def sales_by_region(fact: DataFrame, dim_dealership: DataFrame) -> DataFrame:
 
     The region is the one that the dealership is in now, not the one that the sale was loaded with.
     """
-    located = lookup_join(fact.drop("region"), dim_dealership, "dealership_id", ["region"])
-    monthly = located.groupBy("month", "region").agg(*_core_measures(), *_reach("dealership", "seller", "customer"))
+    return region_revenue(fact, dim_dealership, *_averages(), *_reach("dealership", "seller", "customer"))
+
+
+def region_revenue(sales: DataFrame, dim_dealership: DataFrame, *further_measures: Column) -> DataFrame:
+    """The heart of the region mart, which needs no prices: monthly volume, revenue share, rank and growth."""
+    located = lookup_join(sales.drop("region"), dim_dealership, "dealership_id", ["region"])
+    monthly = located.groupBy("month", "region").agg(*sales_volume(), *further_measures)
     # A month has one row for each region of the lookup table, so plain windows are enough.
     in_month = Window.partitionBy("month")
     return monthly.withColumns(
@@ -72,7 +76,8 @@ def discount_by_seller(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
         "discount_rate": weighted_discount_rate(),
         **class_counts,
     }
-    monthly = fact.groupBy("month", "seller_id", "segment").agg(*(value.alias(name) for name, value in measures.items()))
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    monthly = fact.groupBy("month", "seller_id", "segment").agg(*aggregates)
     ranked = rank_within(materialize(monthly), ["month"], "discount_rate", "discount_rank")
     return lookup_join(ranked, dim_seller, "seller_id", ["seller", "dealership"]).select(
         "month", "seller_id", "seller", "dealership", "segment", *measures, "discount_rank"
@@ -81,16 +86,18 @@ def discount_by_seller(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
 
 def product_mix(fact: DataFrame) -> DataFrame:
     """Sales and revenue share by price segment and body type."""
-    monthly = fact.groupBy("month", "segment", "standard_type").agg(*_core_measures()).drop("avg_discount")
+    monthly = fact.groupBy("month", "segment", "standard_type").agg(*sales_volume(), *_averages()).drop("avg_discount")
     return share_of_total(materialize(monthly), "month", "revenue", "revenue_share")
 
 
 def monthly_summary(fact: DataFrame, dim_vehicle: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """The whole network's month: revenue, growth, best-selling vehicle and top seller."""
-    monthly = fact.groupBy("month").agg(*_core_measures(), *_reach("seller", "dealership"))
-    summary = monthly.withColumn("growth", growth("revenue", "month"))
-    summary = lookup_join(summary, _monthly_winner(fact, dim_vehicle, "vehicle", F.count("*")), "month")
-    return lookup_join(summary, _monthly_winner(fact, dim_seller, "seller", F.sum("amount_paid")), "month")
+    monthly = fact.groupBy("month").agg(*sales_volume(), *_averages(), *_reach("seller", "dealership"))
+    return (
+        monthly.withColumn("growth", growth("revenue", "month"))
+        .join(_monthly_winner(fact, dim_vehicle, "vehicle", F.count("*")), "month", "left")
+        .join(_monthly_winner(fact, dim_seller, "seller", F.sum("amount_paid")), "month", "left")
+    )
 
 
 def weighted_discount_rate() -> Column:
@@ -98,10 +105,13 @@ def weighted_discount_rate() -> Column:
     return money_ratio(F.sum("discount_amount"), F.sum("list_price"))
 
 
-def _core_measures() -> list[Column]:
+def sales_volume() -> list[Column]:
+    """The aggregates ``sales_count`` and ``revenue``. A sale without an amount still counts."""
+    return [F.count("*").alias("sales_count"), money_sum("amount_paid").alias("revenue")]
+
+
+def _averages() -> list[Column]:
     return [
-        F.count("*").alias("sales_count"),
-        money_sum("amount_paid").alias("revenue"),
         safe_divide(F.sum("amount_paid"), F.count("*")).alias("avg_ticket"),
         money_mean("discount_amount").alias("avg_discount"),
     ]

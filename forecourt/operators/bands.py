@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.joins import lookup_join
 
+Condition = Callable[[Column], Column]
+
 # The outermost cell on either side; it takes all values beyond 2 to this power.
 _LAST_CELL = 64
 
 
-def bands_containing(rows: DataFrame, bands: DataFrame, value: str, low: str, high: str, into: str) -> DataFrame:
+def bands_containing(
+    rows: DataFrame, bands: DataFrame, value: str, low: str, high: str, *, into: str, applies: Condition | None = None
+) -> DataFrame:
     """Add the array ``into`` of all bands with ``low <= value <= high``; a null ``high`` is no limit.
 
     The bands are structs of the columns of ``bands``, sorted by those columns in their order.
-    The array is null or empty where no band fits.
+    The array is null or empty where no band fits. ``applies`` is a further condition on a band, which
+    may also use the columns of the row.
     """
     first_cell = _cell(low)
     last_cell = F.greatest(first_cell, F.coalesce(_cell(high), F.lit(_LAST_CELL)))
@@ -31,7 +36,8 @@ def bands_containing(rows: DataFrame, bands: DataFrame, value: str, low: str, hi
     )
 
     def fits(band: Column) -> Column:
-        return (band[low] <= F.col(value)) & (band[high].isNull() | (F.col(value) <= band[high]))
+        contains = (band[low] <= F.col(value)) & (band[high].isNull() | (F.col(value) <= band[high]))
+        return applies(band) & contains if applies else contains
 
     nearby = lookup_join(rows.withColumn("_cell", _cell(value)), cells, "_cell")
     return nearby.withColumn(into, F.filter(into, fits)).drop("_cell")
@@ -46,19 +52,18 @@ def band_join(
     *,
     priority: str,
     columns: Sequence[str],
-    applies: Callable[[Column], Column] | None = None,
+    applies: Condition | None = None,
 ) -> DataFrame:
     """Add ``columns`` of the band that contains ``value``, or nulls if there is none.
 
     Of several bands the one with the lowest ``priority`` counts, so no row is ever repeated.
-    ``applies`` is a further condition on a band, which may also use the columns of the row.
+    The other arguments are those of `bands_containing`.
     """
     leading = list(dict.fromkeys([priority, *columns]))
     ordered = bands.select(*leading, *(name for name in bands.columns if name not in leading))
-    fitting = F.filter("_bands", applies) if applies else F.col("_bands")
     return (
-        bands_containing(rows, ordered, value, low, high, into="_bands")
-        .withColumn("_band", F.get(fitting, 0))
+        bands_containing(rows, ordered, value, low, high, into="_bands", applies=applies)
+        .withColumn("_band", F.get("_bands", 0))
         .select(*rows.columns, *(F.col("_band")[name].alias(name) for name in columns))
     )
 

@@ -1,7 +1,8 @@
 """Equi-joins between a large table and a table with one row per key.
 
 Nothing here forces a broadcast. Spark broadcasts a side when its measured size allows it, and
-otherwise shuffles both and splits any hot key of the large side across tasks.
+otherwise shuffles both and splits any hot key of the large side across tasks. Where neither side can
+repeat a key there is nothing to split, and a plain ``join`` is the better choice.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,8 +28,7 @@ def lookup_join(
     keys = _as_list(on)
     if columns is None:
         columns = [name for name in lookup.columns if name not in keys]
-    joined = _join(rows, lookup.select(*keys, *columns), keys, "left", match_nulls)
-    return joined.select(*rows.columns, *columns)
+    return _join(rows, lookup, keys, "left", columns, match_nulls)
 
 
 def flatten_hierarchy(leaf: DataFrame, *levels: tuple[DataFrame, str, Sequence[str]]) -> DataFrame:
@@ -49,8 +49,7 @@ def map_with_fallback(rows: DataFrame, mapping: DataFrame, on: Keys, defaults: M
 
 def orphans(children: DataFrame, parents: DataFrame, on: Keys) -> DataFrame:
     """The children whose key is null or belongs to no parent."""
-    keys = _as_list(on)
-    return _join(children, parents.select(*keys), keys, "left_anti")
+    return _join(children, parents, _as_list(on), "left_anti")
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -76,12 +75,24 @@ def full_outer_join(many: DataFrame, one: DataFrame, on: Keys) -> DataFrame:
     return lookup_join(many, one, on).unionByName(unpaired, allowMissingColumns=True)
 
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, match_nulls: bool = False) -> DataFrame:
-    # Adaptive execution splits a hot key only if both sides enter the join straight from a shuffle.
-    # A right side that was just grouped by the key would enter without one, so it is rebalanced first.
-    right = right.withColumnsRenamed({key: f"_right_{key}" for key in keys}).hint("rebalance")
-    pairs = [(F.col(key), F.col(f"_right_{key}")) for key in keys]
-    return left.join(right, [own.eqNullSafe(other) if match_nulls else own == other for own, other in pairs], how)
+def _join(
+    left: DataFrame, right: DataFrame, keys: list[str], how: str, columns: Sequence[str] = (), match_nulls: bool = False
+) -> DataFrame:
+    copies = {f"_right_{key}": _computed(key) for key in keys}
+    right = right.select(*(copy.alias(name) for name, copy in copies.items()), *columns)
+    pairs = [(_computed(key), F.col(copy)) for key, copy in zip(keys, copies, strict=True)]
+    matches = [own.eqNullSafe(other) if match_nulls else own == other for own, other in pairs]
+    return left.join(right, matches, how).drop(*copies)
+
+
+def _computed(key: str) -> Column:
+    """The key's own value, as an expression that the planner does not recognise as the key.
+
+    Adaptive execution splits a hot key only in a join that has shuffles of its own. It declines when
+    the join shares its partitioning with a grouping by the same key just before or after it, and a
+    computed key rules that sharing out.
+    """
+    return F.greatest(key, key)
 
 
 def _as_list(keys: Keys) -> list[str]:

@@ -36,4 +36,9 @@ def share_of_total(rows: DataFrame, period: str, amount: str, into: str) -> Data
 
 def latest_period(rows: DataFrame, period: str) -> DataFrame:
     """The rows of the greatest non-null period."""
-    return rows.where(F.col(period) == rows.agg(F.max(period)).scalar())
+    return rows.where(is_latest(rows, period))
+
+
+def is_latest(rows: DataFrame, period: str) -> Column:
+    """Whether a row belongs to the greatest non-null period of ``rows``."""
+    return F.col(period) == rows.agg(F.max(period)).scalar()

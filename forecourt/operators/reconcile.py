@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.frames import union_all
 from forecourt.functions.money import abs_diff, exceeds_tolerance, money_sum
-from forecourt.operators.joins import full_outer_join, lookup_join
+from forecourt.operators.joins import full_outer_join
 
 
 def side_by_side(
@@ -74,7 +74,7 @@ def reconcile_by_key(
     (ours,), (theirs,) = actual.drop(key).columns, reported.drop(key).columns
     as_zero = missing == "zero"
     reported = reported.withColumn("_reported", F.lit(True))
-    pairs = full_outer_join(reported, actual, key) if as_zero else lookup_join(actual, reported, key)
+    pairs = full_outer_join(reported, actual, key) if as_zero else actual.join(reported, key, "left")
     disagree = exceeds_tolerance(ours, theirs, tolerance, null_as_zero=as_zero)
     if missing == "flag":
         disagree |= F.isnull("_reported")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import BEGINNING, local_time
-from forecourt.operators.joins import lookup_join, rows_with_keys
+from forecourt.operators.joins import rows_with_keys
 
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -29,7 +29,7 @@ def dedup_latest(rows: DataFrame, keys: Sequence[str], modified: str = "modified
         .select(*keys, _precedence(modified, values).alias("_version"))
         .groupBy(*keys)
         .agg(F.min("_version").alias("_version"))
-        .select(*(name if name in keys else F.col("_version")[name].alias(name) for name in rows.columns))
+        .select(*(name if name in keys else f"_version.{name}" for name in rows.columns))
     )
 
 
@@ -43,14 +43,15 @@ def superseding(
     """
     order = _precedence(modified, [name for name in incoming.columns if name not in keys])
     rivals = rows_with_keys(stored, incoming.select(*keys)).select(*keys, order.alias("_stored"))
-    return lookup_join(incoming, rivals, keys).where(F.isnull("_stored") | (order < F.col("_stored"))).drop("_stored")
+    contests = incoming.join(rivals, list(keys), "left")
+    return contests.where(F.isnull("_stored") | (order < F.col("_stored"))).select(*incoming.columns)
 
 
 def _precedence(modified: str, values: Sequence[str]) -> Column:
     """A struct that holds all ``values`` and sorts lowest for the version to keep."""
-    age = local_time(BEGINNING) - F.col(modified)
-    fields = [F.isnull(modified).alias("_undated"), age.alias("_age"), F.col(modified)]
+    newest_first = local_time(BEGINNING) - F.col(modified)
+    fields = [F.isnull(modified), newest_first, modified]
     for name in values:
         if name != modified:
-            fields += [F.isnull(name).alias(f"_no_{name}"), F.col(name)]
+            fields += [F.isnull(name), name]
     return F.struct(*fields)

@@ -1,13 +1,13 @@
 """Describing what a warehouse holds."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.frames import from_records, union_all
+from forecourt.frames import MissingTable, union_all
 from forecourt.functions.money import TOTAL, money_sum
 from forecourt.models.catalog import MARTS
 from forecourt.plans.warehouse import LAYER_OF, Warehouse
@@ -20,29 +20,22 @@ REVENUE_COLUMNS = {
 }
 
 
-def inventory(warehouse: Warehouse, names: Iterable[str] | None = None) -> DataFrame:
-    """The rows that a reader finds in each table and view, and its revenue as ``amount`` if it holds any.
+def inventory(warehouse: Warehouse) -> DataFrame:
+    """The rows that a reader finds in each published table and view, and its revenue as ``amount`` if it has any."""
 
-    Without ``names``, everything that has been published is listed.
-    """
-    if names is None:
-        names = (name for name, layer in LAYER_OF.items() if layer != "records" and name in warehouse)
-    names = list(names)
+    def entry(name: str) -> DataFrame:
+        amount = money_sum(REVENUE_COLUMNS[name]) if name in REVENUE_COLUMNS else F.lit(None).cast(TOTAL)
+        return warehouse[name].agg(*_labels(name), F.count("*").alias("row_count"), amount.alias("amount"))
 
-    def entries(name: str) -> DataFrame:
-        amount = F.col(REVENUE_COLUMNS[name]) if name in REVENUE_COLUMNS else F.lit(None)
-        return warehouse[name].select(*_labels(name), F.lit(1).alias("rows"), amount.cast(TOTAL).alias("amount"))
+    published = [name for name, layer in LAYER_OF.items() if layer != "records" and name in warehouse]
+    if not published:
+        raise MissingTable(f"any table in {warehouse.location}")
+    return union_all(map(entry, published))
 
-    placeholders = from_records(
-        warehouse.spark,
-        [{"layer": LAYER_OF[name], "table_name": name, "rows": 0} for name in names],
-        f"layer string, table_name string, rows int, amount {TOTAL}",
-    )
-    return (
-        union_all([placeholders, *map(entries, names)])
-        .groupBy("layer", "table_name")
-        .agg(F.sum("rows").alias("row_count"), money_sum("amount").alias("amount"))
-    )
+
+def count_rows(warehouse: Warehouse, names: Collection[str]) -> int:
+    """The number of rows in the named tables together."""
+    return union_all(warehouse[name].select() for name in names).count() if names else 0
 
 
 def profile(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
@@ -60,5 +53,5 @@ def profile(warehouse: Warehouse, names: Iterable[str]) -> DataFrame:
     return union_all(map(profile_table, names))
 
 
-def _labels(name: str) -> list:
+def _labels(name: str) -> list[Column]:
     return [F.lit(LAYER_OF[name]).alias("layer"), F.lit(name).alias("table_name")]

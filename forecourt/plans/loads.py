@@ -1,75 +1,73 @@
-"""The jobs that load a warehouse: all of it, or the part that depends on some tables.
+"""The jobs that load and check a warehouse. Each of them is logged as a run.
 
-Every table is committed on its own, and every step finds its state in storage. A load that dies can
+Every table is committed on its own, and every step finds its state in storage. A job that dies can
 therefore simply be started again: finished steps change nothing when they are repeated.
 """
 
 import logging
 import time
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection
+from dataclasses import replace
 from datetime import timedelta
 
 from forecourt.frames import Tables
-from forecourt.models import audits
-from forecourt.models.catalog import DIMENSIONS, FACT, MARTS, MODELS, SILVER, Model
-from forecourt.plans.ingest import EXTRACTED_TABLES, ingest, load_lookups
-from forecourt.plans.inventory import inventory
-from forecourt.plans.outcome import STAGES, LoadOutcome, StageFailed, StageOutcome
-from forecourt.plans.records import RunLog, stored_results
+from forecourt.models.catalog import REVENUE_GAPS
+from forecourt.plans.inventory import count_rows
+from forecourt.plans.publishing import ALL_TABLES, publish, with_dependants
+from forecourt.plans.records import RunRecord
 from forecourt.plans.run import Run, utc_now
-from forecourt.plans.snapshots import snapshot_price_bands
-from forecourt.plans.warehouse import LAYERS, Warehouse
-from forecourt.quality import suites
-from forecourt.quality.checks import Check, must_be_empty
-from forecourt.quality.evaluation import QualityError
-from forecourt.quality.gate import GateBlocked, enforce_gate, list_warnings
-from forecourt.session import run_concurrently
-from forecourt.sources.schemas import LOOKUP_TABLES
+from forecourt.plans.stages import GATE, STAGE_TABLES, LoadOutcome, StageFailed, StageOutcome, model_checks, raw_checks
+from forecourt.plans.warehouse import Warehouse
+from forecourt.quality.evaluation import CheckResult, QualityError
+from forecourt.quality.gate import blocking_warnings, gate_result
 
 log = logging.getLogger(__name__)
 
 
 def daily_load(source: Tables, warehouse: Warehouse, run: Run) -> LoadOutcome:
-    """Load stage by stage, and raise `StageFailed` before bad data reaches the next layer.
+    """Publish and check stage by stage, and raise `StageFailed` before bad data reaches the next layer.
 
     The raw tables are not checked, because they are expected to hold what the silver layer cleans away.
     """
-    return _load(source, warehouse, run, check_raw_tables=False, stop_on_failure=True)
+    outcome, checks = LoadOutcome(), model_checks(run, warehouse.settings)
+    with RunRecord(warehouse, run) as record:
+        for stage, tables in STAGE_TABLES.items():
+            publish(source, warehouse, run, tables)
+            if stage == GATE:
+                culprits = _close_gate(record)
+                results = [gate_result(culprits)]
+            else:
+                results = record.check({stage: checks.get(stage, [])}, warehouse)
+                culprits = [result.check_name for result in results if result.failed]
+            outcome.stages[stage] = StageOutcome(_published_rows(warehouse, tables, results), results)
+            log.info("Stage %s has published %d rows", stage, outcome.stages[stage].row_count)
+            if culprits:
+                raise StageFailed(stage, culprits, outcome)
+    return outcome
 
 
-def build(source: Tables, warehouse: Warehouse, run: Run) -> LoadOutcome:
-    """Load every layer and run every check. Failures are recorded but stop nothing."""
-    return _load(source, warehouse, run, check_raw_tables=True, stop_on_failure=False)
+def build(source: Tables, warehouse: Warehouse, run: Run, names: Collection[str] = ALL_TABLES) -> list[CheckResult]:
+    """Publish the named tables, by default all, then run their checks. Failures are recorded but stop nothing."""
+    with RunRecord(warehouse, run) as record:
+        publish(source, warehouse, run, names)
+        return _check_tables(record, names)
 
 
 def refresh(source: Tables, warehouse: Warehouse, run: Run, names: Collection[str]) -> set[str]:
-    """Reload the named tables and everything computed from them, and return the names of them all.
-
-    Raw tables are extracted from ``source`` again. No other table is written.
-    """
-    if unknown := set(names) - {*EXTRACTED_TABLES, *LOOKUP_TABLES, *MODELS}:
-        raise ValueError(f"Cannot refresh {', '.join(sorted(unknown))}")
-    stale = set(names)
-    for model in MODELS.values():
-        if stale.intersection(model.inputs):
-            stale.add(model.name)
-
-    warehouse.confirm_reachable()
-    with RunLog(warehouse, run):
-        ingest(source, warehouse, run, [name for name in EXTRACTED_TABLES if name in stale])
-        load_lookups(source, warehouse, [name for name in LOOKUP_TABLES if name in stale])
-        if "price_bands" in stale:
-            snapshot_price_bands(warehouse.table("snapshot_price_bands"), warehouse["price_bands"])
-        for models in (SILVER, DIMENSIONS, [FACT], MARTS):
-            warehouse.load_all([name for name in _names(models) if name in stale], run)
-        warehouse.for_each(stale.intersection(LAYERS["audit"]), warehouse.publish_view)
+    """Publish the named tables and everything computed from them, and return the names of them all."""
+    stale = with_dependants(names)
+    with RunRecord(warehouse, run):
+        publish(source, warehouse, run, stale)
     return stale
 
 
-def with_retries[T](
-    job: Callable[[Run], T], run: Run, retries: int = 2, pause: timedelta = timedelta(minutes=5)
-) -> T:
+def check(warehouse: Warehouse, run: Run, names: Collection[str] = ALL_TABLES) -> list[CheckResult]:
+    """Run the checks of the named tables, by default all, on what is stored."""
+    with RunRecord(warehouse, run) as record:
+        return _check_tables(record, names)
+
+
+def with_retries[T](job: Callable[[Run], T], run: Run, retries: int = 2, pause: timedelta = timedelta(minutes=5)) -> T:
     """Start a job again after a technical failure, at most ``retries`` times. Failed checks are final."""
     for attempt in range(1, retries + 1):
         try:
@@ -83,90 +81,28 @@ def with_retries[T](
     return job(run)
 
 
-def _load(
-    source: Tables, warehouse: Warehouse, run: Run, *, check_raw_tables: bool, stop_on_failure: bool
-) -> LoadOutcome:
-    warehouse.confirm_reachable()
-    outcome = LoadOutcome({})
-    with RunLog(warehouse, run) as run_log:
-        stages = _Stages(source, warehouse, run, run_log, check_raw_tables)
-        for name in STAGES:
-            stage = outcome.stages[name] = getattr(stages, name)()
-            log.info("Stage %s: %d rows, %d failed checks", name, stage.row_count, len(stage.failed_checks))
-            if stop_on_failure and stage.failed_checks:
-                raise StageFailed(name, outcome)
-    return outcome
-
-
-@dataclass(frozen=True)
-class _Stages:
-    """One method for each of `STAGES`. A stage publishes its tables, then checks what it published."""
-
-    source: Tables
-    warehouse: Warehouse
-    run: Run
-    run_log: RunLog
-    check_raw_tables: bool
-
-    def ingest(self) -> StageOutcome:
-        ingest(self.source, self.warehouse, self.run)
-        return self._inspect("ingest", EXTRACTED_TABLES, suites.bronze_checks() if self.check_raw_tables else [])
-
-    def lookups(self) -> StageOutcome:
-        load_lookups(self.source, self.warehouse)
-        checks = suites.lookup_checks(self.warehouse["price_bands"], self.warehouse.settings)
-        return self._inspect("lookups", LOOKUP_TABLES, checks if self.check_raw_tables else [])
-
-    def snapshot(self) -> StageOutcome:
-        snapshot_price_bands(self.warehouse.table("snapshot_price_bands"), self.warehouse["price_bands"])
-        return self._inspect("snapshot", ["snapshot_price_bands"], [])
-
-    def silver(self) -> StageOutcome:
-        self.warehouse.load_all(_names(SILVER), self.run)
-        return self._inspect("silver", _names(SILVER), suites.silver_checks(self.run.today, self.warehouse.settings))
-
-    def star(self) -> StageOutcome:
-        self.warehouse.load_all(_names(DIMENSIONS), self.run)
-        self.warehouse.load(FACT.name, self.run)
-        return self._inspect("star", _names([*DIMENSIONS, FACT]), suites.star_checks(self.warehouse.settings))
-
-    def marts(self) -> StageOutcome:
-        self.warehouse.load_all(_names(MARTS), self.run)
-        return self._inspect("marts", _names(MARTS), suites.mart_checks(self.warehouse.settings))
-
-    def revenue_check(self) -> StageOutcome:
-        warehouse = self.warehouse
-        gaps = audits.monthly_revenue(
-            warehouse[FACT.name], warehouse["mart_monthly_summary"], warehouse.settings.tolerance
-        )
-        results = self.run_log.check("revenue_check", [must_be_empty("revenue_gaps")], {"revenue_gaps": gaps})
-        return StageOutcome(0, results)
-
-    def audits(self) -> StageOutcome:
-        self.warehouse.for_each(LAYERS["audit"], self.warehouse.publish_view)
-        views = {name: self.warehouse.spark.table(self.warehouse.view_name(name)) for name in LAYERS["audit"]}
-        results = self.run_log.check("audits", suites.audit_checks(), views)
-        # Every row of an audit is a failure, which saves computing the audits again to count them.
-        return StageOutcome(sum(result.failures or 0 for result in results), results)
-
-    def gate(self) -> StageOutcome:
-        warnings = list_warnings(stored_results(self.warehouse, self.run), self.warehouse.settings.known_warnings)
-        try:
-            enforce_gate(warnings)
-        except GateBlocked as blocked:
-            log.error("%s", blocked)
-        unexpected = {"unexpected_warnings": warnings.where("blocks")}
-        return StageOutcome(0, self.run_log.check("gate", [must_be_empty("unexpected_warnings")], unexpected))
-
-    def _inspect(self, stage: str, tables: Sequence[str], checks: Sequence[Check]) -> StageOutcome:
-        def count_rows() -> int:
-            return sum(row.row_count for row in inventory(self.warehouse, tables).select("row_count").collect())
+def _check_tables(record: RunRecord, names: Collection[str]) -> list[CheckResult]:
+    warehouse = record.warehouse
+    stages = {**raw_checks(warehouse.settings), **model_checks(record.run, warehouse.settings)}
+    covered = set(names)
+    if covered.issuperset(REVENUE_GAPS.inputs):
+        covered.add(REVENUE_GAPS.name)
+    selected = {stage: [each for each in checks if each.table in covered] for stage, checks in stages.items()}
+    record.check(selected, warehouse)
+    if record.results:
+        _close_gate(record)
+    return record.results
 
-        def run_checks() -> list:
-            return self.run_log.check(stage, checks, self.warehouse)
 
-        return StageOutcome(*run_concurrently(self.warehouse.spark, [count_rows, run_checks], limit=2))
+def _close_gate(record: RunRecord) -> list[str]:
+    """Record whether the run's stored warnings are all known ones, and return those that are not."""
+    blocking = blocking_warnings(record.report(), record.warehouse.settings.known_warnings)
+    record.store({GATE: [gate_result(blocking)]})
+    return blocking
 
 
-def _names(models: Sequence[Model]) -> list[str]:
-    return [model.name for model in models]
+def _published_rows(warehouse: Warehouse, tables: Collection[str], results: list[CheckResult]) -> int:
+    """The rows in the tables. Those of an audit are its check's failures, so it is not computed again."""
+    counted = {result.table_name: result.failures or 0 for result in results if result.rule == "empty"}
+    uncounted = [name for name in tables if name not in counted]
+    return count_rows(warehouse, uncounted) + sum(counted.get(name, 0) for name in tables)

@@ -1,17 +1,18 @@
 """What runs leave on record: an append-only log of their starts and ends, and their check results."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forecourt import __version__
 from forecourt.frames import Tables, from_records
 from forecourt.plans.run import Run, utc_now
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality.checks import Check
-from forecourt.quality.evaluation import CheckResult, QualityError, Status, report_frame, run_checks
+from forecourt.quality.evaluation import REPORT_SCHEMA, CheckResult, QualityError, Status, run_checks
 
 LOG_SCHEMA = (
     "run_id string, event string, occurred_at timestamp_ntz, target string, version string, "
@@ -19,43 +20,28 @@ LOG_SCHEMA = (
 )
 
 
-def check_and_store(
-    warehouse: Warehouse, run: Run, stage: str, checks: Sequence[Check], tables: Tables
-) -> list[CheckResult]:
-    """Evaluate checks and add their results to the warehouse's records, under the run and the stage."""
-    results = run_checks(checks, tables)
-    if results:
-        report = report_frame(warehouse.spark, results).select(F.lit(stage).alias("stage"), "*")
-        warehouse.table("check_results").append(run.stamp(report).coalesce(1))
-    return results
+class RunRecord:
+    """The records of one attempt at a run.
 
-
-def stored_results(warehouse: Warehouse, run: Run) -> DataFrame:
-    """The check results of one attempt, without those of other runs or of its own earlier attempts."""
-    return warehouse["check_results"].where(run.own_rows())
-
-
-class RunLog:
-    """Logs the start of a run when it is entered and the end when it is left, however the run ends.
-
-    The end row sums up the checks made through `check`. A technical failure counts as one more
-    step, which ended in an error.
+    Used in a ``with`` statement, it logs the run's start and its end, however the run ends. The end row
+    sums up the run's checks; a technical failure counts as one more step, which ended in an error.
     """
 
     def __init__(self, warehouse: Warehouse, run: Run):
-        self._warehouse = warehouse
-        self._run = run
-        self._outcomes: Counter[Status] = Counter()
+        self.warehouse = warehouse
+        self.run = run
+        self.results: list[CheckResult] = []
 
-    def __enter__(self) -> "RunLog":
-        self._append("start")
+    def __enter__(self) -> "RunRecord":
+        self.warehouse.confirm_reachable()
+        self._log("start")
         return self
 
     def __exit__(self, kind, error, traceback) -> None:
-        outcomes = self._outcomes
+        outcomes = Counter(result.status for result in self.results)
         if error is not None and not isinstance(error, QualityError):
             outcomes[Status.ERROR] += 1
-        self._append(
+        self._log(
             "end",
             steps=outcomes.total(),
             errors=outcomes[Status.ERROR],
@@ -63,19 +49,32 @@ class RunLog:
             warnings=outcomes[Status.WARN],
         )
 
-    def check(self, stage: str, checks: Sequence[Check], tables: Tables) -> list[CheckResult]:
-        """Evaluate and store checks as a part of this run."""
-        results = check_and_store(self._warehouse, self._run, stage, checks, tables)
-        self._outcomes.update(result.status for result in results)
+    def check(self, stages: Mapping[str, Sequence[Check]], tables: Tables) -> list[CheckResult]:
+        """Evaluate the checks of one or more stages together, and store their results."""
+        results = run_checks(list(chain(*stages.values())), tables)
+        remaining = iter(results)
+        self.store({stage: list(islice(remaining, len(checks))) for stage, checks in stages.items()})
         return results
 
-    def _append(self, event: str, **summary: int) -> None:
+    def store(self, stages: Mapping[str, Sequence[CheckResult]]) -> None:
+        """Add check results to the warehouse's records, under this run and their stage."""
+        rows = [{"stage": stage, **asdict(result)} for stage, results in stages.items() for result in results]
+        if rows:
+            report = from_records(self.warehouse.spark, rows, f"stage string, {REPORT_SCHEMA}")
+            self.warehouse.table("check_results").append(self.run.stamp(report).hint("rebalance"))
+            self.results += chain(*stages.values())
+
+    def report(self) -> DataFrame:
+        """The stored check results of this attempt, without those of other runs or earlier attempts."""
+        return self.warehouse["check_results"].where(self.run.own_rows())
+
+    def _log(self, event: str, **summary: int) -> None:
         row = {
-            "run_id": self._run.run_id,
+            "run_id": self.run.run_id,
             "event": event,
             "occurred_at": utc_now().replace(tzinfo=None),
-            "target": self._warehouse.name,
+            "target": self.warehouse.name,
             "version": __version__,
             **summary,
         }
-        self._warehouse.table("run_log").append(from_records(self._warehouse.spark, [row], LOG_SCHEMA))
+        self.warehouse.table("run_log").append(from_records(self.warehouse.spark, [row], LOG_SCHEMA))

@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.frames import MissingTable, Tables
-from forecourt.models.catalog import AUDITS, GOLD, MODELS, SILVER
+from forecourt.models.catalog import AUDITS, GOLD, MODELS, REVENUE_GAPS, SILVER, names_of
 from forecourt.operators.incremental import load_limit, modified_since
 from forecourt.plans.run import Run
 from forecourt.session import run_concurrently
@@ -21,17 +21,23 @@ from forecourt.storage.table import Table
 
 log = logging.getLogger(__name__)
 
+BAND_HISTORY = "snapshot_price_bands"
+CUSTOMER_HISTORY = "snapshot_customers"
+
 LAYERS = {
     "bronze": SOURCE_TABLES,
     "control": CONTROL_TABLES,
     "lookup": LOOKUP_TABLES,
-    "snapshot": ("snapshot_price_bands", "snapshot_customers"),
-    "silver": tuple(model.name for model in SILVER),
-    "gold": tuple(model.name for model in GOLD),
-    "audit": tuple(model.name for model in AUDITS),
+    "snapshot": (BAND_HISTORY, CUSTOMER_HISTORY),
+    "silver": names_of(SILVER),
+    "gold": names_of(GOLD),
+    "audit": names_of(AUDITS),
     "records": ("run_log", "check_results"),
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
+STORED_TABLES = tuple(name for name, layer in LAYER_OF.items() if layer != "audit")
+
+_NOT_STORED = names_of([*AUDITS, REVENUE_GAPS])
 
 
 class Warehouse:
@@ -62,18 +68,18 @@ class Warehouse:
         return re.sub(r"\W", "_", self.location.rpartition("/")[2], flags=re.ASCII)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if LAYER_OF.get(name) == "audit":
+        if name in _NOT_STORED:
             return MODELS[name].build(self, self.settings)
         return self.table(name).read()
 
     def __contains__(self, name: str) -> bool:
-        if LAYER_OF.get(name) == "audit":
+        if name in _NOT_STORED:
             return all(table in self for table in MODELS[name].inputs)
-        return name in LAYER_OF and self.table(name).exists()
+        return name in STORED_TABLES and self.table(name).exists()
 
     def table(self, name: str) -> Table:
         """The storage of a table, whether or not it has been written yet."""
-        if LAYER_OF.get(name, "audit") == "audit":
+        if name not in STORED_TABLES:
             raise MissingTable(name)
         if name not in self._tables:
             partition_by = MODELS[name].partition_by if name in MODELS else None
@@ -84,11 +90,6 @@ class Warehouse:
         """Fail at once, before any work is done, if the location cannot be reached or created."""
         self._folder.create()
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole of a table."""
-        self.table(name).replace(rows)
-        self._refresh_views(name)
-
     def load(self, name: str, run: Run, source: Tables | None = None) -> None:
         """Compute a model from ``source``, by default this warehouse, and store it with the run's stamps.
 
@@ -105,11 +106,7 @@ class Warehouse:
         else:
             log.info("Building %s in full", name)
             table.replace(run.stamp(model.build(inputs, self.settings)))
-        self._refresh_views(name)
-
-    def load_all(self, names: Iterable[str], run: Run) -> None:
-        """Load models that do not depend on each other."""
-        self.for_each(names, partial(self.load, run=run))
+        self.refresh_views(name)
 
     def for_each(self, names: Iterable[str], action: Callable[[str], object]) -> None:
         """Apply an action to several tables at the same time."""
@@ -124,7 +121,8 @@ class Warehouse:
         with self._views_lock:
             self[name].createOrReplaceTempView(self.view_name(name))
 
-    def _refresh_views(self, changed: str) -> None:
+    def refresh_views(self, changed: str) -> None:
+        """Point the published views that read a table at its newest version."""
         for name in (changed, *(audit.name for audit in AUDITS if changed in audit.inputs)):
             if self.spark.catalog.tableExists(self.view_name(name)):
                 self.publish_view(name)

@@ -3,7 +3,7 @@
 Nulls break only `not_null` and take part in `unique_combination`; every other rule lets them pass.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from enum import Enum, StrEnum, auto
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from forecourt.frames import Tables
 from forecourt.functions.times import local_time
 from forecourt.operators.joins import orphans
+from forecourt.operators.periods import is_latest
 
 
 class Severity(StrEnum):
@@ -44,6 +45,7 @@ class Check:
         by: The columns whose values are compared with each other, or with the parent's.
         parent: A table and column; suspects whose value occurs there are in order.
         severity: What violations mean for the run.
+        scope: Given the table, a condition for the rows that are checked at all.
     """
 
     table: str
@@ -54,6 +56,7 @@ class Check:
     by: tuple[str, ...] = ()
     parent: tuple[str, str] | None = None
     severity: Severity = Severity.ERROR
+    scope: Callable[[DataFrame], Column] | None = None
 
     @property
     def name(self) -> str:
@@ -64,13 +67,21 @@ class Check:
         """The same check, limited to the rows that meet a condition."""
         return replace(self, suspects=condition & self.suspects)
 
+    def in_latest(self, period: str) -> "Check":
+        """The same check, limited to the table's rows of the greatest ``period``."""
+        return replace(self, scope=lambda rows: is_latest(rows, period))
+
     def as_warning(self) -> "Check":
         """The same check, with violations that warn instead of failing."""
         return replace(self, severity=Severity.WARN)
 
+    def suspects_in(self, tables: Tables) -> Column:
+        """The suspects that lie within the check's scope."""
+        return self.suspects & self.scope(tables[self.table]) if self.scope else self.suspects
+
     def violations(self, tables: Tables) -> DataFrame:
         """One row for each violation: the offending row, or the offending value with its ``row_count``."""
-        found = tables[self.table].where(self.suspects)
+        found = tables[self.table].where(self.suspects_in(tables))
         if self.unit is not Unit.ROW:
             found = found.groupBy(*self.by).agg(F.count("*").alias("row_count"))
         if self.unit is Unit.REPEATED_VALUE:
@@ -148,13 +159,13 @@ def must_be_empty(table: str) -> Check:
 def broken_rules(rows: DataFrame, checks: Sequence[Check], key: str) -> DataFrame:
     """List ``key``, ``column_name`` and ``rule`` for every check that a row breaks, in one pass.
 
-    This works for the checks that judge a row by itself, which are those without ``by`` columns.
+    This works for the checks that look at one row at a time, which are those without ``by`` columns.
     """
     if comparing := [check.name for check in checks if check.by]:
         raise ValueError(f"These checks compare rows with other rows: {', '.join(comparing)}")
     findings = [
-        F.when(check.suspects, F.struct(F.lit(check.column).alias("column_name"), F.lit(check.rule).alias("rule")))
+        F.when(check.suspects_in({check.table: rows}), F.struct(F.lit(check.column), F.lit(check.rule)))
         for check in checks
     ]
     offending = rows.where(F.coalesce(*findings).isNotNull())
-    return offending.select(key, F.inline(F.array_compact(F.array(*findings))))
+    return offending.select(key, F.inline(F.array_compact(F.array(*findings))).alias("column_name", "rule"))

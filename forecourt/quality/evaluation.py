@@ -9,15 +9,16 @@ checks costs two shuffles and no join, and a hot value leaves each task as a sin
 import logging
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from enum import StrEnum
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from forecourt.frames import Tables, from_records, union_all
+from forecourt.frames import Tables, union_all
 from forecourt.quality.checks import Check, Severity, Unit
 
 log = logging.getLogger(__name__)
@@ -71,21 +72,21 @@ def run_checks(checks: Sequence[Check], tables: Tables) -> list[CheckResult]:
     except (KeyError, PySparkException, Py4JJavaError) as error:
         if len(checks) == 1:
             log.error("Cannot evaluate %s: %s", checks[0].name, error)
-            return [_grade(checks[0], None)]
+            return [grade(checks[0], None)]
         middle = len(checks) // 2
         return run_checks(checks[:middle], tables) + run_checks(checks[middle:], tables)
-    return [_grade(check, failures.get(number, 0)) for number, check in enumerate(checks)]
+    return [grade(check, failures.get(position, 0)) for position, check in enumerate(checks)]
 
 
 def count_failures(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """One row for each check that has violations: its position in ``checks`` and their number."""
 
     def counts(unit: Unit) -> Column:
-        return F.col("check").isin([number for number, check in enumerate(checks) if check.unit is unit])
+        return F.col("check").isin([position for position, check in enumerate(checks) if check.unit is unit])
 
     tallies = (
         _evidence(checks, tables)
-        .groupBy("check", "value")
+        .groupBy("check", "number", "text")
         .agg(F.count("*").alias("rows"), F.bool_or("from_parent").alias("has_parent"))
     )
     return (
@@ -95,40 +96,50 @@ def count_failures(checks: Sequence[Check], tables: Tables) -> DataFrame:
     )
 
 
-def report_frame(spark: SparkSession, results: Sequence[CheckResult]) -> DataFrame:
-    """The results as a table."""
-    return from_records(spark, map(asdict, results), REPORT_SCHEMA)
+def grade(check: Check, failures: int | None) -> CheckResult:
+    """The result of a check with that many violations."""
+    if failures is None:
+        status = Status.ERROR
+    elif failures == 0:
+        status = Status.PASS
+    else:
+        status = Status.WARN if check.severity is Severity.WARN else Status.FAIL
+    return CheckResult(check.name, check.table, check.column, check.rule, check.severity, failures, status)
 
 
 def _evidence(checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """One row for each suspect and each parent row of each check, with the value that the check compares."""
+    names = [check.table for check in checks] + [check.parent[0] for check in checks if check.parent]
+    frames = {name: tables[name] for name in dict.fromkeys(names)}
     statements = defaultdict(list)
-    for number, check in enumerate(checks):
-        statements[check.table].append((number, False, F.when(check.suspects, _as_text(check.by))))
+    for position, check in enumerate(checks):
+        as_value = _as_number if _compares_integers(check, frames) else _as_text
+        statements[check.table].append((F.when(check.suspects_in(frames), position), False, *as_value(check.by)))
         if check.parent:
             table, column = check.parent
-            statements[table].append((number, True, _as_text([column])))
+            statements[table].append((position, True, *as_value([column])))
 
     def stated_by(table: str) -> DataFrame:
         cells = [F.lit(cell) for statement in statements[table] for cell in statement]
         stacked = F.stack(F.lit(len(statements[table])), *cells)
-        return tables[table].select(stacked.alias("check", "from_parent", "value"))
+        return frames[table].select(stacked.alias("check", "from_parent", "number", "text"))
 
-    return union_all(map(stated_by, statements)).where(F.isnotnull("value"))
+    return union_all(map(stated_by, statements)).where(F.isnotnull("check"))
 
 
-def _as_text(columns: Sequence[str]) -> Column:
-    """Text that is equal for two rows exactly if their ``columns`` are."""
-    texts = [F.col(name).cast("string") for name in columns]
-    if len(texts) > 1:
-        return F.to_json(F.array(*texts))
-    return texts[0] if texts else F.lit("")
+def _compares_integers(check: Check, tables: Tables) -> bool:
+    if len(check.by) != 1:
+        return False
+    sides = filter(None, [(check.table, check.by[0]), check.parent])
+    return all(isinstance(tables[table].schema[column].dataType, IntegralType) for table, column in sides)
 
 
-def _grade(check: Check, failures: int | None) -> CheckResult:
-    if failures is None:
-        status = Status.ERROR
-    elif failures == 0:
-        status = Status.PASS
-    else:
-        status = Status.WARN if check.severity is Severity.WARN else Status.FAIL
-    return CheckResult(check.name, check.table, check.column, check.rule, check.severity, failures, status)
+def _as_number(columns: Sequence[str]) -> tuple[Column, Column]:
+    """An id as ``(number, text)``. Ids are most of the evidence, and numbers are far cheaper to tally."""
+    return F.col(columns[0]).cast("bigint"), F.lit("")
+
+
+def _as_text(columns: Sequence[str]) -> tuple[Column, Column]:
+    """Any columns as ``(number, text)``, with a text that is equal exactly if all the columns are."""
+    texts = [F.col(name).cast("string") for name in columns]
+    return F.lit(0).cast("bigint"), F.to_json(F.array(*texts)) if texts else F.lit("")

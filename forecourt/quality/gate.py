@@ -5,15 +5,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.quality.evaluation import QualityError, Status
-
-
-class GateBlocked(QualityError):
-    """Checks warned that are not on the list of known warnings."""
-
-    def __init__(self, check_names: Collection[str]):
-        self.check_names = sorted(check_names)
-        super().__init__(f"Unexpected warnings: {', '.join(self.check_names)}")
+from forecourt.quality.checks import must_be_empty
+from forecourt.quality.evaluation import CheckResult, Status, grade
 
 
 def list_warnings(report: DataFrame, known: Collection[str]) -> DataFrame:
@@ -22,8 +15,18 @@ def list_warnings(report: DataFrame, known: Collection[str]) -> DataFrame:
     return warnings.select("check_name", "failures", (~F.col("check_name").isin(list(known))).alias("blocks"))
 
 
-def enforce_gate(warnings: DataFrame) -> None:
-    """Raise `GateBlocked`, naming every blocking warning, if there is one."""
-    blocking = [row.check_name for row in warnings.where("blocks").collect()]
-    if blocking:
-        raise GateBlocked(blocking)
+def blocking_warnings(report: DataFrame, known: Collection[str]) -> list[str]:
+    """The names of the checks in one run's report that warned without being known to."""
+    return sorted(row.check_name for row in list_warnings(report, known).where("blocks").collect())
+
+
+def regressions(earlier_report: DataFrame, report: DataFrame) -> DataFrame:
+    """The checks with more failures than in an earlier run. The gate cannot see a known warning grow; this can."""
+    before = earlier_report.select("check_name", F.col("failures").alias("earlier_failures"))
+    worse = report.join(before, "check_name").where(F.col("failures") > F.col("earlier_failures"))
+    return worse.select("check_name", "earlier_failures", "failures", "status")
+
+
+def gate_result(blocking: Collection[str]) -> CheckResult:
+    """The gate's own line in a check report."""
+    return grade(must_be_empty("unexpected_warnings"), len(blocking))

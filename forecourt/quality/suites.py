@@ -3,11 +3,8 @@
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from forecourt.functions.money import DISCOUNT_CLASSES
-from forecourt.models.catalog import DIMENSIONS, FACT, MARTS, ORPHAN_AUDITS, RECONCILIATIONS
+from forecourt.models.catalog import DIMENSIONS, FACT, MARTS, ORPHAN_AUDITS, RECONCILIATIONS, REVENUE_GAPS
 from forecourt.quality.checks import (
     Check,
     accepted_values,
@@ -42,9 +39,8 @@ def bronze_checks() -> list[Check]:
     return [check.as_warning() if check.name == "states.state_id.unique" else check for check in checks]
 
 
-def lookup_checks(price_bands: DataFrame, settings: Settings = DEFAULTS) -> list[Check]:
+def lookup_checks(settings: Settings = DEFAULTS) -> list[Check]:
     """Completeness and uniqueness of the hand-kept tables. Of the price bands, the newest edition counts."""
-    in_force = F.col("published_at") == price_bands.agg(F.max("published_at")).scalar()
     band_checks = [
         *_key("price_bands", "segment"),
         *_key("price_bands", "segment_order"),
@@ -54,7 +50,7 @@ def lookup_checks(price_bands: DataFrame, settings: Settings = DEFAULTS) -> list
         *_key("state_regions", "state_code"),
         *(not_null("state_regions", column) for column in ("state", "region", "region_order")),
         accepted_values("state_regions", "region", settings.regions),
-        *(check.where(in_force) for check in band_checks),
+        *(check.in_latest("published_at") for check in band_checks),
         *_key("type_synonyms", "source_type"),
         not_null("type_synonyms", "standard_type"),
         not_null("type_synonyms", "category"),
@@ -119,6 +115,11 @@ def mart_checks(settings: Settings = DEFAULTS) -> list[Check]:
     ]
 
 
+def revenue_checks() -> list[Check]:
+    """The monthly summary agrees with the fact that it was computed from."""
+    return [must_be_empty(REVENUE_GAPS.name)]
+
+
 def audit_checks() -> list[Check]:
     """Every audit is empty. The control copies are known to drift, so reconciliations only warn."""
     return [

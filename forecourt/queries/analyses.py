@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from forecourt.analytics import discounts, forecast, pricing, revenue
 from forecourt.analytics.discount_model import DiscountModel
 from forecourt.functions.times import local_time
-from forecourt.queries.defaults import FIRST_FORECAST_MONTH, FIRST_SCORED_DAY, derive
+from forecourt.models import marts
+from forecourt.queries.defaults import FIRST_FORECAST_MONTH, FIRST_SCORED_DAY, derive, priced_sales
 from forecourt.storage.scratch import materialize
 
 
@@ -26,12 +27,12 @@ def seller_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_contributions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which price segments are behind each month's change in revenue?"""
-    return revenue.segment_contributions(derive(spark, source_dir)["fact_sales"])
+    return revenue.segment_contributions(priced_sales(spark, source_dir))
 
 
 def weakest_region_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which region did worst each month, by revenue and by growth?"""
-    return revenue.weakest_regions(derive(spark, source_dir)["mart_sales_by_region"])
+    return revenue.weakest_regions(_region_revenue(spark, source_dir))
 
 
 def approx_region_reach(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -44,28 +45,28 @@ def region_revenue_forecast(
     spark: SparkSession, source_dir: str, *, first_month: date = FIRST_FORECAST_MONTH, months: int = 6
 ) -> DataFrame:
     """What revenue would trend and season lead one to expect of each region, and what did it bring?"""
-    return forecast.region_revenue(derive(spark, source_dir)["mart_sales_by_region"], first_month, months)
+    return forecast.region_revenue(_region_revenue(spark, source_dir), first_month, months)
 
 
 def discount_by_dealership(spark: SparkSession, source_dir: str) -> DataFrame:
     """How does each dealership's discount compare with the network's, by month and segment?"""
-    tables = derive(spark, source_dir)
+    tables = derive(spark, source_dir).without_geography()
     return discounts.by_dealership(tables["fact_sales"], tables["silver_dealerships"])
 
 
 def discount_outlier_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which sellers give far higher discounts than their peers of the same year and segment?"""
-    return discounts.outlier_sellers(derive(spark, source_dir)["fact_sales"])
+    return discounts.outlier_sellers(priced_sales(spark, source_dir))
 
 
 def approx_discount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """What is a middling, a high and an extreme discount rate in each month and segment?"""
-    return discounts.approx_percentiles(derive(spark, source_dir)["fact_sales"])
+    return discounts.approx_percentiles(priced_sales(spark, source_dir))
 
 
 def expected_discount_model(spark: SparkSession, source_dir: str, *, since: date = FIRST_SCORED_DAY) -> DataFrame:
     """What discount was to be expected for each sale ``since`` a day, going by the sales before it?"""
-    sales = discounts.plausible_sales(derive(spark, source_dir)["fact_sales"])
+    sales = discounts.plausible_sales(priced_sales(spark, source_dir))
     sales = materialize(sales.select("sale_id", "discount_rate", *DiscountModel.INPUTS))
     is_scored = F.col("sold_at") >= local_time(since)
     model = DiscountModel.fit(sales.where(~is_scored))
@@ -75,10 +76,17 @@ def expected_discount_model(spark: SparkSession, source_dir: str, *, since: date
 def sales_priced_at_sale_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """What were the list price, segment and discount of each sale when it was made?"""
     tables = derive(spark, source_dir)
-    return pricing.priced_at_sale_time(tables["fact_sales"], tables["vehicles"], tables["price_bands"])
+    return pricing.priced_at_sale_time(
+        tables["silver_sales"], tables["dim_vehicle"], tables["vehicles"], tables["price_bands"]
+    )
 
 
 def band_edition_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many vehicles and sales, and how much revenue, did each revision of the price bands move?"""
     tables = derive(spark, source_dir)
     return pricing.edition_impact(tables["silver_vehicles"], tables["silver_sales"], tables["price_bands"])
+
+
+def _region_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    tables = derive(spark, source_dir)
+    return marts.region_revenue(tables["silver_sales"], tables["dim_dealership"])

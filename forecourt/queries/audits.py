@@ -4,7 +4,6 @@ An ``audit_`` query also publishes its result under its own name, as a view of t
 computed from the extracts whenever it is read.
 """
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.analytics import discrepancies
 from forecourt.models.audits import monthly_revenue
 from forecourt.models.catalog import DerivedTables
+from forecourt.models.marts import sales_volume
 from forecourt.quality.evaluation import QualityError
-from forecourt.queries.defaults import EARLIER_LOAD, derive
+from forecourt.queries.defaults import EARLIER_LOAD, derive, report_failure
 from forecourt.settings import DEFAULTS
 from forecourt.sources.extracts import SourceAsOf
 from forecourt.storage.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 
 def audit_orphan_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales whose customer is missing or unknown."""
@@ -69,13 +67,11 @@ def reconcile_monthly_revenue(
     Any such month is a failure, which is logged or, if ``strict`` is set, raised as `QualityError`.
     """
     tables = derive(spark, source_dir)
-    summary = DerivedTables(SourceAsOf(tables, published))["mart_monthly_summary"]
-    gaps = materialize(monthly_revenue(tables["fact_sales"], summary, DEFAULTS.tolerance))
+    sales_then = DerivedTables(SourceAsOf(tables, published))["silver_sales"]
+    summary = sales_then.groupBy("month").agg(*sales_volume())
+    gaps = materialize(monthly_revenue(tables["silver_sales"], summary, DEFAULTS.tolerance))
     if months := gaps.count():
-        failure = QualityError(f"The monthly summary disagrees with the sales fact in {months} months")
-        if strict:
-            raise failure
-        log.error("%s", failure)
+        report_failure(QualityError(f"The monthly summary disagrees with the sales in {months} months"), strict)
     return gaps
 
 

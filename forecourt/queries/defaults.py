@@ -3,13 +3,17 @@
 The dates are fixed so that a query gives the same answer for the same extract on any day.
 """
 
+import logging
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.models.catalog import DerivedTables
+from forecourt.quality.evaluation import QualityError
 from forecourt.sources.extracts import ParquetSource
 
+log = logging.getLogger(__name__)
+
 BUSINESS_DAY = date(2025, 12, 20)
 EARLIER_LOAD = datetime(2025, 7, 1)
 SNAPSHOT_TIMES = (datetime(2024, 1, 1), datetime(2025, 1, 1), datetime(2026, 1, 1))
@@ -20,3 +24,15 @@ FIRST_FORECAST_MONTH = date(2025, 6, 1)
 def derive(spark: SparkSession, source_dir: str) -> DerivedTables:
     """All tables of the warehouse, computed on demand from a folder of extracts."""
     return DerivedTables(ParquetSource(spark, source_dir))
+
+
+def priced_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact without its geography, computed from a folder of extracts."""
+    return derive(spark, source_dir).without_geography()["fact_sales"]
+
+
+def report_failure(failure: QualityError, strict: bool) -> None:
+    """Tell the caller that the data did not pass: by raising if ``strict``, else in the log beside the result."""
+    if strict:
+        raise failure
+    log.error("%s", failure)

@@ -6,129 +6,130 @@ the stored rows without the stamps. The logic is in `forecourt.models`.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.frames import Tables
 from forecourt.functions.keys import surrogate_key
 from forecourt.plans.run import Run, without_stamps
 from forecourt.plans.warehouse import Warehouse
-from forecourt.queries.defaults import derive
+from forecourt.queries.defaults import derive, priced_sales
 
 
 def silver_states(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current version of each state, cleaned, with its region."""
-    return _publish(spark, source_dir, "silver_states")
+    return _publish(spark, "silver_states", derive(spark, source_dir))
 
 
 def silver_cities(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current version of each city, cleaned."""
-    return _publish(spark, source_dir, "silver_cities")
+    return _publish(spark, "silver_cities", derive(spark, source_dir))
 
 
 def silver_dealerships(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current version of each dealership, cleaned."""
-    return _publish(spark, source_dir, "silver_dealerships")
+    return _publish(spark, "silver_dealerships", derive(spark, source_dir))
 
 
 def silver_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current version of each seller, cleaned."""
-    return _publish(spark, source_dir, "silver_sellers")
+    return _publish(spark, "silver_sellers", derive(spark, source_dir))
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current version of each customer, with a clean name and address."""
-    return _publish(spark, source_dir, "silver_customers")
+    return _publish(spark, "silver_customers", derive(spark, source_dir))
 
 
 def silver_vehicles(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current name, body type and price of each catalogue entry."""
-    return _publish(spark, source_dir, "silver_vehicles")
+    return _publish(spark, "silver_vehicles", derive(spark, source_dir))
 
 
 def silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current version of each sale, in whole cents and with its month."""
-    return _publish(spark, source_dir, "silver_sales")
+    return _publish(spark, "silver_sales", derive(spark, source_dir))
 
 
 def dim_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """The state dimension, with regions."""
-    return _publish(spark, source_dir, "dim_state")
+    return _publish(spark, "dim_state", derive(spark, source_dir))
 
 
 def dim_city(spark: SparkSession, source_dir: str) -> DataFrame:
     """The city dimension, with state and region."""
-    return _publish(spark, source_dir, "dim_city")
+    return _publish(spark, "dim_city", derive(spark, source_dir))
 
 
 def dim_dealership(spark: SparkSession, source_dir: str) -> DataFrame:
     """The dealership dimension, with city, state and region."""
-    return _publish(spark, source_dir, "dim_dealership")
+    return _publish(spark, "dim_dealership", derive(spark, source_dir))
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension, with the dealership of each account."""
-    return _publish(spark, source_dir, "dim_customer")
+    return _publish(spark, "dim_customer", derive(spark, source_dir))
 
 
 def dim_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     """The seller dimension, with home dealerships."""
-    return _publish(spark, source_dir, "dim_seller")
+    return _publish(spark, "dim_seller", derive(spark, source_dir))
 
 
 def dim_vehicle(spark: SparkSession, source_dir: str) -> DataFrame:
     """The vehicle dimension, with standard type, category and price segment."""
-    return _publish(spark, source_dir, "dim_vehicle")
+    return _publish(spark, "dim_vehicle", derive(spark, source_dir))
 
 
 def dim_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """The region dimension, from the state lookup."""
-    return _publish(spark, source_dir, "dim_region")
+    return _publish(spark, "dim_region", derive(spark, source_dir))
 
 
 def dim_segment(spark: SparkSession, source_dir: str) -> DataFrame:
     """The segment dimension, from the price bands in force."""
-    return _publish(spark, source_dir, "dim_segment")
+    return _publish(spark, "dim_segment", derive(spark, source_dir))
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each sale with its geography, list price, discount and segment."""
-    return _publish(spark, source_dir, "fact_sales")
+    return _publish(spark, "fact_sales", derive(spark, source_dir))
 
 
 def mart_sales_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales, customers, rank and growth of each seller."""
-    return _publish(spark, source_dir, "mart_sales_by_seller")
+    return _publish(spark, "mart_sales_by_seller", derive(spark, source_dir).without_geography())
 
 
 def mart_sales_by_dealership(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales, reach, revenue share, rank and growth of each dealership."""
-    return _publish(spark, source_dir, "mart_sales_by_dealership")
+    return _publish(spark, "mart_sales_by_dealership", derive(spark, source_dir).without_geography())
 
 
 def mart_sales_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales, reach, revenue share, rank and growth of each region."""
-    return _publish(spark, source_dir, "mart_sales_by_region")
+    return _publish(spark, "mart_sales_by_region", derive(spark, source_dir).without_geography())
 
 
 def mart_discount_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly discounts of each seller and segment, ranked by their weighted rate."""
-    return _publish(spark, source_dir, "mart_discount_by_seller")
+    return _publish(spark, "mart_discount_by_seller", derive(spark, source_dir).without_geography())
 
 
 def mart_product_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales and revenue share by price segment and body type."""
-    return _publish(spark, source_dir, "mart_product_mix")
+    return _publish(spark, "mart_product_mix", derive(spark, source_dir).without_geography())
 
 
 def mart_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The network's monthly revenue and growth, with the best-selling vehicle and the top seller."""
-    return _publish(spark, source_dir, "mart_monthly_summary")
+    return _publish(spark, "mart_monthly_summary", derive(spark, source_dir).without_geography())
 
 
 def composite_surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """One stable key for each row of the discount mart, for tools that can relate tables by one column only."""
     grain = ("month", "seller_id", "segment")
-    return derive(spark, source_dir)["fact_sales"].select(*grain).distinct().withColumn("row_key", surrogate_key(*grain))
+    return priced_sales(spark, source_dir).select(*grain).distinct().withColumn("row_key", surrogate_key(*grain))
 
 
-def _publish(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def _publish(spark: SparkSession, name: str, inputs: Tables) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    warehouse.load(name, Run(), derive(spark, source_dir))
+    warehouse.load(name, Run(), inputs)
     return without_stamps(warehouse[name])

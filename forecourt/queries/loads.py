@@ -1,6 +1,5 @@
 """First loads into an empty warehouse, each returning an account of what it did."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.plans import loads, snapshots
 from forecourt.plans.backfill import backfill_sales
 from forecourt.plans.inventory import inventory
-from forecourt.plans.outcome import StageFailed
 from forecourt.plans.run import Run
-from forecourt.plans.warehouse import Warehouse
-from forecourt.queries.defaults import BUSINESS_DAY
+from forecourt.plans.stages import StageFailed
+from forecourt.plans.warehouse import BAND_HISTORY, Warehouse
+from forecourt.queries.defaults import BUSINESS_DAY, report_failure
 from forecourt.sources.extracts import ParquetSource
 
-log = logging.getLogger(__name__)
-
 
 def build_warehouse(spark: SparkSession, source_dir: str, *, today: date = BUSINESS_DAY) -> DataFrame:
     """Build every layer, and list the published tables and views with their rows and revenue."""
@@ -24,19 +21,22 @@ def build_warehouse(spark: SparkSession, source_dir: str, *, today: date = BUSIN
     return inventory(warehouse)
 
 
-def daily_load(spark: SparkSession, source_dir: str, *, today: date = BUSINESS_DAY) -> DataFrame:
-    """Run the daily load, and show for each stage whether it passed, failed or was skipped."""
+def daily_load(spark: SparkSession, source_dir: str, *, today: date = BUSINESS_DAY, strict: bool = False) -> DataFrame:
+    """Run the daily load, and show for each stage whether it passed, failed or was skipped.
+
+    A failed stage is logged or, if ``strict`` is set, raised as `StageFailed`.
+    """
     try:
         outcome = loads.daily_load(ParquetSource(spark, source_dir), Warehouse.temporary(spark), Run(today=today))
     except StageFailed as failure:
-        log.error("%s", failure)
+        report_failure(failure, strict)
         outcome = failure.outcome
     return outcome.to_frame(spark)
 
 
 def snapshot_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history of the price bands, with a new version whenever a bound moved."""
-    history = Warehouse.temporary(spark).table("snapshot_price_bands")
+    history = Warehouse.temporary(spark).table(BAND_HISTORY)
     snapshots.snapshot_price_bands(history, ParquetSource(spark, source_dir)["price_bands"])
     return history.read()
 

@@ -15,9 +15,11 @@ FROM (
         IS DISTINCT FROM lag([min_price, max_price]) OVER (PARTITION BY segment ORDER BY published_at)
 )"""
 
+_SALES_TABLES = ("silver_sales", "fact_sales")
+
 
 def _published(layer: str, name: str, statement: str | None = None) -> str:
-    amount = "revenue" if name.startswith("mart_") else "amount_paid" if name in ("silver_sales", "fact_sales") else "NULL"
+    amount = "revenue" if name.startswith("mart_") else "amount_paid" if name in _SALES_TABLES else "NULL"
     return f"""
     SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count, sum({amount}::DECIMAL(20, 2)) AS amount
     FROM {f"({statement})" if statement else name}"""

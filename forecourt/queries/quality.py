@@ -3,25 +3,25 @@
 A ``checks_`` query runs a layer's checks, stores the report and returns it from storage.
 """
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.analytics import timeliness
 from forecourt.frames import Tables, union_all
-from forecourt.plans.records import check_and_store, stored_results
+from forecourt.plans.records import RunRecord
 from forecourt.plans.run import Run
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality import suites
 from forecourt.quality.checks import Check, broken_rules, listed_in, relationships, unique, unique_combination
-from forecourt.quality.gate import GateBlocked, enforce_gate, list_warnings
-from forecourt.queries.defaults import BUSINESS_DAY, derive
+from forecourt.quality.evaluation import QualityError
+from forecourt.quality.gate import blocking_warnings, list_warnings
+from forecourt.queries.defaults import BUSINESS_DAY, derive, priced_sales, report_failure
+from forecourt.settings import DEFAULTS
 from forecourt.sources.schemas import ENTITIES, SALES
 
-log = logging.getLogger(__name__)
-
 _REPORT_COLUMNS = ("table_name", "column_name", "rule", "failures", "status")
 
 
@@ -32,8 +32,7 @@ def checks_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def checks_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the hand-kept lookup tables."""
-    tables = derive(spark, source_dir)
-    return _report(spark, "lookups", suites.lookup_checks(tables["price_bands"]), tables).select(*_REPORT_COLUMNS)
+    return _report(spark, "lookups", suites.lookup_checks(), derive(spark, source_dir)).select(*_REPORT_COLUMNS)
 
 
 def checks_silver(spark: SparkSession, source_dir: str, *, today: date = BUSINESS_DAY) -> DataFrame:
@@ -48,7 +47,7 @@ def checks_star(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def checks_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the grain, required values and ratio bounds of the marts."""
-    tables = derive(spark, source_dir).sharing("fact_sales")
+    tables = derive(spark, source_dir).without_geography().sharing("fact_sales")
     return _report(spark, "marts", suites.mart_checks(), tables).select(*_REPORT_COLUMNS)
 
 
@@ -61,20 +60,14 @@ def checks_audits(spark: SparkSession, source_dir: str) -> DataFrame:
 def warning_gate(spark: SparkSession, source_dir: str, *, strict: bool = False) -> DataFrame:
     """The warnings of a run that checks the raw tables and the audits, and whether each blocks it.
 
-    Blocking warnings are logged by name or, if ``strict`` is set, raised as `GateBlocked`.
+    Blocking warnings are logged by name or, if ``strict`` is set, raised as `QualityError`.
     """
-    warehouse, run = Warehouse.temporary(spark), Run()
-    tables = derive(spark, source_dir).sharing("silver_sales")
-    check_and_store(warehouse, run, "ingest", suites.bronze_checks(), tables)
-    check_and_store(warehouse, run, "audits", suites.audit_checks(), tables)
-    warnings = list_warnings(stored_results(warehouse, run), warehouse.settings.known_warnings)
-    try:
-        enforce_gate(warnings)
-    except GateBlocked as blocked:
-        if strict:
-            raise
-        log.error("%s", blocked)
-    return warnings
+    record = RunRecord(Warehouse.temporary(spark), Run())
+    checks = {"ingest": suites.bronze_checks(), "audits": suites.audit_checks()}
+    record.check(checks, derive(spark, source_dir).sharing("silver_sales"))
+    if blocking := blocking_warnings(record.report(), DEFAULTS.known_warnings):
+        report_failure(QualityError(f"Unexpected warnings: {', '.join(blocking)}"), strict)
+    return list_warnings(record.report(), DEFAULTS.known_warnings)
 
 
 def check_sale_rows(spark: SparkSession, source_dir: str, *, today: date = BUSINESS_DAY) -> DataFrame:
@@ -138,11 +131,21 @@ def check_discount_range(spark: SparkSession, source_dir: str) -> DataFrame:
         F.when(suites.discount_range("fact_sales", inclusive=inclusive).suspects, name)
         for name, inclusive in (("inclusive", True), ("exclusive", False))
     ]
-    offending = derive(spark, source_dir)["fact_sales"].where(F.coalesce(*verdicts).isNotNull())
+    offending = priced_sales(spark, source_dir).where(F.coalesce(*verdicts).isNotNull())
     return offending.select(F.explode(F.array_compact(F.array(*verdicts))).alias("bounds"), "sale_id", "discount_rate")
 
 
+def source_freshness(spark: SparkSession, source_dir: str, *, today: date = BUSINESS_DAY) -> DataFrame:
+    """When each source table last delivered, and whether rows dated in the future hold back its loads."""
+    return timeliness.source_freshness(derive(spark, source_dir), today)
+
+
+def lookback_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows of each source table daily loads would skip under each of several lookbacks."""
+    return timeliness.lookback_coverage(derive(spark, source_dir))
+
+
 def _report(spark: SparkSession, stage: str, checks: Sequence[Check], tables: Tables) -> DataFrame:
-    warehouse, run = Warehouse.temporary(spark), Run()
-    check_and_store(warehouse, run, stage, checks, tables)
-    return stored_results(warehouse, run)
+    record = RunRecord(Warehouse.temporary(spark), Run())
+    record.check({stage: checks}, tables)
+    return record.report()

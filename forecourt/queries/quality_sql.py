@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from forecourt.queries.audits_sql import AUDITS
 from forecourt.queries.defaults import BUSINESS_DAY
+from forecourt.queries.layers_sql import BEGINNING, MODIFIED_AT
 from forecourt.sources.schemas import ENTITIES
 
 _REGIONS = "('North', 'Northeast', 'Central-West', 'Southeast', 'South')"
@@ -184,3 +185,26 @@ CHECK_DISCOUNT_RANGE = """
 SELECT 'inclusive' AS bounds, sale_id, discount_rate FROM fact_sales WHERE abs(discount_rate) > 1
 UNION ALL
 SELECT 'exclusive', sale_id, discount_rate FROM fact_sales WHERE abs(discount_rate) >= 1"""
+
+SOURCE_FRESHNESS = stacked(
+    f"""SELECT '{entity.source}' AS table_name, max(arrived_at) AS last_arrival,
+        (DATE '{BUSINESS_DAY}' - last_arrival::DATE)::INT AS silent_days, max({MODIFIED_AT}) AS high_water_mark,
+        count(*) FILTER ({MODIFIED_AT} >= {_TOMORROW}) AS future_rows
+    FROM {entity.source} WHERE {entity.key} IS NOT NULL HAVING count(*) > 0"""
+    for entity in ENTITIES
+)
+
+LOOKBACK_COVERAGE = stacked(
+    f"""WITH versions AS (
+        SELECT arrived_at::DATE AS arrived_on, {MODIFIED_AT} AS modified_at
+        FROM {entity.source} WHERE {entity.key} IS NOT NULL
+    )
+    SELECT '{entity.source}' AS table_name, lookback_minutes,
+        count(*) FILTER (modified_at < mark - to_minutes(lookback_minutes)) AS skipped_rows, count(*) AS row_count
+    FROM (
+        SELECT modified_at, unnest([0, 5, 60, 1440, 10080, 43200]) AS lookback_minutes,
+            (SELECT coalesce(max(e.modified_at), {BEGINNING}) FROM versions e WHERE e.arrived_on < v.arrived_on) AS mark
+        FROM versions v
+    ) GROUP BY ALL"""
+    for entity in ENTITIES
+)

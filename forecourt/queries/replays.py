@@ -16,9 +16,10 @@ from forecourt.models.catalog import DerivedTables
 from forecourt.plans import loads, snapshots
 from forecourt.plans.ingest import EXTRACTED_TABLES, ingest
 from forecourt.plans.inventory import profile
-from forecourt.plans.records import RunLog
+from forecourt.plans.records import RunRecord
 from forecourt.plans.run import Run, without_stamps
-from forecourt.plans.warehouse import Warehouse
+from forecourt.plans.warehouse import CUSTOMER_HISTORY, Warehouse
+from forecourt.quality.gate import regressions
 from forecourt.quality.suites import bronze_checks
 from forecourt.queries.defaults import BUSINESS_DAY, EARLIER_LOAD, SNAPSHOT_TIMES, derive
 from forecourt.sources.extracts import ParquetSource, SourceAsOf
@@ -34,13 +35,16 @@ def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def run_log(spark: SparkSession, source_dir: str, *, earlier: datetime = EARLIER_LOAD) -> DataFrame:
     """The log of two runs that check the raw tables."""
-    source, warehouse = derive(spark, source_dir), Warehouse.temporary(spark)
-    for run_id, extract in (("run-1", SourceAsOf(source, earlier)), ("run-2", source)):
-        with RunLog(warehouse, Run(run_id)) as logged:
-            logged.check("ingest", bronze_checks(), extract)
+    warehouse = Warehouse.temporary(spark)
+    _check_twice(warehouse, derive(spark, source_dir), earlier)
     return warehouse["run_log"]
 
 
+def check_regressions(spark: SparkSession, source_dir: str, *, earlier: datetime = EARLIER_LOAD) -> DataFrame:
+    """The checks of the raw tables that have more failures in the second of two runs."""
+    return regressions(*_check_twice(Warehouse.temporary(spark), derive(spark, source_dir), earlier))
+
+
 def incremental_silver_sales(spark: SparkSession, source_dir: str, *, earlier: datetime = EARLIER_LOAD) -> DataFrame:
     """Silver sales after a first and an incremental load. Rows that came too late are not in it."""
     return without_stamps(_load_twice(spark, derive(spark, source_dir), "silver_sales", earlier)["silver_sales"])
@@ -89,7 +93,7 @@ def snapshot_customers(
     spark: SparkSession, source_dir: str, *, times: Sequence[datetime] = SNAPSHOT_TIMES
 ) -> DataFrame:
     """The history of each customer's address and dealership. The last snapshot sees the whole extract."""
-    source, history = derive(spark, source_dir), Warehouse.temporary(spark).table("snapshot_customers")
+    source, history = derive(spark, source_dir), Warehouse.temporary(spark).table(CUSTOMER_HISTORY)
     for taken_at in times:
         extract = source if taken_at == times[-1] else SourceAsOf(source, taken_at)
         snapshots.snapshot_customers(history, silver.customers(extract["customers"]), taken_at)
@@ -108,3 +112,12 @@ def _load_twice(spark: SparkSession, tables: DerivedTables, name: str, earlier:
     warehouse.load(name, Run("run-1"), DerivedTables(SourceAsOf(tables, earlier)))
     warehouse.load(name, Run("run-2"), tables)
     return warehouse
+
+
+def _check_twice(warehouse: Warehouse, source: Tables, earlier: datetime) -> list[DataFrame]:
+    reports = []
+    for run_id, extract in (("run-1", SourceAsOf(source, earlier)), ("run-2", source)):
+        with RunRecord(warehouse, Run(run_id)) as record:
+            record.check({"ingest": bronze_checks()}, extract)
+        reports.append(record.report())
+    return reports

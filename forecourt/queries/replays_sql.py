@@ -1,8 +1,8 @@
 """What successive loads leave behind, in DuckDB's SQL, over the tables of `layers_sql`."""
 
 from forecourt.queries.defaults import EARLIER_LOAD, SNAPSHOT_TIMES
-from forecourt.queries.layers_sql import BEGINNING, MODIFIED_AT, TABLES, as_of, standalone
-from forecourt.queries.quality_sql import stacked
+from forecourt.queries.layers_sql import BEGINNING, TABLES, as_of, standalone
+from forecourt.queries.quality_sql import CHECKS_BRONZE, stacked
 from forecourt.sources.schemas import CONTROL_TABLES, ENTITIES, SOURCE_TABLES
 
 LOAD_LIMIT = f"(SELECT coalesce(max(modified_at), {BEGINNING}) - INTERVAL 5 MINUTE FROM first_load)"
@@ -25,6 +25,11 @@ INGEST_BRONZE = stacked(
     for name in (*SOURCE_TABLES, *CONTROL_TABLES)
 )
 
+CHECK_REGRESSIONS = f"""
+SELECT concat_ws('.', table_name, column_name, rule) AS check_name, a.failures AS earlier_failures, b.failures, b.status
+FROM ({as_of(CHECKS_BRONZE, EARLIER_LOAD)}) a JOIN ({CHECKS_BRONZE}) b USING (table_name, column_name, rule)
+WHERE b.failures > a.failures"""
+
 INCREMENTAL_SILVER_SALES = after_two_loads("silver_sales", "sale_id")
 
 INCREMENTAL_FACT_SALES = after_two_loads("fact_sales", "sale_id")

@@ -1,6 +1,7 @@
 """Business rules that a team may want to tune without changing code."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import dataclass, fields
 from datetime import timedelta
 from decimal import Decimal
 
@@ -34,5 +35,18 @@ class Settings:
     )
     concurrent_tables: int = 8
 
+    @classmethod
+    def from_toml(cls, text: str) -> "Settings":
+        """Read settings from TOML, in which the lookback is given as ``lookback_minutes``."""
+        given = tomllib.loads(text)
+        values = {name: tuple(value) if isinstance(value, list) else value for name, value in given.items()}
+        if "lookback_minutes" in values:
+            values["lookback"] = timedelta(minutes=values.pop("lookback_minutes"))
+        if "tolerance" in values:
+            values["tolerance"] = Decimal(str(values["tolerance"]))
+        if unknown := values.keys() - {setting.name for setting in fields(cls)}:
+            raise ValueError(f"Unknown settings: {', '.join(sorted(unknown))}")
+        return cls(**values)
+
 
 DEFAULTS = Settings()

@@ -12,7 +12,8 @@ def read_lookup_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a UTF-8 CSV file with a header line, in which an empty field means null.
 
     Quoted fields may hold commas, line breaks and doubled quotes. A header that does not match the
-    schema, or a value that does not fit its type, fails the job that reads the frame.
+    schema, or a value that does not fit its type, fails the job that reads the frame. In a file with
+    Windows line ends, the line breaks inside fields are read as plain ones.
     """
     return spark.read.csv(
         path,

@@ -12,7 +12,7 @@ class Folder:
         self._jvm = spark.sparkContext._jvm
         self._hadoop = self._jvm.org.apache.hadoop.fs
         path = self._hadoop.Path(location)
-        self._fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(path)
         self.location: str = self._path.toString()
 

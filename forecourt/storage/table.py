@@ -2,7 +2,7 @@
 
 Spark cannot overwrite a path that it is reading, and a failed overwrite leaves neither the old rows
 nor the new. So every write goes to a new folder, and ends by publishing a numbered listing of the
-files that make up the table from then on::
+folders that make up the table from then on::
 
     <table>/_versions/0000000002.json
     <table>/data/_write=<id>/month=2024-03/part-00000-<id>.parquet
@@ -12,8 +12,9 @@ stores. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from posixpath import dirname
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -25,6 +26,9 @@ from forecourt.frames import MissingTable, from_records
 from forecourt.operators.joins import orphans, rows_with_keys
 from forecourt.storage.folder import Folder
 
+# Below this many bytes of input, a folder for each value would only give tiny files.
+PARTITION_FROM = 1 << 30
+
 
 class SchemaChanged(ValueError):
     """Rows cannot be added to a table whose columns differ from theirs."""
@@ -34,22 +38,36 @@ class SchemaChanged(ValueError):
 class Version:
     """The state of a table after one write. Number 0 is a table that does not exist yet.
 
+    ``paths`` names whole folders, and single files only where an upsert has replaced part of a folder.
     ``notes`` lets a job record its progress in the same step as its rows, so that the two can never
     disagree after a crash.
     """
 
     number: int = 0
     schema: dict = field(default_factory=dict)
-    files: list[str] = field(default_factory=list)
+    folders_by: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
     notes: dict = field(default_factory=dict)
 
+    def followed_by(self, paths: list[str], notes: Mapping | None = None) -> "Version":
+        """The next version, with the same columns and layout."""
+        return replace(self, number=self.number + 1, paths=paths, notes={**self.notes, **(notes or {})})
+
 
 class Table:
-    """A table in a folder, optionally with one subfolder for each value of ``partition_by``."""
+    """A table in a folder.
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
+    Rows with the same value of ``partition_by`` are kept together, so that filters and upserts pass over
+    most files. A table that is built from at least ``partition_from`` bytes also gets a subfolder for
+    each value.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str, partition_by: str | None = None, partition_from: int = PARTITION_FROM
+    ):
         self.spark = spark
         self.partition_by = partition_by
+        self._partition_from = partition_from
         self._folder = Folder(spark, location)
         self._last_read: tuple[int, DataFrame] | None = None
 
@@ -73,13 +91,15 @@ class Table:
             raise MissingTable(self.location)
         if last_read is None or last_read[0] != number:
             version = self.version(number)
-            last_read = self._last_read = (number, self._scan(version, version.files))
+            last_read = self._last_read = (number, self._scan(version, version.paths))
         return last_read[1]
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Make ``rows`` the whole table, whatever columns and notes it had."""
         number = self._newest_number() + 1
-        self.publish(Version(number, rows.schema.jsonValue(), self._write(rows), dict(notes or {})))
+        folders_by = [self.partition_by] if self.partition_by and _input_bytes(rows) >= self._partition_from else []
+        paths = self._write(rows, folders_by)
+        self.publish(Version(number, rows.schema.jsonValue(), folders_by, paths, dict(notes or {})))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if needed."""
@@ -88,7 +108,7 @@ class Table:
             self.replace(rows)
             return
         self._require_same_columns(base, rows)
-        self.publish(Version(base.number + 1, base.schema, base.files + self._write(rows), base.notes))
+        self.publish(base.followed_by(base.paths + self._write(rows, base.folders_by)))
 
     def upsert(
         self,
@@ -109,22 +129,22 @@ class Table:
             self.replace(batch, notes)
             return
         self._require_same_columns(base, batch)
-        written = self._write(batch)
+        written = self._write(batch, base.folders_by)
         outgoing = self._scan(base, written).select(*keys)
         if delete is not None:
             outgoing = outgoing.unionByName(delete.select(*keys))
-        touched = self._files_holding(outgoing)
+        touched = self._files_holding(outgoing) if base.paths else set()
         if touched:
-            written += self._write(orphans(self._scan(base, sorted(touched)), outgoing.distinct(), keys))
-        files = [file for file in base.files if file not in touched] + written
-        self.publish(Version(base.number + 1, base.schema, files, {**base.notes, **(notes or {})}))
+            staying = orphans(self._scan(base, sorted(touched)), outgoing.distinct(), keys)
+            written += self._write(staying, base.folders_by)
+        self.publish(base.followed_by(self._without(base.paths, touched) + written, notes))
 
     def changes(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
         """The rows to add to ``old`` and the rows to take from it to arrive at ``new``.
 
         Only rewritten files are read. A row that was merely carried over appears on both sides.
         """
-        before, after = set(old.files), set(new.files)
+        before, after = self._files_in({*old.paths} - {*new.paths}), self._files_in({*new.paths} - {*old.paths})
         return self._scan(new, sorted(after - before)), self._scan(new, sorted(before - after))
 
     def compact(self) -> None:
@@ -134,7 +154,7 @@ class Table:
 
     def unused_files(self) -> list[str]:
         """Files of earlier versions and of unfinished writes, for a retention job to remove between loads."""
-        unused = set(self._data_files("data/*")) - set(self.version().files)
+        unused = self._files_in(["data/*", "data/*/*=*"]) - self._files_in(self.version().paths)
         return [f"{self.location}/{file}" for file in sorted(unused)]
 
     def publish(self, version: Version) -> None:
@@ -145,32 +165,36 @@ class Table:
         listings = self._folder.glob("_versions/*.json")
         return int(listings[-1].removeprefix("_versions/").removesuffix(".json")) if listings else 0
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        subfolder = f"data/_write={uuid4().hex}"
-        writer = rows.write
+    def _write(self, rows: DataFrame, folders_by: Sequence[str]) -> list[str]:
         if self.partition_by:
-            # Rebalancing gathers a small partition into one file and splits a large one across tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        writer.parquet(f"{self.location}/{subfolder}")
-        return self._data_files(subfolder)
+            # Rebalancing gathers the rows of a rare value in one file, and splits a frequent one across tasks.
+            rows = rows.hint("rebalance", self.partition_by)
+        subfolder = f"data/_write={uuid4().hex}"
+        rows.write.partitionBy(*folders_by).parquet(f"{self.location}/{subfolder}")
+        return self._folder.glob(f"{subfolder}/*=*") if folders_by else [subfolder]
+
+    def _files_in(self, paths: Iterable[str]) -> set[str]:
+        files = set()
+        for path in paths:
+            files.update([path] if path.endswith(".parquet") else self._folder.glob(f"{path}/*.parquet"))
+        return files
 
-    def _data_files(self, subfolder: str) -> list[str]:
-        return self._folder.glob(f"{subfolder}/*.parquet") + self._folder.glob(f"{subfolder}/*=*/*.parquet")
+    def _without(self, paths: Sequence[str], files: set[str]) -> list[str]:
+        affected = set(paths) & {*files, *map(dirname, files)}
+        return [path for path in paths if path not in affected] + sorted(self._files_in(affected) - files)
 
-    def _scan(self, version: Version, files: Sequence[str]) -> DataFrame:
+    def _scan(self, version: Version, paths: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        if not files:
+        if not paths:
             return from_records(self.spark, [], schema)
         return (
             self.spark.read.schema(StructType([*schema]).add("_write", "string"))
             .option("basePath", f"{self.location}/data")
-            .parquet(*(f"{self.location}/{file}" for file in files))
-            .select(*(F.col(f"`{name}`") for name in schema.names))
+            .parquet(*(f"{self.location}/{path}" for path in paths))
+            .selectExpr(*(f"`{name}`" for name in schema.names))
         )
 
     def _files_holding(self, keys: DataFrame) -> set[str]:
-        if not self.version().files:
-            return set()
         located = self.read().select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
         names = rows_with_keys(located, keys).select("_file").distinct().collect()
         return {"data/_write=" + unquote(name).rpartition("/data/_write=")[2] for (name,) in names}
@@ -181,5 +205,11 @@ class Table:
             raise SchemaChanged(f"{self.location} holds {stored}, not {offered}; run a full refresh")
 
 
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of everything that a frame is computed from, as Spark knows it without reading any of it."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+
+
 def _listing(number: int) -> str:
     return f"_versions/{number:010d}.json"

@@ -42,7 +42,3 @@ class StreamJob:
             .trigger(**trigger)
             .start()
         )
-
-    def drain(self, checkpoint: str) -> None:
-        """Process everything that has arrived since the last time, then stop."""
-        self.start(checkpoint).awaitTermination()

@@ -39,7 +39,7 @@ def _remember(arrived: DataFrame, customer_ids: Table) -> None:
 
 
 def _review(sale_ids: DataFrame, arrived: DataFrame, sales: Table, customer_ids: Table, listed: Table) -> None:
-    """Judge the batch's sales anew, and release the listed sales whose customer has arrived.
+    """Examine the batch's sales anew, and release the listed sales whose customer has arrived.
 
     Both go by the stored state and not by what the batch changed, so a replay comes to the same list.
     """
