@@ -64,15 +64,13 @@ def segment_contributions(fact: DataFrame) -> DataFrame:
 
 def weakest_regions(sales_by_region: DataFrame) -> DataFrame:
     """The regions with the lowest revenue and with the lowest growth in each month, with ties."""
-    measures = F.create_map(F.lit("revenue"), F.col("revenue").cast("double"), F.lit("growth"), F.col("growth"))
-    # A window holds one row for each region of the lookup table.
-    lowest = F.min("value").over(Window.partitionBy("month", "measure"))
+    # A month has one row for each region of the lookup table, so a plain window is enough.
+    in_month = Window.partitionBy("month")
+    worst_in = [F.when(F.col(measure) == F.min(measure).over(in_month), measure) for measure in ("revenue", "growth")]
     return (
         sales_by_region.where(F.isnotnull("month") & F.isnotnull("region"))
-        .select("*", F.explode(measures).alias("measure", "value"))
-        .withColumn("lowest", lowest)
-        .where(F.col("value") == F.col("lowest"))
-        .select("month", "measure", "region", "revenue", "revenue_share", "growth")
+        .withColumn("measures", F.array_compact(F.array(*worst_in)))
+        .select("month", F.explode("measures").alias("measure"), "region", "revenue", "revenue_share", "growth")
     )
 
 

@@ -11,7 +11,7 @@ from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.frames import Tables
 from forecourt.plans import loads
@@ -23,6 +23,7 @@ from forecourt.plans.snapshots import snapshot_customers
 from forecourt.plans.stages import StageFailed
 from forecourt.plans.warehouse import CUSTOMER_HISTORY, STORED_TABLES, Warehouse
 from forecourt.quality.evaluation import CheckResult, QualityError, Status
+from forecourt.queries.index import QUERIES
 from forecourt.session import build_session
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.database import DatabaseSource
@@ -45,8 +46,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        args.command(args, Warehouse(build_session(), args.target, args.settings))
+        args.command(args, Warehouse(spark, args.target, args.settings) if "target" in args else spark)
     except QualityError as failure:
         log.error("%s", failure)
         return EXIT_BAD_DATA
@@ -112,6 +114,15 @@ def _sql(args: Namespace, warehouse: Warehouse) -> None:
     _show(warehouse.spark.sql(args.statement), args)
 
 
+def _query(args: Namespace, spark: SparkSession) -> None:
+    """Answer a ready-made query straight from a folder of extracts."""
+    result = QUERIES[args.name](spark, args.source)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result, args)
+
+
 def _compact(args: Namespace, warehouse: Warehouse) -> None:
     """Rewrite a table into well-sized files."""
     for table in _storage_of(args.table, warehouse):
@@ -168,44 +179,69 @@ def _conclude(results: Sequence[CheckResult]) -> None:
 
 
 def _parser() -> ArgumentParser:
-    target, source, run, rebuild, selection = (ArgumentParser(add_help=False) for _ in range(5))
-    target.add_argument("--target", required=True, help="the warehouse's folder")
-    target.add_argument("--settings", type=_settings, default=DEFAULTS, help="a TOML file that overrides settings")
-    target.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows of a result to print")
-    source.add_argument("--source", required=True, help="a folder of Parquet extracts, or a JDBC address")
-    source.add_argument("--names", type=Path, help="a TOML file with the source's own table and column names")
-    source.add_argument("--lookups", help="a folder of lookup CSV files, if the source has no lookup tables")
-    source.add_argument("--connections", type=int, default=8, help="database connections for each table")
-    source.add_argument("--as-of", type=datetime.fromisoformat, help="ignore rows that arrived at or after this time")
-    run.add_argument("--run-id", help="the run's name in stamps and records; random by default")
-    run.add_argument("--today", type=date.fromisoformat, help="the business day; by default the clock's")
-    rebuild.add_argument("--full-refresh", action="store_true", help="rebuild incremental tables from scratch")
-    selection.add_argument("tables", nargs="*", choices=ALL_TABLES, metavar="TABLE", help="by default all tables")
-
     parser = ArgumentParser(prog="forecourt", description="The sales warehouse of a dealership network.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action: Callable, *options: ArgumentParser) -> ArgumentParser:
-        subparser = commands.add_parser(name, parents=[target, *options], help=action.__doc__)
+    def command(name: str, action: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         subparser.set_defaults(command=action)
+        subparser.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows to print")
+        for add_options in option_groups:
+            add_options(subparser)
         return subparser
 
-    daily = command("daily", _daily, source, run, rebuild)
+    loading = (_target_options, _source_options, _run_options)
+    daily = command("daily", _daily, *loading, _refresh_option)
     daily.add_argument("--retries", type=int, default=2, help="further attempts after a technical failure")
     daily.add_argument("--retry-pause", type=float, default=300, metavar="SECONDS", help="the wait before each")
-    command("build", _build, source, run, rebuild, selection)
-    command("refresh", _refresh, source, run, rebuild, selection)
-    command("check", _check, run, selection)
-    command("backfill", _backfill, source, run)
-    snapshot = command("snapshot-customers", _snapshot)
+    command("build", _build, *loading, _refresh_option, _table_selection)
+    command("refresh", _refresh, *loading, _refresh_option, _table_selection)
+    command("check", _check, _target_options, _run_options, _table_selection)
+    command("backfill", _backfill, *loading)
+
+    snapshot = command("snapshot-customers", _snapshot, _target_options)
     snapshot.add_argument("--at", type=datetime.fromisoformat, help="the time of the snapshot; by default now")
-    stream = command("stream", _stream, run)
+
+    stream = command("stream", _stream, _target_options, _run_options)
     stream.add_argument("table", choices=LIVE_TABLES)
     stream.add_argument("--landing", required=True, help="the folder with a subfolder of files for each table")
     stream.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
     stream.add_argument("--every", help='keep running and look for files this often, such as "1 minute"')
-    command("status", _status)
-    command("sql", _sql).add_argument("statement")
-    for maintenance in (command("compact", _compact), command("unused-files", _unused_files)):
+
+    query = command("query", _query)
+    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--source", required=True, help="a folder of Parquet extracts")
+    query.add_argument("--output", help="a new folder to write the whole result to, instead of printing it")
+
+    command("status", _status, _target_options)
+    command("sql", _sql, _target_options).add_argument("statement")
+    for name, action in (("compact", _compact), ("unused-files", _unused_files)):
+        maintenance = command(name, action, _target_options)
         maintenance.add_argument("table", choices=[*STORED_TABLES, *LIVE_TABLES], metavar="TABLE")
     return parser
+
+
+def _target_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--target", required=True, help="the warehouse's folder")
+    parser.add_argument("--settings", type=_settings, default=DEFAULTS, help="a TOML file that overrides settings")
+
+
+def _source_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, help="a folder of Parquet extracts, or a JDBC address")
+    parser.add_argument("--names", type=Path, help="a TOML file with the source's own table and column names")
+    parser.add_argument("--lookups", help="a folder of lookup CSV files, if the source has no lookup tables")
+    parser.add_argument("--connections", type=int, default=8, help="database connections for each table")
+    parser.add_argument("--as-of", type=datetime.fromisoformat, help="ignore rows that arrived at or after this time")
+
+
+def _run_options(parser: ArgumentParser) -> None:
+    parser.add_argument("--run-id", help="the run's name in stamps and records; random by default")
+    parser.add_argument("--today", type=date.fromisoformat, help="the business day; by default the clock's")
+
+
+def _refresh_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--full-refresh", action="store_true", help="rebuild incremental tables from scratch")
+
+
+def _table_selection(parser: ArgumentParser) -> None:
+    parser.add_argument("tables", nargs="*", choices=ALL_TABLES, metavar="TABLE", help="by default all tables")

@@ -5,7 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forecourt.frames import ColumnOrName
+from forecourt.frames import ColumnOrName, as_column
 
 # Stands in for a missing change time, and is the high-water mark of an empty table.
 BEGINNING = datetime(1900, 1, 1)
@@ -27,4 +27,4 @@ def modified_at(created: ColumnOrName = "created_at", updated: ColumnOrName = "u
 
 def month_key(moment: ColumnOrName) -> Column:
     """The year and month as sortable text, such as ``2024-03``."""
-    return F.date_format(moment, "yyyy-MM")
+    return F.date_format(as_column(moment).cast("date"), "yyyy-MM")

@@ -1,6 +1,6 @@
 """Catching up on sales in a series of incremental loads, one for each quarter in which rows arrived."""
 
-from datetime import date, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,23 +9,17 @@ from forecourt.frames import Tables, from_records
 from forecourt.functions.money import TOTAL, money_sum
 from forecourt.functions.times import BEGINNING, local_time
 from forecourt.models import silver
-from forecourt.operators.incremental import load_limit, modified_since
-from forecourt.operators.versions import drop_null_keys
+from forecourt.operators.incremental import modified_since
 from forecourt.plans.run import Run
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources.schemas import SALES
-from forecourt.storage.scratch import materialize
 from forecourt.storage.table import Table
 
-JOURNAL_COLUMNS = {
-    "quarter_start": "date",
-    "load_limit": "timestamp_ntz",
-    "rows_taken": "bigint",
-    "inserted": "bigint",
-    "replaced": "bigint",
-    "stored_rows": "bigint",
-    "stored_revenue": TOTAL,
-}
+# The journal is kept in the table's notes, where dates and amounts have to be text.
+_JOURNAL_SCHEMA = (
+    "quarter_start string, load_limit string, rows_taken bigint, sales_taken bigint, rows_before bigint, "
+    "stored_rows bigint, stored_revenue string"
+)
 
 
 def backfill_sales(source: Tables, warehouse: Warehouse, run: Run) -> DataFrame:
@@ -36,54 +30,52 @@ def backfill_sales(source: Tables, warehouse: Warehouse, run: Run) -> DataFrame:
     """
     raw, table = source[SALES.source], warehouse.table(SALES.silver)
     finished = {entry["quarter_start"] for entry in _journal(table)}
-    quarters = raw.select(F.trunc(F.col("arrived_at").cast("date"), "quarter")).distinct().dropna().collect()
-    for (quarter,) in sorted(quarters):
-        if str(quarter) not in finished:
-            _load_quarter(raw, table, run, quarter, warehouse.settings.lookback)
-    journal = from_records(warehouse.spark, _journal(table), ", ".join(f"{name} string" for name in JOURNAL_COLUMNS))
-    return journal.select(*(F.col(name).cast(kind) for name, kind in JOURNAL_COLUMNS.items()))
-
-
-def _load_quarter(raw: DataFrame, table: Table, run: Run, quarter: date, lookback: timedelta) -> None:
-    limit = load_limit(table.read(), lookback) if table.exists() else BEGINNING - lookback
-    arrived = raw.where(F.col("arrived_at") < local_time(_next_quarter(quarter)))
-    taken = drop_null_keys(modified_since(arrived, limit), [SALES.key])
-    batch = materialize(silver.sales(taken))
-    stored = table.read() if table.exists() else batch.where(F.lit(False))
-    entry = {"quarter_start": quarter, "load_limit": limit, **_effect(stored, taken, batch)}
-    as_text = {name: None if value is None else str(value) for name, value in entry.items()}
-    table.upsert(run.stamp(batch), [SALES.key], notes={"backfill": [*_journal(table), as_text]})
-
-
-def _effect(stored: DataFrame, taken: DataFrame, batch: DataFrame) -> dict:
-    """What upserting ``batch``, the current versions among the raw rows ``taken``, will do to ``stored``."""
-    sides = (
-        stored.select(SALES.key, "amount_paid", F.lit("stored").alias("side"))
-        .union(batch.select(SALES.key, "amount_paid", F.lit("batch")))
-        .union(taken.select(SALES.key, F.lit(None), F.lit("raw")))
-    )
-    side = F.col("side")
-    by_sale = sides.groupBy(SALES.key).agg(
-        F.count_if(side == "raw").alias("versions"),
-        F.bool_or(side == "stored").alias("was_stored"),
-        F.max(F.when(side == "stored", F.col("amount_paid"))).alias("old_amount"),
-        F.max(F.when(side == "batch", F.col("amount_paid"))).alias("new_amount"),
-    )
-    is_taken, was_stored = F.col("versions") > 0, F.col("was_stored")
-    totals = by_sale.agg(
-        F.zeroifnull(F.sum("versions")).alias("rows_taken"),
-        F.count_if(~was_stored).alias("inserted"),
-        F.count_if(is_taken & was_stored).alias("replaced"),
-        F.count("*").alias("stored_rows"),
-        money_sum(F.when(is_taken, F.col("new_amount")).otherwise(F.col("old_amount"))).alias("stored_revenue"),
-    )
-    return totals.first().asDict()
+    arrival_quarter = F.trunc(F.col("arrived_at").cast("date"), "quarter")
+    quarters = raw.select(arrival_quarter, F.add_months(arrival_quarter, 3)).distinct().dropna()
+
+    stored_rows, high_water_mark = _take_stock(table)
+    for start, end in sorted(quarters.collect()):
+        if str(start) not in finished:
+            limit = high_water_mark - warehouse.settings.lookback
+            entry = {"quarter_start": str(start), "load_limit": str(limit), "rows_before": stored_rows}
+            arrived = raw.where(F.col("arrived_at") < local_time(end))
+            _load(modified_since(arrived, limit), table, run, entry)
+            stored_rows, high_water_mark = _take_stock(table)
+    warehouse.refresh_views(SALES.silver)
+    return _report(table)
+
+
+def _load(taken: DataFrame, table: Table, run: Run, entry: dict) -> None:
+    counts = taken.agg(F.count(SALES.key).alias("rows_taken"), F.count_distinct(SALES.key).alias("sales_taken"))
+    journal = [*_journal(table), {**entry, **counts.first().asDict()}]
+    table.upsert(run.stamp(silver.sales(taken)), [SALES.key], notes={"backfill": journal})
+
+
+def _take_stock(table: Table) -> tuple[int, datetime]:
+    """The table's rows and high-water mark. The last load's entry is completed with them, if it is not yet."""
+    if not table.exists():
+        return 0, BEGINNING
+    measures = F.count("*"), money_sum("amount_paid").cast("string"), F.max("modified_at")
+    rows, revenue, newest = table.read().agg(*measures).first()
+    journal = _journal(table)
+    if journal and "stored_rows" not in journal[-1]:
+        journal[-1].update(stored_rows=rows, stored_revenue=revenue)
+        table.annotate({"backfill": journal})
+    return rows, newest or BEGINNING
 
 
 def _journal(table: Table) -> list[dict]:
     return table.version().notes.get("backfill", [])
 
 
-def _next_quarter(quarter: date) -> datetime:
-    years, month = divmod(quarter.month + 2, 12)
-    return datetime(quarter.year + years, month + 1, 1)
+def _report(table: Table) -> DataFrame:
+    inserted = F.col("stored_rows") - F.col("rows_before")
+    return from_records(table.spark, _journal(table), _JOURNAL_SCHEMA).select(
+        F.col("quarter_start").cast("date"),
+        F.col("load_limit").cast("timestamp_ntz"),
+        "rows_taken",
+        inserted.alias("inserted"),
+        (F.col("sales_taken") - inserted).alias("replaced"),
+        "stored_rows",
+        F.col("stored_revenue").cast(TOTAL),
+    )

@@ -27,7 +27,11 @@ from forecourt.operators.joins import orphans, rows_with_keys
 from forecourt.storage.folder import Folder
 
 # Below this many bytes of input, a folder for each value would only give tiny files.
-PARTITION_FROM = 1 << 30
+FOLDERS_FROM = 1 << 30
+
+# Below this many bytes, an upsert rewrites the whole table. That is cheaper than searching it for the
+# files to rewrite, and keeps it from crumbling into tiny ones.
+SEARCH_FROM = 32 << 20
 
 
 class SchemaChanged(ValueError):
@@ -58,16 +62,13 @@ class Table:
     """A table in a folder.
 
     Rows with the same value of ``partition_by`` are kept together, so that filters and upserts pass over
-    most files. A table that is built from at least ``partition_from`` bytes also gets a subfolder for
+    most files. A table that is built from at least `FOLDERS_FROM` bytes also gets a subfolder for
     each value.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, partition_by: str | None = None, partition_from: int = PARTITION_FROM
-    ):
+    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
         self.spark = spark
         self.partition_by = partition_by
-        self._partition_from = partition_from
         self._folder = Folder(spark, location)
         self._last_read: tuple[int, DataFrame] | None = None
 
@@ -97,7 +98,7 @@ class Table:
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Make ``rows`` the whole table, whatever columns and notes it had."""
         number = self._newest_number() + 1
-        folders_by = [self.partition_by] if self.partition_by and _input_bytes(rows) >= self._partition_from else []
+        folders_by = [self.partition_by] if self.partition_by and _input_bytes(rows) >= FOLDERS_FROM else []
         paths = self._write(rows, folders_by)
         self.publish(Version(number, rows.schema.jsonValue(), folders_by, paths, dict(notes or {})))
 
@@ -120,9 +121,9 @@ class Table:
     ) -> None:
         """Take out the rows whose key occurs in ``batch`` or ``delete``, then add all of ``batch``.
 
-        The batch always wins and is not deduplicated; a null key matches nothing. Only the files that
-        hold one of the keys are rewritten, whichever partition the new row belongs to. The table is
-        created if needed.
+        The batch always wins and is not deduplicated; a null key matches nothing. Of a large table, only
+        the files that hold one of the keys are rewritten, whichever partition the new row belongs to.
+        The table is created if needed.
         """
         base = self.version()
         if not base.number:
@@ -133,12 +134,18 @@ class Table:
         outgoing = self._scan(base, written).select(*keys)
         if delete is not None:
             outgoing = outgoing.unionByName(delete.select(*keys))
-        touched = self._files_holding(outgoing) if base.paths else set()
+        is_large = base.paths and _input_bytes(self.read()) >= SEARCH_FROM
+        touched = self._files_holding(outgoing) if is_large else self._files_in(base.paths)
         if touched:
             staying = orphans(self._scan(base, sorted(touched)), outgoing.distinct(), keys)
             written += self._write(staying, base.folders_by)
         self.publish(base.followed_by(self._without(base.paths, touched) + written, notes))
 
+    def annotate(self, notes: Mapping) -> None:
+        """Update the notes of an existing table and leave its rows as they are."""
+        base = self.version()
+        self.publish(base.followed_by(base.paths, notes))
+
     def changes(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
         """The rows to add to ``old`` and the rows to take from it to arrive at ``new``.
 

@@ -51,6 +51,13 @@ def rough_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Treats every table as a large one, with a folder for each month and upserts file by file."""
+    monkeypatch.setattr("forecourt.storage.table.FOLDERS_FROM", 0)
+    monkeypatch.setattr("forecourt.storage.table.SEARCH_FROM", 0)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes settings of the session for one test."""

@@ -30,6 +30,13 @@ def test_failed_checks_give_their_own_exit_status(forecourt, rough_dir, caplog):
     assert "states.state_id.unique" in caplog.text
 
 
+@pytest.mark.usefixtures("forecourt")
+def test_a_query_can_be_written_to_a_folder(spark, rough_dir, tmp_path):
+    output = str(tmp_path / "regions")
+    assert cli.main(["query", "dim_region", "--source", rough_dir, "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 5
+
+
 def test_an_unknown_table_is_refused(forecourt):
     with pytest.raises(SystemExit):
         forecourt("check", "silver_boats")

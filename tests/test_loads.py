@@ -138,19 +138,21 @@ def test_failed_checks_are_not_retried():
     assert len(attempts) == 1
 
 
-def test_a_backfill_goes_on_with_the_first_unfinished_quarter(spark, frame, tmp_path, monkeypatch):
+@pytest.mark.parametrize("fatal_write", [2, 3], ids=["after a load", "during a load"])
+def test_a_backfill_goes_on_with_the_first_unfinished_quarter(spark, frame, tmp_path, monkeypatch, fatal_write):
     sales = [sale(1, 10, at=MARCH), sale(2, 20, at=APRIL), sale(2, 20, at=APRIL), sale(1, None, at=JULY)]
     source, publish = network(frame, vehicle_sales=sales), Table.publish
 
-    def die_at_second_load(table, new_version):
-        if new_version.number == 2:
+    def publish_or_die(table, new_version):
+        if new_version.number == fatal_write:
             raise InterruptedError
         publish(table, new_version)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "publish", die_at_second_load)
+        patch.setattr(Table, "publish", publish_or_die)
         backfill_sales(source, Warehouse(spark, str(tmp_path)), Run())
     reopened = Warehouse(spark, str(tmp_path))
     journal = backfill_sales(source, reopened, Run()).orderBy("quarter_start").drop("quarter_start", "load_limit")
     assert [tuple(row) for row in journal.collect()] == [(1, 1, 0, 1, 10), (3, 1, 1, 2, 30), (3, 0, 2, 2, 20)]
-    assert reopened.table("silver_sales").version().number == 3
+    # Each quarter is written once, in two steps: its rows, then the rest of its journal entry.
+    assert reopened.table("silver_sales").version().number == 6

@@ -1,41 +1,23 @@
 """Every ready-made query with an exact answer, against the SQL beside it."""
 
 from concurrent.futures import ThreadPoolExecutor
-from inspect import getmembers, isfunction
+from importlib import import_module
 
 import pytest
 
 from forecourt.quality.evaluation import QualityError
-from forecourt.queries import (
-    analyses,
-    analyses_sql,
-    audits,
-    audits_sql,
-    layers,
-    layers_sql,
-    loads,
-    loads_sql,
-    quality,
-    quality_sql,
-    replays,
-    replays_sql,
-)
+from forecourt.queries import audits, layers_sql, quality_sql, replays
 from forecourt.queries.defaults import EARLIER_LOAD
+from forecourt.queries.index import QUERIES
 from tests.comparison import assert_matches_sql, run_sql
 
-MODULES = {
-    replays: replays_sql,
-    loads: loads_sql,
-    layers: layers_sql,
-    audits: audits_sql,
-    quality: quality_sql,
-    analyses: analyses_sql,
-}
-CASES = {
-    name: (query, getattr(statements, name.upper()))
-    for module, statements in MODULES.items()
-    for name, query in getmembers(module, isfunction)
-    if query.__module__ == module.__name__ and hasattr(statements, name.upper())
+# These have no single right answer, and so have tests of their own.
+OPEN_ENDED = {
+    "run_log",
+    "approx_region_reach",
+    "approx_discount_quantiles",
+    "expected_discount_model",
+    "region_revenue_forecast",
 }
 
 
@@ -43,16 +25,17 @@ CASES = {
 def comparisons(request, spark, rough_dir):
     """Runs the selected comparisons a few at a time, since one small query leaves most cores idle."""
 
-    def compare(query, statement):
+    def compare(query):
+        statement = getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper())
         assert_matches_sql(query(spark, rough_dir), statement, rough_dir)
 
     selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {name: pool.submit(compare, *CASES[name]) for name in selected}
+    yield {name: pool.submit(compare, QUERIES[name]) for name in selected}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", CASES)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in OPEN_ENDED])
 def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
 

@@ -77,8 +77,9 @@ def test_the_load_limit_reaches_the_scan(spark, rough_dir):
     assert "PushedFilters: [Or(GreaterThanOrEqual(created_at" in plan_of(recent, "formatted")
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_a_month_filter_prunes_the_folders_of_a_large_table(spark, frame, tmp_path):
-    table = Table(spark, str(tmp_path), "month", partition_from=0)
+    table = Table(spark, str(tmp_path), "month")
     table.replace(frame("id int, month string", (1, "2024-01"), (2, "2024-02")))
     assert re.search(r"PartitionFilters: .*= 2024-02", plan_of(table.read().where("month = '2024-02'"), "formatted"))
 

@@ -75,6 +75,7 @@ BATCH_RESULTS = {
 }
 
 
+@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize(
     ("name", "result_is_written"),
     [

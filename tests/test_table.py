@@ -8,22 +8,25 @@ from pyspark.sql import functions as F
 
 from forecourt.frames import MissingTable
 from forecourt.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
-from forecourt.storage.table import PARTITION_FROM, SchemaChanged, Table
+from forecourt.storage.table import SchemaChanged, Table
 from tests.comparison import rows_of
 
 SALES = "id bigint, month string, note string"
 STORED = [(1, "2024-01", "old"), (2, "2024-02", "old"), (3, "2024-02", "old"), (4, None, "old")]
 
 
-@pytest.fixture(params=[0, PARTITION_FROM], ids=["folders", "flat"])
+@pytest.fixture(params=["large", "small"])
 def table(request, spark, frame, tmp_path):
-    table = Table(spark, str(tmp_path / "my table 100%"), "month", partition_from=request.param)
+    if request.param == "large":
+        request.getfixturevalue("large_tables")
+    table = Table(spark, str(tmp_path / "my table 100%"), "month")
     table.replace(frame(SALES, *STORED))
     return table
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_a_table_does_not_exist_before_its_first_write(spark, frame, tmp_path):
-    table = Table(spark, str(tmp_path), "month", partition_from=0)
+    table = Table(spark, str(tmp_path), "month")
     with pytest.raises(MissingTable):
         table.read()
     table.upsert(frame(SALES), ["id"])
@@ -49,8 +52,9 @@ def test_a_failed_write_leaves_the_table_whole(table, frame):
     assert table.version().notes == {}
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_an_upsert_leaves_other_files_alone(spark, frame, tmp_path):
-    table = Table(spark, str(tmp_path), "month", partition_from=0)
+    table = Table(spark, str(tmp_path), "month")
     table.replace(frame(SALES, *STORED))
     before, reader = table.version(), table.read()
     table.upsert(frame(SALES, (2, "2024-03", "new")), ["id"])
@@ -62,6 +66,7 @@ def test_an_upsert_leaves_other_files_alone(spark, frame, tmp_path):
     assert rows_of(reader) == STORED
 
 
+@pytest.mark.usefixtures("large_tables")
 def test_an_upsert_rewrites_single_files_of_a_folder(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.replace(spark.range(6, numPartitions=3))
@@ -73,6 +78,13 @@ def test_an_upsert_rewrites_single_files_of_a_folder(spark, tmp_path):
     assert rows_of(table.read()) == [(key,) for key in range(6)]
 
 
+def test_a_small_table_does_not_crumble(spark, tmp_path):
+    table = Table(spark, str(tmp_path), "id")
+    for key in range(4):
+        table.upsert(spark.range(key, key + 1), ["id"])
+    assert len(table.read().inputFiles()) == 2
+
+
 def test_changed_columns_need_a_replacement(table, frame):
     wider = frame(f"{SALES}, extra int", (1, "2024-01", "new", 1))
     with pytest.raises(SchemaChanged, match="full refresh"):
