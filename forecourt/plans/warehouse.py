@@ -44,12 +44,14 @@ class Warehouse:
     """The tables under one location. All state is in storage, so any session can carry on from another.
 
     ``warehouse[name]`` reads a table, or computes an audit from the tables as they are at that moment.
+    The warehouse's own ``name``, by default that of its folder, appears in the run log and in view names.
     """
 
-    def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS):
+    def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS, name: str | None = None):
         self.spark = spark
         self.settings = settings
         self._folder = Folder(spark, location)
+        self.name = name or re.sub(r"\W", "_", self.location.rpartition("/")[2], flags=re.ASCII)
         self._tables: dict[str, Table] = {}
         self._views_lock = Lock()
 
@@ -62,11 +64,6 @@ class Warehouse:
     def location(self) -> str:
         return self._folder.location
 
-    @property
-    def name(self) -> str:
-        """The last part of the location, usable as an SQL identifier."""
-        return re.sub(r"\W", "_", self.location.rpartition("/")[2], flags=re.ASCII)
-
     def __getitem__(self, name: str) -> DataFrame:
         if name in _NOT_STORED:
             return MODELS[name].build(self, self.settings)

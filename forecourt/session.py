@@ -12,6 +12,8 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark otherwise records only average block sizes, which hides hot keys.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A load runs a few hundred small plans. These two keep the cost of building and compiling them down.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

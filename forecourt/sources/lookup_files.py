@@ -2,7 +2,9 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from forecourt.frames import MissingTable
 from forecourt.sources.schemas import LOOKUP_SCHEMAS
@@ -15,9 +17,12 @@ def read_lookup_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
     schema, or a value that does not fit its type, fails the job that reads the frame. In a file with
     Windows line ends, the line breaks inside fields are read as plain ones.
     """
-    return spark.read.csv(
+    declared = StructType.fromDDL(schema)
+    decimals = {column.name: column.dataType for column in declared if isinstance(column.dataType, DecimalType)}
+    parsed = [StructField(column.name, StringType()) if column.name in decimals else column for column in declared]
+    rows = spark.read.csv(
         path,
-        schema=schema,
+        schema=StructType(parsed),
         header=True,
         enforceSchema=False,
         encoding="UTF-8",
@@ -25,6 +30,7 @@ def read_lookup_file(spark: SparkSession, path: str, schema: str) -> DataFrame:
         escape='"',
         mode="FAILFAST",
     )
+    return rows.withColumns({name: _exact_decimal(name, kind) for name, kind in decimals.items()})
 
 
 @dataclass(frozen=True)
@@ -38,3 +44,12 @@ class LookupFiles:
         if name not in LOOKUP_SCHEMAS:
             raise MissingTable(f"{name} in {self.folder}")
         return read_lookup_file(self.spark, f"{self.folder}/{name}.csv", LOOKUP_SCHEMAS[name])
+
+
+def _exact_decimal(name: str, kind: DecimalType) -> Column:
+    """Convert text that is exactly a value of the type. The CSV reader would take 1,5 for 15 and 1.005 for 1.01."""
+    text = F.col(name)
+    value = text.try_cast(kind)
+    fits = text.isNull() | (value == text.try_cast(DecimalType(38, 38 - kind.precision + kind.scale)))
+    complaint = F.concat(F.lit(f"Not a {kind.simpleString()} in column {name}: "), text)
+    return F.when(fits, value).otherwise(F.raise_error(complaint))

@@ -43,9 +43,12 @@ def _review(sale_ids: DataFrame, arrived: DataFrame, sales: Table, customer_ids:
 
     Both go by the stored state and not by what the batch changed, so a replay comes to the same list.
     """
-    current = rows_with_keys(sales.read(), sale_ids)
-    known = rows_with_keys(customer_ids.read(), current.select("customer_id"))
     outdated = sale_ids
     if listed.exists():
         outdated = outdated.union(rows_with_keys(listed.read(), arrived).select("sale_id"))
-    listed.upsert(orphan_sales(current, known, "customer_id"), ["sale_id"], delete=outdated)
+    current = rows_with_keys(sales.read().select("sale_id", "customer_id", "sold_at"), sale_ids).persist()
+    try:
+        known = rows_with_keys(customer_ids.read(), current.select("customer_id"))
+        listed.upsert(orphan_sales(current, known, "customer_id"), ["sale_id"], delete=outdated)
+    finally:
+        current.unpersist()

@@ -58,6 +58,14 @@ def test_a_hot_key_is_split_even_between_groupings_by_the_same_key(skewed, confi
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_hot_key_is_noticed_among_thousands_of_partitions(skewed, configure):
+    configure(AS_IF_HUGE)
+    configure({"spark.sql.shuffle.partitions": "2500", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"})
+    joined = lookup_join(skewed, skewed.where("key < 1000").groupBy("key").count(), "key")
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_ranking_spreads_one_group_and_one_frequent_value(skewed, configure):
     configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = skewed.withColumn("month", F.when(F.col("key") >= 0, "2024-01"))

@@ -2,9 +2,11 @@
 
 from collections import ChainMap
 from datetime import datetime
+from decimal import Decimal
 from uuid import uuid4
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from forecourt.frames import MissingTable
@@ -13,7 +15,7 @@ from forecourt.plans.run import Run
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources.database import DatabaseSource, ExtractionError
 from forecourt.sources.extracts import ParquetSource, SourceAsOf
-from forecourt.sources.lookup_files import LookupFiles
+from forecourt.sources.lookup_files import LookupFiles, read_lookup_file
 from forecourt.sources.renaming import RenamedSource
 from forecourt.sources.schemas import SALES
 from tests.comparison import rows_of
@@ -84,6 +86,16 @@ def test_a_bad_lookup_file_fails_the_load(spark, warehouse, tmp_path, content):
     assert "type_synonyms" not in warehouse
 
 
+@pytest.mark.parametrize("amount", ['"1,5"', "1.005", "123456789.00"])
+def test_an_amount_is_never_bent_to_fit_its_type(spark, tmp_path, amount):
+    (tmp_path / "good.csv").write_text("id,amount\n1,1.500\n2,\n")
+    (tmp_path / "bad.csv").write_text(f"id,amount\n1,{amount}\n")
+    schema = "id int, amount decimal(10,2)"
+    assert rows_of(read_lookup_file(spark, str(tmp_path / "good.csv"), schema)) == [(1, Decimal("1.50")), (2, None)]
+    with pytest.raises(SparkRuntimeException, match="in column amount"):
+        read_lookup_file(spark, str(tmp_path / "bad.csv"), schema).collect()
+
+
 def test_sources_can_be_combined(spark, frame, tmp_path):
     cities = frame("city_id int")
     assert ChainMap(LookupFiles(spark, str(tmp_path)), {"cities": cities})["cities"] is cities
@@ -97,10 +109,18 @@ def test_a_source_may_use_other_names(frame):
 
 @pytest.mark.parametrize("connections", [1, 3])
 def test_a_database_table_comes_back_exactly(spark, frame, database_url, connections):
-    skipped_hour = datetime(2024, 9, 8, 0, 30, 0, 123456)
-    rows = [sale(key, "1.005", skipped_hour) for key in (None, -5, 7, 7, 4_500_000_000)]
-    original = frame(SALES.schema, *rows, sale(8, None, None, at=None))
-    original.coalesce(1).write.jdbc(database_url, "vehicle_sales")
+    moment = datetime(2024, 9, 8, 0, 30, 0, 123456)
+    rows = [(key, Decimal("1.005"), moment, "Zé") for key in (None, -5, 7, 7, 4_500_000_000)] + [(8, None, None, None)]
+    database = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(database_url)
+    columns = '"id" BIGINT, "amount" DECIMAL(10,3), "sold_at" TIMESTAMP, "note" VARCHAR(5)'
+    database.createStatement().execute(f"CREATE TABLE vehicle_sales ({columns})")
+    insert = database.prepareStatement("INSERT INTO vehicle_sales VALUES (?, ?, ?, ?)")
+    for row in rows:
+        for position, value in enumerate(row, start=1):
+            insert.setString(position, None if value is None else str(value))
+        insert.execute()
+
+    original = frame("id bigint, amount decimal(10,3), sold_at timestamp_ntz, note string", *rows)
     extracted = DatabaseSource(spark, database_url, connections=connections)["vehicle_sales"]
     assert extracted.dtypes == original.dtypes
     assert rows_of(extracted) == rows_of(original)
