@@ -20,7 +20,7 @@ from forecourt.plans.inventory import inventory
 from forecourt.plans.publishing import ALL_TABLES, with_inputs
 from forecourt.plans.run import Run
 from forecourt.plans.snapshots import snapshot_customers
-from forecourt.plans.stages import StageFailed
+from forecourt.plans.stages import StageFailed, all_checks
 from forecourt.plans.warehouse import CUSTOMER_HISTORY, STORED_TABLES, Warehouse
 from forecourt.quality.evaluation import CheckResult, QualityError, Status
 from forecourt.queries.index import QUERIES
@@ -83,6 +83,14 @@ def _check(args: Namespace, warehouse: Warehouse) -> None:
     _conclude(loads.check(warehouse, _run(args), args.tables or ALL_TABLES))
 
 
+def _violations(args: Namespace, warehouse: Warehouse) -> None:
+    """Show the rows or values behind a failed check."""
+    checks = {check.name: check for stage in all_checks(_run(args), warehouse.settings).values() for check in stage}
+    if args.check not in checks:
+        raise SystemExit(f"Unknown check: {args.check}")
+    _show(checks[args.check].violations(warehouse), args)
+
+
 def _backfill(args: Namespace, warehouse: Warehouse) -> None:
     """Catch up on silver sales, one quarter of arrivals at a time."""
     _show(backfill_sales(_source(args, warehouse), warehouse, _run(args)), args)
@@ -199,6 +207,9 @@ def _parser() -> ArgumentParser:
     command("check", _check, _target_options, _run_options, _table_selection)
     command("backfill", _backfill, *loading)
 
+    violations = command("violations", _violations, _target_options, _run_options)
+    violations.add_argument("check", help="a check's name as reported, such as silver_sales.amount_paid.positive")
+
     snapshot = command("snapshot-customers", _snapshot, _target_options)
     snapshot.add_argument("--at", type=datetime.fromisoformat, help="the time of the snapshot; by default now")
 

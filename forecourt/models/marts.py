@@ -1,8 +1,9 @@
 """The monthly marts that dashboards read.
 
-Each one aggregates the fact by id first and looks up names afterwards, so joins and windows see one
-row per month and id, never the sales themselves. Null and unknown ids form groups like any other,
-which is why all marts add up to the same revenue.
+Each one aggregates the fact first, so that names are looked up and windows computed over one row per
+month and id, not over the sales. Null and unknown ids form groups like any other, which is why all
+marts add up to the same revenue. A mart that reads its aggregate more than once computes it into
+scratch space as soon as its function is called.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -86,7 +87,7 @@ def discount_by_seller(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
 
 def product_mix(fact: DataFrame) -> DataFrame:
     """Sales and revenue share by price segment and body type."""
-    monthly = fact.groupBy("month", "segment", "standard_type").agg(*sales_volume(), *_averages()).drop("avg_discount")
+    monthly = fact.groupBy("month", "segment", "standard_type").agg(*sales_volume(), _avg_ticket())
     return share_of_total(materialize(monthly), "month", "revenue", "revenue_share")
 
 
@@ -110,11 +111,12 @@ def sales_volume() -> list[Column]:
     return [F.count("*").alias("sales_count"), money_sum("amount_paid").alias("revenue")]
 
 
+def _avg_ticket() -> Column:
+    return safe_divide(F.sum("amount_paid"), F.count("*")).alias("avg_ticket")
+
+
 def _averages() -> list[Column]:
-    return [
-        safe_divide(F.sum("amount_paid"), F.count("*")).alias("avg_ticket"),
-        money_mean("discount_amount").alias("avg_discount"),
-    ]
+    return [_avg_ticket(), money_mean("discount_amount").alias("avg_discount")]
 
 
 def _reach(*entities: str) -> list[Column]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from forecourt.operators.joins import lookup_join
+from forecourt.storage.scratch import materialize
 
 ROWS_PER_TASK = 500_000
 _MAX_RANGES = 10_000
@@ -38,7 +39,8 @@ def rank_within(
 
     cut = _with_range(rows, measure, ranges)
     earlier = Window.partitionBy(*groups).orderBy(direction("_range")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    # Stored, so that Spark sees how small the offsets are before it shuffles the rows to meet them.
+    offsets = materialize(
         cut.groupBy(*groups, "_range")
         .agg(F.count("*").alias("_rows"))
         .select(*groups, "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))

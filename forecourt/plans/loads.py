@@ -16,7 +16,7 @@ from forecourt.plans.inventory import count_rows
 from forecourt.plans.publishing import ALL_TABLES, publish, with_dependants
 from forecourt.plans.records import RunRecord
 from forecourt.plans.run import Run, utc_now
-from forecourt.plans.stages import GATE, STAGE_TABLES, LoadOutcome, StageFailed, StageOutcome, model_checks, raw_checks
+from forecourt.plans.stages import GATE, STAGE_TABLES, LoadOutcome, StageFailed, StageOutcome, all_checks, model_checks
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality.evaluation import CheckResult, QualityError
 from forecourt.quality.gate import blocking_warnings, gate_result
@@ -83,7 +83,7 @@ def with_retries[T](job: Callable[[Run], T], run: Run, retries: int = 2, pause:
 
 def _check_tables(record: RunRecord, names: Collection[str]) -> list[CheckResult]:
     warehouse = record.warehouse
-    stages = {**raw_checks(warehouse.settings), **model_checks(record.run, warehouse.settings)}
+    stages = all_checks(record.run, warehouse.settings)
     covered = set(names)
     if covered.issuperset(REVENUE_GAPS.inputs):
         covered.add(REVENUE_GAPS.name)

@@ -30,9 +30,9 @@ STAGE_TABLES = {
 }
 
 
-def raw_checks(settings: Settings) -> dict[str, list[Check]]:
-    """The checks of the tables that are copied as they come, by stage."""
-    return {"ingest": suites.bronze_checks(), "lookups": suites.lookup_checks(settings)}
+def all_checks(run: Run, settings: Settings) -> dict[str, list[Check]]:
+    """The checks of the raw tables and of the models, by stage."""
+    return {"ingest": suites.bronze_checks(), "lookups": suites.lookup_checks(settings), **model_checks(run, settings)}
 
 
 def model_checks(run: Run, settings: Settings) -> dict[str, list[Check]]:

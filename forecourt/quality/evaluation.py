@@ -141,5 +141,5 @@ def _as_number(columns: Sequence[str]) -> tuple[Column, Column]:
 
 def _as_text(columns: Sequence[str]) -> tuple[Column, Column]:
     """Any columns as ``(number, text)``, with a text that is equal exactly if all the columns are."""
-    texts = [F.col(name).cast("string") for name in columns]
-    return F.lit(0).cast("bigint"), F.to_json(F.array(*texts)) if texts else F.lit("")
+    texts = [F.col(name).cast("string") for name in columns] or [F.lit("")]
+    return F.lit(0).cast("bigint"), texts[0] if len(texts) == 1 else F.to_json(F.array(*texts))

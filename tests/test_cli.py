@@ -25,9 +25,11 @@ def test_a_partial_build_can_be_listed_and_queried(forecourt, rough_dir, capsys)
     assert "vehicle_sales" not in printed
 
 
-def test_failed_checks_give_their_own_exit_status(forecourt, rough_dir, caplog):
+def test_failed_checks_give_their_own_exit_status_and_can_be_looked_into(forecourt, rough_dir, caplog, capsys):
     assert forecourt("build", "--source", rough_dir, "states") == cli.EXIT_BAD_DATA
     assert "states.state_id.unique" in caplog.text
+    assert forecourt("violations", "states.state_id.unique") == 0
+    assert "|state_id|row_count|" in capsys.readouterr().out
 
 
 @pytest.mark.usefixtures("forecourt")
