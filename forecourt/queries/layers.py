@@ -120,7 +120,9 @@ def mart_product_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_monthly_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The network's monthly revenue and growth, with the best-selling vehicle and the top seller."""
-    return _publish(spark, "mart_monthly_summary", derive(spark, source_dir).without_geography())
+    # This mart reads the fact three times.
+    inputs = derive(spark, source_dir).without_geography().sharing("fact_sales")
+    return _publish(spark, "mart_monthly_summary", inputs)
 
 
 def composite_surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
