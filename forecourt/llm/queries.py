@@ -4,13 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.frames import from_records
+from forecourt.llm.decontamination import find_contamination
+from forecourt.llm.near_duplicates import near_duplicate_groups
 from forecourt.llm.packing import pack
+from forecourt.llm.quality import co_train, describe, score_quality
+from forecourt.llm.sampling import held_out, known_labels
 from forecourt.llm.secrets import STANDALONE, find_secrets
 from forecourt.llm.sharding import assign_shards, regular_tree, shard_of
 from forecourt.llm.token_counts import count_tokens
 from forecourt.llm.tokenizing import token_pieces
+from forecourt.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from forecourt.llm.url_filter import judge_urls
 from forecourt.llm.vocabulary import read_word_pieces, vocabulary_file
+from forecourt.storage.scratch import materialize
 
 TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 40
@@ -39,6 +45,47 @@ def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFr
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of benchmark items, and a digest of those items."""
+    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality by both views and together, learnt without the held-out labels, and whether to keep it."""
+    views = materialize(describe(read_table(spark, folder, "documents")))
+    labels = known_labels(read_table(spark, folder, "labels"), "quality").where(~held_out())
+    scores = score_quality(views, co_train(views, labels))
+    return scores.withColumns({"keep": F.col("score") >= 0.5, "held_out": held_out()})
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's score and predicted label under the `toxicity_model`."""
+    scored = score_toxicity(read_table(spark, folder, "documents"), toxicity_model(spark, folder))
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """Learn from the toxic labels that are not held out. The clean ones serve only to estimate the class prior."""
+    labels = known_labels(read_table(spark, folder, "labels"), "toxic").where(~held_out())
+    prior = labels.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 10)).first()[0]
+    return train_toxicity(read_table(spark, folder, "documents"), labels.where("label = 1"), prior)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, linked from a similarity of 0.75."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
 def word_piece_counts(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """The words and greedy word pieces of each document."""
     pieces = read_word_pieces(vocabulary_file(TOKENIZER, tokenizer_folder))
