@@ -2,12 +2,13 @@
 
 The content view sees which characters and words a text uses and how much it repeats itself. The metadata view sees
 the page around it: its source, its language, its size and how it is laid out in lines. In each round, each classifier
-labels the unlabelled documents that it is sure of, and the other one learns from them. At the end each view is
-calibrated on labels that neither has seen, and the two are combined. See Blum and Mitchell, "Combining labeled and
+labels the unlabelled documents that it is sure of, and the other one learns from them. Each view is
+calibrated on labels that it has not learnt from, and at the end the two are combined. See Blum and Mitchell, "Combining labeled and
 unlabeled data with co-training" (1998).
 """
 
 from collections.abc import Iterator, Sequence
+from math import log
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,7 @@ from forecourt.storage.scratch import materialize
 
 _WORD_BUCKETS, _TAG_BUCKETS, _REPEATED_GRAMS = 64, 64, (1, 3, 8)
 _LINE_LENGTH_CLASSES = 12
+_FOLDS = 3
 # Besides the buckets: 128 ASCII characters and all others together; the bytes, words and lines of a page, and two ratios.
 _WIDTHS = {"content": 129 + _WORD_BUCKETS + len(_REPEATED_GRAMS), "metadata": _TAG_BUCKETS + _LINE_LENGTH_CLASSES + 5}
 _LINES = alphabet(rb"[^\n]")
@@ -73,13 +75,14 @@ def co_train(
     *,
     rounds: int = 3,
     confidence: float = 0.95,
-    max_labelled: int = 20_000,
+    max_labelled: int = 10_000,
 ) -> QualityModel:
     """Fit both classifiers to `describe`d documents and `known_labels`, where 1 means good.
 
-    At most ``max_labelled`` labelled documents are used, a quarter of them for calibration only. In each round a
-    view scores all unlabelled documents, and hands the other view a sample of those to which it gives either
-    label with at least ``confidence``. A view receives at most as many pseudo-labels as it has true ones.
+    At most ``max_labelled`` labelled documents are used. In each round a view scores all unlabelled documents, and
+    hands the other view a sample of those to which it gives either label with at least ``confidence``, after
+    deducting the other's odds against it. So a weak view cannot spoil a strong one. A view receives at most as many
+    pseudo-labels as there are true ones.
 
     Labels of unknown ids are ignored. Without labels every document scores 0.5, and with labels of one class
     every document leans to that class.
@@ -88,24 +91,20 @@ def co_train(
         raise ValueError("The confidence must lie strictly between 0.5 and 1")
     rows = materialize(lookup_join(views, labels, "doc_id", ["label"]))
     known = _collect(rows.where(F.isnotnull("label")), max_labelled, seed=0)
-    for_calibration = np.arange(len(known)) % 4 == 0
-    lessons = {view: known.filter(~for_calibration).select([view, "label"]) for view in _WIDTHS}
-    true_labels = int((~for_calibration).sum())
-
-    def fit() -> dict[str, np.ndarray]:
-        return {view: fit_logistic(_matrix(seen[view], view), seen["label"].to_numpy()) for view, seen in lessons.items()}
-
-    classifiers, pairs = fit(), list(zip(_WIDTHS, reversed(_WIDTHS), strict=True))
+    lessons = {view: known.select([view, "label"])[:0] for view in _WIDTHS}
+    pairs, sure = list(zip(_WIDTHS, reversed(_WIDTHS), strict=True)), log(confidence / (1 - confidence))
+    classifiers, combination = _fit(known, lessons)
     for number in range(1, rounds + 1):
+        margins = {f"{view}_margin": _margin(classifiers[view], view) for view in _WIDTHS}
+        judged = rows.where(F.isnull("label")).withColumns(margins)
         for teacher, pupil in pairs:
-            judged = rows.where(F.isnull("label")).withColumn("margin", _margin(classifiers[teacher], teacher))
-            sure = judged.where(F.abs("margin") >= float(np.log(confidence / (1 - confidence))))
-            taught = sure.select("doc_id", pupil, (F.col("margin") > 0).cast("int").alias("label"))
-            new = _collect(taught, true_labels // rounds, seed=number).select([pupil, "label"])
+            claim = F.col(f"{teacher}_margin")
+            objection = F.greatest(-F.signum(claim) * F.col(f"{pupil}_margin"), F.lit(0))
+            taught = judged.where(F.abs(claim) - objection >= sure).select("doc_id", pupil, (claim > 0).alias("label"))
+            new = _collect(taught, len(known) // rounds, seed=number).drop_columns("doc_id")
             lessons[pupil] = pa.concat_tables([lessons[pupil], new.cast(lessons[pupil].schema)])
-        classifiers = fit()
-    given = {teacher: len(lessons[pupil]) - true_labels for teacher, pupil in pairs}
-    return QualityModel(*_calibrated(classifiers, known.filter(for_calibration)), given)
+        classifiers, combination = _fit(known, lessons)
+    return QualityModel(classifiers, combination, {teacher: len(lessons[pupil]) for teacher, pupil in pairs})
 
 
 def score_quality(views: DataFrame, model: QualityModel) -> DataFrame:
@@ -117,15 +116,25 @@ def score_quality(views: DataFrame, model: QualityModel) -> DataFrame:
     return margins.select("doc_id", *((1 / (1 + F.exp(-margin))).alias(name) for name, margin in chances.items()))
 
 
-def _calibrated(classifiers: dict[str, np.ndarray], unseen: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Fold a Platt scaling into each classifier. The views are not independent, so their weights are fitted too."""
-    labels, calibrated, margins = unseen["label"].to_numpy(), {}, []
-    for view, classifier in classifiers.items():
-        features = _matrix(unseen[view], view)
-        slope, shift = fit_calibration(log_odds(classifier, features)[:, None], labels)
-        calibrated[view] = np.append(slope * classifier[:-1], slope * classifier[-1] + shift)
-        margins.append(log_odds(calibrated[view], features))
-    return calibrated, fit_calibration(np.column_stack(margins), labels)
+def _fit(known: pa.Table, lessons: dict[str, pa.Table]) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Each view's classifier with its calibration folded in, and the model that joins them.
+
+    A classifier is the mean of one for each fold of the true labels, so that every label can also serve to calibrate
+    a model that has not seen it. The views are not independent, which is why their joint weights are fitted too.
+    """
+    labels, fold = known["label"].to_numpy(), np.arange(len(known)) % _FOLDS
+    classifiers, calibrated_margins = {}, []
+    for view, pseudo in lessons.items():
+        features, unseen_margins, fitted = _matrix(known[view], view), np.zeros(len(known)), []
+        for left_out in (fold == number for number in range(_FOLDS)):
+            seen = np.vstack([features[~left_out], _matrix(pseudo[view], view)])
+            fitted.append(fit_logistic(seen, np.append(labels[~left_out], pseudo["label"].to_numpy())))
+            unseen_margins[left_out] = log_odds(fitted[-1], features[left_out])
+        slope, shift = fit_calibration(unseen_margins[:, None], labels)
+        classifiers[view] = slope * np.mean(fitted, axis=0)
+        classifiers[view][-1] += shift
+        calibrated_margins.append(slope * unseen_margins + shift)
+    return classifiers, fit_calibration(np.column_stack(calibrated_margins), labels)
 
 
 def _collect(rows: DataFrame, most: int, seed: int) -> pa.Table:
