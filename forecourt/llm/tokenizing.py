@@ -6,6 +6,7 @@ import struct
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,11 @@ from forecourt.llm.texts import between, blocks, ids_and_texts, spread, utf8
 from forecourt.llm.vocabulary import read_definition
 
 ID_TYPE = np.dtype("<u4")
-_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_WORDS = 1 << 19
 
 # First bytes of characters that cannot be white space. Unicode's own spaces begin with C2, E1, E2 or E3.
-_VISIBLE = rb"[!-~\xC3-\xE0\xE4-\xF4]"
+_VISIBLE = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
+_BEFORE_FIRST, _BETWEEN = 1, 2
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: Path | str, *, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -36,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: Path | str, *, capacity: int =
     if capacity < 1:
         raise ValueError("The capacity must be positive")
     definition = read_definition(tokenizer_file)
-    starts_word = _word_starts(json.loads(definition))
+    token_breaks = _token_breaks(json.loads(definition))
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,14 +46,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: Path | str, *, capacity: int =
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        @lru_cache(_REMEMBERED_WORDS if starts_word.any() else 0)
+        @lru_cache(_REMEMBERED_WORDS if token_breaks.any() else 0)
         def encode(word: bytes) -> bytes:
             ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
 
         for block in blocks(batches, 1 << 22):
             data, bounds = utf8(block["text"])
-            cuts = _safe_cuts(data, bounds, starts_word)
+            cuts = _safe_cuts(data, bounds, token_breaks)
             coded = between(data, cuts).dictionary_encode()
             encoded = pa.array(map(encode, coded.dictionary.to_numpy(False)), pa.large_binary())
             ids, id_bounds = utf8(encoded.take(coded.indices))
@@ -62,30 +64,34 @@ def token_pieces(docs: DataFrame, tokenizer_file: Path | str, *, capacity: int =
     return ids_and_texts(docs).mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _word_starts(tokenizer: dict) -> np.ndarray:
-    """For each byte, whether the tokenizer starts afresh at a space or line break that this byte follows."""
+def _token_breaks(tokenizer: dict) -> np.ndarray:
+    """For each pair of neighbouring bytes, which of `_BEFORE_FIRST` and `_BETWEEN` no token can cross.
+
+    A byte-level tokenizer starts afresh at the last blank before a word, gives a line break there a token of its
+    own, and never joins a letter with the punctuation after it. Bytes of added tokens are left alone.
+    """
     splitter, added = tokenizer.get("pre_tokenizer") or {}, tokenizer.get("added_tokens", [])
-    is_plain = (
+    breaks = np.zeros((256, 256), np.uint8)
+    if (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or tokenizer.get("normalizer"))
         and not any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
-    )
-    starts = np.array([bool(is_plain and re.match(_VISIBLE, bytes([byte]))) for byte in range(256)])
-    starts[[token["content"].encode()[0] for token in added]] = False
-    return starts
-
-
-def _safe_cuts(data: np.ndarray, bounds: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
-    """Positions that no token crosses: between texts, before a word's space, and around the line break before it."""
-    last_blank = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
-    last_blank = last_blank[starts_word[data[last_blank + 1]]]
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[bounds] = True
-    last_blank = last_blank[~is_cut[last_blank + 1]]
-    is_cut[last_blank] = True
-    is_cut[last_blank[data[last_blank] == ord("\n")] + 1] = True
-    return np.flatnonzero(is_cut)
+    ):
+        breaks[ord(" "), _VISIBLE] = _BEFORE_FIRST
+        breaks[ord("\n"), _VISIBLE] = _BEFORE_FIRST | _BETWEEN
+        breaks[np.ix_(list(ascii_letters.encode()), list(punctuation.encode()))] = _BETWEEN
+    for content in (list(token["content"].encode()) for token in added):
+        breaks[:, content[0]] = breaks[content[:-1], content[1:]] = 0
+    return breaks.ravel()
+
+
+def _safe_cuts(data: np.ndarray, bounds: np.ndarray, token_breaks: np.ndarray) -> np.ndarray:
+    """The positions between texts, and those inside them that no token crosses."""
+    breaks = np.zeros(len(data) + 2, np.uint8)
+    breaks[1 : len(data)] = token_breaks[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    breaks[bounds] = _BETWEEN
+    return np.flatnonzero((breaks[:-1] & _BETWEEN | breaks[1:] & _BEFORE_FIRST) != 0)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
