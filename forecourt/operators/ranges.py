@@ -1,7 +1,26 @@
 """Placing values among sorted cut points, so that ordered work can be split across tasks."""
 
-from pyspark.sql import Column
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+_SAMPLES_PER_RANGE = 16
+
+
+def cut_points(rows: DataFrame, column: str, rows_per_range: int) -> tuple[Column, int]:
+    """An array of ascending values of a column, with about ``rows_per_range`` rows between them, and their number.
+
+    They come from a sample, as Spark's own range partitioning takes one. A value that fills several ranges is
+    all but sure to be among them.
+    """
+    stride = min(_SAMPLES_PER_RANGE, rows_per_range)
+    sample = rows.select(column).sample(stride / rows_per_range, seed=0)
+    spaced = F.filter(F.sort_array(F.collect_list(column)), lambda _, place: place % stride == stride - 1)
+    cuts = sample.agg(F.array_distinct(spaced.cast("array<string>"))).first()[0]
+    as_texts = F.from_json(F.lit(json.dumps(cuts)), "array<string>")
+    return as_texts.cast(ArrayType(rows.schema[column].dataType)), len(cuts)
 
 
 def cuts_below(value: Column, cuts: Column, count: int) -> Column:

@@ -1,17 +1,16 @@
 """Ranks and winners within groups of any size. Null counts as the highest value throughout."""
 
 from collections.abc import Sequence
-from math import ceil
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from forecourt.operators.joins import lookup_join
+from forecourt.operators.ranges import cut_points, cuts_below
+from forecourt.session import shuffle_partitions
 from forecourt.storage.scratch import materialize
 
 ROWS_PER_TASK = 500_000
-_MAX_RANGES = 10_000
 
 
 def rank_within(
@@ -25,19 +24,14 @@ def rank_within(
 ) -> DataFrame:
     """Add each row's exact rank in its group, from 1. Ties share a rank and leave a gap.
 
-    A window puts a whole group into one task, so it is used as it is only when all rows would fit
-    there. Beyond that the measure is cut into ranges of about ``rows_per_task`` rows. Each range is
-    ranked on its own, and shifted by the number of the group's rows in the ranges before it.
+    A plain window would put a whole group into one task. So the measure is cut into ranges of at most
+    about ``rows_per_task`` rows, and at least one for each shuffle partition. Each range is ranked on its
+    own, and shifted by the number of the group's rows in the ranges before it.
 
     ``rows`` is read several times and should come from storage.
     """
     direction = F.desc_nulls_first if descending else F.asc_nulls_last
-    ranges = min(ceil(rows.count() / rows_per_task), _MAX_RANGES)
-    if ranges <= 1:
-        whole_group = Window.partitionBy(*groups).orderBy(direction(measure))
-        return rows.withColumn(into, F.rank().over(whole_group).cast("long"))
-
-    cut = _with_range(rows, measure, ranges)
+    cut = _with_range(rows, measure, min(rows.count() // shuffle_partitions(rows.sparkSession) + 1, rows_per_task))
     earlier = Window.partitionBy(*groups).orderBy(direction("_range")).rowsBetween(Window.unboundedPreceding, -1)
     # Stored, so that Spark sees how small the offsets are before it shuffles the rows to meet them.
     offsets = materialize(
@@ -79,21 +73,13 @@ def top_label(rows: DataFrame, groups: Sequence[str], label: str, measure: str,
     return totals.groupBy(*groups).agg(F.min_by(label, standing).alias(into))
 
 
-def _with_range(rows: DataFrame, measure: str, ranges: int) -> DataFrame:
-    """Add ``_range``, a number that rises with the measure and changes at its quantiles.
+def _with_range(rows: DataFrame, measure: str, rows_per_range: int) -> DataFrame:
+    """Add ``_range``, a number that rises with the measure and changes at its `cut_points`.
 
-    Values between two quantiles get an even number. Each quantile itself gets an odd one, and so does
-    null. A value that is too frequent for one task is always among the quantiles.
+    Values between two cuts get an even number. Each cut itself gets an odd one, and so does null.
     """
-    fractions = [step / ranges for step in range(1, ranges + 1)]
-    quantiles = F.array_distinct(F.percentile_approx(measure, fractions, accuracy=10 * ranges))
-    cuts = rows.agg(quantiles.cast("array<string>")).first()[0] or []
-    cut_array = F.lit(cuts).cast(ArrayType(rows.schema[measure].dataType))
-
-    def bisect(below: Column, step: Column) -> Column:
-        return F.when(F.get(cut_array, below + step - 1) < F.col(measure), below + step).otherwise(below)
-
-    steps = F.lit([1 << power for power in range(len(cuts).bit_length(), -1, -1)])
-    on_cut = F.get(cut_array, F.col("_below")).eqNullSafe(F.col(measure)).cast("int")
-    number = F.when(F.isnull(measure), 2 * len(cuts) + 1).otherwise(2 * F.col("_below") + on_cut)
-    return rows.withColumn("_below", F.aggregate(steps, F.lit(0), bisect)).withColumn("_range", number).drop("_below")
+    cuts, count = cut_points(rows, measure, rows_per_range)
+    on_cut = F.get(cuts, F.col("_below")).eqNullSafe(F.col(measure)).cast("int")
+    number = F.when(F.isnull(measure), 2 * count + 1).otherwise(2 * F.col("_below") + on_cut)
+    placed = rows.withColumn("_below", cuts_below(F.col(measure), cuts, count))
+    return placed.withColumn("_range", number).drop("_below")

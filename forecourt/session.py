@@ -1,11 +1,16 @@
 """Creating a Spark session and submitting work to it."""
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
+_EXACT_SKEWED_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
 SESSION_OPTIONS = {
     # An amount that overflows its type must fail the load instead of turning into null.
     "spark.sql.ansi.enabled": "true",
@@ -13,7 +18,7 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark otherwise records only average block sizes, which hides hot keys.
-    "spark.shuffle.accurateBlockSkewedFactor": "5",
+    _EXACT_SKEWED_BLOCKS: "5",
     # A load runs a few hundred small plans. These two keep the cost of building and compiling them down.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,6 +35,17 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session deals a shuffle, which is how a cluster states its size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def warn_of_hidden_hot_keys(spark: SparkSession) -> None:
+    """Log a warning if a session that was started elsewhere would leave the hot keys of joins unsplit."""
+    if shuffle_partitions(spark) > 2000 and float(spark.conf.get(_EXACT_SKEWED_BLOCKS, "-1")) < 0:
+        log.warning("Hot keys will not be split: start the session with %s=5", _EXACT_SKEWED_BLOCKS)
+
+
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], object]], limit: int) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

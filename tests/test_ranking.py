@@ -43,6 +43,10 @@ def test_rank_counts_the_better_rows_of_the_group(frame, kind, convert, descendi
     assert_same_rows(rows_of(ranked), [(*row, rank(*row[1:])) for row in rows])
 
 
+def test_no_rows_have_no_ranks(frame):
+    assert rows_of(rank_within(frame(AMOUNTS), ["month"], "amount", "rank")) == []
+
+
 def test_top_k_keeps_ties_and_puts_null_first(frame):
     rows = [("01", key, amount) for key, amount in enumerate((9, 8, 7, 7, 7, 6))]
     rows += [(None, key, amount) for key, amount in enumerate((None, None, 5, 4))]
