@@ -3,17 +3,17 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.frames import Tables, union_all
 from forecourt.functions.times import BEGINNING, local_time, modified_at
 from forecourt.operators.joins import lookup_join
-from forecourt.sources.schemas import ENTITIES
+from forecourt.sources.schemas import ENTITIES, Entity
 from forecourt.storage.scratch import materialize
 
-# The lookbacks worth comparing, in minutes: none, five minutes, an hour, a day, a week and thirty days.
-LOOKBACK_CHOICES = (0, 5, 60, 1_440, 10_080, 43_200)
+# The lookbacks worth comparing, in minutes: none, five minutes, an hour, and 1, 7, 30, 90 and 180 days.
+LOOKBACK_CHOICES = (0, 5, 60, 1_440, 10_080, 43_200, 129_600, 259_200)
 
 
 def change_times(source: Tables) -> DataFrame:
@@ -31,40 +31,56 @@ def change_times(source: Tables) -> DataFrame:
 
 
 def source_freshness(source: Tables, today: date) -> DataFrame:
-    """For each table that has entities, how long it has been silent and how many rows are dated after today.
+    """For each source table, how long it has been silent and how many rows are dated after today.
 
-    A single such row lifts the high-water mark into the future, and so stops the table's incremental loads.
+    Any row is a delivery, and a table without rows is listed with nulls. Only rows with an id are loaded, so only
+    they can lift the high-water mark into the future, which stops the table's incremental loads.
     """
-    in_future = F.col("modified_at") >= local_time(today + timedelta(days=1))
-    by_table = change_times(source).groupBy("table_name")
-    return by_table.agg(
-        F.max("arrived_at").alias("last_arrival"),
-        F.date_diff(F.lit(today), F.max("arrived_at").cast("date")).alias("silent_days"),
-        F.max("modified_at").alias("high_water_mark"),
-        F.count_if(in_future).alias("future_rows"),
-    )
+
+    def freshness(entity: Entity) -> DataFrame:
+        loaded_as = F.when(F.isnotnull(entity.key), modified_at())
+        return source[entity.source].agg(
+            F.lit(entity.source).alias("table_name"),
+            F.max("arrived_at").alias("last_arrival"),
+            F.date_diff(F.lit(today), F.max("arrived_at").cast("date")).alias("silent_days"),
+            F.max(loaded_as).alias("high_water_mark"),
+            F.count_if(loaded_as >= local_time(today + timedelta(days=1))).alias("future_rows"),
+        )
+
+    return union_all(map(freshness, ENTITIES))
 
 
 def lookback_coverage(source: Tables, lookback_minutes: Sequence[int] = LOOKBACK_CHOICES) -> DataFrame:
-    """For each table and lookback, how many rows a daily load would have skipped as too old.
+    """For each table with entities and each lookback, the rows that daily loads would have skipped as too old.
 
-    Such a load always takes the newest row, so its high-water mark follows from the earlier extracts
-    alone. That gives the answer for all loads and lookbacks at once, without replaying any.
+    A skipped row is one of the ``lost_versions`` if it is the first delivery of its values, and else one of the
+    harmless ``skipped_resends``. A daily load always takes the newest row, so its high-water mark follows from the
+    earlier extracts alone. That gives the answer for all loads and lookbacks at once, without replaying any.
     """
-    versions = change_times(source).withColumn("arrived_on", F.col("arrived_at").cast("date"))
+    first_deliveries = {
+        entity.source: source[entity.source].groupBy(*entity.columns).agg(F.min("arrived_at").alias("arrived_at"))
+        for entity in ENTITIES
+    }
+    rows, versions = (
+        change_times(tables).withColumns({"arrived_on": F.col("arrived_at").cast("date"), "is_row": F.lit(is_row)})
+        for tables, is_row in ((source, True), (first_deliveries, False))
+    )
     earlier_days = Window.partitionBy("table_name").orderBy("arrived_on").rowsBetween(Window.unboundedPreceding, -1)
     marks = materialize(
-        versions.groupBy("table_name", "arrived_on")
+        rows.groupBy("table_name", "arrived_on")
         .agg(F.max("modified_at").alias("newest"))
         .withColumn("mark", F.coalesce(F.max("newest").over(earlier_days), local_time(BEGINNING)))
     )
-    behind = F.col("mark") - F.col("modified_at")
-    skipped = [
-        F.struct(F.lit(minutes), F.count_if(behind > F.lit(timedelta(minutes=minutes)))) for minutes in lookback_minutes
-    ]
+
+    def outcome(minutes: int) -> Column:
+        skipped = F.col("mark") - F.col("modified_at") > F.lit(timedelta(minutes=minutes))
+        lost = F.count_if(skipped & ~F.col("is_row"))
+        return F.struct(F.lit(minutes), lost, F.count_if(skipped & F.col("is_row")) - lost)
+
+    outcomes = F.inline("outcomes").alias("lookback_minutes", "lost_versions", "skipped_resends")
     return (
-        lookup_join(versions, marks, ["table_name", "arrived_on"], ["mark"])
+        lookup_join(rows.union(versions), marks, ["table_name", "arrived_on"], ["mark"])
         .groupBy("table_name")
-        .agg(F.count("*").alias("row_count"), F.array(*skipped).alias("skipped"))
-        .select("table_name", F.inline("skipped").alias("lookback_minutes", "skipped_rows"), "row_count")
+        .agg(F.count_if("is_row").alias("row_count"), F.array(*map(outcome, lookback_minutes)).alias("outcomes"))
+        .select("table_name", outcomes, "row_count")
     )

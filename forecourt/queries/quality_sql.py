@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 
+from forecourt.analytics.timeliness import LOOKBACK_CHOICES
 from forecourt.queries.audits_sql import AUDITS
 from forecourt.queries.defaults import BUSINESS_DAY
 from forecourt.queries.layers_sql import BEGINNING, MODIFIED_AT
@@ -188,21 +189,25 @@ SELECT 'exclusive', sale_id, discount_rate FROM fact_sales WHERE abs(discount_ra
 
 SOURCE_FRESHNESS = stacked(
     f"""SELECT '{entity.source}' AS table_name, max(arrived_at) AS last_arrival,
-        (DATE '{BUSINESS_DAY}' - last_arrival::DATE)::INT AS silent_days, max({MODIFIED_AT}) AS high_water_mark,
-        count(*) FILTER ({MODIFIED_AT} >= {_TOMORROW}) AS future_rows
-    FROM {entity.source} WHERE {entity.key} IS NOT NULL HAVING count(*) > 0"""
+        (DATE '{BUSINESS_DAY}' - last_arrival::DATE)::INT AS silent_days,
+        max({MODIFIED_AT}) FILTER ({entity.key} IS NOT NULL) AS high_water_mark,
+        count({entity.key}) FILTER ({MODIFIED_AT} >= {_TOMORROW}) AS future_rows
+    FROM {entity.source}"""
     for entity in ENTITIES
 )
 
 LOOKBACK_COVERAGE = stacked(
     f"""WITH versions AS (
-        SELECT arrived_at::DATE AS arrived_on, {MODIFIED_AT} AS modified_at
+        SELECT arrived_at::DATE AS arrived_on, {MODIFIED_AT} AS modified_at,
+            row_number() OVER (PARTITION BY {", ".join(entity.columns)} ORDER BY arrived_at) AS delivery
         FROM {entity.source} WHERE {entity.key} IS NOT NULL
     )
     SELECT '{entity.source}' AS table_name, lookback_minutes,
-        count(*) FILTER (modified_at < mark - to_minutes(lookback_minutes)) AS skipped_rows, count(*) AS row_count
+        count(*) FILTER (modified_at < mark - to_minutes(lookback_minutes) AND delivery = 1) AS lost_versions,
+        count(*) FILTER (modified_at < mark - to_minutes(lookback_minutes) AND delivery > 1) AS skipped_resends,
+        count(*) AS row_count
     FROM (
-        SELECT modified_at, unnest([0, 5, 60, 1440, 10080, 43200]) AS lookback_minutes,
+        SELECT modified_at, delivery, unnest({list(LOOKBACK_CHOICES)}) AS lookback_minutes,
             (SELECT coalesce(max(e.modified_at), {BEGINNING}) FROM versions e WHERE e.arrived_on < v.arrived_on) AS mark
         FROM versions v
     ) GROUP BY ALL"""
