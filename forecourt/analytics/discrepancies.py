@@ -18,7 +18,8 @@ from forecourt.storage.scratch import materialize
 def sales_by_month(sales: DataFrame, purchase_list: DataFrame, tolerance: Decimal = DEFAULTS.tolerance) -> DataFrame:
     """The months in which the number or the value of sales differs from the purchase list's."""
     purchases = purchase_list.withColumn("month", month_key("sold_on"))
-    return reconcile_totals(sales, purchases, "amount_paid", tolerance, by=["month"])
+    gaps = reconcile_totals(sales, {"purchase_list": purchases}, "amount_paid", tolerance, by=["month"])
+    return gaps.drop("compared", "count_difference").withColumnRenamed("total_difference", "difference")
 
 
 def sales_by_id(sales: DataFrame, purchase_list: DataFrame, tolerance: Decimal = DEFAULTS.tolerance) -> DataFrame:
@@ -29,7 +30,7 @@ def sales_by_id(sales: DataFrame, purchase_list: DataFrame, tolerance: Decimal =
         .when(F.col("control_count") > 1, "repeated")
         .when(exceeds_tolerance("warehouse_total", "control_total", tolerance, null_as_zero=True), "amount")
     )
-    both = side_by_side(sales, purchase_list, ["sale_id"], "amount_paid")
+    both = side_by_side(sales, purchase_list, "amount_paid", by=["sale_id"])
     return both.where(F.isnotnull("sale_id") & problem.isNotNull()).select(
         "sale_id",
         problem.alias("problem"),

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import TOTAL, money_ratio, money_sum
-from forecourt.models.marts import sales_volume
-from forecourt.operators.joins import flatten_hierarchy, lookup_join
+from forecourt.models.marts import sales_volume, with_region
+from forecourt.operators.joins import flatten_hierarchy
 from forecourt.operators.periods import latest_period, previous
 from forecourt.operators.ranking import top_k_with_ties
 from forecourt.storage.scratch import materialize
@@ -80,7 +80,7 @@ def approx_region_reach(sales: DataFrame, dim_dealership: DataFrame) -> DataFram
     The sales are read once into a HyperLogLog sketch for each month. Longer periods merge the sketches.
     """
     reach = {"customers": "customer_id", "sellers": "seller_id"}
-    located = lookup_join(sales.where(F.isnotnull("month")), dim_dealership, "dealership_id", ["region"])
+    located = with_region(sales.where(F.isnotnull("month")), dim_dealership)
     monthly = located.groupBy("region", "month").agg(
         F.count("*").alias("sales_count"),
         *(F.hll_sketch_agg(column, SKETCH_BITS).alias(name) for name, column in reach.items()),

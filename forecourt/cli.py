@@ -1,4 +1,4 @@
-"""The command line. It exits with 0 on success and with `EXIT_BAD_DATA` when checks fail."""
+"""The command line. It exits with 0 on success, with `EXIT_BAD_DATA` when checks fail, else with `EXIT_FAILURE`."""
 
 import logging
 import os
@@ -14,14 +14,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.frames import Tables
+from forecourt.models.catalog import DerivedTables
 from forecourt.plans import loads
 from forecourt.plans.backfill import backfill_sales
+from forecourt.plans.controls import reconcile_controls
 from forecourt.plans.inventory import inventory
 from forecourt.plans.publishing import ALL_TABLES, with_inputs
+from forecourt.plans.quarantine import load_with_quarantine
 from forecourt.plans.run import Run
 from forecourt.plans.snapshots import snapshot_customers
 from forecourt.plans.stages import StageFailed, all_checks
-from forecourt.plans.warehouse import CUSTOMER_HISTORY, STORED_TABLES, Warehouse
+from forecourt.plans.warehouse import CUSTOMER_HISTORY, HELD_SALES, STORED_TABLES, Warehouse
 from forecourt.quality.evaluation import CheckResult, QualityError, Status
 from forecourt.queries.index import QUERIES
 from forecourt.session import build_session
@@ -35,7 +38,7 @@ from forecourt.streaming.jobs import LIVE_TABLES, LiveTable
 
 log = logging.getLogger(__name__)
 
-EXIT_BAD_DATA = 3
+EXIT_FAILURE, EXIT_BAD_DATA = 1, 3
 
 # Credentials come from the environment, so that they show up in no process list or shell history.
 CREDENTIAL_VARIABLES = {"user": "FORECOURT_DB_USER", "password": "FORECOURT_DB_PASSWORD"}
@@ -52,6 +55,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except QualityError as failure:
         log.error("%s", failure)
         return EXIT_BAD_DATA
+    except Exception:
+        log.exception("The command failed")
+        return EXIT_FAILURE
     return 0
 
 
@@ -78,6 +84,22 @@ def _refresh(args: Namespace, warehouse: Warehouse) -> None:
     log.info("Refreshed %s", ", ".join(sorted(refreshed)))
 
 
+def _rebuild(args: Namespace, warehouse: Warehouse) -> None:
+    """Load everything, with a full refresh of the tables whose columns have changed and of their dependants."""
+    _conclude(loads.rebuild(_source(args, warehouse), warehouse, _run(args), args.tables or ALL_TABLES))
+
+
+def _reconcile(args: Namespace, warehouse: Warehouse) -> None:
+    """Compare the stored customers and sales with every control table that the settings name."""
+    _show(warehouse.spark.table(reconcile_controls(_source(args, warehouse), warehouse, _run(args))), args)
+
+
+def _quarantine(args: Namespace, warehouse: Warehouse) -> None:
+    """Publish the sound sales, hold the others with their reasons, and release those that have been mended."""
+    load_with_quarantine(DerivedTables(_source(args, warehouse), warehouse.settings), warehouse, _run(args))
+    _show(warehouse[HELD_SALES].groupBy("reasons").count().orderBy("count", ascending=False), args)
+
+
 def _check(args: Namespace, warehouse: Warehouse) -> None:
     """Run the checks of stored tables."""
     _conclude(loads.check(warehouse, _run(args), args.tables or ALL_TABLES))
@@ -131,17 +153,11 @@ def _query(args: Namespace, spark: SparkSession) -> None:
         _show(result, args)
 
 
-def _compact(args: Namespace, warehouse: Warehouse) -> None:
-    """Rewrite a table into well-sized files."""
-    for table in _storage_of(args.table, warehouse):
-        table.compact()
-
-
-def _unused_files(args: Namespace, warehouse: Warehouse) -> None:
-    """Print the files that a table no longer uses. Nothing is deleted."""
+def _unused_folders(args: Namespace, warehouse: Warehouse) -> None:
+    """Print the folders that a table no longer uses. Nothing is deleted."""
     for table in _storage_of(args.table, warehouse):
-        for file in table.unused_files():
-            print(file)
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def _storage_of(name: str, warehouse: Warehouse) -> list[Table]:
@@ -204,6 +220,9 @@ def _parser() -> ArgumentParser:
     daily.add_argument("--retry-pause", type=float, default=300, metavar="SECONDS", help="the wait before each")
     command("build", _build, *loading, _refresh_option, _table_selection)
     command("refresh", _refresh, *loading, _refresh_option, _table_selection)
+    command("rebuild", _rebuild, *loading, _table_selection)
+    command("reconcile", _reconcile, *loading)
+    command("quarantine", _quarantine, *loading)
     command("check", _check, _target_options, _run_options, _table_selection)
     command("backfill", _backfill, *loading)
 
@@ -226,9 +245,8 @@ def _parser() -> ArgumentParser:
 
     command("status", _status, _target_options)
     command("sql", _sql, _target_options).add_argument("statement")
-    for name, action in (("compact", _compact), ("unused-files", _unused_files)):
-        maintenance = command(name, action, _target_options)
-        maintenance.add_argument("table", choices=[*STORED_TABLES, *LIVE_TABLES], metavar="TABLE")
+    unused = command("unused-folders", _unused_folders, _target_options)
+    unused.add_argument("table", choices=[*STORED_TABLES, *LIVE_TABLES], metavar="TABLE")
     return parser
 
 

@@ -31,9 +31,14 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name, keeping repeated rows."""
-    return reduce(lambda top, bottom: top.unionByName(bottom), frames)
+def union_all(frames: Iterable[DataFrame], *, pad: bool = False) -> DataFrame:
+    """Stack frames by column name, keeping repeated rows. With ``pad``, columns that a frame lacks become null."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=pad), frames)
+
+
+def query_over(statement: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The result of a Spark SQL statement in which ``{name}`` stands for one of the frames."""
+    return next(iter(frames.values())).sparkSession.sql(statement, **frames)
 
 
 def from_records(spark: SparkSession, records: Iterable[Mapping], schema: StructType | str) -> DataFrame:

@@ -1,46 +1,86 @@
-"""Audits: views whose rows are discrepancies. An empty audit is a healthy one."""
+"""Audits: views whose rows are discrepancies. An empty audit is a healthy one.
 
+A view made from a DataFrame would stay tied to the files of the moment. So each audit is a Spark SQL statement
+over relations, which are table names or subqueries in brackets, and follows them whenever it is read.
+"""
+
+from collections.abc import Callable, Iterable, Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.keys import concat_strict
-from forecourt.functions.money import money_sum
-from forecourt.operators.joins import orphans
-from forecourt.operators.reconcile import reconcile_by_key, reconcile_counts, reconcile_totals
+from forecourt.functions.money import AMOUNT, TOTAL, money_sum
+from forecourt.functions.times import BEGINNING
+from forecourt.operators.reconcile import by_key_sql, reconcile_by_key, totals_sql
+from forecourt.sources.schemas import Entity
+
+# Controls that no system delivers: the control table that each is computed from, and how.
+DERIVED_CONTROLS = {
+    "dealership_customers": (
+        "customer_totals",
+        "(SELECT DISTINCT dealership || '|' || customer FROM {} WHERE dealership IS NOT NULL AND customer IS NOT NULL)",
+    ),
+}
 
 
-def orphan_sales(sales: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def orphan_sales(sales: str, parents: str, key: str) -> str:
     """Sales whose ``key`` is missing or unknown. A relationship check, by contrast, lets a null pass."""
-    return orphans(sales.select("sale_id", key, "sold_at"), parents, key)
+    # As in `operators.joins`, a computed key keeps the join apart from the parents' grouping, so that it can be split.
+    return f"""
+    SELECT sale_id, {key}, sold_at
+    FROM {sales} s ANTI JOIN {parents} p ON s.{key} = greatest(p.{key}, p.{key})"""
 
 
-def customer_counts(customers: DataFrame, customer_totals: DataFrame) -> DataFrame:
+def customer_counts(customers: str, customer_totals: str) -> str:
     """The number of customers against billing's rows, and against its distinct dealership and name pairs."""
-    pairs = customer_totals.select(concat_strict("|", "dealership", "customer").alias("pair")).dropna().distinct()
-    return reconcile_counts(customers, {"customer_totals": customer_totals, "dealership_customers": pairs})
+    controls = control_relations(["customer_totals", "dealership_customers"], lambda _: customer_totals)
+    return f"""
+    SELECT compared, warehouse_count, control_count, count_difference AS difference
+    FROM ({totals_sql(customers, controls, None, Decimal(0))})"""
 
 
-def sales_totals(sales: DataFrame, purchase_list: DataFrame, tolerance: Decimal) -> DataFrame:
+def sales_totals(sales: str, purchase_list: str, tolerance: Decimal) -> str:
     """The number and value of all sales against the purchase list."""
-    gaps = reconcile_totals(sales, purchase_list, "amount_paid", tolerance)
-    return gaps.select(F.lit("purchase_list").alias("compared"), "*")
+    return f"""
+    SELECT compared, warehouse_count, control_count, warehouse_total, control_total, total_difference AS difference
+    FROM ({totals_sql(sales, {"purchase_list": purchase_list}, "amount_paid", tolerance)})"""
+
 
+def all_controls(
+    customers: str,
+    customer_controls: Mapping[str, str],
+    sales: str,
+    sales_controls: Mapping[str, str],
+    tolerance: Decimal,
+) -> str:
+    """Every named control that disagrees with the number of customers, or with the number or value of sales."""
+    return f"""
+    SELECT subject, compared, warehouse_count, control_count, count_difference,
+        warehouse_total, control_total, total_difference
+    FROM (
+        SELECT 'customers' AS subject, * FROM ({totals_sql(customers, customer_controls, None, tolerance)})
+        UNION ALL
+        SELECT 'sales', * FROM ({totals_sql(sales, sales_controls, "amount_paid", tolerance)})
+    )"""
 
-def customer_spend(sales: DataFrame, customer_totals: DataFrame, tolerance: Decimal) -> DataFrame:
+
+def customer_spend(sales: str, customer_totals: str, tolerance: Decimal) -> str:
     """Each customer's spend against the total that billing reports; what is missing counts as zero."""
-    actual = sales.groupBy("customer_id").agg(money_sum("amount_paid").alias("actual_total"))
-    reported = customer_totals.select("customer_id", F.col("total").alias("reported_total"))
-    return reconcile_by_key(actual, reported, "customer_id", tolerance, missing="zero")
+    actual = f"(SELECT customer_id, CAST(sum(amount_paid) AS {TOTAL}) AS actual_total FROM {sales} GROUP BY ALL)"
+    reported = f"(SELECT customer_id, total AS reported_total FROM {customer_totals})"
+    return by_key_sql(actual, reported, "customer_id", ("actual_total", "reported_total"), tolerance, "zero")
 
 
-def vehicle_max_price(vehicles: DataFrame, sales: DataFrame, purchase_list: DataFrame, tolerance: Decimal) -> DataFrame:
+def vehicle_max_price(vehicles: str, sales: str, purchase_list: str, tolerance: Decimal) -> str:
     """The highest amount paid for each vehicle name against the purchase list's, which must know the name."""
-    by_id = sales.groupBy("vehicle_id").agg(F.max("amount_paid").alias("highest"))
-    actual = vehicles.join(by_id, "vehicle_id", "left").groupBy("vehicle").agg(F.max("highest").alias("actual_max"))
-    reported = purchase_list.groupBy("vehicle").agg(F.max("amount_paid").alias("reported_max"))
-    return reconcile_by_key(actual, reported, "vehicle", tolerance, missing="flag")
+    actual = f"""(
+        SELECT vehicle, max(highest) AS actual_max
+        FROM {vehicles}
+        LEFT JOIN (SELECT vehicle_id, max(amount_paid) AS highest FROM {sales} GROUP BY ALL) USING (vehicle_id)
+        GROUP BY ALL)"""
+    reported = f"(SELECT vehicle, max(amount_paid) AS reported_max FROM {purchase_list} GROUP BY ALL)"
+    return by_key_sql(actual, reported, "vehicle", ("actual_max", "reported_max"), tolerance, "flag")
 
 
 def monthly_revenue(fact: DataFrame, monthly_summary: DataFrame, tolerance: Decimal) -> DataFrame:
@@ -48,3 +88,31 @@ def monthly_revenue(fact: DataFrame, monthly_summary: DataFrame, tolerance: Deci
     actual = fact.groupBy("month").agg(money_sum("amount_paid").alias("fact_revenue"))
     published = monthly_summary.select("month", F.col("revenue").alias("mart_revenue"))
     return reconcile_by_key(actual, published, "month", tolerance, missing="ignore").drop("difference")
+
+
+def control_table(control: str) -> str:
+    """The table that a control is, or is computed from."""
+    return DERIVED_CONTROLS.get(control, (control,))[0]
+
+
+def control_relations(controls: Iterable[str], relation_of: Callable[[str], str]) -> dict[str, str]:
+    """The relation of each named control, given those of the control tables."""
+    recipes = {name: DERIVED_CONTROLS.get(name, (name, "{}")) for name in controls}
+    return {name: template.format(relation_of(table)) for name, (table, template) in recipes.items()}
+
+
+def audited_columns(entity: Entity, raw: str) -> str:
+    """What the audits read of an entity's silver table, straight from its raw rows, for use without a warehouse."""
+    beginning = f"TIMESTAMP_NTZ '{BEGINNING}'"
+    newest_first = f"{beginning} - greatest(coalesce(created_at, {beginning}), coalesce(updated_at, {beginning}))"
+    precedence = ", ".join([newest_first, *(f"{name} IS NULL, {name}" for name in entity.columns[1:])])
+    cleaned = {
+        **{name: f"version.{name}" for name in ("sold_at", *(parent.key for parent in entity.parents))},
+        "amount_paid": f"CAST(version.amount_paid AS {AMOUNT})",
+        "vehicle": r"nullif(trim(regexp_replace(version.vehicle, r'\s+', ' ')), '')",
+    }
+    columns = [entity.key, *(f"{cleaned[name]} AS {name}" for name in entity.fields if name in cleaned)]
+    return f"""(
+    SELECT {", ".join(columns)} FROM (
+        SELECT {entity.key}, min(struct({precedence})) AS version FROM {raw} WHERE {entity.key} IS NOT NULL GROUP BY ALL
+    ))"""

@@ -1,12 +1,12 @@
 """The models of each layer: what they are called, what they read and how they are stored."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from forecourt.frames import Tables
+from forecourt.frames import Tables, query_over
 from forecourt.models import audits, dimensions, fact, marts, silver
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.storage.scratch import materialize
@@ -27,7 +27,7 @@ class Model:
     """
 
     name: str
-    transform: Callable[..., DataFrame]
+    transform: Callable
     inputs: tuple[str, ...]
     key: str | None = None
     partition_by: str | None = None
@@ -35,18 +35,56 @@ class Model:
 
     def build(self, tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
         """Compute the model from the tables that it reads."""
-        options = {name: getattr(settings, name) for name in self.options}
-        return self.transform(*(tables[name] for name in self.inputs), **options)
+        return self._apply([tables[name] for name in self.inputs], settings)
 
+    def _apply(self, inputs: Iterable, settings: Settings):
+        return self.transform(*inputs, **{name: getattr(settings, name) for name in self.options})
 
-def _orphan_audit(parent: str) -> Model:
+
+@dataclass(frozen=True)
+class Mart(Model):
+    """A monthly aggregate of the fact, which is its first input.
+
+    Attributes:
+        grain: The columns that tell the rows of a month apart.
+        labels: All that it takes from its dimensions. Each function gives one of the fact's ids with its labels.
+    """
+
+    partition_by: str | None = "month"
+    grain: tuple[str, ...] = ()
+    labels: tuple[Callable[[Tables], DataFrame], ...] = ()
+
+    @property
+    def dimensions(self) -> tuple[str, ...]:
+        return self.inputs[1:]
+
+
+class Audit(Model):
+    """A view. Its ``transform`` takes the SQL relations of its inputs, and returns a statement."""
+
+    def statement(self, relation_of: Callable[[str], str], settings: Settings = DEFAULTS) -> str:
+        """The audit in Spark SQL, over whatever stands for each of its inputs."""
+        return self._apply(map(relation_of, self.inputs), settings)
+
+    def build(self, tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
+        statement = self.statement(lambda name: f"{{{name}}}", settings)
+        return query_over(statement, {name: tables[name] for name in self.inputs})
+
+
+def _orphan_audit(parent: str) -> Audit:
     transform = partial(audits.orphan_sales, key=f"{parent}_id")
-    return Model(f"audit_orphan_{parent}", transform, ("silver_sales", f"silver_{parent}s"))
+    return Audit(f"audit_orphan_{parent}", transform, ("silver_sales", f"silver_{parent}s"))
+
 
+def _amount_audit(name: str, transform: Callable[..., str], *inputs: str) -> Audit:
+    return Audit(name, transform, inputs, options=("tolerance",))
 
-def _amount_audit(name: str, transform: Callable[..., DataFrame], *inputs: str) -> Model:
-    return Model(name, transform, inputs, options=("tolerance",))
 
+def _labels(entity: str, *columns: str) -> Callable[[Tables], DataFrame]:
+    return lambda tables: tables[f"dim_{entity}"].select(f"{entity}_id", *columns)
+
+
+_STORED_AS_SALES = {"key": "sale_id", "partition_by": "month", "options": ("extra_sales_columns",)}
 
 SILVER = (
     Model("silver_states", silver.states, ("states", "state_regions"), key="state_id"),
@@ -55,7 +93,7 @@ SILVER = (
     Model("silver_customers", silver.customers, ("customers",), key="customer_id"),
     Model("silver_sellers", silver.sellers, ("sellers",), key="seller_id"),
     Model("silver_vehicles", silver.vehicles, ("vehicles",), key="vehicle_id"),
-    Model("silver_sales", silver.sales, ("vehicle_sales",), key="sale_id", partition_by="month"),
+    Model("silver_sales", silver.sales, ("vehicle_sales",), **_STORED_AS_SALES),
 )
 
 DIMENSIONS = (
@@ -73,23 +111,51 @@ FACT = Model(
     "fact_sales",
     fact.sales,
     ("silver_sales", "dim_vehicle", "silver_dealerships", "silver_cities", "silver_states"),
-    key="sale_id",
-    partition_by="month",
+    **_STORED_AS_SALES,
 )
 
 MARTS = (
-    Model("mart_sales_by_seller", marts.sales_by_seller, ("fact_sales", "dim_seller", "dim_dealership")),
-    Model("mart_sales_by_dealership", marts.sales_by_dealership, ("fact_sales", "dim_dealership")),
-    Model("mart_sales_by_region", marts.sales_by_region, ("fact_sales", "dim_dealership")),
-    Model("mart_discount_by_seller", marts.discount_by_seller, ("fact_sales", "dim_seller")),
-    Model("mart_product_mix", marts.product_mix, ("fact_sales",)),
-    Model("mart_monthly_summary", marts.monthly_summary, ("fact_sales", "dim_vehicle", "dim_seller")),
+    Mart(
+        "mart_sales_by_seller",
+        marts.sales_by_seller,
+        ("fact_sales", "dim_seller", "dim_dealership"),
+        grain=("seller_id",),
+        labels=(lambda tables: marts.seller_homes(tables["dim_seller"], tables["dim_dealership"]),),
+    ),
+    Mart(
+        "mart_sales_by_dealership",
+        marts.sales_by_dealership,
+        ("fact_sales", "dim_dealership"),
+        grain=("dealership_id",),
+        labels=(_labels("dealership", *marts.DEALERSHIP_NAMES),),
+    ),
+    Mart(
+        "mart_sales_by_region",
+        marts.sales_by_region,
+        ("fact_sales", "dim_dealership"),
+        grain=("region",),
+        labels=(_labels("dealership", "region"),),
+    ),
+    Mart(
+        "mart_discount_by_seller",
+        marts.discount_by_seller,
+        ("fact_sales", "dim_seller"),
+        grain=("seller_id", "segment"),
+        labels=(_labels("seller", *marts.SELLER_NAMES),),
+    ),
+    Mart("mart_product_mix", marts.product_mix, ("fact_sales",), grain=("segment", "standard_type")),
+    Mart(
+        "mart_monthly_summary",
+        marts.monthly_summary,
+        ("fact_sales", "dim_vehicle", "dim_seller"),
+        labels=(_labels("vehicle", "vehicle"), _labels("seller", "seller")),
+    ),
 )
 
 ORPHAN_AUDITS = tuple(_orphan_audit(parent) for parent in ("customer", "dealership", "vehicle", "seller"))
 
 RECONCILIATIONS = (
-    Model("audit_customer_counts", audits.customer_counts, ("silver_customers", "customer_totals")),
+    Audit("audit_customer_counts", audits.customer_counts, ("silver_customers", "customer_totals")),
     _amount_audit("audit_sales_totals", audits.sales_totals, "silver_sales", "purchase_list"),
     _amount_audit("audit_customer_spend", audits.customer_spend, "silver_sales", "customer_totals"),
     _amount_audit(
@@ -98,7 +164,9 @@ RECONCILIATIONS = (
 )
 
 # Computed for its check alone, and never published.
-REVENUE_GAPS = _amount_audit("revenue_gaps", audits.monthly_revenue, "fact_sales", "mart_monthly_summary")
+REVENUE_GAPS = Model(
+    "revenue_gaps", audits.monthly_revenue, ("fact_sales", "mart_monthly_summary"), options=("tolerance",)
+)
 
 GOLD = (*DIMENSIONS, FACT, *MARTS)
 AUDITS = (*ORPHAN_AUDITS, *RECONCILIATIONS)
@@ -131,8 +199,8 @@ class DerivedTables:
         self._frames[FACT.name] = fact.priced(self["silver_sales"], self["dim_vehicle"])
         return self
 
-    def sharing(self, *names: str) -> "DerivedTables":
-        """Compute the named tables now, once, because many others are about to read them."""
+    def sharing(self, *names: str, columns: Sequence[str] = ("*",)) -> "DerivedTables":
+        """Compute the named tables, or some of their columns, now and once, because many others will read them."""
         for name in names:
-            self._frames[name] = materialize(self[name])
+            self._frames[name] = materialize(self[name].select(*columns))
         return self

@@ -1,5 +1,7 @@
 """The sales fact: one row for each sale, whatever its ids point to."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,14 +35,19 @@ COLUMNS = (
 
 
 def sales(
-    silver_sales: DataFrame, dim_vehicle: DataFrame, dealerships: DataFrame, cities: DataFrame, states: DataFrame
+    silver_sales: DataFrame,
+    dim_vehicle: DataFrame,
+    dealerships: DataFrame,
+    cities: DataFrame,
+    states: DataFrame,
+    extra_sales_columns: Sequence[str] = (),
 ) -> DataFrame:
     """Each sale with its geography, list price, discount and segment.
 
     Price and geography are those at the time of loading. An incremental load touches only the sales
     that changed, so the others keep theirs until a full refresh.
     """
-    return enrich(silver_sales, dim_vehicle, dealerships, cities, states).select(*COLUMNS)
+    return enrich(silver_sales, dim_vehicle, dealerships, cities, states).select(*COLUMNS, *extra_sales_columns)
 
 
 def enrich(

@@ -1,11 +1,13 @@
 """The monthly marts that dashboards read.
 
-Each one aggregates the fact first, so that names are looked up and windows computed over one row per
-month and id, not over the sales. Null and unknown ids form groups like any other, which is why all
-marts add up to the same revenue. A mart that reads its aggregate more than once computes it into
-scratch space as soon as its function is called.
+Each one reads the fact once and aggregates it first, so that names are looked up and windows computed over
+one row per month and id, not over the sales. Null and unknown ids form groups like any other, which is why
+all marts add up to the same revenue. A mart that reads its aggregate more than once computes it into
+scratch space as soon as its function is called. Only ``growth`` depends on other months than a row's own.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,14 @@ from forecourt.operators.periods import growth, share_of_total
 from forecourt.operators.ranking import rank_within, top_label
 from forecourt.storage.scratch import materialize
 
+# All that the marts read of the fact.
+FACT_COLUMNS = (
+    *("month", "vehicle_id", "seller_id", "customer_id", "dealership_id", "segment", "standard_type"),
+    *("list_price", "amount_paid", "discount_amount", "discount_class"),
+)
+DEALERSHIP_NAMES = ("dealership", "city", "state", "state_code", "region")
+SELLER_NAMES = ("seller", "dealership")
+
 _CORE_MEASURES = ("sales_count", "revenue", "avg_ticket", "avg_discount")
 
 
@@ -22,12 +32,16 @@ def sales_by_seller(fact: DataFrame, dim_seller: DataFrame, dim_dealership: Data
     """Sales, customers, rank and growth of each seller. The state is that of the seller's home dealership."""
     monthly = fact.groupBy("month", "seller_id").agg(*sales_volume(), *_averages(), *_reach("customer"))
     ranked = rank_within(materialize(monthly), ["month"], "revenue", "revenue_rank")
+    homes = seller_homes(dim_seller, dim_dealership)
     # No seller has more rows than there are months, so the join and the window can share one shuffle.
-    with_seller = ranked.join(dim_seller, "seller_id", "left")
-    with_growth = with_seller.withColumn("growth", growth("revenue", "month", ["seller_id"]))
-    named = lookup_join(with_growth, dim_dealership, "dealership_id", ["state", "state_code"])
-    names = ("seller", "dealership", "state", "state_code")
-    return named.select("month", "seller_id", *names, *_CORE_MEASURES, "customers", "revenue_rank", "growth")
+    named = ranked.join(homes, "seller_id", "left").withColumn("growth", growth("revenue", "month", ["seller_id"]))
+    return named.select("month", *homes.columns, *_CORE_MEASURES, "customers", "revenue_rank", "growth")
+
+
+def seller_homes(dim_seller: DataFrame, dim_dealership: DataFrame) -> DataFrame:
+    """Each seller's id and name, with their home dealership and its state."""
+    located = lookup_join(dim_seller, dim_dealership, "dealership_id", ["state", "state_code"])
+    return located.select("seller_id", *SELLER_NAMES, "state", "state_code")
 
 
 def sales_by_dealership(fact: DataFrame, dim_dealership: DataFrame) -> DataFrame:
@@ -35,11 +49,10 @@ def sales_by_dealership(fact: DataFrame, dim_dealership: DataFrame) -> DataFrame
     monthly = fact.groupBy("month", "dealership_id").agg(*sales_volume(), *_averages(), *_reach("customer", "seller"))
     monthly = materialize(monthly.withColumn("growth", growth("revenue", "month", ["dealership_id"])))
     ranked = rank_within(monthly, ["month"], "revenue", "revenue_rank")
-    compared = share_of_total(ranked, "month", "revenue", "revenue_share")
-    names = ("dealership", "city", "state", "state_code", "region")
+    compared = share_of_total(ranked, "month", "revenue", "revenue_share", totals_from=monthly)
     standing = ("revenue_share", "revenue_rank", "growth")
-    return lookup_join(compared, dim_dealership, "dealership_id", names).select(
-        "month", "dealership_id", *names, *_CORE_MEASURES, "customers", "sellers", *standing
+    return lookup_join(compared, dim_dealership, "dealership_id", DEALERSHIP_NAMES).select(
+        "month", "dealership_id", *DEALERSHIP_NAMES, *_CORE_MEASURES, "customers", "sellers", *standing
     )
 
 
@@ -48,24 +61,37 @@ def sales_by_region(fact: DataFrame, dim_dealership: DataFrame) -> DataFrame:
 
     The region is the one that the dealership is in now, not the one that the sale was loaded with.
     """
-    return region_revenue(fact, dim_dealership, *_averages(), *_reach("dealership", "seller", "customer"))
+    subtotals = _by_staff_and_by("customer_id", with_region(fact, dim_dealership), ["month", "region"])
+    # This folds the many customer rows into one, so that only the few others meet the distinct counts.
+    by_staff = subtotals.groupBy("month", "region", "dealership_id", "seller_id", "by_staff").agg(
+        F.count("customer_id").alias("customers"), *(F.sum(name).alias(name) for name in _subtotals())
+    )
+    monthly = by_staff.groupBy("month", "region").agg(
+        *_core_measures_of_subtotals(), *_reach("dealership", "seller"), F.sum("customers").alias("customers")
+    )
+    return _compare_regions(monthly)
 
 
-def region_revenue(sales: DataFrame, dim_dealership: DataFrame, *further_measures: Column) -> DataFrame:
+def region_revenue(sales: DataFrame, dim_dealership: DataFrame) -> DataFrame:
     """The heart of the region mart, which needs no prices: monthly volume, revenue share, rank and growth."""
-    located = lookup_join(sales.drop("region"), dim_dealership, "dealership_id", ["region"])
-    monthly = located.groupBy("month", "region").agg(*sales_volume(), *further_measures)
-    # A month has one row for each region of the lookup table, so plain windows are enough.
-    in_month = Window.partitionBy("month")
-    return monthly.withColumns(
-        {
-            "revenue_share": money_ratio("revenue", F.sum("revenue").over(in_month)),
-            "revenue_rank": F.rank().over(in_month.orderBy(F.desc_nulls_first("revenue"))).cast("long"),
-            "growth": growth("revenue", "month", ["region"]),
-        }
+    by_dealership = sales.groupBy("month", "dealership_id").agg(*sales_volume())
+    return _compare_regions(
+        lookup_join(by_dealership, dim_dealership, "dealership_id", ["region"])
+        .groupBy("month", "region")
+        .agg(F.sum("sales_count").alias("sales_count"), money_sum("revenue").alias("revenue"))
     )
 
 
+def with_region(sales: DataFrame, dim_dealership: DataFrame) -> DataFrame:
+    """Give single sales the current region of their dealership.
+
+    The map is stored first. Spark then knows its size and can broadcast it, instead of shuffling all sales by a
+    key of which the web store holds a large share.
+    """
+    regions = materialize(dim_dealership.select("dealership_id", "region"))
+    return lookup_join(sales.drop("region"), regions, "dealership_id")
+
+
 def discount_by_seller(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """Discounts of each seller and segment, ranked within the month by a rate weighted by list price."""
     class_counts = {f"{name}_count": F.count_if(F.col("discount_class") == name) for name in DISCOUNT_CLASSES}
@@ -80,8 +106,8 @@ def discount_by_seller(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
     aggregates = [measure.alias(name) for name, measure in measures.items()]
     monthly = fact.groupBy("month", "seller_id", "segment").agg(*aggregates)
     ranked = rank_within(materialize(monthly), ["month"], "discount_rate", "discount_rank")
-    return lookup_join(ranked, dim_seller, "seller_id", ["seller", "dealership"]).select(
-        "month", "seller_id", "seller", "dealership", "segment", *measures, "discount_rank"
+    return lookup_join(ranked, dim_seller, "seller_id", SELLER_NAMES).select(
+        "month", "seller_id", *SELLER_NAMES, "segment", *measures, "discount_rank"
     )
 
 
@@ -93,11 +119,13 @@ def product_mix(fact: DataFrame) -> DataFrame:
 
 def monthly_summary(fact: DataFrame, dim_vehicle: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """The whole network's month: revenue, growth, best-selling vehicle and top seller."""
-    monthly = fact.groupBy("month").agg(*sales_volume(), *_averages(), *_reach("seller", "dealership"))
+    subtotals = materialize(_by_staff_and_by("vehicle_id", fact, ["month"]))
+    by_staff, by_vehicle = subtotals.where("by_staff"), subtotals.where("NOT by_staff")
+    monthly = by_staff.groupBy("month").agg(*_core_measures_of_subtotals(), *_reach("seller", "dealership"))
     return (
         monthly.withColumn("growth", growth("revenue", "month"))
-        .join(_monthly_winner(fact, dim_vehicle, "vehicle", F.count("*")), "month", "left")
-        .join(_monthly_winner(fact, dim_seller, "seller", F.sum("amount_paid")), "month", "left")
+        .join(_monthly_winner(by_vehicle, dim_vehicle, "vehicle", "sales"), "month", "left")
+        .join(_monthly_winner(by_staff, dim_seller, "seller", "paid"), "month", "left")
     )
 
 
@@ -123,8 +151,47 @@ def _reach(*entities: str) -> list[Column]:
     return [F.count_distinct(f"{entity}_id").alias(f"{entity}s") for entity in entities]
 
 
-def _monthly_winner(fact: DataFrame, dimension: DataFrame, entity: str, score: Column) -> DataFrame:
+def _subtotals() -> dict[str, Column]:
+    """The sums from which the core measures of any coarser grouping follow."""
+    return {
+        "sales": F.count("*"),
+        "paid": F.sum("amount_paid"),
+        "discounts": F.count("discount_amount"),
+        "discounted": F.sum("discount_amount"),
+    }
+
+
+def _by_staff_and_by(other: str, fact: DataFrame, within: Sequence[str]) -> DataFrame:
+    """In one pass, the `_subtotals` of each dealership and seller, marked ``by_staff``, and of each ``other`` id."""
+    staff = [*within, "dealership_id", "seller_id"]
+    return fact.groupingSets([staff, [*within, other]], *staff, other).agg(
+        (F.grouping(other) == 1).alias("by_staff"), *(total.alias(name) for name, total in _subtotals().items())
+    )
+
+
+def _core_measures_of_subtotals() -> list[Column]:
+    sales, paid, discounts, discounted = (F.when(F.col("by_staff"), F.col(name)) for name in _subtotals())
+    return [
+        F.sum(sales).alias("sales_count"),
+        money_sum(paid).alias("revenue"),
+        safe_divide(F.sum(paid), F.sum(sales)).alias("avg_ticket"),
+        safe_divide(F.sum(discounted), F.sum(discounts)).alias("avg_discount"),
+    ]
+
+
+def _compare_regions(monthly: DataFrame) -> DataFrame:
+    # A month has one row for each region of the lookup table, so plain windows are enough.
+    in_month = Window.partitionBy("month")
+    return monthly.withColumns(
+        {
+            "revenue_share": money_ratio("revenue", F.sum("revenue").over(in_month)),
+            "revenue_rank": F.rank().over(in_month.orderBy(F.desc_nulls_first("revenue"))).cast("long"),
+            "growth": growth("revenue", "month", ["region"]),
+        }
+    )
+
+
+def _monthly_winner(subtotals: DataFrame, dimension: DataFrame, entity: str, score: str) -> DataFrame:
     """The winner goes by name, so namesakes pool their results, and so do all unnamed ids."""
-    by_id = fact.groupBy("month", f"{entity}_id").agg(score.alias("score"))
-    named = lookup_join(by_id, dimension, f"{entity}_id", [entity])
-    return top_label(named, ["month"], entity, "score", into=f"top_{entity}")
+    named = lookup_join(subtotals, dimension, f"{entity}_id", [entity])
+    return top_label(named, ["month"], entity, score, into=f"top_{entity}")

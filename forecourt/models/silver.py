@@ -3,6 +3,8 @@
 The current version is chosen on the raw values, and only that version is cleaned.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from forecourt.functions.money import to_money
@@ -16,9 +18,9 @@ CHANGE_TIMES = ("created_at", "updated_at", "modified_at")
 SALES_COLUMNS = (*SALES.fields, "month", *CHANGE_TIMES)
 
 
-def current_versions(raw: DataFrame, entity: Entity) -> DataFrame:
-    """The newest version of each entity with its ``modified_at``, not yet cleaned."""
-    return dedup_latest(raw.select(*entity.columns, modified_at().alias("modified_at")), [entity.key])
+def current_versions(raw: DataFrame, entity: Entity, extra: Sequence[str] = ()) -> DataFrame:
+    """The newest version of each entity with its ``modified_at``, uncleaned. ``extra`` columns break ties last."""
+    return dedup_latest(raw.select(*entity.columns, modified_at().alias("modified_at"), *extra), [entity.key])
 
 
 def states(raw: DataFrame, state_regions: DataFrame) -> DataFrame:
@@ -63,9 +65,9 @@ def vehicles(raw: DataFrame) -> DataFrame:
     )
 
 
-def sales(raw: DataFrame) -> DataFrame:
+def sales(raw: DataFrame, extra_sales_columns: Sequence[str] = ()) -> DataFrame:
     """Sales with the amount in whole cents and the month in which they were made."""
-    return clean_sales(current_versions(raw, SALES)).select(*SALES_COLUMNS)
+    return clean_sales(current_versions(raw, SALES, extra_sales_columns)).select(*SALES_COLUMNS, *extra_sales_columns)
 
 
 def clean_sales(versions: DataFrame) -> DataFrame:

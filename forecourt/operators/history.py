@@ -6,24 +6,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def history_changes(history: DataFrame | None, snapshots: DataFrame, key: str, watched: Sequence[str]) -> DataFrame:
-    """The versions that new snapshots close or open, to be upserted by ``key`` and ``valid_from``.
+def extend_history(history: DataFrame | None, snapshots: DataFrame, key: str, watched: Sequence[str]) -> DataFrame:
+    """The versions that new snapshots close, and all that are open after them.
 
     ``snapshots`` has one row per key and ``valid_from``, the time of a snapshot, and all of them are
     later than ``history``. Any number of snapshots is applied in one pass; a key's window holds one
     row for each. A change to or from null counts, a change in another column does not, and a key
     that is missing from a snapshot stays open. A version ends at the instant its successor starts.
     """
-    timeline = snapshots.withColumn("_stored", F.lit(False))
+    timeline = snapshots
     if history is not None:
-        open_versions = history.where(F.isnull("valid_to")).select(*snapshots.columns)
-        timeline = timeline.unionByName(open_versions.withColumn("_stored", F.lit(True)))
+        timeline = timeline.unionByName(history.where(F.isnull("valid_to")).select(*snapshots.columns))
     in_order = Window.partitionBy(key).orderBy("valid_from")
     state = F.struct(*watched)
     return (
         timeline.withColumn("_changed", ~state.eqNullSafe(F.lag(state).over(in_order)))
         .where("_changed")
         .withColumn("valid_to", F.lead("valid_from").over(in_order))
-        .where(~F.col("_stored") | F.isnotnull("valid_to"))
-        .drop("_stored", "_changed")
+        .drop("_changed")
     )

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from forecourt.functions.times import BEGINNING, local_time, modified_at
 
 
-def load_limit(stored: DataFrame, lookback: timedelta, modified: str = "modified_at") -> datetime:
-    """The earliest change time that the next load takes: the stored high-water mark less the lookback."""
-    high_water_mark = stored.agg(F.max(modified)).first()[0] or BEGINNING
-    return high_water_mark - lookback
+def load_limit(high_water_mark: datetime | None, lookback: timedelta) -> datetime:
+    """The earliest change time that the next load takes. An empty table has no mark, and takes all rows."""
+    return (high_water_mark or BEGINNING) - lookback
 
 
 def modified_since(

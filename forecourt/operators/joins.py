@@ -53,16 +53,20 @@ def orphans(children: DataFrame, parents: DataFrame, on: Keys) -> DataFrame:
 
 
 def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that equal a row of ``keys`` in all of its columns.
+    """The rows that equal a row of ``keys`` in all of its columns. Either side may repeat a key."""
+    return _join(within_key_range(rows, keys), keys.distinct(), keys.columns, "left_semi")
 
-    The range of the first key is fetched beforehand and applied as a filter, so that a scan can skip
-    the files that lie outside it. Ids grow with time, so a recent batch leaves most history unread.
+
+def within_key_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that lie between the smallest and the greatest value in the first column of ``keys``.
+
+    The bounds are fetched beforehand, so that a scan can skip the files and pages outside them. Ids grow
+    with time, so a recent batch leaves most history unread.
     """
     leading = keys.columns[0]
     low, high = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string")).first()
     kind = keys.schema[leading].dataType
-    in_range = F.col(leading).between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-    return _join(rows.where(in_range), keys.distinct(), keys.columns, "left_semi")
+    return rows.where(F.col(leading).between(F.lit(low).cast(kind), F.lit(high).cast(kind)))
 
 
 def full_outer_join(many: DataFrame, one: DataFrame, on: Keys) -> DataFrame:

@@ -23,13 +23,16 @@ def growth(amount: str, period: str, entity: Sequence[str] = ()) -> Column:
     return percentage_change(amount, previous(amount, period, entity))
 
 
-def share_of_total(rows: DataFrame, period: str, amount: str, into: str) -> DataFrame:
+def share_of_total(
+    rows: DataFrame, period: str, amount: str, into: str, *, totals_from: DataFrame | None = None
+) -> DataFrame:
     """Add each row's share of its period's total; null if that total is zero.
 
     The totals are aggregated and joined back, so a period never has to fit into one task.
-    ``rows`` is read twice and should come from storage.
+    ``rows`` is read twice for that, unless ``totals_from`` has the same amounts in a cheaper form.
     """
-    totals = rows.groupBy(period).agg(F.sum(amount).alias("_period_total"))
+    summed = rows if totals_from is None else totals_from
+    totals = summed.groupBy(period).agg(F.sum(amount).alias("_period_total"))
     with_totals = lookup_join(rows, totals, period, match_nulls=True)
     return with_totals.withColumn(into, money_ratio(amount, "_period_total")).drop("_period_total")
 

@@ -1,82 +1,112 @@
-"""Comparing the warehouse with control copies of the same facts."""
+"""Comparing the warehouse with control copies of the same facts.
+
+The comparisons that audits publish as views are written as SQL over relations: table names or subqueries in
+brackets. The ``reconcile_`` functions run the same statements over DataFrames.
+"""
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from forecourt.frames import union_all
-from forecourt.functions.money import abs_diff, exceeds_tolerance, money_sum
-from forecourt.operators.joins import full_outer_join
+from forecourt.frames import query_over
+from forecourt.functions.money import TOTAL
+from forecourt.storage.views import text_literal
 
+Missing = Literal["ignore", "flag", "zero"]
 
-def side_by_side(
-    warehouse: DataFrame, control: DataFrame, by: Sequence[str] = (), amount: str | None = None
-) -> DataFrame:
-    """Count the rows of both sides, and sum ``amount`` if given, for each value of ``by``.
 
-    The sides are stacked and aggregated together. No join is needed, null is a value like any other,
-    and without ``by`` there is exactly one row.
+def side_by_side_sql(warehouse: str, controls: Mapping[str, str], amount: str | None, by: Sequence[str] = ()) -> str:
+    """The number of rows and the sum of ``amount`` in the warehouse and in each control, named in ``compared``.
+
+    All sides are stacked and aggregated together, for each value of ``by``. So the warehouse is read once for any
+    number of controls, no join is needed, null is a value like any other, and an empty side counts 0.
     """
-    columns = [*by, amount] if amount else list(by)
-    stacked = warehouse.select(*columns, F.lit(True).alias("_ours")).unionByName(
-        control.select(*columns, F.lit(False).alias("_ours"))
+    keys, summed = "".join(f"{key}, " for key in by), amount or f"CAST(NULL AS {TOTAL})"
+    stacked = " UNION ALL ".join(
+        f"SELECT {keys}{side} AS side, {summed} AS amount FROM {relation}"
+        for side, relation in enumerate([warehouse, *controls.values()])
     )
-    sides = {"warehouse": F.col("_ours"), "control": ~F.col("_ours")}
-    measures = [F.count_if(belongs).alias(f"{side}_count") for side, belongs in sides.items()]
-    if amount:
-        measures += [
-            money_sum(F.when(belongs, F.col(amount))).alias(f"{side}_total") for side, belongs in sides.items()
-        ]
-    return stacked.groupBy(*by).agg(*measures)
-
-
-def reconcile_counts(warehouse: DataFrame, controls: Mapping[str, DataFrame]) -> DataFrame:
-    """One row for each control, named in ``compared``, whose number of rows is not the warehouse's."""
-    counts = union_all(
-        side_by_side(warehouse, control).select(F.lit(name).alias("compared"), "*")
-        for name, control in controls.items()
-    )
-    return counts.withColumn("difference", abs_diff("warehouse_count", "control_count")).where(F.col("difference") > 0)
 
+    def total(side: int) -> str:
+        return f"CAST(sum(amount) FILTER (WHERE side = {side}) AS {TOTAL})"
 
-def reconcile_totals(
-    warehouse: DataFrame, control: DataFrame, amount: str, tolerance: Decimal, by: Sequence[str] = ()
-) -> DataFrame:
-    """The rows of `side_by_side` whose counts differ, or whose totals differ beyond the tolerance."""
-    counts_differ = F.col("warehouse_count") != F.col("control_count")
-    return (
-        side_by_side(warehouse, control, by, amount)
-        .where(counts_differ | exceeds_tolerance("warehouse_total", "control_total", tolerance))
-        .withColumn("difference", abs_diff("warehouse_total", "control_total"))
+    lines = ", ".join(
+        f"{text_literal(name)}, count_if(side = 0), count_if(side = {side}), {total(0)}, {total(side)}"
+        for side, name in enumerate(["", *controls])
     )
+    columns = "compared, warehouse_count, control_count, warehouse_total, control_total"
+    grouping = f"GROUP BY {', '.join(by)}" if by else ""
+    return f"""
+    SELECT * FROM (SELECT {keys}stack({len(controls) + 1}, {lines}) AS ({columns}) FROM ({stacked}) {grouping})
+    WHERE compared <> ''"""
 
 
-def reconcile_by_key(
-    actual: DataFrame,
-    reported: DataFrame,
-    key: str,
-    tolerance: Decimal,
-    *,
-    missing: Literal["ignore", "flag", "zero"],
-) -> DataFrame:
-    """The keys whose two amounts differ beyond the tolerance, with both amounts and their ``difference``.
+def totals_sql(
+    warehouse: str, controls: Mapping[str, str], amount: str | None, tolerance: Decimal, by: Sequence[str] = ()
+) -> str:
+    """The rows of `side_by_side_sql` whose counts differ, or whose totals differ beyond the tolerance."""
+    return f"""
+    SELECT * FROM (
+        SELECT *, abs(warehouse_count - control_count) AS count_difference,
+            abs(warehouse_total - control_total) AS total_difference
+        FROM ({side_by_side_sql(warehouse, controls, amount, by)})
+    ) WHERE count_difference > 0 OR total_difference > {tolerance}BD"""
+
+
+def by_key_sql(
+    actual: str, reported: str, key: str, amounts: tuple[str, str], tolerance: Decimal, missing: Missing
+) -> str:
+    """The keys whose two ``amounts`` differ beyond the tolerance, with both amounts and their ``difference``.
 
-    Each side has the key and one amount column, and ``actual`` has one row per key.
-    ``missing`` says how to treat a key that only one side has:
+    ``actual`` has one row per key. ``missing`` says how to treat a key that only one side has:
 
     * ``ignore``: it passes.
     * ``flag``: it is returned if the report lacks it, and passes if only the report has it.
     * ``zero``: the absent amount counts as zero, and so does a null one. ``reported`` may repeat keys.
     """
+    ours, theirs = amounts
+    if missing == "zero":
+        # A full outer join in the shape of `joins.full_outer_join`, in which Spark can split a hot key.
+        same_key = f"greatest(a.{key}, a.{key}) = greatest(r.{key}, r.{key})"
+        difference = f"abs(coalesce({ours}, 0BD) - coalesce({theirs}, 0BD))"
+        return f"""
+        SELECT *, {difference} AS difference FROM (
+            SELECT r.{key}, {ours}, {theirs} FROM {reported} r LEFT JOIN {actual} a ON {same_key}
+            UNION ALL
+            SELECT {key}, {ours}, NULL FROM {actual} a ANTI JOIN (SELECT DISTINCT {key} FROM {reported}) r ON {same_key}
+        ) WHERE {difference} > {tolerance}BD"""
+    unreported = f"r.{key} IS NULL" if missing == "flag" else "false"
+    return f"""
+    SELECT a.{key}, {ours}, {theirs}, abs({ours} - {theirs}) AS difference
+    FROM {actual} a LEFT JOIN {reported} r ON a.{key} = r.{key}
+    WHERE abs({ours} - {theirs}) > {tolerance}BD OR {unreported}"""
+
+
+def side_by_side(warehouse: DataFrame, control: DataFrame, amount: str, by: Sequence[str]) -> DataFrame:
+    """`side_by_side_sql` for one control."""
+    statement = side_by_side_sql("{warehouse}", {"control": "{control}"}, amount, by)
+    return query_over(statement, {"warehouse": warehouse, "control": control}).drop("compared")
+
+
+def reconcile_totals(
+    warehouse: DataFrame,
+    controls: Mapping[str, DataFrame],
+    amount: str | None,
+    tolerance: Decimal,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """`totals_sql` for any number of named controls. Without an ``amount``, only the rows are counted."""
+    relations = {name: f"{{control_{number}}}" for number, name in enumerate(controls)}
+    frames = {f"control_{number}": rows for number, rows in enumerate(controls.values())}
+    return query_over(totals_sql("{warehouse}", relations, amount, tolerance, by), {"warehouse": warehouse, **frames})
+
+
+def reconcile_by_key(
+    actual: DataFrame, reported: DataFrame, key: str, tolerance: Decimal, *, missing: Missing
+) -> DataFrame:
+    """`by_key_sql` for two frames that each have the key and one amount."""
     (ours,), (theirs,) = actual.drop(key).columns, reported.drop(key).columns
-    as_zero = missing == "zero"
-    reported = reported.withColumn("_reported", F.lit(True))
-    pairs = full_outer_join(reported, actual, key) if as_zero else actual.join(reported, key, "left")
-    disagree = exceeds_tolerance(ours, theirs, tolerance, null_as_zero=as_zero)
-    if missing == "flag":
-        disagree |= F.isnull("_reported")
-    difference = abs_diff(ours, theirs, null_as_zero=as_zero)
-    return pairs.where(disagree).select(key, ours, theirs, difference.alias("difference"))
+    statement = by_key_sql("{actual}", "{reported}", key, (ours, theirs), tolerance, missing)
+    return query_over(statement, {"actual": actual, "reported": reported})

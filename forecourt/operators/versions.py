@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import BEGINNING, local_time
-from forecourt.operators.joins import rows_with_keys
+from forecourt.operators.joins import within_key_range
 
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,12 +39,15 @@ def superseding(
     """The incoming rows that are new, or that `dedup_latest` would prefer to the stored row.
 
     Both sides have one row per key. Repeats and older versions drop out, so applying the result
-    gives the same table in whatever order and however often the rows come in.
+    gives the same table in whatever order and however often the rows come in. The added struct
+    ``replaces`` is the stored row, or null for a new key, so that the table need not be searched again.
     """
     order = _precedence(modified, [name for name in incoming.columns if name not in keys])
-    rivals = rows_with_keys(stored, incoming.select(*keys)).select(*keys, order.alias("_stored"))
+    wanted = incoming.select(*keys)
+    found = within_key_range(stored, wanted).join(wanted, list(keys), "left_semi")
+    rivals = found.select(*keys, order.alias("_stored"), F.struct(*stored.columns).alias("replaces"))
     contests = incoming.join(rivals, list(keys), "left")
-    return contests.where(F.isnull("_stored") | (order < F.col("_stored"))).select(*incoming.columns)
+    return contests.where(F.isnull("_stored") | (order < F.col("_stored"))).select(*incoming.columns, "replaces")
 
 
 def _precedence(modified: str, values: Sequence[str]) -> Column:

@@ -1,15 +1,13 @@
 """Catching up on sales in a series of incremental loads, one for each quarter in which rows arrived."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.frames import Tables, from_records
 from forecourt.functions.money import TOTAL, money_sum
-from forecourt.functions.times import BEGINNING, local_time
-from forecourt.models import silver
-from forecourt.operators.incremental import modified_since
+from forecourt.functions.times import local_time
+from forecourt.models.catalog import MODELS
+from forecourt.operators.incremental import load_limit, modified_since
 from forecourt.plans.run import Run
 from forecourt.plans.warehouse import Warehouse
 from forecourt.sources.schemas import SALES
@@ -25,43 +23,43 @@ _JOURNAL_SCHEMA = (
 def backfill_sales(source: Tables, warehouse: Warehouse, run: Run) -> DataFrame:
     """Load silver sales quarter by quarter, oldest first, and return the journal of all loads so far.
 
-    A load's journal entry is committed together with its rows. After a stop, the next call goes on
-    with the first quarter that has no entry.
+    A load's journal entry is committed together with its rows, and says how far the quarter's arrivals
+    went. The next call skips the quarters that have not grown since, and loads the others again.
     """
     raw, table = source[SALES.source], warehouse.table(SALES.silver)
-    finished = {entry["quarter_start"] for entry in _journal(table)}
+    covered = {(entry["quarter_start"], entry["last_arrival"], entry["arrivals"]) for entry in _journal(table)}
     arrival_quarter = F.trunc(F.col("arrived_at").cast("date"), "quarter")
-    quarters = raw.select(arrival_quarter, F.add_months(arrival_quarter, 3)).distinct().dropna()
-
-    stored_rows, high_water_mark = _take_stock(table)
-    for start, end in sorted(quarters.collect()):
-        if str(start) not in finished:
-            limit = high_water_mark - warehouse.settings.lookback
-            entry = {"quarter_start": str(start), "load_limit": str(limit), "rows_before": stored_rows}
-            arrived = raw.where(F.col("arrived_at") < local_time(end))
-            _load(modified_since(arrived, limit), table, run, entry)
-            stored_rows, high_water_mark = _take_stock(table)
-    warehouse.refresh_views(SALES.silver)
+    by_quarter = raw.groupBy(arrival_quarter, F.add_months(arrival_quarter, 3))
+    quarters = by_quarter.agg(F.max("arrived_at").cast("string"), F.count("*")).dropna()
+
+    stored_rows = _take_stock(table)
+    for start, end, last_arrival, arrivals in sorted(quarters.collect()):
+        if (str(start), last_arrival, arrivals) not in covered:
+            limit = load_limit(table.high_water_mark(), warehouse.settings.lookback)
+            coverage = {"quarter_start": str(start), "last_arrival": last_arrival, "arrivals": arrivals}
+            taken = modified_since(raw.where(F.col("arrived_at") < local_time(end)), limit)
+            _load(taken, warehouse, run, {**coverage, "load_limit": str(limit), "rows_before": stored_rows})
+            stored_rows = _take_stock(table)
     return _report(table)
 
 
-def _load(taken: DataFrame, table: Table, run: Run, entry: dict) -> None:
+def _load(taken: DataFrame, warehouse: Warehouse, run: Run, entry: dict) -> None:
+    table, sales = warehouse.table(SALES.silver), MODELS[SALES.silver].build({SALES.source: taken}, warehouse.settings)
     counts = taken.agg(F.count(SALES.key).alias("rows_taken"), F.count_distinct(SALES.key).alias("sales_taken"))
     journal = [*_journal(table), {**entry, **counts.first().asDict()}]
-    table.upsert(run.stamp(silver.sales(taken)), [SALES.key], notes={"backfill": journal})
+    table.upsert(run.stamp(sales), [SALES.key], notes={"backfill": journal})
 
 
-def _take_stock(table: Table) -> tuple[int, datetime]:
-    """The table's rows and high-water mark. The last load's entry is completed with them, if it is not yet."""
+def _take_stock(table: Table) -> int:
+    """The table's number of rows. The last load's entry is completed with it and the revenue, if it is not yet."""
     if not table.exists():
-        return 0, BEGINNING
-    measures = F.count("*"), money_sum("amount_paid").cast("string"), F.max("modified_at")
-    rows, revenue, newest = table.read().agg(*measures).first()
+        return 0
+    rows, revenue = table.read().agg(F.count("*"), money_sum("amount_paid").cast("string")).first()
     journal = _journal(table)
     if journal and "stored_rows" not in journal[-1]:
         journal[-1].update(stored_rows=rows, stored_revenue=revenue)
         table.annotate({"backfill": journal})
-    return rows, newest or BEGINNING
+    return rows
 
 
 def _journal(table: Table) -> list[dict]:

@@ -7,10 +7,11 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.frames import MissingTable, union_all
+from forecourt.frames import MissingTable, from_records, union_all
 from forecourt.functions.money import TOTAL, money_sum
 from forecourt.models.catalog import MARTS
 from forecourt.plans.warehouse import LAYER_OF, Warehouse
+from forecourt.quality.evaluation import CheckResult
 
 # The column in which each of these tables holds the network's revenue. All of them must sum to the same.
 REVENUE_COLUMNS = {
@@ -20,8 +21,11 @@ REVENUE_COLUMNS = {
 }
 
 
-def inventory(warehouse: Warehouse) -> DataFrame:
-    """The rows that a reader finds in each published table and view, and its revenue as ``amount`` if it has any."""
+def inventory(warehouse: Warehouse, checked: Iterable[CheckResult] = ()) -> DataFrame:
+    """The rows that a reader finds in each published table and view, and its revenue as ``amount`` if it has any.
+
+    An audit that has just been ``checked`` is not computed again.
+    """
 
     def entry(name: str) -> DataFrame:
         amount = money_sum(REVENUE_COLUMNS[name]) if name in REVENUE_COLUMNS else F.lit(None).cast(TOTAL)
@@ -30,7 +34,16 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     published = [name for name, layer in LAYER_OF.items() if layer != "records" and name in warehouse]
     if not published:
         raise MissingTable(f"any table in {warehouse.location}")
-    return union_all(map(entry, published))
+    counted = {name: rows for name, rows in audit_sizes(checked).items() if name in published}
+    known = [{"layer": "audit", "table_name": name, "row_count": rows} for name, rows in counted.items()]
+    schema = f"layer string, table_name string, row_count bigint, amount {TOTAL}"
+    uncounted = [entry(name) for name in published if name not in counted]
+    return union_all([*uncounted, from_records(warehouse.spark, known, schema)])
+
+
+def audit_sizes(results: Iterable[CheckResult]) -> dict[str, int]:
+    """The number of rows in each audit whose check has been evaluated, which are that check's failures."""
+    return {each.table_name: each.failures for each in results if each.rule == "empty" and each.failures is not None}
 
 
 def count_rows(warehouse: Warehouse, names: Collection[str]) -> int:

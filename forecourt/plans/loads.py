@@ -12,7 +12,7 @@ from datetime import timedelta
 
 from forecourt.frames import Tables
 from forecourt.models.catalog import REVENUE_GAPS
-from forecourt.plans.inventory import count_rows
+from forecourt.plans.inventory import audit_sizes, count_rows
 from forecourt.plans.publishing import ALL_TABLES, publish, with_dependants
 from forecourt.plans.records import RunRecord
 from forecourt.plans.run import Run, utc_now
@@ -20,6 +20,7 @@ from forecourt.plans.stages import GATE, STAGE_TABLES, LoadOutcome, StageFailed,
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality.evaluation import CheckResult, QualityError
 from forecourt.quality.gate import blocking_warnings, gate_result
+from forecourt.storage.table import SchemaChanged
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +54,14 @@ def build(source: Tables, warehouse: Warehouse, run: Run, names: Collection[str]
         return _check_tables(record, names)
 
 
+def rebuild(source: Tables, warehouse: Warehouse, run: Run, changed: Collection[str]) -> list[CheckResult]:
+    """`build` everything, with a full refresh of only the ``changed`` tables and of all that is computed from them.
+
+    This is the way on after an upsert was refused because a model has gained or lost a column.
+    """
+    return build(source, warehouse, replace(run, refreshed=frozenset(with_dependants(changed))))
+
+
 def refresh(source: Tables, warehouse: Warehouse, run: Run, names: Collection[str]) -> set[str]:
     """Publish the named tables and everything computed from them, and return the names of them all."""
     stale = with_dependants(names)
@@ -68,11 +77,11 @@ def check(warehouse: Warehouse, run: Run, names: Collection[str] = ALL_TABLES) -
 
 
 def with_retries[T](job: Callable[[Run], T], run: Run, retries: int = 2, pause: timedelta = timedelta(minutes=5)) -> T:
-    """Start a job again after a technical failure, at most ``retries`` times. Failed checks are final."""
+    """Start a job again after a technical failure, at most ``retries`` times. Bad data and columns are final."""
     for attempt in range(1, retries + 1):
         try:
             return job(run)
-        except QualityError:
+        except (QualityError, SchemaChanged):
             raise
         except Exception as error:
             log.warning("Attempt %d of run %s failed, trying again in %s: %s", attempt, run.run_id, pause, error)
@@ -102,7 +111,6 @@ def _close_gate(record: RunRecord) -> list[str]:
 
 
 def _published_rows(warehouse: Warehouse, tables: Collection[str], results: list[CheckResult]) -> int:
-    """The rows in the tables. Those of an audit are its check's failures, so it is not computed again."""
-    counted = {result.table_name: result.failures or 0 for result in results if result.rule == "empty"}
+    counted = audit_sizes(results)
     uncounted = [name for name in tables if name not in counted]
     return count_rows(warehouse, uncounted) + sum(counted.get(name, 0) for name in tables)

@@ -5,6 +5,7 @@ from collections.abc import Collection, Iterable
 from forecourt.frames import Tables
 from forecourt.models.catalog import AUDITS, DIMENSIONS, FACT, MARTS, MODELS, SILVER, names_of
 from forecourt.plans.ingest import EXTRACTED_TABLES, copy_table
+from forecourt.plans.mart_refresh import refresh_mart
 from forecourt.plans.run import Run
 from forecourt.plans.snapshots import snapshot_price_bands
 from forecourt.plans.warehouse import BAND_HISTORY, LAYER_OF, Warehouse
@@ -33,7 +34,9 @@ def publish(source: Tables, warehouse: Warehouse, run: Run, names: Collection[st
             case "snapshot":
                 snapshot_price_bands(warehouse.table(name), warehouse["price_bands"])
             case "audit":
-                warehouse.publish_view(name)
+                warehouse.publish_audit(name)
+            case "gold" if warehouse.settings.incremental_marts and MODELS[name] in MARTS:
+                refresh_mart(warehouse, MODELS[name], run)
             case _:
                 warehouse.load(name, run)
 

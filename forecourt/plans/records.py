@@ -61,7 +61,7 @@ class RunRecord:
         rows = [{"stage": stage, **asdict(result)} for stage, results in stages.items() for result in results]
         if rows:
             report = from_records(self.warehouse.spark, rows, f"stage string, {REPORT_SCHEMA}")
-            self.warehouse.table("check_results").append(self.run.stamp(report).hint("rebalance"))
+            self.warehouse.log("check_results").append(self.run.stamp(report))
             self.results += chain(*stages.values())
 
     def report(self) -> DataFrame:
@@ -77,4 +77,4 @@ class RunRecord:
             "version": __version__,
             **summary,
         }
-        self.warehouse.table("run_log").append(from_records(self.warehouse.spark, [row], LOG_SCHEMA))
+        self.warehouse.log("run_log").append(from_records(self.warehouse.spark, [row], LOG_SCHEMA))

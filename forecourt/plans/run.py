@@ -24,12 +24,18 @@ class Run:
         today: The business day, against which dates of sales are checked.
         full_refresh: Rebuild incremental tables from all of their input, ignoring what they hold.
         started_at: When this attempt began.
+        refreshed: The tables that get a full refresh although the others do not.
     """
 
     run_id: str = field(default_factory=lambda: uuid4().hex)
     today: date = field(default_factory=date.today)
     full_refresh: bool = False
     started_at: datetime = field(default_factory=utc_now)
+    refreshed: frozenset[str] = frozenset()
+
+    def rebuilds(self, table: str) -> bool:
+        """Whether the run gives a table a full refresh."""
+        return self.full_refresh or table in self.refreshed
 
     def stamp(self, rows: DataFrame) -> DataFrame:
         """Add the processing time and the run id to rows that are about to be stored."""

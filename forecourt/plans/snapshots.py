@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.keys import surrogate_key
 from forecourt.functions.times import local_time
-from forecourt.operators.history import history_changes
+from forecourt.operators.history import extend_history
 from forecourt.storage.table import Table
 
 
@@ -35,8 +35,11 @@ def merge_snapshots(
     """Apply snapshots, timed by their ``valid_from`` and reaching up to ``newest``, to a stored history.
 
     The history remembers how far it has come, so a snapshot is never applied twice or out of order.
-    Only the versions that open or close are upserted; closed versions never change.
+    It must be partitioned by ``valid_to``. The versions that a snapshot closes then get a folder of their
+    own, which is never read or written again.
     """
+    if history.partition_by != "valid_to":
+        raise ValueError("A history must be partitioned by valid_to")
     applied = history.version().notes.get("applied_through")
     if applied:
         applied_through = datetime.fromisoformat(applied)
@@ -44,10 +47,11 @@ def merge_snapshots(
             return
         snapshots = snapshots.where(F.col("valid_from") > local_time(applied_through))
     attributes = snapshots.drop(key, "valid_from").columns
-    changes = history_changes(history.read() if history.exists() else None, snapshots, key, watched).select(
+    open_versions = history.read_partitions([None]) if history.exists() else None
+    versions = extend_history(open_versions, snapshots, key, watched).select(
         key, "valid_from", "valid_to", *attributes, surrogate_key(key, "valid_from").alias("version_id")
     )
-    history.upsert(changes, [key, "valid_from"], notes={"applied_through": newest and newest.isoformat()})
+    history.replace_partitions([None], versions, notes={"applied_through": newest and newest.isoformat()})
 
 
 def versions_at(history: DataFrame, moment: datetime | date) -> DataFrame:

@@ -4,25 +4,31 @@ import logging
 import re
 from collections.abc import Callable, Iterable
 from functools import partial
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.frames import MissingTable, Tables
-from forecourt.models.catalog import AUDITS, GOLD, MODELS, REVENUE_GAPS, SILVER, names_of
+from forecourt.models.audits import control_table
+from forecourt.models.catalog import AUDITS, GOLD, MODELS, REVENUE_GAPS, SILVER, Model, names_of
 from forecourt.operators.incremental import load_limit, modified_since
 from forecourt.plans.run import Run
-from forecourt.session import run_concurrently
+from forecourt.session import run_concurrently, warn_of_hidden_hot_keys
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.schemas import CONTROL_TABLES, LOOKUP_TABLES, SOURCE_TABLES
 from forecourt.storage.folder import Folder
+from forecourt.storage.log import Log
 from forecourt.storage.scratch import scratch_folder
 from forecourt.storage.table import Table
+from forecourt.storage.views import APPLICATION, publish_view
 
 log = logging.getLogger(__name__)
 
 BAND_HISTORY = "snapshot_price_bands"
 CUSTOMER_HISTORY = "snapshot_customers"
+ACCEPTED_SALES, HELD_SALES, RELEASED_SALES = "accepted_sales", "held_sales", "released_sales"
+
+# The note in which a table says which versions of its inputs it was computed from.
+INPUT_VERSIONS = "input_versions"
 
 LAYERS = {
     "bronze": SOURCE_TABLES,
@@ -32,11 +38,13 @@ LAYERS = {
     "silver": names_of(SILVER),
     "gold": names_of(GOLD),
     "audit": names_of(AUDITS),
+    "quarantine": (ACCEPTED_SALES, HELD_SALES, RELEASED_SALES),
     "records": ("run_log", "check_results"),
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
-STORED_TABLES = tuple(name for name, layer in LAYER_OF.items() if layer != "audit")
+STORED_TABLES = tuple(name for name, layer in LAYER_OF.items() if layer not in ("audit", "records"))
 
+_LAYERS_WITH_VIEWS = ("control", "silver", "gold", "quarantine")
 _NOT_STORED = names_of([*AUDITS, REVENUE_GAPS])
 
 
@@ -44,7 +52,8 @@ class Warehouse:
     """The tables under one location. All state is in storage, so any session can carry on from another.
 
     ``warehouse[name]`` reads a table, or computes an audit from the tables as they are at that moment.
-    The warehouse's own ``name``, by default that of its folder, appears in the run log and in view names.
+    Other sessions read the same by `view_name`. The warehouse's own ``name``, by default that of its
+    folder, appears there and in the run log.
     """
 
     def __init__(self, spark: SparkSession, location: str, settings: Settings = DEFAULTS, name: str | None = None):
@@ -52,13 +61,25 @@ class Warehouse:
         self.settings = settings
         self._folder = Folder(spark, location)
         self.name = name or re.sub(r"\W", "_", self.location.rpartition("/")[2], flags=re.ASCII)
+        self.named_controls = {*map(control_table, (*settings.customer_controls, *settings.sales_controls))}
+        self._layer_of = dict.fromkeys(self.named_controls, "control") | LAYER_OF
+        self._is_temporary = False
         self._tables: dict[str, Table] = {}
-        self._views_lock = Lock()
+        warn_of_hidden_hot_keys(spark)
 
     @classmethod
     def temporary(cls, spark: SparkSession, settings: Settings = DEFAULTS) -> "Warehouse":
-        """An empty warehouse in the cluster's scratch space, which lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "warehouse"), settings)
+        """An empty warehouse in the cluster's scratch space. It and its views last as long as the application."""
+        warehouse = cls(spark, scratch_folder(spark, "warehouse"), settings)
+        warehouse._is_temporary = True
+        return warehouse
+
+    @classmethod
+    def reopened(cls, earlier: "Warehouse", settings: Settings | None = None) -> "Warehouse":
+        """The same warehouse as a later session finds it, which knows only what is in storage."""
+        warehouse = cls(earlier.spark, earlier.location, settings or earlier.settings, earlier.name)
+        warehouse._is_temporary = earlier._is_temporary
+        return warehouse
 
     @property
     def location(self) -> str:
@@ -67,22 +88,27 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         if name in _NOT_STORED:
             return MODELS[name].build(self, self.settings)
-        return self.table(name).read()
+        return self._storage(name).read()
 
     def __contains__(self, name: str) -> bool:
         if name in _NOT_STORED:
             return all(table in self for table in MODELS[name].inputs)
-        return name in STORED_TABLES and self.table(name).exists()
+        return name in self._layer_of and self._storage(name).exists()
 
     def table(self, name: str) -> Table:
         """The storage of a table, whether or not it has been written yet."""
-        if name not in STORED_TABLES:
+        if name not in (*STORED_TABLES, *self.named_controls):
             raise MissingTable(name)
         if name not in self._tables:
-            partition_by = MODELS[name].partition_by if name in MODELS else None
-            self._tables[name] = Table(self.spark, f"{self.location}/{LAYER_OF[name]}/{name}", partition_by)
+            layer = self._layer_of[name]
+            view = self.view_name(name) if layer in _LAYERS_WITH_VIEWS else None
+            self._tables[name] = Table(self.spark, f"{self.location}/{layer}/{name}", view=view, **_layout(name, layer))
         return self._tables[name]
 
+    def log(self, name: str) -> Log:
+        """The storage of one of the records."""
+        return Log(self.spark, f"{self.location}/records/{name}")
+
     def confirm_reachable(self) -> None:
         """Fail at once, before any work is done, if the location cannot be reached or created."""
         self._folder.create()
@@ -95,31 +121,47 @@ class Warehouse:
         """
         model, table = MODELS[name], self.table(name)
         inputs = {input_name: (self if source is None else source)[input_name] for input_name in model.inputs}
-        if model.key and table.exists() and not run.full_refresh:
-            limit = load_limit(table.read(), self.settings.lookback)
+        if model.key and table.exists() and not run.rebuilds(name):
+            limit = load_limit(table.high_water_mark(), self.settings.lookback)
             log.info("Loading %s with the rows changed since %s", name, limit)
             inputs[model.inputs[0]] = modified_since(inputs[model.inputs[0]], limit)
             table.upsert(run.stamp(model.build(inputs, self.settings)), [model.key])
         else:
             log.info("Building %s in full", name)
-            table.replace(run.stamp(model.build(inputs, self.settings)))
-        self.refresh_views(name)
+            notes = self.input_notes(model) if source is None else {}
+            table.replace(run.stamp(model.build(inputs, self.settings)), notes)
+
+    def input_notes(self, model: Model) -> dict:
+        """The note that ties a model's rows to the current versions of its stored inputs."""
+        return {INPUT_VERSIONS: {name: self.table(name).version().number for name in model.inputs}}
 
     def for_each(self, names: Iterable[str], action: Callable[[str], object]) -> None:
         """Apply an action to several tables at the same time."""
         run_concurrently(self.spark, [partial(action, name) for name in names], self.settings.concurrent_tables)
 
-    def view_name(self, name: str) -> str:
-        """What `publish_view` calls a table or audit in SQL."""
-        return f"{self.name}_{name}"
+    def view_name(self, name: str, layer: str | None = None) -> str:
+        """What a table or audit is called in SQL, such as ``sales_gold.fact_sales`` in a warehouse named sales."""
+        database = f"{self.name}_{layer or self._layer_of[name]}"
+        return f"{APPLICATION}.{database}_{name}" if self._is_temporary else f"{database}.{name}"
+
+    def publish_audit(self, name: str) -> None:
+        """Define an audit's view over the views of its inputs. From then on it follows every load."""
+        for table in MODELS[name].inputs:
+            self.ensure_view(table)
+        publish_view(self.spark, self.view_name(name), MODELS[name].statement(self.view_name, self.settings))
+
+    def ensure_view(self, name: str) -> None:
+        """Make a stored table known to a catalog that has not seen it being written."""
+        if not self.spark.catalog.tableExists(self.view_name(name)):
+            self.table(name).register()
+
+    def _storage(self, name: str) -> Table | Log:
+        return self.log(name) if name in LAYERS["records"] else self.table(name)
 
-    def publish_view(self, name: str) -> None:
-        """Offer a table or audit to this session's SQL. It follows the loads that the session makes."""
-        with self._views_lock:
-            self[name].createOrReplaceTempView(self.view_name(name))
 
-    def refresh_views(self, changed: str) -> None:
-        """Point the published views that read a table at its newest version."""
-        for name in (changed, *(audit.name for audit in AUDITS if changed in audit.inputs)):
-            if self.spark.catalog.tableExists(self.view_name(name)):
-                self.publish_view(name)
+def _layout(name: str, layer: str) -> dict:
+    """How a table's rows are arranged in storage, as arguments of `Table`."""
+    model = MODELS.get(name)
+    if model and model.key:
+        return {"partition_by": model.partition_by, "sort_by": [model.key], "change_time": "modified_at"}
+    return {"partition_by": model.partition_by if model else {"snapshot": "valid_to", "quarantine": "month"}.get(layer)}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.frames import Tables
 from forecourt.functions.times import local_time
-from forecourt.operators.joins import orphans
+from forecourt.operators.joins import lookup_join, orphans
 from forecourt.operators.periods import is_latest
 
 
@@ -169,3 +169,22 @@ def broken_rules(rows: DataFrame, checks: Sequence[Check], key: str) -> DataFram
     ]
     offending = rows.where(F.coalesce(*findings).isNotNull())
     return offending.select(key, F.inline(F.array_compact(F.array(*findings))).alias("column_name", "rule"))
+
+
+def with_reasons(rows: DataFrame, checks: Sequence[Check], tables: Tables) -> DataFrame:
+    """Add ``reasons``: the sorted ``column.rule`` of each check that a row breaks, joined by commas; else null.
+
+    This works for the checks whose violations are single rows. Their parents are looked up in ``tables``.
+    """
+    if comparing := [check.name for check in checks if check.unit is not Unit.ROW]:
+        raise ValueError(f"These checks do not judge single rows: {', '.join(comparing)}")
+    judged, reasons = rows, {}
+    for number, check in enumerate(checks):
+        broken = check.suspects_in({check.table: rows})
+        if check.parent:
+            (table, column), known = check.parent, f"_known_{number}"
+            parents = tables[table].select(column).distinct().toDF(*check.by).withColumn(known, F.lit(True))
+            judged, broken = lookup_join(judged, parents, check.by), broken & F.isnull(known)
+        reasons[f"{check.column}.{check.rule}"] = broken
+    listed = F.concat_ws(",", *(F.when(reasons[name], name) for name in sorted(reasons)))
+    return judged.select(*rows.columns, F.nullif(listed, F.lit("")).alias("reasons"))

@@ -1,33 +1,36 @@
 """Counting the violations of many checks at once.
 
-A query for each check would scan a large table dozens of times. Instead every table is scanned once,
-and each row states its evidence for all checks: the values that they need to compare. One aggregation
-tallies the evidence by check and value, and a second turns the tallies into failures. So any number of
-checks costs two shuffles and no join, and a hot value leaves each task as a single count.
+A query for each check would scan a large table dozens of times. Instead, the checks that look at one row
+are conditional counts in one pass over their table. For those that compare rows, each row states its
+evidence in a second pass: the values to compare. One aggregation tallies it by check and value, and another
+turns the tallies into failures. So any number of checks costs no join, and a hot value leaves each task as
+a single count.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from forecourt.frames import Tables, union_all
-from forecourt.quality.checks import Check, Severity, Unit
+from forecourt.quality.checks import Check, Severity, Unit, must_be_empty
 
 log = logging.getLogger(__name__)
 
 REPORT_SCHEMA = (
     "check_name string, table_name string, column_name string, rule string, "
-    "severity string, failures bigint, status string"
+    "severity string, failures bigint, status string, table_rows bigint"
 )
 
+# The ways in which Spark says that a check does not fit the columns of its table.
+_MISFITS = ("UNRESOLVED_COLUMN", "DATATYPE_MISMATCH")
+
 
 class Status(StrEnum):
     """The outcome of a check. ``ERROR`` means that it could not be evaluated."""
@@ -40,7 +43,7 @@ class Status(StrEnum):
 
 @dataclass(frozen=True)
 class CheckResult:
-    """One line of a check report. ``failures`` is None if the check could not be evaluated."""
+    """One line of a check report. The two counts are None if the check could not be evaluated."""
 
     check_name: str
     table_name: str
@@ -49,6 +52,7 @@ class CheckResult:
     severity: Severity
     failures: int | None
     status: Status
+    table_rows: int | None = None
 
     @property
     def failed(self) -> bool:
@@ -62,30 +66,89 @@ class QualityError(RuntimeError):
 def run_checks(checks: Sequence[Check], tables: Tables) -> list[CheckResult]:
     """Evaluate checks and grade each of them.
 
-    If a table or column cannot be read, the checks are tried in halves, so that only those that need
-    it end in an error.
+    A missing table or column shows while the work is planned, and ends only the checks that need it in an error.
+    A failure while rows are read says nothing about the data, and is raised.
     """
     if not checks:
         return []
+    checked = list(dict.fromkeys(check.table for check in checks))
     try:
-        failures = dict(count_failures(checks, tables).collect())
-    except (KeyError, PySparkException, Py4JJavaError) as error:
-        if len(checks) == 1:
-            log.error("Cannot evaluate %s: %s", checks[0].name, error)
-            return [grade(checks[0], None)]
-        middle = len(checks) // 2
-        return run_checks(checks[:middle], tables) + run_checks(checks[middle:], tables)
-    return [grade(check, failures.get(position, 0)) for position, check in enumerate(checks)]
+        # Every row of a table violates `must_be_empty`, so that counts them.
+        planned = count_failures([*checks, *map(must_be_empty, checked)], tables)
+    except (KeyError, AnalysisException):
+        usable = [check for check in checks if _can_be_planned(check, tables)]
+        if len(usable) == len(checks):
+            raise
+        results = dict(zip(usable, run_checks(usable, tables), strict=True))
+        return [results.get(check) or grade(check, None) for check in checks]
+    counts = defaultdict(int, planned.collect())
+    sizes = {table: counts[position] for position, table in enumerate(checked, len(checks))}
+    return [grade(check, counts[position], sizes[check.table]) for position, check in enumerate(checks)]
 
 
 def count_failures(checks: Sequence[Check], tables: Tables) -> DataFrame:
     """One row for each check that has violations: its position in ``checks`` and their number."""
+    names = [check.table for check in checks] + [check.parent[0] for check in checks if check.parent]
+    frames = {name: tables[name] for name in dict.fromkeys(names)}
+    by_method = defaultdict(dict)
+    for position, check in enumerate(checks):
+        by_method[_count_comparisons if check.by else _count_rows][position] = check
+    return union_all(count(own, frames) for count, own in by_method.items())
+
+
+def grade(check: Check, failures: int | None, table_rows: int | None = None) -> CheckResult:
+    """The result of a check with that many violations."""
+    if failures is None:
+        status = Status.ERROR
+    elif failures == 0:
+        status = Status.PASS
+    else:
+        status = Status.WARN if check.severity is Severity.WARN else Status.FAIL
+    return CheckResult(check.name, check.table, check.column, check.rule, check.severity, failures, status, table_rows)
+
+
+def _can_be_planned(check: Check, tables: Tables) -> bool:
+    """Whether the tables and columns that a check needs exist. No row is read to find out."""
+    try:
+        check.violations(tables)
+    except (KeyError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and not str(error.getCondition()).startswith(_MISFITS):
+            raise
+        log.error("Cannot evaluate %s: %s", check.name, error)
+        return False
+    return True
+
+
+def _count_rows(checks: Mapping[int, Check], frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The failures of the checks that look at one row. The n-th check of every table shares the n-th counter."""
+    positions = defaultdict(list)
+    for position, check in checks.items():
+        positions[check.table].append(position)
+    counters = [f"broken_{number}" for number in range(max(map(len, positions.values())))]
+
+    def flagged(number: int, table: str) -> DataFrame:
+        flags = [checks[position].suspects_in(frames) for position in positions[table]]
+        padding = [F.lit(False)] * (len(counters) - len(flags))
+        return frames[table].select(F.lit(number), *flags, *padding).toDF("table", *counters)
+
+    own_checks = F.from_json(F.lit(str(list(positions.values()))), "array<array<int>>")[F.col("table")]
+    return (
+        union_all(flagged(number, table) for number, table in enumerate(positions))
+        .groupBy("table")
+        .agg(F.array(*map(F.count_if, counters)).alias("failures"))
+        .select(F.inline(F.arrays_zip(own_checks, "failures")).alias("check", "failures"))
+        .where("failures > 0")
+    )
+
+
+def _count_comparisons(checks: Mapping[int, Check], frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The failures of the checks that compare values with each other or with a parent's."""
 
     def counts(unit: Unit) -> Column:
-        return F.col("check").isin([position for position, check in enumerate(checks) if check.unit is unit])
+        return F.col("check").isin([position for position, check in checks.items() if check.unit is unit])
 
     tallies = (
-        _evidence(checks, tables)
+        _evidence(checks, frames)
         .groupBy("check", "number", "text")
         .agg(F.count("*").alias("rows"), F.bool_or("from_parent").alias("has_parent"))
     )
@@ -96,23 +159,10 @@ def count_failures(checks: Sequence[Check], tables: Tables) -> DataFrame:
     )
 
 
-def grade(check: Check, failures: int | None) -> CheckResult:
-    """The result of a check with that many violations."""
-    if failures is None:
-        status = Status.ERROR
-    elif failures == 0:
-        status = Status.PASS
-    else:
-        status = Status.WARN if check.severity is Severity.WARN else Status.FAIL
-    return CheckResult(check.name, check.table, check.column, check.rule, check.severity, failures, status)
-
-
-def _evidence(checks: Sequence[Check], tables: Tables) -> DataFrame:
+def _evidence(checks: Mapping[int, Check], frames: Mapping[str, DataFrame]) -> DataFrame:
     """One row for each suspect and each parent row of each check, with the value that the check compares."""
-    names = [check.table for check in checks] + [check.parent[0] for check in checks if check.parent]
-    frames = {name: tables[name] for name in dict.fromkeys(names)}
     statements = defaultdict(list)
-    for position, check in enumerate(checks):
+    for position, check in checks.items():
         as_value = _as_number if _compares_integers(check, frames) else _as_text
         statements[check.table].append((F.when(check.suspects_in(frames), position), False, *as_value(check.by)))
         if check.parent:

@@ -5,6 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.money import safe_divide
 from forecourt.quality.checks import must_be_empty
 from forecourt.quality.evaluation import CheckResult, Status, grade
 
@@ -21,10 +22,19 @@ def blocking_warnings(report: DataFrame, known: Collection[str]) -> list[str]:
 
 
 def regressions(earlier_report: DataFrame, report: DataFrame) -> DataFrame:
-    """The checks with more failures than in an earlier run. The gate cannot see a known warning grow; this can."""
-    before = earlier_report.select("check_name", F.col("failures").alias("earlier_failures"))
-    worse = report.join(before, "check_name").where(F.col("failures") > F.col("earlier_failures"))
-    return worse.select("check_name", "earlier_failures", "failures", "status")
+    """The checks that have got worse since an earlier run. The gate cannot see a known warning grow; this can.
+
+    Tables grow, so failures are compared as a ``rate`` per row of the table. A check that does not pass is also
+    listed if it is new, or could not be evaluated in either run.
+    """
+    rate = safe_divide("failures", "table_rows")
+    before = earlier_report.select("check_name", "failures", rate)
+    return (
+        report.where(F.col("status") != Status.PASS.value)
+        .join(before.toDF("check_name", "earlier_failures", "earlier_rate"), "check_name", "left")
+        .select("check_name", "earlier_failures", "failures", "earlier_rate", rate.alias("rate"), "status")
+        .where(F.coalesce(F.col("rate") > F.col("earlier_rate"), F.lit(True)))
+    )
 
 
 def gate_result(blocking: Collection[str]) -> CheckResult:

@@ -24,14 +24,6 @@ from forecourt.sources.schemas import ENTITIES, Entity
 # A share may exceed 1 by this little, which leaves room for floating-point error.
 MAX_SHARE = 1.0001
 
-MART_GRAINS = {
-    "mart_sales_by_seller": ("month", "seller_id"),
-    "mart_sales_by_dealership": ("month", "dealership_id"),
-    "mart_sales_by_region": ("month", "region"),
-    "mart_discount_by_seller": ("month", "seller_id", "segment"),
-    "mart_product_mix": ("month", "segment", "standard_type"),
-}
-
 
 def bronze_checks() -> list[Check]:
     """Ids, foreign ids and money in the raw tables. Repeated states only warn."""
@@ -101,7 +93,7 @@ def star_checks(settings: Settings = DEFAULTS) -> list[Check]:
 def mart_checks(settings: Settings = DEFAULTS) -> list[Check]:
     """The grain, required values and ratio bounds of the marts."""
     return [
-        *(unique_combination(mart, grain) for mart, grain in MART_GRAINS.items()),
+        *(unique_combination(mart.name, ("month", *mart.grain)) for mart in MARTS if mart.grain),
         unique("mart_monthly_summary", "month"),
         *(not_null(mart.name, column) for mart in MARTS for column in ("month", "revenue")),
         not_null("mart_sales_by_seller", "seller_id"),

@@ -1,7 +1,7 @@
 """Audits, and the queries that explain their findings. No rows means that all is well.
 
-An ``audit_`` query also publishes its result under its own name, as a view of the session that is
-computed from the extracts whenever it is read.
+An ``audit_`` query also publishes its result as the view ``global_temp.<its name>``. Every session of the
+application can read it, and each read goes by the files that the extracts then have.
 """
 
 from datetime import datetime
@@ -9,14 +9,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.analytics import discrepancies
-from forecourt.models.audits import monthly_revenue
-from forecourt.models.catalog import DerivedTables
+from forecourt.models.audits import audited_columns, monthly_revenue
+from forecourt.models.catalog import MODELS, DerivedTables
 from forecourt.models.marts import sales_volume
 from forecourt.quality.evaluation import QualityError
 from forecourt.queries.defaults import EARLIER_LOAD, derive, report_failure
 from forecourt.settings import DEFAULTS
-from forecourt.sources.extracts import SourceAsOf
+from forecourt.sources.extracts import ParquetSource, SourceAsOf
+from forecourt.sources.schemas import ENTITIES
 from forecourt.storage.scratch import materialize
+from forecourt.storage.views import APPLICATION, parquet_files, publish_view
 
 
 def audit_orphan_customer(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -93,5 +95,10 @@ def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _view(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    derive(spark, source_dir)[name].createOrReplaceTempView(name)
-    return spark.table(name)
+    def extract(table: str) -> str:
+        return parquet_files(ParquetSource(spark, source_dir).path_of(table))
+
+    silver = {entity.silver: audited_columns(entity, extract(entity.source)) for entity in ENTITIES}
+    view = f"{APPLICATION}.{name}"
+    publish_view(spark, view, MODELS[name].statement(lambda table: silver.get(table) or extract(table)))
+    return spark.table(view)

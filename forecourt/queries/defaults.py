@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.models.catalog import DerivedTables
 from forecourt.quality.evaluation import QualityError
+from forecourt.session import warn_of_hidden_hot_keys
 from forecourt.sources.extracts import ParquetSource
 
 log = logging.getLogger(__name__)
 
 BUSINESS_DAY = date(2025, 12, 20)
 EARLIER_LOAD = datetime(2025, 7, 1)
+RECENT_LOAD = datetime(2025, 12, 1)
 SNAPSHOT_TIMES = (datetime(2024, 1, 1), datetime(2025, 1, 1), datetime(2026, 1, 1))
 FIRST_SCORED_DAY = date(2025, 1, 1)
 FIRST_FORECAST_MONTH = date(2025, 6, 1)
@@ -23,6 +25,7 @@ FIRST_FORECAST_MONTH = date(2025, 6, 1)
 
 def derive(spark: SparkSession, source_dir: str) -> DerivedTables:
     """All tables of the warehouse, computed on demand from a folder of extracts."""
+    warn_of_hidden_hot_keys(spark)
     return DerivedTables(ParquetSource(spark, source_dir))
 
 

@@ -125,8 +125,8 @@ FACT_SALES = f"""
 SELECT sale_id, vehicle_id, seller_id, customer_id, dealership_id, city_id, state_id,
     region_order AS region_id, region, 1 AS quantity, list_price, amount_paid,
     list_price - amount_paid AS discount_amount, {ratio("list_price - amount_paid", "list_price")} AS discount_rate,
-    if(list_price IS NULL, NULL, ['surcharge', 'none', 'discount'][2 + coalesce(sign(list_price - amount_paid), 0)])
-        AS discount_class,
+    CASE WHEN amount_paid < list_price THEN 'discount' WHEN amount_paid > list_price THEN 'surcharge'
+        WHEN list_price IS NOT NULL THEN 'none' END AS discount_class,
     segment_order AS segment_id, segment, standard_type, sold_at, month, s.created_at, s.updated_at, s.modified_at
 FROM silver_sales s
 LEFT JOIN dim_vehicle USING (vehicle_id)

@@ -17,8 +17,8 @@ from forecourt.sources.extracts import ParquetSource
 def build_warehouse(spark: SparkSession, source_dir: str, *, today: date = BUSINESS_DAY) -> DataFrame:
     """Build every layer, and list the published tables and views with their rows and revenue."""
     warehouse = Warehouse.temporary(spark)
-    loads.build(ParquetSource(spark, source_dir), warehouse, Run(today=today))
-    return inventory(warehouse)
+    results = loads.build(ParquetSource(spark, source_dir), warehouse, Run(today=today))
+    return inventory(warehouse, results)
 
 
 def daily_load(spark: SparkSession, source_dir: str, *, today: date = BUSINESS_DAY, strict: bool = False) -> DataFrame:

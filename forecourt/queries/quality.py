@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.analytics import timeliness
 from forecourt.frames import Tables, union_all
+from forecourt.models import marts
 from forecourt.plans.records import RunRecord
 from forecourt.plans.run import Run
 from forecourt.plans.warehouse import Warehouse
@@ -47,7 +48,7 @@ def checks_star(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def checks_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the grain, required values and ratio bounds of the marts."""
-    tables = derive(spark, source_dir).without_geography().sharing("fact_sales")
+    tables = derive(spark, source_dir).without_geography().sharing("fact_sales", columns=marts.FACT_COLUMNS)
     return _report(spark, "marts", suites.mart_checks(), tables).select(*_REPORT_COLUMNS)
 
 
@@ -141,7 +142,7 @@ def source_freshness(spark: SparkSession, source_dir: str, *, today: date = BUSI
 
 
 def lookback_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many rows of each source table daily loads would skip under each of several lookbacks."""
+    """How many versions of each source table daily loads would lose under each of several lookbacks."""
     return timeliness.lookback_coverage(derive(spark, source_dir))
 
 

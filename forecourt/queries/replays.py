@@ -4,25 +4,34 @@ An extract records when each row arrived, so it can be read as it was at any ``e
 loads that state first and the whole extract after it, exactly as two scheduled runs would have.
 """
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.analytics import drift
-from forecourt.frames import Tables
+from forecourt.frames import Tables, union_all
+from forecourt.functions.money import TOTAL
 from forecourt.models import silver
-from forecourt.models.catalog import DerivedTables
+from forecourt.models.catalog import MARTS, DerivedTables
 from forecourt.plans import loads, snapshots
 from forecourt.plans.ingest import EXTRACTED_TABLES, ingest
-from forecourt.plans.inventory import profile
+from forecourt.plans.inventory import REVENUE_COLUMNS, profile
+from forecourt.plans.publishing import ALL_TABLES
+from forecourt.plans.quarantine import load_with_quarantine
 from forecourt.plans.records import RunRecord
 from forecourt.plans.run import Run, without_stamps
-from forecourt.plans.warehouse import CUSTOMER_HISTORY, Warehouse
+from forecourt.plans.warehouse import CUSTOMER_HISTORY, HELD_SALES, LAYERS, RELEASED_SALES, Warehouse
 from forecourt.quality.gate import regressions
 from forecourt.quality.suites import bronze_checks
-from forecourt.queries.defaults import BUSINESS_DAY, EARLIER_LOAD, SNAPSHOT_TIMES, derive
+from forecourt.queries.defaults import BUSINESS_DAY, EARLIER_LOAD, RECENT_LOAD, SNAPSHOT_TIMES, derive
+from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.extracts import ParquetSource, SourceAsOf
+from forecourt.storage.table import SchemaChanged
+
+log = logging.getLogger(__name__)
 
 
 def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -41,7 +50,7 @@ def run_log(spark: SparkSession, source_dir: str, *, earlier: datetime = EARLIER
 
 
 def check_regressions(spark: SparkSession, source_dir: str, *, earlier: datetime = EARLIER_LOAD) -> DataFrame:
-    """The checks of the raw tables that have more failures in the second of two runs."""
+    """The checks of the raw tables that fail for a greater share of the rows in the second of two runs."""
     return regressions(*_check_twice(Warehouse.temporary(spark), derive(spark, source_dir), earlier))
 
 
@@ -89,6 +98,74 @@ def refresh_sales_and_dependants(
     return without_stamps(warehouse["mart_product_mix"])
 
 
+def incremental_marts(
+    spark: SparkSession, source_dir: str, *, earlier: datetime = RECENT_LOAD, today: date = BUSINESS_DAY
+) -> DataFrame:
+    """All marts after a load that replaced only their changed months, and whether each row was ``rewritten``."""
+    source, second = ParquetSource(spark, source_dir), Run("run-2", today)
+    warehouse = built_as_of(spark, source, earlier, Settings(incremental_marts=True))
+    loads.build(source, warehouse, second)
+    marts = union_all((warehouse[mart.name].select(F.lit(mart.name).alias("mart"), "*") for mart in MARTS), pad=True)
+    return without_stamps(marts.withColumn("rewritten", second.own_rows()))
+
+
+def rebuild_after_schema_change(
+    spark: SparkSession, source_dir: str, *, earlier: datetime = EARLIER_LOAD, today: date = BUSINESS_DAY
+) -> DataFrame:
+    """The fact after the sales have gained ``arrived_at``: a refused load, a rebuild, and an ordinary load again."""
+    source = ParquetSource(spark, source_dir)
+    warehouse = built_as_of(spark, source, earlier, Settings(extra_sales_columns=("arrived_at",)))
+    try:
+        loads.build(source, warehouse, Run("run-2", today))
+    except SchemaChanged as refusal:
+        log.warning("%s", refusal)
+        loads.rebuild(source, warehouse, Run("run-2", today), ["silver_sales"])
+    for name in ("silver_sales", "fact_sales"):
+        warehouse.load(name, Run("run-3", today))
+    return without_stamps(warehouse["fact_sales"])
+
+
+def query_warehouse_by_name(
+    spark: SparkSession, source_dir: str, *, earlier: datetime = EARLIER_LOAD, today: date = BUSINESS_DAY
+) -> DataFrame:
+    """The rows and revenue that another session's SQL finds in the gold tables and audits after each of two runs."""
+    source, reader = ParquetSource(spark, source_dir), spark.newSession()
+    warehouse = built_as_of(spark, source, earlier)
+    statement = " UNION ALL ".join(
+        f"""SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count,
+            CAST(sum({REVENUE_COLUMNS.get(name, "NULL")}) AS {TOTAL}) AS amount
+        FROM {warehouse.view_name(name)}"""
+        for layer in ("gold", "audit")
+        for name in LAYERS[layer]
+    )
+
+    def figures(run_no: int) -> DataFrame:
+        return spark.createDataFrame(reader.sql(statement).toArrow()).select(F.lit(run_no).alias("run_no"), "*")
+
+    first = figures(1)
+    # The audits are not published again: the views of the first run follow their inputs.
+    loads.build(source, warehouse, Run("run-2", today), set(ALL_TABLES) - set(LAYERS["audit"]))
+    return first.union(figures(2))
+
+
+def quarantine_bad_sales(
+    spark: SparkSession, source_dir: str, *, earlier: datetime = EARLIER_LOAD, today: date = BUSINESS_DAY
+) -> DataFrame:
+    """The sales that either of two loads held back, with the reasons of each load, and whether they were released."""
+    tables, first = derive(spark, source_dir), Warehouse.temporary(spark)
+    load_with_quarantine(DerivedTables(SourceAsOf(tables, earlier)), first, Run("run-1", today))
+    warehouse = Warehouse.reopened(first)
+    load_with_quarantine(tables, warehouse, Run("run-2", today))
+    return union_all([warehouse[HELD_SALES], warehouse[RELEASED_SALES]], pad=True).select(
+        "sale_id",
+        F.when(F.isnull("reasons"), "released").otherwise("held").alias("status"),
+        F.when(F.col("held_by") == "run-1", F.col("first_reasons")).alias("first_reasons"),
+        "reasons",
+        "month",
+        "amount_paid",
+    )
+
+
 def snapshot_customers(
     spark: SparkSession, source_dir: str, *, times: Sequence[datetime] = SNAPSHOT_TIMES
 ) -> DataFrame:
@@ -100,11 +177,11 @@ def snapshot_customers(
     return history.read().drop("version_id")
 
 
-def built_as_of(spark: SparkSession, source: Tables, moment: datetime) -> Warehouse:
-    """A temporary warehouse as a full build at that moment left it, opened anew as a later session would."""
+def built_as_of(spark: SparkSession, source: Tables, moment: datetime, settings: Settings = DEFAULTS) -> Warehouse:
+    """A temporary warehouse as a full build at that moment left it, opened anew with the given settings."""
     first = Warehouse.temporary(spark)
     loads.build(SourceAsOf(source, moment), first, Run("run-1", moment.date()))
-    return Warehouse(spark, first.location)
+    return Warehouse.reopened(first, settings)
 
 
 def _load_twice(spark: SparkSession, tables: DerivedTables, name: str, earlier: datetime) -> Warehouse:

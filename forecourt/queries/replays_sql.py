@@ -1,17 +1,20 @@
 """What successive loads leave behind, in DuckDB's SQL, over the tables of `layers_sql`."""
 
-from forecourt.queries.defaults import EARLIER_LOAD, SNAPSHOT_TIMES
-from forecourt.queries.layers_sql import BEGINNING, TABLES, as_of, standalone
-from forecourt.queries.quality_sql import CHECKS_BRONZE, stacked
-from forecourt.sources.schemas import CONTROL_TABLES, ENTITIES, SOURCE_TABLES
+from datetime import datetime
+
+from forecourt.queries.defaults import EARLIER_LOAD, RECENT_LOAD, SNAPSHOT_TIMES
+from forecourt.queries.layers_sql import BEGINNING, TABLES, as_of, newest_first, standalone
+from forecourt.queries.loads_sql import BUILD_WAREHOUSE
+from forecourt.queries.quality_sql import CHECK_RELATIONSHIPS, CHECK_SALE_ROWS, CHECKS_BRONZE, stacked
+from forecourt.sources.schemas import CONTROL_TABLES, ENTITIES, SALES, SOURCE_TABLES
 
 LOAD_LIMIT = f"(SELECT coalesce(max(modified_at), {BEGINNING}) - INTERVAL 5 MINUTE FROM first_load)"
 
 
-def after_two_loads(table: str, key: str, second_extract: str = "true") -> str:
+def after_two_loads(table: str, key: str, second_extract: str = "true", first: datetime = EARLIER_LOAD) -> str:
     """A table after a first load and an incremental one, which sees the ids that meet ``second_extract``."""
     return f"""
-WITH first_load AS ({as_of(f"SELECT * FROM {table}", EARLIER_LOAD)}),
+WITH first_load AS ({as_of(f"SELECT * FROM {table}", first)}),
     batch AS (SELECT * FROM ({TABLES[table]}) WHERE modified_at >= {LOAD_LIMIT} AND {second_extract})
 SELECT * FROM first_load ANTI JOIN batch USING ({key}) UNION ALL SELECT * FROM batch"""
 
@@ -25,10 +28,16 @@ INGEST_BRONZE = stacked(
     for name in (*SOURCE_TABLES, *CONTROL_TABLES)
 )
 
+_FAILURE_RATES = f"""
+SELECT concat_ws('.', table_name, column_name, rule) AS check_name, failures, failures / nullif(size, 0) AS rate, status
+FROM ({CHECKS_BRONZE})
+JOIN ({stacked(f"SELECT '{name}' AS table_name, count(*) AS size FROM {name}" for name in SOURCE_TABLES)})
+    USING (table_name)"""
+
 CHECK_REGRESSIONS = f"""
-SELECT concat_ws('.', table_name, column_name, rule) AS check_name, a.failures AS earlier_failures, b.failures, b.status
-FROM ({as_of(CHECKS_BRONZE, EARLIER_LOAD)}) a JOIN ({CHECKS_BRONZE}) b USING (table_name, column_name, rule)
-WHERE b.failures > a.failures"""
+SELECT check_name, a.failures AS earlier_failures, b.failures, a.rate AS earlier_rate, b.rate, b.status
+FROM ({as_of(_FAILURE_RATES, EARLIER_LOAD)}) a JOIN ({_FAILURE_RATES}) b USING (check_name)
+WHERE b.rate > coalesce(a.rate, 0)"""
 
 INCREMENTAL_SILVER_SALES = after_two_loads("silver_sales", "sale_id")
 
@@ -53,14 +62,56 @@ WATERMARK_MISSED_ROWS = stacked(
     for entity in ENTITIES
 )
 
-TABLES_AFTER_SECOND_RUN = {
-    **TABLES,
-    **{entity.silver: after_two_loads(entity.silver, entity.key) for entity in ENTITIES},
-    "fact_sales": INCREMENTAL_FACT_SALES,
-}
+
+def _after_two_runs(first: datetime) -> dict[str, str]:
+    keys = {entity.silver: entity.key for entity in ENTITIES} | {"fact_sales": "sale_id"}
+    return TABLES | {name: after_two_loads(name, key, first=first) for name, key in keys.items()}
+
+
+TABLES_AFTER_SECOND_RUN = _after_two_runs(EARLIER_LOAD)
 
 WAREHOUSE_SECOND_RUN = standalone("SELECT * FROM mart_sales_by_seller", TABLES_AFTER_SECOND_RUN)
 
+_ALL_MARTS = " UNION ALL BY NAME ".join(
+    f"SELECT '{name}' AS mart, * FROM {name}" for name in TABLES if name.startswith("mart_")
+)
+
+INCREMENTAL_MARTS = f"""
+WITH old AS ({as_of(_ALL_MARTS, RECENT_LOAD)}), new AS ({standalone(_ALL_MARTS, _after_two_runs(RECENT_LOAD))})
+SELECT *, EXISTS (
+    FROM ((FROM old EXCEPT FROM new) UNION ALL (FROM new EXCEPT FROM old)) changed
+    WHERE changed.mart = new.mart AND changed.month IS NOT DISTINCT FROM new.month
+) AS rewritten
+FROM new"""
+
+REBUILD_AFTER_SCHEMA_CHANGE = standalone(
+    f"""SELECT * FROM fact_sales JOIN (
+        SELECT sale_id, first(arrived_at ORDER BY {newest_first(SALES)}, arrived_at) AS arrived_at
+        FROM vehicle_sales GROUP BY ALL
+    ) USING (sale_id)""",
+    TABLES_AFTER_SECOND_RUN | {name: TABLES[name] for name in ("silver_sales", "fact_sales")},
+)
+
+_SEEN_BY_READERS = f"SELECT * FROM ({BUILD_WAREHOUSE}) WHERE layer IN ('gold', 'audit')"
+
+QUERY_WAREHOUSE_BY_NAME = f"""
+SELECT 1 AS run_no, * FROM ({as_of(_SEEN_BY_READERS, EARLIER_LOAD)})
+UNION ALL
+SELECT 2, * FROM ({standalone(_SEEN_BY_READERS, TABLES_AFTER_SECOND_RUN)})"""
+
+_REASONS = f"""
+SELECT sale_id, string_agg(column_name || '.' || rule, ',' ORDER BY column_name, rule) AS reasons
+FROM (
+    ({CHECK_SALE_ROWS})
+    UNION ALL SELECT id, column_name, 'relationships' FROM ({CHECK_RELATIONSHIPS}) WHERE table_name = 'vehicle_sales'
+    UNION ALL SELECT sale_id, 'discount_rate', 'range' FROM fact_sales WHERE abs(discount_rate) > 1
+) GROUP BY ALL"""
+
+QUARANTINE_BAD_SALES = f"""
+SELECT sale_id, if(b.reasons IS NULL, 'released', 'held') AS status, a.reasons AS first_reasons, b.reasons,
+    month, amount_paid
+FROM ({as_of(_REASONS, EARLIER_LOAD)}) a FULL JOIN ({_REASONS}) b USING (sale_id) JOIN silver_sales USING (sale_id)"""
+
 _NOT_REFRESHED = ("silver_states", "silver_cities", "silver_dealerships", "dim_vehicle")
 
 REFRESH_SALES_AND_DEPENDANTS = standalone(

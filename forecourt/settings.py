@@ -19,6 +19,10 @@ class Settings:
         segments: The price segments that the checks accept.
         known_warnings: Checks that may warn without blocking a run.
         concurrent_tables: How many independent tables are written at the same time.
+        incremental_marts: Replace only the months of a mart that a load has changed, instead of all.
+        extra_sales_columns: Further columns of the raw sales that silver sales and the fact carry along.
+        customer_controls: The tables whose number of rows should be that of the customers.
+        sales_controls: The tables whose rows and ``amount_paid`` should add up to those of the sales.
     """
 
     lookback: timedelta = timedelta(minutes=5)
@@ -34,6 +38,10 @@ class Settings:
         "audit_vehicle_max_price",
     )
     concurrent_tables: int = 8
+    incremental_marts: bool = False
+    extra_sales_columns: tuple[str, ...] = ()
+    customer_controls: tuple[str, ...] = ("customer_totals", "dealership_customers")
+    sales_controls: tuple[str, ...] = ("purchase_list",)
 
     @classmethod
     def from_toml(cls, text: str) -> "Settings":

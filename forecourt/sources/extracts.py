@@ -22,9 +22,13 @@ class ParquetSource:
     spark: SparkSession
     folder: str
 
+    def path_of(self, name: str) -> str:
+        """Where a table's extract lies."""
+        return f"{self.folder}/{name}.parquet"
+
     def __getitem__(self, name: str) -> DataFrame:
         try:
-            return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            return self.spark.read.parquet(self.path_of(name))
         except AnalysisException as error:
             if error.getCondition() == "PATH_NOT_FOUND":
                 raise MissingTable(f"{name} in {self.folder}") from error

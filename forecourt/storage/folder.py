@@ -1,5 +1,7 @@
 """Access to a folder on any file system that Spark can write to."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,7 +13,8 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self._jvm = spark.sparkContext._jvm
         self._hadoop = self._jvm.org.apache.hadoop.fs
-        path = self._hadoop.Path(location)
+        self._as_path = self._hadoop.Path
+        path = self._as_path(location)
         self._fs = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._fs.makeQualified(path)
         self.location: str = self._path.toString()
@@ -29,6 +32,20 @@ class Folder:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    @contextmanager
+    def borrowed(self, prefix: str) -> Iterator[str]:
+        """Make a subfolder as `create_temporary` does, and remove it as soon as the ``with`` block ends."""
+        location = self.create_temporary(prefix)
+        try:
+            yield location
+        finally:
+            self._fs.delete(self._as_path(location), True)
+            self._fs.cancelDeleteOnExit(self._as_path(location))
+
+    def exists(self, name: str) -> bool:
+        """Whether the folder has a file or subfolder of that name."""
+        return self._fs.exists(self._child(name))
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to the folder, that match a pattern."""
         matches = self._hadoop.FileUtil.stat2Paths(self._fs.globStatus(self._child(pattern)))
@@ -56,4 +73,4 @@ class Folder:
             raise FileExistsError(f"{self.location}/{name} was created by another writer")
 
     def _child(self, name: str):
-        return self._hadoop.Path(f"{self.location}/{name}")
+        return self._as_path(f"{self.location}/{name}")

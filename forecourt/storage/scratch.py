@@ -1,6 +1,8 @@
 """Scratch space that every executor can reach and that survives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,9 +21,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Later steps can then read it several times, column by column, and Spark knows its true size.
     """
-    location = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(location)
-    return rows.sparkSession.read.schema(rows.schema).parquet(location)
+    return _stored_in(scratch_folder(rows.sparkSession, "step"), rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, but only for a ``with`` block, so that a long job does not pile up scratch files."""
+    with Folder(rows.sparkSession, _checkpoint_root(rows.sparkSession)).borrowed("step") as folder:
+        yield _stored_in(folder, rows)
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

@@ -1,37 +1,37 @@
-"""A Parquet table that can be replaced, appended to and upserted without readers seeing half of it.
+"""A Parquet table whose readers never see half of a write.
 
-Spark cannot overwrite a path that it is reading, and a failed overwrite leaves neither the old rows
-nor the new. So every write goes to a new folder, and ends by publishing a numbered listing of the
-folders that make up the table from then on::
+Spark cannot overwrite a path that it is reading, and a failed overwrite leaves neither the old rows nor the new.
+So every write goes to a new folder, and ends by publishing a small pointer to the current folder of each partition::
 
-    <table>/_versions/0000000002.json
-    <table>/data/_write=<id>/month=2024-03/part-00000-<id>.parquet
+    <table>/version-0000000002.json
+    <table>/_data/_write=<id>/month=2024-03/part-00000-<id>.parquet
 
-Readers follow the newest listing. Files are never changed, moved or deleted, which also suits object
+Readers follow the newest pointer, or the table's view in the catalog. Reading ``<table>`` itself as Parquet fails,
+so superseded rows are never counted by mistake. Files are never changed, moved or deleted, which also suits object
 stores. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from posixpath import dirname
+from datetime import datetime
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from forecourt.frames import MissingTable, from_records
-from forecourt.operators.joins import orphans, rows_with_keys
+from forecourt.frames import MissingTable, from_records, union_all
+from forecourt.operators.joins import within_key_range
 from forecourt.storage.folder import Folder
+from forecourt.storage.scratch import staged
+from forecourt.storage.views import parquet_files, publish_view
 
-# Below this many bytes of input, a folder for each value would only give tiny files.
-FOLDERS_FROM = 1 << 30
+# A value of the partition column as text. An unpartitioned table has the one partition None.
+Partition = str | None
 
-# Below this many bytes, an upsert rewrites the whole table. That is cheaper than searching it for the
-# files to rewrite, and keeps it from crumbling into tiny ones.
-SEARCH_FROM = 32 << 20
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SchemaChanged(ValueError):
@@ -42,34 +42,48 @@ class SchemaChanged(ValueError):
 class Version:
     """The state of a table after one write. Number 0 is a table that does not exist yet.
 
-    ``paths`` names whole folders, and single files only where an upsert has replaced part of a folder.
-    ``notes`` lets a job record its progress in the same step as its rows, so that the two can never
-    disagree after a crash.
+    ``folders`` has the folder of each partition, with the latest change time in it if the table keeps one.
+    ``notes`` lets a job record its progress in the same step as its rows, so that the two can never disagree.
     """
 
     number: int = 0
     schema: dict = field(default_factory=dict)
-    folders_by: list[str] = field(default_factory=list)
-    paths: list[str] = field(default_factory=list)
+    partition_by: str | None = None
+    folders: dict[str, str | None] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
-    def followed_by(self, paths: list[str], notes: Mapping | None = None) -> "Version":
+    def followed_by(self, folders: dict[str, str | None], notes: Mapping | None = None) -> "Version":
         """The next version, with the same columns and layout."""
-        return replace(self, number=self.number + 1, paths=paths, notes={**self.notes, **(notes or {})})
+        return replace(self, number=self.number + 1, folders=folders, notes={**self.notes, **(notes or {})})
 
 
 class Table:
     """A table in a folder.
 
-    Rows with the same value of ``partition_by`` are kept together, so that filters and upserts pass over
-    most files. A table that is built from at least `FOLDERS_FROM` bytes also gets a subfolder for
-    each value.
+    Args:
+        partition_by: The column that has a subfolder for each value. An empty text there is stored as null.
+        sort_by: The columns by which the files of a partition are sorted.
+        change_time: The column whose greatest value `high_water_mark` tells.
+        view: The name under which every write makes the table's rows available to SQL.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        partition_by: str | None = None,
+        *,
+        sort_by: Sequence[str] = (),
+        change_time: str | None = None,
+        view: str | None = None,
+    ):
         self.spark = spark
         self.partition_by = partition_by
+        self.sort_by = sort_by
+        self.change_time = change_time
+        self.view = view
         self._folder = Folder(spark, location)
+        self._newest_seen = 0
         self._last_read: tuple[int, DataFrame] | None = None
 
     @property
@@ -83,7 +97,7 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """Describe the newest version, or the one with the given number."""
         number = self._newest_number() if number is None else number
-        return Version(**json.loads(self._folder.read_text(_listing(number)))) if number else Version()
+        return Version(**json.loads(self._folder.read_text(_pointer(number)))) if number else Version()
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not change the returned frame."""
@@ -92,131 +106,171 @@ class Table:
             raise MissingTable(self.location)
         if last_read is None or last_read[0] != number:
             version = self.version(number)
-            last_read = self._last_read = (number, self._scan(version, version.paths))
+            last_read = self._last_read = (number, self._scan(version, version.folders))
         return last_read[1]
 
+    def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
+        """The rows of some partitions. The folders of the others are not even listed."""
+        version = self.version()
+        return self._scan(version, [folder for folder in version.folders if _partition_in(folder) in partitions])
+
+    def read_version(self, number: int) -> DataFrame:
+        """The rows of an earlier version, unless a retention job has removed them."""
+        version = self.version(number)
+        if not all(map(self._folder.exists, version.folders)):
+            raise MissingTable(f"version {number} of {self.location}")
+        return self._scan(version, version.folders)
+
+    def high_water_mark(self) -> datetime | None:
+        """The greatest ``change_time``, from the pointer alone; None for a table without rows."""
+        return max((datetime.fromisoformat(time) for time in self.version().folders.values() if time), default=None)
+
+    def partitions_of(self, *frames: DataFrame) -> set[Partition]:
+        """The partitions in which the rows of some frames belong."""
+        column = self.version().partition_by
+        if column is None:
+            return {None}
+        values = union_all(rows.select(_as_partition(column)) for rows in frames)
+        return {value for (value,) in values.distinct().collect()}
+
+    def lies_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row belongs in one of the partitions."""
+        named = [value for value in partitions if value is not None]
+        own = _as_partition(self.version().partition_by)
+        return F.when(own.isNull(), None in partitions).otherwise(own.isin(named))
+
+    def rewritten_since(self, number: int) -> set[Partition]:
+        """The partitions that have been written or emptied after the version with that number."""
+        return set(map(_partition_in, self.version(number).folders.keys() ^ self.version().folders.keys()))
+
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Make ``rows`` the whole table, whatever columns and notes it had."""
-        number = self._newest_number() + 1
-        folders_by = [self.partition_by] if self.partition_by and _input_bytes(rows) >= FOLDERS_FROM else []
-        paths = self._write(rows, folders_by)
-        self.publish(Version(number, rows.schema.jsonValue(), folders_by, paths, dict(notes or {})))
+        empty = Version(self._newest_number(), rows.schema.jsonValue(), self.partition_by)
+        self.publish(empty.followed_by(self._write(empty, rows), notes))
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, creating the table if needed."""
-        base = self.version()
-        if not base.number:
-            self.replace(rows)
-            return
-        self._require_same_columns(base, rows)
-        self.publish(base.followed_by(base.paths + self._write(rows, base.folders_by)))
+    def replace_partitions(
+        self, partitions: Collection[Partition], rows: DataFrame, notes: Mapping | None = None
+    ) -> None:
+        """Make ``rows`` the content of the given partitions and of any others that they fall in."""
+        base = self._base_for(rows)
+        written = self._write(base, rows)
+        replaced = {*partitions, *map(_partition_in, written)}
+        kept = {folder: time for folder, time in base.folders.items() if _partition_in(folder) not in replaced}
+        self.publish(base.followed_by(kept | written, notes))
 
     def upsert(
-        self,
-        batch: DataFrame,
-        keys: Sequence[str],
-        *,
-        delete: DataFrame | None = None,
-        notes: Mapping | None = None,
+        self, batch: DataFrame, keys: Sequence[str], *, delete: DataFrame | None = None, notes: Mapping | None = None
     ) -> None:
         """Take out the rows whose key occurs in ``batch`` or ``delete``, then add all of ``batch``.
 
-        The batch always wins and is not deduplicated; a null key matches nothing. Of a large table, only
-        the files that hold one of the keys are rewritten, whichever partition the new row belongs to.
-        The table is created if needed.
+        The batch always wins and is not deduplicated; a null key matches nothing. Only the partitions that a row
+        enters or leaves are rewritten, and only the key is read to find them. The table is created if needed.
         """
-        base = self.version()
-        if not base.number:
+        if not self._base_for(batch).number:
             self.replace(batch, notes)
             return
-        self._require_same_columns(base, batch)
-        written = self._write(batch, base.folders_by)
-        outgoing = self._scan(base, written).select(*keys)
-        if delete is not None:
-            outgoing = outgoing.unionByName(delete.select(*keys))
-        is_large = base.paths and _input_bytes(self.read()) >= SEARCH_FROM
-        touched = self._files_holding(outgoing) if is_large else self._files_in(base.paths)
-        if touched:
-            staying = orphans(self._scan(base, sorted(touched)), outgoing.distinct(), keys)
-            written += self._write(staying, base.folders_by)
-        self.publish(base.followed_by(self._without(base.paths, touched) + written, notes))
+        with staged(batch) as incoming:
+            outgoing = union_all(rows.select(*keys) for rows in (incoming, delete) if rows is not None).distinct()
+            leaving = within_key_range(self.read(), outgoing).join(outgoing, list(keys), "left_semi")
+            self.merge(self.partitions_of(incoming, leaving), outgoing, incoming, notes)
+
+    def merge(
+        self, partitions: Collection[Partition], outgoing: DataFrame, incoming: DataFrame, notes: Mapping | None = None
+    ) -> None:
+        """Exchange the rows with the ``outgoing`` keys for ``incoming``, where all of both lie in ``partitions``."""
+        staying = self.read_partitions(partitions).join(outgoing, outgoing.columns, "left_anti")
+        self.replace_partitions(partitions, incoming.unionByName(staying), notes)
 
     def annotate(self, notes: Mapping) -> None:
         """Update the notes of an existing table and leave its rows as they are."""
         base = self.version()
-        self.publish(base.followed_by(base.paths, notes))
-
-    def changes(self, old: Version, new: Version) -> tuple[DataFrame, DataFrame]:
-        """The rows to add to ``old`` and the rows to take from it to arrive at ``new``.
-
-        Only rewritten files are read. A row that was merely carried over appears on both sides.
-        """
-        before, after = self._files_in({*old.paths} - {*new.paths}), self._files_in({*new.paths} - {*old.paths})
-        return self._scan(new, sorted(after - before)), self._scan(new, sorted(before - after))
-
-    def compact(self) -> None:
-        """Rewrite the table into well-sized files, after many small writes."""
-        rows = self.read()
-        self.replace(rows if self.partition_by else rows.hint("rebalance"), self.version().notes)
+        self.publish(base.followed_by(base.folders, notes))
 
-    def unused_files(self) -> list[str]:
-        """Files of earlier versions and of unfinished writes, for a retention job to remove between loads."""
-        unused = self._files_in(["data/*", "data/*/*=*"]) - self._files_in(self.version().paths)
-        return [f"{self.location}/{file}" for file in sorted(unused)]
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and of unfinished writes, for a retention job to remove between loads."""
+        current = self.version().folders
+        in_use = {*current, *(folder.rpartition("/")[0] for folder in current)}
+        writes = self._folder.glob("_data/*")
+        parts = [part for write in in_use.intersection(writes) for part in self._folder.glob(f"{write}/*=*")]
+        return [f"{self.location}/{folder}" for folder in sorted({*writes, *parts} - in_use)]
 
     def publish(self, version: Version) -> None:
         """Make a version the one that readers see. This is the only step of a write that they notice."""
-        self._folder.publish_text(_listing(version.number), json.dumps(asdict(version), indent=1))
+        self._folder.publish_text(_pointer(version.number), json.dumps(asdict(version), indent=1))
+        if self.view:
+            self.register()
+
+    def register(self) -> None:
+        """Point the table's view at the current folders."""
+        version = self.version()
+        if not version.number:
+            raise MissingTable(self.location)
+        columns = [
+            f"CAST({f'`{each.name}`' if version.folders else 'NULL'} AS {each.dataType.simpleString()}) `{each.name}`"
+            for each in StructType.fromJson(version.schema)
+        ]
+        files = parquet_files(f"{self.location}/{{{','.join(version.folders)}}}", base=f"{self.location}/_data")
+        source = f"FROM {files}" if version.folders else "WHERE false"
+        publish_view(self.spark, self.view, f"SELECT {', '.join(columns)} {source}")
 
     def _newest_number(self) -> int:
-        listings = self._folder.glob("_versions/*.json")
-        return int(listings[-1].removeprefix("_versions/").removesuffix(".json")) if listings else 0
-
-    def _write(self, rows: DataFrame, folders_by: Sequence[str]) -> list[str]:
-        if self.partition_by:
+        """Pointers are numbered without gaps, so a doubling search finds the last one without listing them."""
+        number, step = self._newest_seen, 1
+        while self._folder.exists(_pointer(number + step)):
+            number, step = number + step, step * 2
+        while step := step // 2:
+            if self._folder.exists(_pointer(number + step)):
+                number += step
+        self._newest_seen = number
+        return number
+
+    def _base_for(self, rows: DataFrame) -> Version:
+        """The version that ``rows`` would be added to. They must have its columns."""
+        base = self.version()
+        if not base.number:
+            return Version(0, rows.schema.jsonValue(), self.partition_by)
+        schemas = StructType.fromJson(base.schema), rows.schema
+        stored, offered = ([column.simpleString() for column in schema] for schema in schemas)
+        if stored != offered:
+            differing = ", ".join(sorted(set(stored) ^ set(offered))) or "the order of the columns"
+            raise SchemaChanged(f"The new rows of {self.location} differ in {differing}; run a full refresh")
+        return base
+
+    def _write(self, base: Version, rows: DataFrame) -> dict[str, str | None]:
+        """Write rows to a new folder, and return the entries for them in a `Version`."""
+        write, columns = f"_data/_write=w{uuid4().hex}", [base.partition_by] if base.partition_by else []
+        if columns:
             # Rebalancing gathers the rows of a rare value in one file, and splits a frequent one across tasks.
-            rows = rows.hint("rebalance", self.partition_by)
-        subfolder = f"data/_write={uuid4().hex}"
-        rows.write.partitionBy(*folders_by).parquet(f"{self.location}/{subfolder}")
-        return self._folder.glob(f"{subfolder}/*=*") if folders_by else [subfolder]
-
-    def _files_in(self, paths: Iterable[str]) -> set[str]:
-        files = set()
-        for path in paths:
-            files.update([path] if path.endswith(".parquet") else self._folder.glob(f"{path}/*.parquet"))
-        return files
-
-    def _without(self, paths: Sequence[str], files: set[str]) -> list[str]:
-        affected = set(paths) & {*files, *map(dirname, files)}
-        return [path for path in paths if path not in affected] + sorted(self._files_in(affected) - files)
-
-    def _scan(self, version: Version, paths: Sequence[str]) -> DataFrame:
+            rows = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *self.sort_by)
+        rows.write.partitionBy(*columns).parquet(f"{self.location}/{write}")
+        folders, latest = self._folder.glob(f"{write}/*=*") if columns else [write], {}
+        if self.change_time:
+            by_partition = self._scan(base, folders).groupBy(_as_partition(base.partition_by))
+            latest = dict(by_partition.agg(F.max(self.change_time).cast("string")).collect())
+        return {folder: latest.get(_partition_in(folder)) for folder in folders}
+
+    def _scan(self, version: Version, folders: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
-        if not paths:
+        if not folders:
             return from_records(self.spark, [], schema)
         return (
             self.spark.read.schema(StructType([*schema]).add("_write", "string"))
-            .option("basePath", f"{self.location}/data")
-            .parquet(*(f"{self.location}/{path}" for path in paths))
+            .option("basePath", f"{self.location}/_data")
+            .parquet(*(f"{self.location}/{folder}" for folder in folders))
             .selectExpr(*(f"`{name}`" for name in schema.names))
         )
 
-    def _files_holding(self, keys: DataFrame) -> set[str]:
-        located = self.read().select(*keys.columns, F.col("_metadata.file_path").alias("_file"))
-        names = rows_with_keys(located, keys).select("_file").distinct().collect()
-        return {"data/_write=" + unquote(name).rpartition("/data/_write=")[2] for (name,) in names}
 
-    def _require_same_columns(self, base: Version, rows: DataFrame) -> None:
-        stored, offered = StructType.fromJson(base.schema).simpleString(), rows.schema.simpleString()
-        if stored != offered:
-            raise SchemaChanged(f"{self.location} holds {stored}, not {offered}; run a full refresh")
+def _as_partition(column: str | None) -> Column:
+    value = F.col(column) if column else F.lit(None)
+    return F.nullif(value.cast("string"), F.lit(""))
 
 
-def _input_bytes(rows: DataFrame) -> int:
-    """The size of everything that a frame is computed from, as Spark knows it without reading any of it."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+def _partition_in(folder: str) -> Partition:
+    _, _, *subfolder = folder.split("/")
+    value = unquote(subfolder[0].partition("=")[2]) if subfolder else _NULL_PARTITION
+    return None if value == _NULL_PARTITION else value
 
 
-def _listing(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+def _pointer(number: int) -> str:
+    return f"version-{number:010d}.json"

@@ -11,13 +11,19 @@ from forecourt.storage.table import Table
 from forecourt.streaming import monitoring, orphans, revenue, sales
 from forecourt.streaming.arrivals import read_arrivals
 
-# The parts that each live table is stored in, with the column that each part is arranged by.
+_AS_SALES = {"partition_by": "month", "sort_by": [SALES.key]}
+
+# The parts that each live table is stored in, with the layout of each.
 LIVE_TABLES = {
-    "live_silver_sales": {"result": "month"},
-    "live_fact_sales": {"result": "month"},
-    "live_dealership_revenue": {"sales": "month", "result": None},
-    "live_arrival_checks": {"result": None},
-    "live_orphan_sales": {"sales": "month", "customer_ids": None, "result": None},
+    "live_silver_sales": {"result": _AS_SALES},
+    "live_fact_sales": {"result": _AS_SALES},
+    "live_dealership_revenue": {"sales": _AS_SALES, "result": {"partition_by": "month"}},
+    "live_arrival_checks": {"result": {}},
+    "live_orphan_sales": {
+        "sales": _AS_SALES,
+        "customer_ids": {"partition_by": "arrived_in", "sort_by": [CUSTOMERS.key]},
+        "result": {},
+    },
 }
 
 
@@ -32,8 +38,8 @@ class LiveTable:
         self.name = name
         self._location = f"{warehouse.location}/live/{name}"
         self.parts = {
-            part: Table(warehouse.spark, f"{self._location}/{part}", partition_by)
-            for part, partition_by in LIVE_TABLES[name].items()
+            part: Table(warehouse.spark, f"{self._location}/{part}", **layout)
+            for part, layout in LIVE_TABLES[name].items()
         }
 
     def read(self) -> DataFrame:

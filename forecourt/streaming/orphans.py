@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.models.audits import orphan_sales
+from forecourt.functions.times import month_key
 from forecourt.operators.joins import orphans, rows_with_keys
+from forecourt.storage.scratch import staged
 from forecourt.storage.table import Table
 from forecourt.streaming.arrivals import StreamJob
 from forecourt.streaming.sales import merge_sales
@@ -19,23 +20,29 @@ def sales_without_customer(
     both streams feed one job, which keeps what it has seen in ``sales`` and ``customer_ids``.
     """
     both = sales_stream.withColumn("_is_sale", F.lit(True)).unionByName(
-        customer_stream.select("customer_id", F.lit(False).alias("_is_sale")), allowMissingColumns=True
+        customer_stream.select("customer_id", "arrived_at", F.lit(False).alias("_is_sale")), allowMissingColumns=True
     )
 
     def apply(batch: DataFrame) -> None:
-        versions = batch.where("_is_sale")
-        arrived = batch.where(~F.col("_is_sale")).select("customer_id").dropna().distinct()
+        versions, customers = batch.where("_is_sale"), batch.where("NOT _is_sale AND customer_id IS NOT NULL")
         merge_sales(versions, sales)
-        _remember(arrived, customer_ids)
-        _review(versions.select("sale_id"), arrived, sales, customer_ids, listed)
+        first_month = month_key(F.min("arrived_at")).alias("arrived_in")
+        with staged(customers.groupBy("customer_id").agg(first_month)) as arrived:
+            _remember(arrived, customer_ids)
+            _review(versions.select("sale_id"), arrived.select("customer_id"), sales, customer_ids, listed)
 
     return StreamJob(both, apply)
 
 
 def _remember(arrived: DataFrame, customer_ids: Table) -> None:
-    if customer_ids.exists():
-        arrived = orphans(arrived, rows_with_keys(customer_ids.read(), arrived), "customer_id")
-    customer_ids.append(arrived)
+    """Add the ids that are new. They are kept by month of arrival, so that a batch leaves earlier months alone."""
+    if not customer_ids.exists():
+        customer_ids.replace(arrived)
+        return
+    known = rows_with_keys(customer_ids.read(), arrived.select("customer_id"))
+    months = customer_ids.partitions_of(arrived)
+    extended = customer_ids.read_partitions(months).unionByName(arrived.join(known, "customer_id", "left_anti"))
+    customer_ids.replace_partitions(months, extended)
 
 
 def _review(sale_ids: DataFrame, arrived: DataFrame, sales: Table, customer_ids: Table, listed: Table) -> None:
@@ -46,9 +53,6 @@ def _review(sale_ids: DataFrame, arrived: DataFrame, sales: Table, customer_ids:
     outdated = sale_ids
     if listed.exists():
         outdated = outdated.union(rows_with_keys(listed.read(), arrived).select("sale_id"))
-    current = rows_with_keys(sales.read().select("sale_id", "customer_id", "sold_at"), sale_ids).persist()
-    try:
+    with staged(rows_with_keys(sales.read().select("sale_id", "customer_id", "sold_at"), sale_ids)) as current:
         known = rows_with_keys(customer_ids.read(), current.select("customer_id"))
-        listed.upsert(orphan_sales(current, known, "customer_id"), ["sale_id"], delete=outdated)
-    finally:
-        current.unpersist()
+        listed.upsert(orphans(current, known, "customer_id"), ["sale_id"], delete=outdated)

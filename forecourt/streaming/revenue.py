@@ -1,22 +1,15 @@
 """Keeping monthly revenue per dealership current while sales and their corrections stream in."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from forecourt.frames import union_all
-from forecourt.functions.money import money_sum
+from forecourt.models.marts import sales_volume
 from forecourt.storage.table import Table
 from forecourt.streaming.arrivals import StreamJob
 from forecourt.streaming.sales import merge_sales
 
-# How many of a group's sales have an amount. It tells a revenue of zero from no revenue at all.
-AMOUNT_COUNT = "_amount_count"
-
-_GROUP = ("month", "dealership_id")
-
 
 def dealership_revenue(stream: DataFrame, sales: Table, totals: Table) -> StreamJob:
-    """Keep ``totals`` equal to the count and revenue of the current sales, which ``sales`` keeps."""
+    """Keep ``totals`` equal to the count and revenue of the current ``sales``. Both are partitioned by month."""
 
     def apply(batch: DataFrame) -> None:
         merge_sales(batch, sales)
@@ -26,34 +19,13 @@ def dealership_revenue(stream: DataFrame, sales: Table, totals: Table) -> Stream
 
 
 def catch_up_totals(sales: Table, totals: Table) -> None:
-    """Add to the totals what has entered ``sales``, and take back what has left it.
+    """Recompute the totals of the months that a sale has entered or left.
 
-    The totals record which version of the sales they stand for. No change is therefore counted twice
-    or missed, even if the job stops between writing the one table and the other.
+    The totals record which version of the sales they stand for. No month is therefore missed, even if the
+    job stops between writing the one table and the other.
     """
-    counted, current = sales.version(totals.version().notes.get("sales_version", 0)), sales.version()
-    if counted.number == current.number:
-        return
-    entered, left = sales.changes(counted, current)
-    parts = [_contribution(entered, 1), _contribution(left, -1)]
-    if totals.exists():
-        parts.append(totals.read())
-    updated = (
-        union_all(parts)
-        .groupBy(*_GROUP)
-        .agg(
-            F.sum("sales_count").alias("sales_count"),
-            F.when(F.sum(AMOUNT_COUNT) > 0, money_sum("revenue")).alias("revenue"),
-            F.sum(AMOUNT_COUNT).alias(AMOUNT_COUNT),
-        )
-    )
-    totals.replace(updated.where(F.col("sales_count") > 0), notes={"sales_version": current.number})
-
-
-def _contribution(sales: DataFrame, sign: int) -> DataFrame:
-    return sales.select(
-        *_GROUP,
-        F.lit(sign).alias("sales_count"),
-        (F.col("amount_paid") * sign).alias("revenue"),
-        (F.isnotnull("amount_paid").cast("int") * sign).alias(AMOUNT_COUNT),
-    )
+    counted, current = totals.version().notes.get("sales_version", 0), sales.version().number
+    if counted < current:
+        months = sales.rewritten_since(counted)
+        fresh = sales.read_partitions(months).groupBy("month", "dealership_id").agg(*sales_volume())
+        totals.replace_partitions(months, fresh, notes={"sales_version": current})

@@ -11,6 +11,7 @@ from forecourt.models.catalog import FACT
 from forecourt.operators.versions import superseding
 from forecourt.plans.run import Run
 from forecourt.sources.schemas import SALES
+from forecourt.storage.scratch import staged
 from forecourt.storage.table import Table
 from forecourt.streaming.arrivals import StreamJob
 
@@ -41,11 +42,20 @@ def upsert_fact(stream: DataFrame, dimensions: Tables, target: Table, run_id: st
 def merge_sales(batch: DataFrame, target: Table, shape: Callable[[DataFrame], DataFrame] | None = None) -> None:
     """Clean and upsert those raw versions of a batch that supersede what ``target`` holds.
 
-    The table itself is the only state, so nothing that grows with history is kept in memory.
+    The table itself is the only state, so nothing that grows with history is kept in memory. It is searched
+    once, which tells both the winners and the months that they leave; only those and their new months are rewritten.
     ``shape`` turns the clean sales into rows of the table, and must keep all their columns.
     """
-    winners = silver.current_versions(batch, SALES)
-    if target.exists():
-        winners = superseding(winners, target.read().withColumn("amount_paid", F.col(RAW_AMOUNT)), [SALES.key])
-    cleaned = silver.clean_sales(winners.withColumn(RAW_AMOUNT, F.col("amount_paid")))
-    target.upsert(shape(cleaned) if shape else cleaned, [SALES.key])
+
+    def cleaned(versions: DataFrame) -> DataFrame:
+        return silver.clean_sales(versions.drop("replaces").withColumn(RAW_AMOUNT, F.col("amount_paid")))
+
+    latest, shape = silver.current_versions(batch, SALES), shape or (lambda sales: sales)
+    if not target.exists():
+        target.replace(shape(cleaned(latest)))
+        return
+    stored = target.read().withColumn("amount_paid", F.col(RAW_AMOUNT)).select(*latest.columns, "month")
+    with staged(latest) as incoming, staged(superseding(incoming, stored, [SALES.key])) as winners:
+        replaced = winners.where(F.isnotnull("replaces")).select("replaces.*")
+        if months := target.partitions_of(cleaned(winners), replaced):
+            target.merge(months, replaced.select(SALES.key), shape(cleaned(winners)))

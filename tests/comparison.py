@@ -1,7 +1,9 @@
 """Comparing a DataFrame with expected rows, or with what DuckDB makes of a statement."""
 
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from decimal import Decimal
+from io import StringIO
 from math import isclose
 from pathlib import Path
 
@@ -51,6 +53,13 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(rows_of(frame), expected)
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints for a frame."""
+    with redirect_stdout(StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def money(text: str | int | None) -> Decimal | None:
     """An exact amount, or None."""
     return None if text is None else Decimal(text)

@@ -8,12 +8,14 @@ from pyspark.sql.types import StructType
 
 from forecourt.frames import from_records
 from forecourt.session import build_session
+from tests.comparison import plan_of
 from tests.samples import write_roughened
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     options = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
@@ -51,13 +53,6 @@ def rough_dir(data_dir, tmp_path_factory):
     return str(folder)
 
 
-@pytest.fixture
-def large_tables(monkeypatch):
-    """Treats every table as a large one, with a folder for each month and upserts file by file."""
-    monkeypatch.setattr("forecourt.storage.table.FOLDERS_FROM", 0)
-    monkeypatch.setattr("forecourt.storage.table.SEARCH_FROM", 0)
-
-
 @pytest.fixture
 def configure(spark):
     """Changes settings of the session for one test."""
@@ -74,3 +69,19 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def executed_plans(spark, monkeypatch, configure):
+    """The physical plans of all frames that are written or collected during one test."""
+    plans, frames = [], type(spark.range(0))
+    write, collect = frames.write.fget, frames.collect
+
+    def noted(rows):
+        plans.append(plan_of(rows))
+        return rows
+
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    monkeypatch.setattr(frames, "write", property(lambda rows: write(noted(rows))))
+    monkeypatch.setattr(frames, "collect", lambda rows: collect(noted(rows)))
+    return plans

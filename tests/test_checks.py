@@ -70,9 +70,17 @@ def test_an_unreadable_table_or_column_spoils_only_its_own_checks(tables):
         checks.unique("t", "id"),
         checks.not_null("t", "absent"),
         checks.unique("t", "id").as_warning(),
+        checks.relationships("t", "n", "parent"),
     ]
     statuses = [result.status for result in run_checks(suite, tables)]
-    assert statuses == [Status.PASS, Status.ERROR, Status.FAIL, Status.ERROR, Status.WARN]
+    assert statuses == [Status.PASS, Status.ERROR, Status.FAIL, Status.ERROR, Status.WARN, Status.ERROR]
+
+
+def test_a_failure_while_reading_is_raised_at_the_first_attempt(spark, executed_plans):
+    unreadable = spark.range(3).where(F.raise_error("disk on fire").isNull())
+    with pytest.raises(Exception, match="disk on fire"):
+        run_checks([checks.not_null("t", "id"), checks.unique("t", "id"), checks.positive("t", "x")], {"t": unreadable})
+    assert len(executed_plans) == 1
 
 
 def test_a_row_is_listed_for_each_rule_it_breaks(tables):

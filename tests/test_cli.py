@@ -4,9 +4,12 @@ from datetime import timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt import cli
+from forecourt.plans.warehouse import Warehouse
 from forecourt.settings import Settings
+from tests.comparison import rows_of
 
 
 @pytest.fixture
@@ -32,6 +35,15 @@ def test_failed_checks_give_their_own_exit_status_and_can_be_looked_into(forecou
     assert "|state_id|row_count|" in capsys.readouterr().out
 
 
+def test_an_outage_during_the_checks_is_retried_twice_and_is_not_bad_data(spark, forecourt, tmp_path, monkeypatch):
+    outage = spark.range(1).select(F.raise_error("executor lost"), "id")
+    monkeypatch.setattr("forecourt.plans.loads.STAGE_TABLES", {"silver": ()})
+    monkeypatch.setattr("forecourt.quality.evaluation.count_failures", lambda checks, tables: outage)
+    assert forecourt("daily", "--source", str(tmp_path), "--retry-pause", "0") == cli.EXIT_FAILURE
+    ends = Warehouse(spark, str(tmp_path))["run_log"].where("event = 'end'")
+    assert rows_of(ends, "errors", "failures") == [(1, 0)] * 3
+
+
 @pytest.mark.usefixtures("forecourt")
 def test_a_query_can_be_written_to_a_folder(spark, rough_dir, tmp_path):
     output = str(tmp_path / "regions")

@@ -6,18 +6,20 @@ from shutil import copytree
 
 import pytest
 
+from forecourt.models.catalog import MARTS, Audit, names_of
 from forecourt.plans import loads
 from forecourt.plans.backfill import backfill_sales
 from forecourt.plans.ingest import IngestError
-from forecourt.plans.publishing import ALL_TABLES
-from forecourt.plans.run import Run
+from forecourt.plans.inventory import inventory
+from forecourt.plans.publishing import ALL_TABLES, publish, with_dependants
+from forecourt.plans.run import Run, without_stamps
 from forecourt.plans.stages import StageFailed
 from forecourt.plans.warehouse import LAYERS, Warehouse
 from forecourt.quality.evaluation import QualityError
 from forecourt.settings import Settings
-from forecourt.storage.table import Table
+from forecourt.storage.table import SchemaChanged, Table
 from tests.comparison import rows_of
-from tests.samples import FIRST_SALE, LAST_SALE, TODAY, network, sale, version
+from tests.samples import FIRST_SALE, LAST_SALE, START, TODAY, network, sale, version
 
 MARCH, APRIL, JULY = (datetime(2025, month, 1) for month in (3, 4, 7))
 
@@ -96,12 +98,52 @@ def test_within_the_lookback_the_batch_beats_a_newer_stored_row(warehouse, frame
     assert rows_of(warehouse["silver_sales"], "sale_id", "amount_paid") == [(1, 90), (2, 800)]
 
 
-def test_an_audit_view_follows_its_inputs(spark, warehouse, frame):
-    warehouse.publish_view("audit_orphan_customer")
-    statement = f"SELECT sale_id FROM {warehouse.view_name('audit_orphan_customer')}"
-    assert rows_of(spark.sql(statement)) == []
-    warehouse.load("silver_sales", Run(), network(frame, vehicle_sales=[sale(3, 90, customer=9, at=MARCH)]))
-    assert rows_of(spark.sql(statement)) == [(3,)]
+def test_a_build_evaluates_each_audit_once(warehouse, monkeypatch):
+    results = loads.check(warehouse, Run(today=TODAY), LAYERS["audit"])
+    monkeypatch.setattr(Audit, "build", None)
+    assert rows_of(inventory(warehouse, results).where("layer = 'audit'"), "row_count") == [(0,)] * 8
+
+
+def test_marts_replace_only_changed_months_and_catch_up_after_a_failure(warehouse, frame, monkeypatch):
+    def refreshed(run_id):
+        """Refresh the marts, compare them with a rebuild, and tell which months of each were written."""
+        publish({}, Warehouse.reopened(warehouse, Settings(incremental_marts=True)), Run(run_id), names_of(MARTS))
+        for mart in MARTS:
+            assert rows_of(without_stamps(warehouse[mart.name])) == rows_of(mart.build(warehouse))
+        written = (warehouse[mart.name].where(f"_run_id = '{run_id}'") for mart in MARTS)
+        return [{month and int(month[-2:]) for (month,) in rows_of(rows, "month")} for rows in written]
+
+    def load(**changes):
+        publish(network(frame, **changes), warehouse, Run(), with_dependants(changes) - {*names_of(MARTS)})
+
+    # January's only sale loses its date. February's growth looks back at January in the summary alone.
+    load(vehicle_sales=[sale(1, 90, None, at=MARCH)])
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Table, "publish", None)
+        refreshed("doomed")
+    load(vehicle_sales=[sale(3, 45, APRIL, at=APRIL)])
+    assert refreshed("second") == [*[{4, None}] * 5, {2, 4, None}]
+
+    # Bruno, who sold in February, is renamed.
+    load(sellers=[version(2, "Bruna", 2, at=JULY)])
+    assert refreshed("third") == [{2}, set(), set(), {2}, set(), {2}]
+
+
+def test_a_new_column_is_refused_until_the_table_is_rebuilt_with_its_dependants(spark, warehouse, frame):
+    before = versions(warehouse)
+    warehouse = Warehouse.reopened(warehouse, Settings(extra_sales_columns=("arrived_at",)))
+    too_late = version(3, "Caio", 1, at=START - timedelta(days=1))
+    source = network(frame, vehicle_sales=[sale(1, 90), sale(3, 80, customer=9)], sellers=[too_late])
+    with pytest.raises(SchemaChanged, match="silver_sales differ in arrived_at"):
+        loads.with_retries(lambda run: loads.build(source, warehouse, run), Run("second", TODAY))
+    assert all(versions(warehouse)[name] == before[name] for name in ("silver_sales", *LAYERS["gold"]))
+
+    loads.rebuild(source, warehouse, Run("second", TODAY), ["silver_sales"])
+    assert rows_of(spark.table(warehouse.view_name("fact_sales")), "sale_id", "arrived_at") == [(1, START), (3, START)]
+    assert rows_of(spark.table(warehouse.view_name("audit_orphan_customer")), "sale_id") == [(3,)]
+    assert rows_of(warehouse["mart_monthly_summary"], "revenue") == [(170,)]
+    assert rows_of(warehouse["dim_seller"], "seller") == [("Ana",), ("Bruno",)]
+    assert rows_of(warehouse["run_log"].where("run_id = 'second' AND event = 'end'"), "errors") == [(0,), (1,)]
 
 
 def test_a_refresh_writes_only_dependants(warehouse, frame):
@@ -141,12 +183,12 @@ def test_failed_checks_are_not_retried():
 @pytest.mark.parametrize("fatal_write", [2, 3], ids=["after a load", "during a load"])
 def test_a_backfill_goes_on_with_the_first_unfinished_quarter(spark, frame, tmp_path, monkeypatch, fatal_write):
     sales = [sale(1, 10, at=MARCH), sale(2, 20, at=APRIL), sale(2, 20, at=APRIL), sale(1, None, at=JULY)]
-    source, publish = network(frame, vehicle_sales=sales), Table.publish
+    source, publish_version = network(frame, vehicle_sales=sales), Table.publish
 
     def publish_or_die(table, new_version):
         if new_version.number == fatal_write:
             raise InterruptedError
-        publish(table, new_version)
+        publish_version(table, new_version)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "publish", publish_or_die)
@@ -156,3 +198,11 @@ def test_a_backfill_goes_on_with_the_first_unfinished_quarter(spark, frame, tmp_
     assert [tuple(row) for row in journal.collect()] == [(1, 1, 0, 1, 10), (3, 1, 1, 2, 30), (3, 0, 2, 2, 20)]
     # Each quarter is written once, in two steps: its rows, then the rest of its journal entry.
     assert reopened.table("silver_sales").version().number == 6
+
+
+def test_a_second_backfill_loads_the_rest_of_an_open_quarter(spark, frame, tmp_path):
+    sales = [sale(1, 10, at=MARCH), sale(2, 20, at=APRIL), sale(3, 30, at=APRIL + timedelta(days=40))]
+    warehouse = Warehouse(spark, str(tmp_path))
+    for arrived in (2, 3, 3):
+        journal = backfill_sales(network(frame, vehicle_sales=sales[:arrived]), warehouse, Run())
+    assert rows_of(journal.selectExpr("month(quarter_start)", "stored_revenue")) == [(1, 10), (4, 30), (4, 60)]

@@ -6,7 +6,7 @@ from importlib import import_module
 import pytest
 
 from forecourt.quality.evaluation import QualityError
-from forecourt.queries import audits, layers_sql, quality_sql, replays
+from forecourt.queries import layers_sql, quality_sql, replays
 from forecourt.queries.defaults import EARLIER_LOAD
 from forecourt.queries.index import QUERIES
 from tests.comparison import assert_matches_sql, run_sql
@@ -55,6 +55,14 @@ def test_the_run_log_sums_up_the_checks_of_each_run(spark, rough_dir):
     ]
 
 
-def test_a_strict_query_raises_its_failure(spark, rough_dir):
-    with pytest.raises(QualityError, match="disagrees"):
-        audits.reconcile_monthly_revenue(spark, rough_dir, strict=True)
+@pytest.mark.parametrize(
+    ("query", "message"),
+    [
+        ("reconcile_monthly_revenue", "disagrees"),
+        ("daily_load", "stopped at stage silver"),
+        ("warning_gate", "states.state_id.unique"),
+    ],
+)
+def test_a_strict_query_raises_its_failure(spark, rough_dir, query, message):
+    with pytest.raises(QualityError, match=message):
+        QUERIES[query](spark, rough_dir, strict=True)

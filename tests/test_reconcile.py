@@ -4,8 +4,8 @@ from decimal import Decimal
 
 import pytest
 
-from forecourt.operators.reconcile import reconcile_by_key, reconcile_counts, reconcile_totals
-from tests.comparison import assert_same_rows, money, rows_of
+from forecourt.operators.reconcile import reconcile_by_key, reconcile_totals
+from tests.comparison import assert_same_rows, money, plan_of, rows_of
 
 CENT = Decimal("0.01")
 
@@ -36,7 +36,8 @@ def test_missing_keys(amounts, missing, further_findings):
 def test_totals_disagree_by_count_or_by_sum_but_not_by_null(amounts):
     ours = amounts("amount", ("count", 2), ("sum", 1), ("null", None), (None, 1))
     theirs = amounts("amount", ("count", 1), ("count", 1), ("sum", "1.02"), ("null", 9), (None, "1.01"), ("extra", 1))
-    assert rows_of(reconcile_totals(ours, theirs, "amount", CENT, by=["key"])) == [
+    gaps = reconcile_totals(ours, {"theirs": theirs}, "amount", CENT, by=["key"])
+    assert rows_of(gaps.drop("compared", "count_difference")) == [
         ("count", 1, 2, 2, 2, 0),
         ("extra", 0, 1, None, 1, None),
         ("sum", 1, 1, 1, Decimal("1.02"), 2 * CENT),
@@ -45,4 +46,13 @@ def test_totals_disagree_by_count_or_by_sum_but_not_by_null(amounts):
 
 def test_an_empty_control_counts_zero(amounts):
     ours = amounts("amount", ("a", 1))
-    assert rows_of(reconcile_counts(ours, {"same": ours, "empty": amounts("amount")})) == [("empty", 1, 0, 1)]
+    gaps = reconcile_totals(ours, {"same": ours, "it's empty": amounts("amount")}, None, CENT)
+    assert rows_of(gaps) == [("it's empty", 1, 0, None, None, 1, None)]
+
+
+@pytest.mark.parametrize("count", [0, 3])
+def test_the_warehouse_is_read_once_for_any_number_of_controls(spark, amounts, count):
+    controls = {f"off by {number}": amounts("id", ("a", number)) for number in range(count)}
+    gaps = reconcile_totals(spark.range(1), controls, "id", CENT)
+    assert plan_of(gaps).count("Range") == 1
+    assert rows_of(gaps, "compared", "total_difference") == [(f"off by {number}", number) for number in range(1, count)]

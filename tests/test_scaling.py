@@ -1,9 +1,7 @@
 """Properties of the physical plans that decide whether a job holds up on a large cluster."""
 
 import re
-from contextlib import redirect_stdout
 from datetime import datetime
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,9 +12,11 @@ from forecourt.operators.joins import full_outer_join, lookup_join, orphans
 from forecourt.operators.ranking import rank_within
 from forecourt.quality.evaluation import count_failures
 from forecourt.quality.suites import bronze_checks
+from forecourt.queries import analyses, layers
 from forecourt.queries.defaults import derive
 from forecourt.sources.schemas import SOURCE_TABLES
 from forecourt.storage.table import Table
+from tests.comparison import plan_of
 
 # Makes a few thousand rows behave like a table that is too large to broadcast and badly skewed.
 AS_IF_HUGE = {
@@ -28,12 +28,6 @@ AS_IF_HUGE = {
 }
 
 
-def plan_of(frame, mode="simple"):
-    with redirect_stdout(StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
-
-
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third have the same key."""
@@ -85,13 +79,33 @@ def test_the_load_limit_reaches_the_scan(spark, rough_dir):
     assert "PushedFilters: [Or(GreaterThanOrEqual(created_at" in plan_of(recent, "formatted")
 
 
-@pytest.mark.usefixtures("large_tables")
-def test_a_month_filter_prunes_the_folders_of_a_large_table(spark, frame, tmp_path):
-    table = Table(spark, str(tmp_path), "month")
+def test_a_month_filter_prunes_the_folders_of_a_table_and_of_its_view(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path), "month", view="global_temp.pruned")
     table.replace(frame("id int, month string", (1, "2024-01"), (2, "2024-02")))
-    assert re.search(r"PartitionFilters: .*= 2024-02", plan_of(table.read().where("month = '2024-02'"), "formatted"))
+    for rows in (table.read(), spark.table(table.view)):
+        assert re.search(r"PartitionFilters: .*= 2024-02", plan_of(rows.where("month = '2024-02'"), "formatted"))
+
+
+@pytest.mark.parametrize(("comparing", "shuffles"), [(False, 1), (True, 2)])
+def test_each_kind_of_check_scans_each_table_once(spark, rough_dir, comparing, shuffles):
+    checks = [check for check in bronze_checks() if bool(check.by) == comparing]
+    plan = plan_of(count_failures(checks, derive(spark, rough_dir)))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (len(SOURCE_TABLES), shuffles, 0)
+    assert ("stack" in plan) == comparing
+
+
+@pytest.mark.parametrize(
+    "query", [layers.mart_sales_by_region, analyses.weakest_region_by_month, analyses.approx_region_reach]
+)
+def test_single_sales_are_not_shuffled_by_dealership(spark, data_dir, executed_plans, query):
+    query(spark, str(data_dir / "sf0.01")).collect()
+    shuffle_input = r"Exchange hashpartitioning\((?:greatest\()?dealership_id.*\n(.*)"
+    for below in re.findall(shuffle_input, "".join(executed_plans)):
+        assert "Aggregate" in below or "month" not in below
 
 
-def test_a_suite_of_checks_scans_each_table_once(spark, rough_dir):
-    plan = plan_of(count_failures(bronze_checks(), derive(spark, rough_dir)))
-    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (len(SOURCE_TABLES), 2, 0)
+def test_the_monthly_summary_reads_the_sales_once_and_stores_only_subtotals(spark, rough_dir, executed_plans):
+    layers.mart_monthly_summary(spark, rough_dir)
+    (plan,) = (plan for plan in executed_plans if "vehicle_sales" in plan)
+    assert plan.count("vehicle_sales") == 1
+    assert "HashAggregate" in plan.splitlines()[2]

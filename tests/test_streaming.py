@@ -1,6 +1,7 @@
 """Streams give the batch result, with rows out of order, restarts and a replayed batch."""
 
 import random
+import re
 from datetime import datetime
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from forecourt.sources.schemas import CUSTOMERS, SALES
 from forecourt.storage.table import Table
 from forecourt.streaming.jobs import LiveTable
 from forecourt.streaming.monitoring import arrival_counts
+from forecourt.streaming.sales import merge_sales
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import START, network, sale, version
 
@@ -75,7 +77,6 @@ BATCH_RESULTS = {
 }
 
 
-@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize(
     ("name", "result_is_written"),
     [
@@ -120,6 +121,20 @@ def test_a_live_table_survives_a_crash_in_a_batch(spark, frame, tmp_path, monkey
     assert_same_rows(rows_of(live.read()), rows_of(expected))
 
 
+def test_a_batch_searches_the_table_once_and_rewrites_only_its_months(spark, frame, tmp_path, executed_plans):
+    table = Table(spark, str(tmp_path / "sales"), "month")
+    merge_sales(frame(SALES.schema, sale(1, 10, START), sale(2, 20, MARCH), sale(3, 30, None)), table)
+    executed_plans.clear()
+    batch = frame(SALES.schema, sale(1, 10, START), sale(2, 25, APRIL, at=APRIL))
+    merge_sales(batch, table)
+
+    folders_scanned = re.findall(r"FileIndex\((\d+) paths\)\[\S*/sales/_data", "".join(executed_plans))
+    assert folders_scanned == ["3", "1"]
+    assert table.rewritten_since(1) == {"2025-03", "2025-04"}
+    merge_sales(batch, table)
+    assert table.version().number == 2
+
+
 def test_a_row_is_late_after_one_load_and_the_lookback(frame):
     arrived_at = datetime(2025, 1, 2, 7)
     changes = [datetime(2025, 1, 1, 6, 55), datetime(2025, 1, 1, 6, 54, 59), None]

@@ -1,13 +1,16 @@
 """Tables change all at once, and upserts rewrite no more than they must."""
 
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from forecourt.frames import MissingTable
-from forecourt.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from forecourt.storage.folder import Folder
+from forecourt.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, staged
 from forecourt.storage.table import SchemaChanged, Table
 from tests.comparison import rows_of
 
@@ -15,16 +18,20 @@ SALES = "id bigint, month string, note string"
 STORED = [(1, "2024-01", "old"), (2, "2024-02", "old"), (3, "2024-02", "old"), (4, None, "old")]
 
 
-@pytest.fixture(params=["large", "small"])
+@pytest.fixture
+def monthly(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path / "monthly"), "month", sort_by=["id"])
+    table.replace(frame(SALES, *STORED))
+    return table
+
+
+@pytest.fixture(params=["month", None])
 def table(request, spark, frame, tmp_path):
-    if request.param == "large":
-        request.getfixturevalue("large_tables")
-    table = Table(spark, str(tmp_path / "my table 100%"), "month")
+    table = Table(spark, str(tmp_path / "Ana's table 100%"), request.param, view="global_temp.under_test")
     table.replace(frame(SALES, *STORED))
     return table
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_a_table_does_not_exist_before_its_first_write(spark, frame, tmp_path):
     table = Table(spark, str(tmp_path), "month")
     with pytest.raises(MissingTable):
@@ -42,6 +49,21 @@ def test_the_batch_wins_across_partitions_and_keeps_its_repeats(spark, table, fr
         assert rows_of(Table(spark, table.location).read()) == [batch[0], STORED[1], *batch[1:]]
 
 
+def test_another_session_reads_the_current_rows_by_name(spark, table, frame):
+    reader = spark.newSession()
+    assert rows_of(reader.table(table.view)) == STORED
+    for rows in ([(4, None, "new")], [], [(1, "2024-01", "new")]):
+        table.upsert(frame(SALES, *rows), ["id"], delete=table.read())
+        assert (rows_of(reader.table(table.view)), reader.table(table.view).dtypes) == (rows, frame(SALES).dtypes)
+
+
+def test_a_plain_read_of_the_folder_fails_instead_of_doubling_rows(spark, table, frame):
+    table.replace(frame(SALES, *STORED))
+    for reader in (spark.read, spark.read.schema(SALES), spark.read.option("recursiveFileLookup", True)):
+        with pytest.raises(Py4JJavaError, match="not a Parquet file"):
+            reader.parquet(table.location).collect()
+
+
 def test_a_failed_write_leaves_the_table_whole(table, frame):
     poisoned = table.read().withColumn("note", F.when(F.col("id") == 3, F.raise_error("boom")).otherwise("new"))
     with pytest.raises(Exception, match="boom"):
@@ -52,42 +74,44 @@ def test_a_failed_write_leaves_the_table_whole(table, frame):
     assert table.version().notes == {}
 
 
-@pytest.mark.usefixtures("large_tables")
-def test_an_upsert_leaves_other_files_alone(spark, frame, tmp_path):
-    table = Table(spark, str(tmp_path), "month")
-    table.replace(frame(SALES, *STORED))
-    before, reader = table.version(), table.read()
-    table.upsert(frame(SALES, (2, "2024-03", "new")), ["id"])
+def test_an_upsert_rewrites_only_the_months_that_a_row_enters_or_leaves(monthly, frame):
+    reader = monthly.read()
+    monthly.upsert(frame(SALES, (2, "2024-03", "new")), ["id"])
 
-    assert [Path(file).parent.name for file in table.unused_files()] == ["month=2024-02"]
-    entered, left = table.changes(before, table.version())
-    assert rows_of(entered) == [(2, "2024-03", "new"), STORED[2]]
-    assert rows_of(left) == STORED[1:3]
+    assert monthly.rewritten_since(1) == {"2024-02", "2024-03"}
+    assert len(set(reader.inputFiles()) & set(monthly.read().inputFiles())) == 2
+    assert [Path(folder).name for folder in monthly.unused_folders()] == ["month=2024-02"]
     assert rows_of(reader) == STORED
 
 
-@pytest.mark.usefixtures("large_tables")
-def test_an_upsert_rewrites_single_files_of_a_folder(spark, tmp_path):
-    table = Table(spark, str(tmp_path))
-    table.replace(spark.range(6, numPartitions=3))
-    for rewritten, key in enumerate((0, 5), start=1):
-        before = table.version()
-        table.upsert(spark.range(key, key + 1), ["id"])
-        assert [side.count() for side in table.changes(before, table.version())] == [2, 2]
-        assert len(table.unused_files()) == rewritten
-    assert rows_of(table.read()) == [(key,) for key in range(6)]
+def test_a_month_stays_one_sorted_file_and_goes_when_it_is_emptied(monthly, frame):
+    for key in (9, 1, 0):
+        monthly.upsert(frame(SALES, (key, "2024-02", "new")), ["id"])
+    assert [row.id for row in monthly.read_partitions(["2024-02"]).collect()] == [0, 1, 2, 3, 9]
+    assert len(monthly.version().folders) == len(monthly.read().inputFiles()) == 2
+
 
+def test_the_high_water_mark_follows_the_rows_up_and_down(spark, frame, tmp_path):
+    table, schema = Table(spark, str(tmp_path), "month", change_time="at"), "id int, month string, at timestamp_ntz"
+    times = [datetime(2025, 1, day, microsecond=day) for day in (1, 2, 3)]
+    table.replace(frame(schema))
+    assert table.high_water_mark() is None
+    table.upsert(frame(schema, (1, None, times[1]), (2, "2024-01", times[2])), ["id"])
+    assert table.high_water_mark() == times[2]
+    table.upsert(frame(schema, (2, "2024-01", times[0])), ["id"])
+    assert table.high_water_mark() == times[1]
 
-def test_a_small_table_does_not_crumble(spark, tmp_path):
-    table = Table(spark, str(tmp_path), "id")
-    for key in range(4):
-        table.upsert(spark.range(key, key + 1), ["id"])
-    assert len(table.read().inputFiles()) == 2
+
+def test_the_newest_version_is_found_without_listing_the_others(spark, monthly, monkeypatch):
+    monkeypatch.delattr(Folder, "glob")
+    for number in range(2, 20):
+        monthly.annotate({"step": number})
+        assert Table(spark, monthly.location).version().notes == {"step": number}
 
 
 def test_changed_columns_need_a_replacement(table, frame):
     wider = frame(f"{SALES}, extra int", (1, "2024-01", "new", 1))
-    with pytest.raises(SchemaChanged, match="full refresh"):
+    with pytest.raises(SchemaChanged, match="table 100% differ in extra:int; run a full refresh"):
         table.upsert(wider, ["id"])
     table.replace(wider)
     assert rows_of(table.read()) == [(1, "2024-01", "new", 1)]
@@ -95,20 +119,12 @@ def test_changed_columns_need_a_replacement(table, frame):
 
 def test_a_second_writer_cannot_overwrite_a_version(table, frame):
     outdated = table.version()
-    table.append(frame(SALES, (9, None, "first")))
+    table.upsert(frame(SALES, (9, None, "first")), ["id"])
     with pytest.raises(FileExistsError):
-        table.publish(outdated.followed_by([]))
+        table.publish(outdated.followed_by({}))
     assert table.read().count() == 5
 
 
-def test_compacting_keeps_rows_and_notes(spark, frame, tmp_path):
-    table = Table(spark, str(tmp_path))
-    table.replace(frame(SALES, *STORED).repartition(3), notes={"progress": 7})
-    table.compact()
-    assert (len(table.read().inputFiles()), table.version().notes) == (1, {"progress": 7})
-    assert rows_of(table.read()) == STORED
-
-
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -116,6 +132,13 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     assert all(root.removeprefix("file:") in file for file in files)
 
 
+def test_staged_rows_last_only_as_long_as_their_block(spark):
+    with staged(spark.range(3)) as rows:
+        files = [Path.from_uri(file) for file in rows.inputFiles()]
+        assert rows.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):

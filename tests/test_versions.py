@@ -31,11 +31,13 @@ def test_only_new_and_better_versions_supersede(frame):
     stored = frame(VERSIONS, *((key, "m", 1, NOON) for key in range(1, 6)))
     better = [(1, "z", 1, LATER), (2, "a", 1, NOON), (6, None, None, BEGINNING)]
     no_better = [(3, "m", 1, NOON), (4, None, 1, NOON), (5, "a", 1, BEGINNING)]
-    assert rows_of(superseding(frame(VERSIONS, *better, *no_better), stored, ["id"])) == better
+    winners = superseding(frame(VERSIONS, *better, *no_better), stored, ["id"])
+    assert rows_of(winners.drop("replaces")) == better
+    assert rows_of(winners, "id", "replaces.name") == [(1, "m"), (2, "m"), (6, None)]
 
 
 def test_the_lookback_is_inclusive(frame):
-    limit = load_limit(frame(VERSIONS, (1, "a", 1, NOON)), LOOKBACK)
+    limit = load_limit(NOON, LOOKBACK)
     too_early = limit - timedelta(microseconds=1)
     changes = frame(CHANGES, (1, None, limit), (2, limit, too_early), (3, too_early, too_early), (4, None, None))
     assert limit == NOON - LOOKBACK
@@ -43,7 +45,7 @@ def test_the_lookback_is_inclusive(frame):
 
 
 def test_an_empty_table_also_takes_undated_rows(frame):
-    limit = load_limit(frame(VERSIONS), LOOKBACK)
+    limit = load_limit(None, LOOKBACK)
     assert rows_of(modified_since(frame(CHANGES, (1, None, None), (2, NOON, None)), limit), "id") == [(1,), (2,)]
 
 
@@ -55,7 +57,7 @@ def test_history_is_the_same_however_snapshots_are_merged(spark, frame, tmp_path
         *(("is away", at, 2, "") for at in (JANUARY, MARCH)),
         ("is dropped", FEBRUARY, 3, ""),
     ]
-    history = Table(spark, str(tmp_path))
+    history = Table(spark, str(tmp_path), "valid_to")
     for newest in merged_up_to:
         known = [row for row in snapshots if row[1] <= newest]
         schema = "band string, valid_from timestamp_ntz, bound int, note string"
@@ -69,5 +71,6 @@ def test_history_is_the_same_however_snapshots_are_merged(spark, frame, tmp_path
         ("moves", FEBRUARY, MARCH, 5, ""),
         ("moves", MARCH, None, None, ""),
     ]
+    assert not any("valid_to=2" in folder for folder in history.unused_folders())
     assert len(set(rows_of(history.read(), "version_id"))) == 6
     assert rows_of(versions_at(history.read(), FEBRUARY), "bound") == [(1,), (2,), (3,), (5,)]
