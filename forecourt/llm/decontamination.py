@@ -52,7 +52,8 @@ def find_contamination(
     if not 1 <= k <= window or not 6 <= filter_bits <= 30:
         raise ValueError("k must lie between 1 and the window, and filter_bits between 6 and 30")
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), whole_text().alias("text"))
-    item_prints = materialize(_winnowed(items, k, lambda n: [np.minimum(n, window)]).select("item_id", F.inline("prints")))
+    by_item = _winnowed(items, k, lambda n: [np.minimum(n, window)])
+    item_prints = materialize(by_item.select("item_id", F.inline("prints")))
     sizes = [row.size for row in item_prints.select("size").distinct().collect()] or [window]
     winnowed = _winnowed(
         ids_and_texts(docs), k, lambda n: [np.full_like(n, size) for size in sizes], _bitmap(item_prints, filter_bits)
@@ -113,8 +114,8 @@ def _fingerprints(hashes: np.ndarray, bounds: np.ndarray, passes: Sequence[np.nd
             starts = bounds[text] + step
             chosen = starts + sliding_window_view(grams, max(size - k, 0) + 1).argmin(axis=1)[starts]
             first = np.flatnonzero(np.diff(chosen, prepend=-1))
-            last = np.append(first[1:], len(chosen)) - 1
-            found.append(np.stack([grams[chosen[first]], np.full_like(first, size), starts[first], starts[last] + size]))
+            ends = starts[np.append(first[1:], len(chosen)) - 1] + size
+            found.append(np.stack([grams[chosen[first]], np.full_like(first, size), starts[first], ends]))
     return np.hstack(found)
 
 

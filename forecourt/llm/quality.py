@@ -2,9 +2,9 @@
 
 The content view sees which characters and words a text uses and how much it repeats itself. The metadata view sees
 the page around it: its source, its language, its size and how it is laid out in lines. In each round, each classifier
-labels the unlabelled documents that it is sure of, and the other one learns from them. Each view is
-calibrated on labels that it has not learnt from, and at the end the two are combined. See Blum and Mitchell, "Combining labeled and
-unlabeled data with co-training" (1998).
+labels the unlabelled documents that it is sure of, and the other one learns from them. Each view is calibrated on
+labels that it has not learnt from, and at the end the two are combined. See Blum and Mitchell, "Combining labeled
+and unlabeled data with co-training" (1998).
 """
 
 from collections.abc import Iterator, Sequence
@@ -36,7 +36,7 @@ from forecourt.storage.scratch import materialize
 _WORD_BUCKETS, _TAG_BUCKETS, _REPEATED_GRAMS = 64, 64, (1, 3, 8)
 _LINE_LENGTH_CLASSES = 12
 _FOLDS = 3
-# Besides the buckets: 128 ASCII characters and all others together; the bytes, words and lines of a page, and two ratios.
+# Besides the buckets: 128 ASCII characters and all others together; a page's bytes, words and lines, and two ratios.
 _WIDTHS = {"content": 129 + _WORD_BUCKETS + len(_REPEATED_GRAMS), "metadata": _TAG_BUCKETS + _LINE_LENGTH_CLASSES + 5}
 _LINES = alphabet(rb"[^\n]")
 
@@ -178,7 +178,8 @@ def _root_shares(classes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndar
     """For each text, the square root of the share that each of ``width`` classes has among its items."""
     counts = np.diff(bounds)
     cells = np.repeat(np.arange(len(counts)) * width, counts) + classes
-    return np.sqrt(np.bincount(cells, minlength=len(counts) * width).reshape(-1, width) / np.maximum(counts, 1)[:, None])
+    tallies = np.bincount(cells, minlength=len(counts) * width).reshape(-1, width)
+    return np.sqrt(tallies / np.maximum(counts, 1)[:, None])
 
 
 def _repeated_share(grams: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:

@@ -59,7 +59,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality by both views and together, learnt without the held-out labels, and whether to keep it."""
+    """Each document's quality by both views and together, learnt without held-out labels, and whether to keep it."""
     views = materialize(describe(read_table(spark, folder, "documents")))
     labels = known_labels(read_table(spark, folder, "labels"), "quality").where(~held_out())
     scores = score_quality(views, co_train(views, labels))

@@ -29,7 +29,8 @@ def plain_fingerprint(text, k, tuple_size, tuples):
 def likenesses(frame):
     def of(text, *others):
         pairs = frame("one string, other string", *((text, other) for other in others))
-        return [row[0] for row in pairs.select(likeness(*(fingerprint(c, tuples=256) for c in pairs.columns))).collect()]
+        prints = [fingerprint(name, tuples=256) for name in pairs.columns]
+        return [row[0] for row in pairs.select(likeness(*prints)).collect()]
 
     return of
 

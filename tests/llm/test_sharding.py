@@ -34,7 +34,8 @@ def test_shards_fill_in_proportion_to_their_weights_in_any_listing_order(spark):
 
 
 def test_a_new_region_takes_rows_only_into_itself(spark):
-    moved = {pair: count for pair, count in moves(spark, regular_tree(40), regular_tree(41)).items() if len({*pair}) > 1}
+    found = moves(spark, regular_tree(40), regular_tree(41))
+    moved = {(old, new): count for (old, new), count in found.items() if old != new}
     assert {new for _, new in moved} == {40}
     assert sum(moved.values()) == pytest.approx(KEYS / 41, rel=0.1)
 

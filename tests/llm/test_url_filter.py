@@ -18,7 +18,9 @@ PAGES, RULES = "page_id long, url string", "host string, path string, verdict st
 def plain_verdict(page_id, url, rules):
     parts = re.search("://([^/?#]*)([^?#]*)", url or "")
     host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
-    fitting = [(len(h + p), len(h), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
+    fitting = [
+        (len(h + p), len(h), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and path.startswith(p)
+    ]
     return page_id, host, path, *max(fitting, default=(None, "allow"))[-2:]
 
 
