@@ -4,7 +4,8 @@ Moderators confirm toxic documents, but nobody confirms the clean ones, and trea
 would teach the classifier to pass the toxic documents in it. So the risk is corrected by the class prior instead.
 
 The features are cue words: words that are far more common in the confirmed examples than in the whole corpus. A text
-is scored by the cues that it holds, scaled by the square root of its length, and by nothing else.
+is scored by the square root of the share that each cue has among its words, and by nothing else. A long text thus
+scores like any fair excerpt of it, and one stray cue does not condemn it.
 """
 
 from collections.abc import Iterator
@@ -31,7 +32,7 @@ from forecourt.storage.scratch import materialize
 
 # A cue must be this much likelier, as a log likelihood ratio, to go with the examples than to be chance.
 _LEAST_EVIDENCE = 6.0
-# A cue weighs 1 in a text of the usual number of words, and no more in a very short text than in a short one.
+# A single cue weighs 1 in a text of the usual number of words, and no more in a very short text than in a short one.
 _USUAL_WORDS, _FEW_WORDS = 200, 100
 
 
@@ -81,7 +82,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         margins = [np.empty(0)]
         for block in blocks([pa.record_batch({"text": texts})]):
             text, cue, strength = _cues_in(block["text"], model.cues)
-            margins.append(np.bincount(text, model.weights[cue], block.num_rows) * strength + model.weights[-1])
+            margins.append(np.bincount(text, model.weights[cue] * strength, block.num_rows) + model.weights[-1])
         return pa.array(sigmoid(np.concatenate(margins)))
 
     return docs.withColumn("score", score(whole_text()))
@@ -128,26 +129,29 @@ def _features(sample: DataFrame, cues: np.ndarray) -> np.ndarray:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             text, cue, strength = _cues_in(block["text"], cues)
-            held = pa.ListArray.from_arrays(np.searchsorted(text, np.arange(block.num_rows + 1)).astype(np.int32), cue)
-            yield pa.record_batch({"doc_id": block["doc_id"], "cues": held, "strength": strength})
+            bounds = np.searchsorted(text, np.arange(block.num_rows + 1)).astype(np.int32)
+            held, strengths = (pa.ListArray.from_arrays(bounds, values) for values in (cue, strength))
+            yield pa.record_batch({"doc_id": block["doc_id"], "cues": held, "strengths": strengths})
 
-    described = sample.mapInArrow(describe, "doc_id long, cues array<long>, strength double")
-    one_each = described.groupBy("doc_id").agg(F.max(F.struct("cues", "strength")).alias("row"))
+    described = sample.mapInArrow(describe, "doc_id long, cues array<long>, strengths array<double>")
+    one_each = described.groupBy("doc_id").agg(F.max(F.struct("cues", "strengths")).alias("row"))
     rows = one_each.select("doc_id", "row.*").toArrow().sort_by("doc_id")
     features = np.zeros((len(rows), len(cues)), np.float32)
     held = rows["cues"].combine_chunks()
     lines = held.value_parent_indices().to_numpy()
-    features[lines, held.flatten().to_numpy()] = rows["strength"].to_numpy()[lines]
+    features[lines, held.flatten().to_numpy()] = rows["strengths"].combine_chunks().flatten().to_numpy()
     return features
 
 
 def _cues_in(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct (text, cue) pairs as two sorted arrays of numbers, and what a cue weighs in each text."""
+    """The distinct (text, cue) pairs as two sorted arrays of numbers, and what the cue weighs in that text."""
     hashes, bounds = _words(texts)
     cue = pc.index_in(pa.array(hashes), pa.array(cues)).fill_null(-1).to_numpy()
     found = np.flatnonzero(cue >= 0)
-    pairs = distinct((np.searchsorted(bounds, found, side="right") - 1) * len(cues) + cue[found])
-    return *np.divmod(pairs, max(len(cues), 1)), np.sqrt(_USUAL_WORDS / np.maximum(np.diff(bounds), _FEW_WORDS))
+    holder = np.searchsorted(bounds, found, side="right") - 1
+    pairs, times = np.unique(holder * len(cues) + cue[found], return_counts=True)
+    text, cue = np.divmod(pairs, max(len(cues), 1))
+    return text, cue, np.sqrt(times * _USUAL_WORDS / np.maximum(np.diff(bounds), _FEW_WORDS)[text])
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -52,10 +52,14 @@ def test_unconfirmed_toxic_texts_are_found_among_odd_rows(corpus, frame):
     rows = [(n, prose(80, n, 300) + " Zork, grue!" * (n % 5 == 0)) for n in range(100, 900)]
     confirmed = frame("doc_id long", *((n,) for n in range(100, 900, 20)), (100,), (None,), (-5,))
     docs = corpus(*rows, *ODD_ROWS)
-    scored = score_toxicity(docs, train_toxicity(docs, confirmed, 0.2, max_unlabelled=700)).collect()
+    model = train_toxicity(docs, confirmed, 0.2, max_unlabelled=700)
+    scored = score_toxicity(docs, model).collect()
     assert len(scored) == len(rows) + len(ODD_ROWS) and all(0 <= row.score <= 1 for row in scored)
     assert {row.doc_id for row in scored if row.score >= 0.5} == set(range(100, 900, 5))
 
+    very_long = corpus((1, f"{rows[0][1]} " * 500), (2, f"{prose(40_000, 1, 300)} zork"))
+    assert [row.doc_id for row in score_toxicity(very_long, model).where("score >= 0.5").collect()] == [1]
+
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, ()], ids=["odd", "empty"])
 def test_without_examples_every_text_scores_the_prior(corpus, frame, rows):
@@ -65,7 +69,8 @@ def test_without_examples_every_text_scores_the_prior(corpus, frame, rows):
 
 def test_quality_on_held_out_labels(spark, data_dir):
     folder = str(data_dir / "sf0.1")
-    scored = quality_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id").collect()
+    labels = read_table(spark, folder, "labels")
+    scored = quality_scores(spark, folder).where("held_out").join(labels, "doc_id").collect()
     assert f1([(not row.quality, not row.keep) for row in scored]) > 0.9
     for view in ("content_score", "metadata_score", "score"):
         assert np.mean([row[view] - row.quality for row in scored]) == pytest.approx(0, abs=0.03)
