@@ -3,9 +3,11 @@
 Toxic documents, near copies and documents that quote a benchmark are removed, secrets are masked, and what is left
 is packed. Every stage is stored as Parquet before the next one reads it, so a lost executor never repeats an earlier
 stage. All but the last return the columns that they were given. A null or empty text passes every filter.
+
+A stage stores its decisions before it applies them, so Spark knows their size and shuffles the texts at most once.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import find_contamination
@@ -25,19 +27,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near copies.
 
-    A row that is repeated with the same id and text stays once. Rows without an id are otherwise all kept.
+    A row that is repeated with the same id and text stays once. Rows without an id are all kept.
     """
-    surplus = near_duplicate_groups(docs).where(~F.col("kept")).select("doc_id").distinct()
-    same_row = Window.partitionBy("doc_id", F.md5("text")).orderBy("doc_id")
-    once = _carried(docs).withColumn("copy", F.row_number().over(same_row)).where("copy = 1")
-    return orphans(once, surplus, "doc_id").select("row.*")
+    by_id = near_duplicate_groups(docs).groupBy("doc_id", "kept").count()
+    exceptions = materialize(by_id.where("NOT kept OR count > 1"))
+    repeated = _carried(docs).join(materialize(exceptions.where("kept")), "doc_id", "left_semi")
+    single = orphans(_carried(docs), exceptions, "doc_id")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"])).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that share a window with the folder's benchmark. Rows with one id, or none, go together."""
     found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    leaking = found.where("contaminated").select("doc_id", "contaminated").distinct()
-    return lookup_join(_carried(docs), leaking, "doc_id", match_nulls=True).where("contaminated IS NULL").select("row.*")
+    leaking = materialize(found.where("contaminated").select("doc_id", "contaminated").distinct())
+    marked = lookup_join(_carried(docs), leaking, "doc_id", match_nulls=True)
+    return marked.where("contaminated IS NULL").select("row.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
