@@ -35,14 +35,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The `packing_plan` of all documents."""
-    return packing_plan(read_table(spark, folder, "documents"))
+    """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    return pack(checksummed_pieces(read_table(spark, folder, "documents")).drop("ids"))
 
 
-def packing_plan(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """Where each piece of each document goes in sequences of 2,048 tokens, with a checksum in place of its ids."""
-    pieces = token_pieces(docs, vocabulary_file(TOKENIZER, tokenizer_folder))
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def checksummed_pieces(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The `token_pieces` of documents under the production tokenizer, each with the CRC-32 of its ids."""
+    return token_pieces(docs, vocabulary_file(TOKENIZER, tokenizer_folder)).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from forecourt.llm.queries import packing_plan
+from forecourt.llm.queries import checksummed_pieces
 from tests.llm.corpora import ODD_ROWS, in_any_order, prose, with_edits
 
 FILTERS = dict(corpus_pipeline.STAGES[:-1])
@@ -33,7 +33,7 @@ def folder(corpus, frame, tmp_path_factory):
 
 def test_each_stage_works_on_what_the_one_before_it_kept(spark, corpus, folder):
     # Document 102 survives only because its toxic near copy, which has the smaller id, has gone first.
-    expected = packing_plan(corpus(*CLEAN.items(), (503, 'token = "[SECRET]" é')))
+    expected = checksummed_pieces(corpus(*CLEAN.items(), (503, 'token = "[SECRET]" é')))
     found = corpus_pipeline.run(spark, folder)
     assert sorted(row[:5] for row in found.collect()) == sorted(row[:5] for row in expected.collect())
 
