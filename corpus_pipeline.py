@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import find_contamination
 from forecourt.llm.near_duplicates import near_duplicate_groups
-from forecourt.llm.queries import packing_plan, read_table, toxicity_model
+from forecourt.llm.packing import pack
+from forecourt.llm.queries import checksummed_pieces, read_table, toxicity_model
 from forecourt.llm.secrets import find_secrets, masked
 from forecourt.llm.toxicity import score_toxicity
 from forecourt.operators.joins import lookup_join, orphans
@@ -55,8 +56,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of at most 2,048 tokens."""
-    return packing_plan(docs)
+    """Return every piece of every row with its token ids and its place in a sequence of at most 2,048 tokens."""
+    # The pieces carry their ids, so a pool of this many holds at most 40 MB.
+    return pack(checksummed_pieces(docs), pool_size=5_000)
 
 
 STAGES = [
@@ -69,7 +71,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, and return the packing plan."""
+    """Take the folder's documents through all stages, and return the packed pieces."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
