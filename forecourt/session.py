@@ -22,6 +22,8 @@ SESSION_OPTIONS = {
     # A load runs a few hundred small plans. These two keep the cost of building and compiling them down.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Ten years of month folders are listed without starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
