@@ -18,7 +18,7 @@ from forecourt.sources.extracts import ParquetSource, SourceAsOf
 from forecourt.sources.lookup_files import LookupFiles, read_lookup_file
 from forecourt.sources.renaming import RenamedSource
 from forecourt.sources.schemas import SALES
-from tests.comparison import rows_of
+from tests.comparison import assert_same_rows, rows_of
 from tests.samples import START, sale
 
 SYNONYMS_HEADER = "source_type,standard_type,category,type_order\n"
@@ -124,7 +124,15 @@ def test_a_database_table_comes_back_exactly(spark, frame, database_url, connect
     extracted = DatabaseSource(spark, database_url, connections=connections)["vehicle_sales"]
     assert extracted.dtypes == original.dtypes
     assert rows_of(extracted) == rows_of(original)
-    assert extracted.select(F.spark_partition_id()).distinct().count() == min(connections, 2)
+    assert extracted.select(F.spark_partition_id()).distinct().count() == connections
+
+
+def test_nulls_copies_and_dense_ids_are_shared_among_the_connections(spark, frame, database_url):
+    rows = [((None, 7, number)[number % 3], number) for number in range(600)] + [(10**15, None)]
+    frame("id bigint, customer_id int", *rows).coalesce(1).write.jdbc(database_url, "vehicle_sales")
+    extracted = DatabaseSource(spark, database_url, connections=6)["vehicle_sales"]
+    assert_same_rows(rows_of(extracted), rows)
+    assert max(rows_of(extracted.groupBy(F.spark_partition_id()).count(), "count")) <= (130,)
 
 
 def test_a_missing_database_table_is_an_error_that_reveals_no_secret(spark, database_url):
