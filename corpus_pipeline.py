@@ -7,6 +7,9 @@ stage. All but the last return the columns that they were given. A null or empty
 A stage stores its decisions before it applies them, so Spark knows their size and shuffles the texts at most once.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from forecourt.llm.queries import checksummed_pieces, read_table, toxicity_model
 from forecourt.llm.secrets import find_secrets, masked
 from forecourt.llm.toxicity import score_toxicity
 from forecourt.operators.joins import lookup_join, orphans
+from forecourt.session import build_session
 from forecourt.storage.scratch import materialize
 
 
@@ -78,6 +82,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line, and store its result."""
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("source", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args(argv)
+    run(build_session(), args.source).write.parquet(args.output)
+
+
 def _carried(docs: DataFrame) -> DataFrame:
     """The id and text beside the whole ``row``, in which no column can clash with those that an operator adds."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
