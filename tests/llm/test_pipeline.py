@@ -31,10 +31,12 @@ def folder(corpus, frame, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_works_on_what_the_one_before_it_kept(spark, corpus, folder):
+def test_each_stage_works_on_what_the_one_before_it_kept(spark, corpus, folder, tmp_path, monkeypatch):
     # Document 102 survives only because its toxic near copy, which has the smaller id, has gone first.
     expected = checksummed_pieces(corpus(*CLEAN.items(), (503, 'token = "[SECRET]" é')))
-    found = corpus_pipeline.run(spark, folder)
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main([folder, f"{tmp_path}/packed"])
+    found = spark.read.parquet(f"{tmp_path}/packed")
     assert sorted(row[:5] for row in found.collect()) == sorted(row[:5] for row in expected.collect())
 
 
