@@ -3,6 +3,7 @@
 import json
 import re
 import struct
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from forecourt.llm.texts import between, blocks, ids_and_texts, spread, utf8
-from forecourt.llm.vocabulary import read_definition
+from forecourt.llm.vocabulary import BYTE_SPELLINGS, read_definition
 
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 1 << 19
@@ -22,6 +23,8 @@ _REMEMBERED_WORDS = 1 << 19
 # First bytes of characters that cannot be white space. Unicode's own spaces begin with C2, E1, E2 or E3.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 _BEFORE_FIRST, _BETWEEN = 1, 2
+# Latin letters after at most one blank, which a byte-level tokenizer passes to its model in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: Path | str, *, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -39,16 +42,21 @@ def token_pieces(docs: DataFrame, tokenizer_file: Path | str, *, capacity: int =
         raise ValueError("The capacity must be positive")
     definition = read_definition(tokenizer_file)
     token_breaks = _token_breaks(json.loads(definition))
+    by_word = token_breaks.any()
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(shared.value)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        model = tokenizer.model
 
-        @lru_cache(_REMEMBERED_WORDS if token_breaks.any() else 0)
+        @lru_cache(_REMEMBERED_WORDS if by_word else 0)
         def encode(word: bytes) -> bytes:
-            ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            if by_word and _PLAIN_WORD.fullmatch(word.decode()):
+                ids = [token.id for token in model.tokenize(charmap_decode(word, "strict", BYTE_SPELLINGS)[0])]
+            else:
+                ids = tokenizer.encode(word.decode(), add_special_tokens=False).ids
             return struct.pack(f"<{len(ids)}I", *ids)
 
         for block in blocks(batches, 1 << 22):
@@ -77,6 +85,7 @@ def _token_breaks(tokenizer: dict) -> np.ndarray:
         and splitter.get("use_regex", True)
         and not (splitter.get("add_prefix_space") or tokenizer.get("normalizer"))
         and not any(token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in added)
+        and not any(_PLAIN_WORD.fullmatch(token["content"]) for token in added)
     ):
         breaks[ord(" "), _VISIBLE] = _BEFORE_FIRST
         breaks[ord("\n"), _VISIBLE] = _BEFORE_FIRST | _BETWEEN

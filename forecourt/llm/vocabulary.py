@@ -10,6 +10,8 @@ LARGEST_FILE = 64 << 20
 
 # The bytes that byte-level vocabularies write as themselves; all others are written as U+0100 and up, in order.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_OTHERS = [byte for byte in range(256) if byte not in _PRINTABLE]
+BYTE_SPELLINGS = "".join(chr(0x100 + _OTHERS.index(byte) if byte in _OTHERS else byte) for byte in range(256))
 
 
 class WordPieces(NamedTuple):
@@ -46,7 +48,7 @@ def read_word_pieces(path: Path | str) -> WordPieces:
         return _by_marker(list(model["vocab"]), model["continuing_subword_prefix"])
     if (tokenizer.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
         raise ValueError(f"{path} is neither a word-piece nor a byte-level tokenizer")
-    byte_of = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
+    byte_of = {ord(spelling): byte for byte, spelling in enumerate(BYTE_SPELLINGS)}
     pieces = [piece.translate(byte_of).encode("latin-1") for piece in model["vocab"]]
     return WordPieces(
         frozenset(piece.removeprefix(b" ") for piece in pieces if piece.startswith(b" ") or len(piece) == 1) - {b""},
