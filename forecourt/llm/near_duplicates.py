@@ -10,10 +10,12 @@
 4. In a neighbourhood, collisions are counted over all coordinates, the skipped ones too, and pairs with at least T
    are confirmed on their full shingle sets. Only enough links to connect the documents leave the task.
 5. A large neighbourhood is split into blocks that each get a copy of the hub. Documents that reach the hub there are
-   done with one another. The strays that do not are then compared with every block, so no link is lost.
+   done with one another; the others are strays.
+6. Counting shingles across the neighbourhood shows which strays have too much text of their own to be linked with
+   any member. Only the rest are compared with every block, so no link is lost.
 
-Pairs never become rows, and a group of copies of any size costs linear work. What remains quadratic, in bounded
-tasks, is a crowd of documents that share half of their shingles without being near copies.
+Pairs never become rows. A group of copies of any size costs linear work, and so do its damaged copies and a crowd
+around a common passage. Work grows faster, in bounded tasks, only with strays that are almost all shared text.
 """
 
 from collections.abc import Iterator
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from forecourt.frames import union_all
 from forecourt.llm.minhash import MinHasher, Similarity
-from forecourt.llm.texts import blocks, ids_and_texts
+from forecourt.llm.texts import blocks, ids_and_texts, mix
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import lookup_join
 from forecourt.storage.scratch import materialize
@@ -35,7 +37,9 @@ from forecourt.storage.scratch import materialize
 _SHINGLES_PER_PLACE = 1024
 
 
-def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), *, block_size: int = 256) -> DataFrame:
+def near_duplicate_groups(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, block_size: int = 256
+) -> DataFrame:
     """Return each document's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     Words are split at ASCII white space, with A to Z lower-cased. The component is the smallest id that can be
@@ -51,13 +55,16 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     repeated_sets = (
         linkable.groupBy("digest").agg(F.min("doc_id").alias("root"), F.count("*").alias("rows")).where("rows > 1")
     )
-    marked = lookup_join(linkable, repeated_sets, "digest", ["root"]).withColumn("root", F.coalesce("root", "doc_id"))
+    rooted = lookup_join(linkable.select("doc_id", "digest"), repeated_sets, "digest", ["root"])
+    copies = materialize(rooted.where("doc_id > root"))
+    originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
 
-    prefixes = materialize(_prefixes(marked.where("doc_id = root"), linkable, hasher.min_collisions))
+    prefixes = materialize(_prefixes(originals, hasher.min_collisions))
     members = materialize(_neighbourhoods(prefixes))
     near_hub = materialize(_link_within_blocks(members, texts, hasher, block_size))
-    rooted = [marked, near_hub, _link_strays(near_hub.where("blocks > 1"), hasher, block_size)]
-    links = union_all(part.select(F.col("doc_id").alias("node"), F.col("root").alias("neighbour")) for part in rooted)
+    unsettled = materialize(_without_loners(near_hub.where("blocks > 1"), hasher))
+    found = [copies, near_hub, _link_strays(unsettled, hasher, block_size)]
+    links = union_all(part.select(F.col("doc_id").alias("node"), F.col("root").alias("neighbour")) for part in found)
 
     components = connected_components(links).withColumnRenamed("node", "doc_id")
     return (
@@ -85,10 +92,10 @@ def _sketches(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, signature array<long>")
 
 
-def _prefixes(originals: DataFrame, everything: DataFrame, min_collisions: int) -> DataFrame:
+def _prefixes(originals: DataFrame, min_collisions: int) -> DataFrame:
     """The shared postings of each original, without those on its ``min_collisions`` - 1 longest lists."""
     posting = F.explode("signature").alias("posting")
-    shared_lists = everything.select(posting).groupBy("posting").count().where("count > 1")
+    shared_lists = originals.select(posting).groupBy("posting").count().where("count > 1")
     shortest_first = F.sort_array(F.collect_set(F.struct("count", "posting")))
     return (
         lookup_join(originals.select("doc_id", "n_shingles", posting), shared_lists, "posting")
@@ -118,10 +125,15 @@ def _link_within_blocks(members: DataFrame, texts: DataFrame, hasher: MinHasher,
     """
 
     def link_block(block: pa.Table) -> pa.Table:
-        ids, roots = block["doc_id"].to_numpy(), _roots(block, hasher, np.arange(len(block)))
-        is_stray = roots != roots[np.argmax(ids == block["hub"][0].as_py())]
-        text = block["text"] if block["blocks"][0].as_py() > 1 else pa.nulls(len(block), block["text"].type)
-        return pa.table({**dict(zip(block.column_names, block.columns)), "text": text, "root": roots, "stray": is_stray})
+        ids, sets = block["doc_id"].to_numpy(), _shingle_sets(block, hasher)
+        roots = _roots(ids, hasher.link(sets, np.arange(len(block))))
+        found = {
+            "n_shingles": [len(shingles) for shingles in sets],
+            "text": block["text"] if block["blocks"][0].as_py() > 1 else pa.nulls(len(block), block["text"].type),
+            "root": roots,
+            "stray": roots != roots[np.argmax(ids == block["hub"][0].as_py())],
+        }
+        return pa.table(dict(zip(block.column_names, block.columns, strict=True)) | found)
 
     sized = lookup_join(members, members.groupBy("hub").agg(_blocks_needed(block_size).alias("blocks")), "hub")
     places = F.when(F.col("doc_id") == F.col("hub"), _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
@@ -130,15 +142,50 @@ def _link_within_blocks(members: DataFrame, texts: DataFrame, hasher: MinHasher,
     return placed.groupBy("hub", "block").applyInArrow(link_block, schema)
 
 
+def _without_loners(members: DataFrame, hasher: MinHasher) -> DataFrame:
+    """The members of the neighbourhoods that have strays, less the strays that cannot be linked there.
+
+    Shingles that no other member has count towards every union and towards no intersection. So a stray is at most as
+    similar to any member as it would be to the smallest one, if that held all of its other shingles.
+    """
+
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches):
+            sets = list(hasher.shingle_sets(block["text"]))
+            row = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
+            keys = np.concatenate(sets) ^ mix(block["hub"].to_numpy().view(np.uint64))[row]
+            keys, first, holders = np.unique(keys.view(np.int64), return_index=True, return_counts=True)
+            yield pa.record_batch({"shingle": keys, "holders": holders, "tag": block["tag"].take(row[first])})
+
+    by_hub = members.groupBy("hub").agg(F.min("n_shingles").alias("smallest"), F.bool_or("stray").alias("has_strays"))
+    # Only strays have a tag. It covers the text, because rows that share an id are judged one by one.
+    tag = F.when(F.col("stray"), F.xxhash64("hub", "doc_id", "text"))
+    tagged = lookup_join(members, materialize(by_hub), "hub").where("has_strays").withColumn("tag", tag)
+    own_shingles = (
+        tagged.select("hub", "tag", "text")
+        .mapInArrow(count_holders, "shingle long, holders long, tag long")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), F.max("tag").alias("tag"))
+        .where("holders = 1 AND tag IS NOT NULL")
+        .groupBy("tag")
+        .agg(F.count("*").alias("own"))
+    )
+    own, shared = F.zeroifnull("own"), F.col("n_shingles") - F.zeroifnull("own")
+    within_reach = 100 * shared >= hasher.similarity.percent * (own + F.greatest(shared, "smallest"))
+    strays = tagged.where("stray").join(own_shingles, "tag", "left").where(within_reach)
+    return strays.select(*members.columns).unionByName(tagged.where("NOT stray").select(*members.columns))
+
+
 def _link_strays(members: DataFrame, hasher: MinHasher, block_size: int) -> DataFrame:
     """Compare each batch of strays with each block of its neighbourhood, and return the ``root`` of what they link."""
 
     def link_tile(tile: pa.Table) -> pa.Table:
-        ids, roots = tile["doc_id"].to_numpy(), _roots(tile, hasher, np.flatnonzero(tile["probe"].to_numpy()))
+        ids, probes = tile["doc_id"].to_numpy(), np.flatnonzero(tile["probe"].to_numpy())
+        roots = _roots(ids, hasher.link(_shingle_sets(tile, hasher), probes))
         return pa.table({"doc_id": ids, "root": roots}).filter(ids != roots)
 
     batches = members.where("stray").groupBy("hub").agg(_blocks_needed(block_size).alias("batches"))
-    sized = lookup_join(members, batches, "hub").where("batches > 0")
+    sized = lookup_join(members, materialize(batches), "hub").where("batches > 0")
     probes = sized.where("stray").withColumns({"batch": _one_of("batches"), "probe": F.lit(True)})
     tiles = probes.withColumn("block", F.explode(_all_of("blocks"))).unionByName(
         sized.withColumn("batch", F.explode(_all_of("batches"))).withColumn("probe", F.lit(False))
@@ -147,10 +194,12 @@ def _link_strays(members: DataFrame, hasher: MinHasher, block_size: int) -> Data
     return by_tile.applyInArrow(link_tile, "doc_id long, root long")
 
 
-def _roots(rows: pa.Table, hasher: MinHasher, probes: np.ndarray) -> np.ndarray:
-    """For each row, the smallest id among the rows that it is connected with."""
-    sets = [shingles for block in blocks(rows.to_batches()) for shingles in hasher.shingle_sets(block["text"])]
-    ids, groups = rows["doc_id"].to_numpy(), hasher.link(sets, probes)
+def _shingle_sets(rows: pa.Table, hasher: MinHasher) -> list[np.ndarray]:
+    return [shingles for block in blocks(rows.to_batches()) for shingles in hasher.shingle_sets(block["text"])]
+
+
+def _roots(ids: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each row, the smallest id in its group."""
     smallest = ids.copy()
     np.minimum.at(smallest, groups, ids)
     return smallest[groups]

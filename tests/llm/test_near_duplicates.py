@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from forecourt.llm import near_duplicates
 from forecourt.llm.minhash import Similarity
 from forecourt.llm.near_duplicates import near_duplicate_groups
 from forecourt.llm.queries import read_table
@@ -60,6 +61,19 @@ def test_strays_find_each_other_across_blocks(corpus):
     assert assert_exact(corpus(*enumerate(texts + reordered)), block_size=4) == len(texts)
 
 
+def test_of_a_crowd_around_one_passage_only_possible_copies_are_compared_with_all(corpus, monkeypatch):
+    probes, link_strays = set(), near_duplicates._link_strays
+
+    def watched(members, *arguments):
+        probes.update(row.doc_id for row in members.where("stray").collect())
+        return link_strays(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_link_strays", watched)
+    crowd = [(n, f"{prose(100, 999)} {prose(30, n)}") for n in range(150)]
+    assert assert_exact(corpus(*crowd, *((200 + n, f"{text} more") for n, text in crowd[:3])), block_size=8) == 3
+    assert probes and probes <= {0, 1, 2, 200, 201, 202}
+
+
 def test_odd_rows(corpus):
     copies = [(20, "ONE"), (21, "two  texts"), (22, "no id at all"), (23, ""), (24, prose(59_000, seed=1))]
     assert assert_exact(corpus(*ODD_ROWS, *copies)) == 3
