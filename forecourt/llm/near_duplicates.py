@@ -59,7 +59,7 @@ def near_duplicate_groups(
     copies = materialize(rooted.where("doc_id > root"))
     originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
 
-    prefixes = materialize(_prefixes(originals, hasher.min_collisions))
+    prefixes = materialize(_prefixes(originals, linkable, hasher.min_collisions))
     members = materialize(_neighbourhoods(prefixes))
     near_hub = materialize(_link_within_blocks(members, texts, hasher, block_size))
     unsettled = materialize(_without_loners(near_hub.where("blocks > 1"), hasher))
@@ -92,10 +92,13 @@ def _sketches(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, signature array<long>")
 
 
-def _prefixes(originals: DataFrame, min_collisions: int) -> DataFrame:
-    """The shared postings of each original, without those on its ``min_collisions`` - 1 longest lists."""
+def _prefixes(originals: DataFrame, everything: DataFrame, min_collisions: int) -> DataFrame:
+    """The shared postings of each original, without those on its ``min_collisions`` - 1 longest lists.
+
+    Any common order of the lists will do, so their lengths are taken from ``everything``, which needs no join.
+    """
     posting = F.explode("signature").alias("posting")
-    shared_lists = originals.select(posting).groupBy("posting").count().where("count > 1")
+    shared_lists = everything.select(posting).groupBy("posting").count().where("count > 1")
     shortest_first = F.sort_array(F.collect_set(F.struct("count", "posting")))
     return (
         lookup_join(originals.select("doc_id", "n_shingles", posting), shared_lists, "posting")
