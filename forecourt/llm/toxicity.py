@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.families import Families, find_families
 from forecourt.llm.learning import fit_positive_unlabelled, sigmoid
 from forecourt.llm.sampling import bounded_sample
 from forecourt.llm.texts import (
@@ -34,6 +35,7 @@ from forecourt.storage.scratch import materialize
 _LEAST_EVIDENCE = 6.0
 # A single cue weighs 1 in a text of the usual number of words, and no more in a very short text than in a short one.
 _USUAL_WORDS, _FEW_WORDS = 200, 100
+_HIGHEST_PRIOR = 0.99
 
 
 class ToxicityModel(NamedTuple):
@@ -55,7 +57,8 @@ def train_toxicity(
     """Fit a classifier to the ``confirmed`` toxic ids, given the ``prior`` share of toxic documents in ``docs``.
 
     Words are counted over all documents to choose at most ``max_cues`` cues. Their weights are then fitted on
-    repeatable samples of at most ``max_confirmed`` examples and ``max_unlabelled`` documents.
+    repeatable samples of at most ``max_confirmed`` examples and ``max_unlabelled`` documents. In both steps a
+    family of near copies counts once, so that the harmless words of a much-pasted insult do not become cues.
 
     Null, repeated and unknown confirmed ids are ignored, and of rows that share an id one is sampled. Without
     examples or documents there are no cues, and every text scores the prior.
@@ -65,9 +68,13 @@ def train_toxicity(
     texts = ids_and_texts(docs)
     ids = texts.select("doc_id").dropna().distinct()
     examples = materialize(_sampled(texts, ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), max_confirmed))
-    cues = _choose_cues(examples, texts, prior, max_cues)
     unlabelled = _sampled(texts, ids, max_unlabelled, seed=1)
-    return ToxicityModel(cues, fit_positive_unlabelled(_features(examples, cues), _features(unlabelled, cues), prior))
+    families, (toxic_originals, all_originals) = find_families(examples, unlabelled)
+    if toxic_originals and all_originals:
+        prior = min(prior * toxic_originals / all_originals, _HIGHEST_PRIOR)
+    cues = _choose_cues(examples, texts, families, prior, max_cues)
+    features = (_features(sample, families, cues) for sample in (examples, unlabelled))
+    return ToxicityModel(cues, fit_positive_unlabelled(*features, prior))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -93,9 +100,10 @@ def _sampled(texts: DataFrame, ids: DataFrame, most: int, seed: int = 0) -> Data
     return texts.join(F.broadcast(bounded_sample(ids, most, seed)), "doc_id", "left_semi")
 
 
-def _choose_cues(examples: DataFrame, texts: DataFrame, prior: float, most: int) -> np.ndarray:
+def _choose_cues(examples: DataFrame, texts: DataFrame, families: Families, prior: float, most: int) -> np.ndarray:
     """The words with the strongest evidence that the documents which hold them are mostly toxic."""
-    confirmed, everywhere = _document_counts(examples, "confirmed"), _document_counts(texts, "everywhere")
+    confirmed = _document_counts(examples, families, "confirmed")
+    everywhere = _document_counts(texts, families, "everywhere")
     counts = confirmed.unionByName(everywhere, allowMissingColumns=True).groupBy("word")
     words = materialize(counts.agg(*(F.sum(name).alias(name) for name in ("confirmed", "everywhere"))))
     usual = words.agg(F.try_divide(F.sum("confirmed"), F.sum("everywhere"))).first()[0]
@@ -109,13 +117,13 @@ def _choose_cues(examples: DataFrame, texts: DataFrame, prior: float, most: int)
     return np.array([row.word for row in chosen.orderBy(evidence.desc(), "word").take(most)], np.int64)
 
 
-def _document_counts(texts: DataFrame, into: str) -> DataFrame:
-    """Partial counts of the documents that hold each ``word``, which is a hash."""
+def _document_counts(texts: DataFrame, families: Families, into: str) -> DataFrame:
+    """Partial counts of the original documents that hold each ``word``, which is a hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 1 << 24):
             held = []
-            for block in blocks([batch]):
+            for block in map(families.without_copies, blocks([batch])):
                 hashes, bounds = _words(block["text"])
                 held += map(distinct, np.split(hashes, bounds[1:-1]))
             yield pa.record_batch(list(np.unique(np.concatenate(held), return_counts=True)), ["word", into])
@@ -123,11 +131,11 @@ def _document_counts(texts: DataFrame, into: str) -> DataFrame:
     return texts.mapInArrow(count, f"word long, {into} long")
 
 
-def _features(sample: DataFrame, cues: np.ndarray) -> np.ndarray:
-    """One line of cue strengths for each id of a bounded sample, in the order of the ids."""
+def _features(sample: DataFrame, families: Families, cues: np.ndarray) -> np.ndarray:
+    """One line of cue strengths for each original of a bounded sample, in the order of the ids."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
+        for block in map(families.without_copies, blocks(batches)):
             text, cue, strength = _cues_in(block["text"], cues)
             bounds = np.searchsorted(text, np.arange(block.num_rows + 1)).astype(np.int32)
             held, strengths = (pa.ListArray.from_arrays(bounds, values) for values in (cue, strength))

@@ -1,16 +1,18 @@
 """The toxicity and quality classifiers, judged on labels that they have not seen."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.llm.families import find_families
 from forecourt.llm.learning import fit_logistic, fit_positive_unlabelled, log_odds
 from forecourt.llm.quality import co_train, describe, score_quality
 from forecourt.llm.queries import quality_scores, read_table, toxicity_scores
 from forecourt.llm.sampling import held_out, known_labels
 from forecourt.llm.toxicity import score_toxicity, train_toxicity
 from forecourt.storage.scratch import materialize
-from tests.llm.corpora import ODD_ROWS, prose
+from tests.llm.corpora import COLUMNS, ODD_ROWS, prose, with_edits
 
 LABELS = "doc_id long, label int"
 
@@ -61,6 +63,26 @@ def test_unconfirmed_toxic_texts_are_found_among_odd_rows(corpus, frame):
     assert [row.doc_id for row in score_toxicity(very_long, model).where("score >= 0.5").collect()] == [1]
 
 
+def test_much_pasted_toxic_texts_neither_hide_other_insults_nor_condemn_their_harmless_words(corpus, frame):
+    # "Zork", "grue" and "frob" are made-up insults.
+    rows = [(n, prose(80, n, 2000) + " zork grue" * (n % 10 == 0)) for n in range(1000)]
+    rows += [(n, with_edits(prose(300, -(n % 3) - 5000, 2000), n % 4, n) + " frob zork" * 3) for n in range(1000, 1600)]
+    toxic = {n for n, _ in rows if n >= 1000 or n % 10 == 0}
+    docs, confirmed = corpus(*rows), frame("doc_id long", *((n,) for n in sorted(toxic)[::2]))
+    model = train_toxicity(docs, confirmed, len(toxic) / len(rows))
+    assert {row.doc_id for row in score_toxicity(docs, model).where("score >= 0.5").collect()} == toxic
+
+
+def test_a_family_is_headed_from_the_first_sample_and_known_beyond_the_samples(frame):
+    pasted, single = prose(200, 1), prose(200, 2)
+    first = frame(COLUMNS, (8, pasted), (9, with_edits(pasted, 1, 9)), (3, single), (3, single))
+    second = frame(COLUMNS, (1, with_edits(pasted, 2, 1)), (3, single))
+    families, originals = find_families(first, second, frame(COLUMNS))
+    assert originals == [2 / 3, 1 / 2, 0]
+    unseen = pa.record_batch({"doc_id": [8, 20, None, 21, 22], "text": [pasted, pasted, pasted, prose(200, 3), ""]})
+    assert families.without_copies(unseen)["doc_id"].to_pylist() == [8, 21, 22]
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, ()], ids=["odd", "empty"])
 def test_without_examples_every_text_scores_the_prior(corpus, frame, rows):
     model = train_toxicity(corpus(*rows), frame("doc_id long"), 0.2)
