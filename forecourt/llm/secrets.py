@@ -5,6 +5,7 @@ address, are harmless until the rest of a credential stands next to them. These
 only when a part with a complementary role lies close by, in the same paragraph.
 """
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -86,16 +87,28 @@ def find_secrets(docs: DataFrame, *, detectors: Sequence[Detector] = STANDALONE
 
 
 def masked(text: str = "text", secrets: str = "secrets", mask: str = "[SECRET]") -> Column:
-    """The text with one ``mask`` for each run of touching findings. Without findings it stays as it is, null too."""
-    starts = F.array_append(F.col(secrets).start, F.length(text).cast("long") + 1)
-    ends = F.array_prepend(F.sort_array(F.col(secrets).end), F.lit(-1).cast("long"))
+    """The text with one ``mask`` for each run of touching findings. Without findings it stays as it is, null too.
+
+    The text is cut as UTF-32. In UTF-8 every cut would walk it from its start, which a dump of credentials makes
+    quadratic.
+    """
+
+    def rejoined(wide: Column) -> Column:
+        starts = F.array_append(F.col(secrets).start, F.floor(F.length(wide) / 4) + 1)
+        ends = F.array_prepend(F.sort_array(F.col(secrets).end), F.lit(-1).cast("long"))
+        # With starts and ends both ascending, the text is clear exactly from the n-th end to the (n + 1)-th start.
+        clear = F.zip_with(ends, starts, lambda end, start: F.when(end < start, _stretch(wide, end, start)))
+        return F.array_join(clear, mask)
+
+    encoded_once = F.array(F.encode(text, "UTF-32"))
+    return F.when(F.size(secrets) > 0, F.transform(encoded_once, rejoined)[0]).otherwise(F.col(text))
 
-    # With starts and ends both ascending, the text is clear exactly from the n-th end to the (n + 1)-th start.
-    def clear(end: Column, start: Column) -> Column:
-        first = F.greatest(end, F.lit(0))
-        return F.when(end < start, F.col(text).substr((first + 1).cast("int"), (start - first).cast("int")))
 
-    return F.when(F.size(secrets) > 0, F.array_join(F.zip_with(ends, starts, clear), mask)).otherwise(F.col(text))
+def _stretch(wide: Column, start: Column, end: Column) -> Column:
+    """Some code points of UTF-32 bytes as text. Decoding drops the byte order mark put in front, and no other."""
+    first = F.greatest(start, F.lit(0))
+    cut = wide.substr((4 * first + 1).cast("int"), (4 * (end - first)).cast("int"))
+    return F.decode(F.concat(F.lit(BOM_UTF32_BE), cut), "UTF-32")
 
 
 def _parts(texts: DataFrame, detectors: Sequence[Detector]) -> DataFrame:

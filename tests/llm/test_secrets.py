@@ -53,6 +53,7 @@ def test_weak_parts_are_masked_only_beside_a_complementary_one(corpus):
         f'token = "{HEX}.{HEX}x" ends': 'token = "[SECRET]" ends',
         f"{HEX}{ACCESS}": "[SECRET]",
         "token=elevenchars": "token=elevenchars",
+        f"\ufeff{HEX}\ufeff\x00😀{HEX}\ufffe": "\ufeff[SECRET]\ufeff\x00😀[SECRET]\ufffe",
     }
     assert dict(find_secrets(corpus(*enumerate(expected))).select("text", masked()).collect()) == expected
 
@@ -69,8 +70,8 @@ def test_odd_rows(corpus):
 
 
 def test_a_dump_of_credentials_is_masked_throughout(corpus):
-    found = find_secrets(corpus((1, "user=ann pwd=hunter2\n" * 2000))).select(masked()).first()[0]
-    assert found == "user=[SECRET] pwd=[SECRET]\n" * 2000
+    found = find_secrets(corpus((1, "é user=ann pwd=hunter2\n" * 50_000))).select(masked()).first()[0]
+    assert found == "é user=[SECRET] pwd=[SECRET]\n" * 50_000
 
 
 def test_the_sample_corpus(spark, corpus_dir):
