@@ -62,16 +62,8 @@ def find_contamination(
 
     known = item_prints.select("fingerprint", F.lit(True).alias("known")).distinct()
     hits = lookup_join(scanned.select("serial", F.inline("prints")), known, "fingerprint").where("known")
-    item_windows = _windows(item_prints).select("window", "item_id", F.lit(True).alias("shared")).distinct()
-    found = (
-        lookup_join(_windows(hits), item_windows, "window")
-        .where("shared")
-        .groupBy("serial")
-        .agg(F.collect_set(F.struct("start", "end")).alias("windows"), F.collect_set("item_id").alias("item_ids"))
-        .select("serial", _merged(F.col("windows")).alias("spans"), F.sort_array("item_ids").alias("item_ids"))
-    )
     return (
-        scanned.join(found, "serial", "left")
+        scanned.join(_shared(_windows(hits), _windows(item_prints)), "serial", "left")
         .select("doc_id", "n_words", *(F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids")))
         .withColumn("n_hit", F.aggregate("spans", F.lit(0).cast("long"), lambda hit, span: hit + span.end - span.start))
         .withColumn("contaminated", F.size("spans") > 0)
@@ -143,6 +135,24 @@ def _windows(prints: DataFrame) -> DataFrame:
     )
 
 
+def _shared(doc_windows: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The ``spans`` and ``item_ids`` of each document that has a window of an item.
+
+    A document states each window once with all its places, and these meet one further row that stands for the
+    window itself. So the repeats of a passage are never multiplied by the items that share it.
+    """
+    stated = doc_windows.groupBy("serial", "window").agg(F.collect_set(F.struct("start", "end")).alias("places"))
+    owners = item_windows.groupingSets([["window", "item_id"], ["window"]], "window", "item_id")
+    places = F.flatten(F.collect_list(F.when(F.col("itself"), F.col("places"))))
+    return (
+        lookup_join(stated, owners.agg((F.grouping("item_id") == 1).alias("itself")), "window")
+        .where(F.isnotnull("itself"))
+        .groupBy("serial")
+        .agg(places.alias("windows"), F.collect_set("item_id").alias("item_ids"))
+        .select("serial", _merged(F.col("windows")).alias("spans"), F.sort_array("item_ids").alias("item_ids"))
+    )
+
+
 def _merged(windows: Column) -> Column:
     """Merge touching windows. With starts and ends each ascending, a span ends where the next start lies beyond."""
     ends, starts = F.array_prepend(F.sort_array(windows.end), F.lit(None)), F.sort_array(windows.start)

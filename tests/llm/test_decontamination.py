@@ -62,6 +62,12 @@ def test_nine_shared_words_are_not_enough_and_ten_are(corpus, frame):
     assert sorted(found.select("doc_id", "spans").collect()) == [(1, []), (2, []), (3, [(1, 11)])]
 
 
+def test_a_much_repeated_passage_that_many_items_share(corpus, frame):
+    preamble = prose(20, 1)
+    items = [(n, f"{preamble} question{n}") for n in range(2000)]
+    assert_exact(corpus((1, f"{preamble} and " * 1000), (2, items[7][1]), (3, "question7")), frame(ITEMS, *items))
+
+
 def test_odd_rows_and_items(corpus, frame):
     items = [(1, None), (2, "?!"), (3, "one"), (3, "one"), (None, "no id"), (10, "repeated row"), (9, "a repeated")]
     assert_exact(corpus(*ODD_ROWS), frame(ITEMS, *items, (4, prose(60_000, 1)[-300:])))
