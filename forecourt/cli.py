@@ -13,18 +13,20 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.analytics.ageing import quarantine_ageing
 from forecourt.frames import Tables
 from forecourt.models.catalog import DerivedTables
 from forecourt.plans import loads
 from forecourt.plans.backfill import backfill_sales
 from forecourt.plans.controls import reconcile_controls
+from forecourt.plans.deletions import propagate_deletions
 from forecourt.plans.inventory import inventory
 from forecourt.plans.publishing import ALL_TABLES, with_inputs
 from forecourt.plans.quarantine import load_with_quarantine
-from forecourt.plans.run import Run
+from forecourt.plans.run import Run, utc_now
 from forecourt.plans.snapshots import snapshot_customers
 from forecourt.plans.stages import StageFailed, all_checks
-from forecourt.plans.warehouse import CUSTOMER_HISTORY, HELD_SALES, STORED_TABLES, Warehouse
+from forecourt.plans.warehouse import CUSTOMER_HISTORY, HELD_SALES, RELEASED_SALES, STORED_TABLES, Warehouse
 from forecourt.quality.evaluation import CheckResult, QualityError, Status
 from forecourt.queries.index import QUERIES
 from forecourt.session import build_session
@@ -100,6 +102,17 @@ def _quarantine(args: Namespace, warehouse: Warehouse) -> None:
     _show(warehouse[HELD_SALES].groupBy("reasons").count().orderBy("count", ascending=False), args)
 
 
+def _ageing(args: Namespace, warehouse: Warehouse) -> None:
+    """Show how long sales have waited in quarantine for each reason, and with how much revenue."""
+    report = quarantine_ageing(warehouse[HELD_SALES], warehouse[RELEASED_SALES], utc_now().date())
+    _show(report.orderBy("status", "revenue", ascending=[True, False]), args)
+
+
+def _propagate_deletions(args: Namespace, warehouse: Warehouse) -> None:
+    """Take the rows that the last extract no longer had out of the silver and gold tables."""
+    log.info("Deleted %d rows in all", sum(propagate_deletions(warehouse, _run(args)).values()))
+
+
 def _check(args: Namespace, warehouse: Warehouse) -> None:
     """Run the checks of stored tables."""
     _conclude(loads.check(warehouse, _run(args), args.tables or ALL_TABLES))
@@ -223,6 +236,8 @@ def _parser() -> ArgumentParser:
     command("rebuild", _rebuild, *loading, _table_selection)
     command("reconcile", _reconcile, *loading)
     command("quarantine", _quarantine, *loading)
+    command("ageing", _ageing, _target_options)
+    command("propagate-deletions", _propagate_deletions, _target_options, _run_options)
     command("check", _check, _target_options, _run_options, _table_selection)
     command("backfill", _backfill, *loading)
 

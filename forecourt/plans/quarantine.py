@@ -19,22 +19,25 @@ from forecourt.settings import Settings
 from forecourt.sources.schemas import SALES, VEHICLES
 from forecourt.storage.scratch import staged
 
-_HOLD_SCHEMA = "sale_id bigint, held_by string, first_reasons string"
+_HOLD_SCHEMA = "sale_id bigint, held_by string, first_reasons string, held_since date"
 
 
 def load_with_quarantine(silver: Tables, warehouse: Warehouse, run: Run) -> None:
     """Put each of the ``silver`` sales into either the accepted or the held sales, and record the releases.
 
-    A held sale has its current ``reasons``, the run that it is ``held_by`` and the ``first_reasons`` which that run
-    found. Releases are written first and the held sales last, so a load that dies can simply be repeated.
+    A held sale has its current ``reasons``, the run that it is ``held_by``, the ``first_reasons`` which that run
+    found, and as ``held_since`` the day on which that run started. Releases are written first and the held sales
+    last, so a load that dies can simply be repeated.
     """
     accepted, held, released = map(warehouse.table, (ACCEPTED_SALES, HELD_SALES, RELEASED_SALES))
     no_holds = from_records(warehouse.spark, [], _HOLD_SCHEMA)
     holds = held.read().select(*no_holds.columns) if held.exists() else no_holds
     with RunRecord(warehouse, run), staged(_judged(silver, warehouse.settings, run)) as sales:
         sound, unsound = sales.where(F.isnull("reasons")).drop("reasons"), sales.where(F.isnotnull("reasons"))
-        since = {"held_by": F.nvl("held_by", F.lit(run.run_id)), "first_reasons": F.nvl("first_reasons", "reasons")}
-        released.upsert(run.stamp(sound.join(holds, SALES.key)), [SALES.key, "held_by"])
+        day = F.lit(run.started_at.date())
+        new_hold = {"held_by": F.lit(run.run_id), "first_reasons": F.col("reasons"), "held_since": day}
+        since = {name: F.nvl(name, value) for name, value in new_hold.items()}
+        released.upsert(run.stamp(sound.join(holds, SALES.key).withColumn("released_on", day)), [SALES.key, "held_by"])
         accepted.replace(sound)
         held.replace(unsound.join(holds, SALES.key, "left").withColumns(since))
 

@@ -26,6 +26,7 @@ log = logging.getLogger(__name__)
 BAND_HISTORY = "snapshot_price_bands"
 CUSTOMER_HISTORY = "snapshot_customers"
 ACCEPTED_SALES, HELD_SALES, RELEASED_SALES = "accepted_sales", "held_sales", "released_sales"
+DELETED_IDS = "deleted_ids"
 
 # The note in which a table says which versions of its inputs it was computed from.
 INPUT_VERSIONS = "input_versions"
@@ -39,12 +40,14 @@ LAYERS = {
     "gold": names_of(GOLD),
     "audit": names_of(AUDITS),
     "quarantine": (ACCEPTED_SALES, HELD_SALES, RELEASED_SALES),
+    "deletions": (DELETED_IDS,),
     "records": ("run_log", "check_results"),
 }
 LAYER_OF = {name: layer for layer, names in LAYERS.items() for name in names}
 STORED_TABLES = tuple(name for name, layer in LAYER_OF.items() if layer not in ("audit", "records"))
 
-_LAYERS_WITH_VIEWS = ("control", "silver", "gold", "quarantine")
+_LAYERS_WITH_VIEWS = ("control", "silver", "gold", "quarantine", "deletions")
+_PARTITION_COLUMNS = {"snapshot": "valid_to", "quarantine": "month", "deletions": "table_name"}
 _NOT_STORED = names_of([*AUDITS, REVENUE_GAPS])
 
 
@@ -164,4 +167,4 @@ def _layout(name: str, layer: str) -> dict:
     model = MODELS.get(name)
     if model and model.key:
         return {"partition_by": model.partition_by, "sort_by": [model.key], "change_time": "modified_at"}
-    return {"partition_by": model.partition_by if model else {"snapshot": "valid_to", "quarantine": "month"}.get(layer)}
+    return {"partition_by": model.partition_by if model else _PARTITION_COLUMNS.get(layer)}

@@ -6,12 +6,12 @@ loads that state first and the whole extract after it, exactly as two scheduled
 
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.analytics import drift
+from forecourt.analytics import ageing, drift
 from forecourt.frames import Tables, union_all
 from forecourt.functions.money import TOTAL
 from forecourt.models import silver
@@ -166,6 +166,21 @@ def quarantine_bad_sales(
     )
 
 
+def quarantine_ageing(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    earlier: Sequence[datetime] = (EARLIER_LOAD, RECENT_LOAD),
+    today: date = BUSINESS_DAY,
+) -> DataFrame:
+    """How long sales have waited for each reason, and with how much revenue, after the earlier loads and today's."""
+    tables, warehouse = derive(spark, source_dir), Warehouse.temporary(spark)
+    extracts = [(moment, DerivedTables(SourceAsOf(tables, moment))) for moment in earlier]
+    for moment, extract in [*extracts, (datetime.combine(today, time()), tables)]:
+        load_with_quarantine(extract, warehouse, Run(today=today, started_at=moment.replace(tzinfo=UTC)))
+    return ageing.quarantine_ageing(warehouse[HELD_SALES], warehouse[RELEASED_SALES], today)
+
+
 def snapshot_customers(
     spark: SparkSession, source_dir: str, *, times: Sequence[datetime] = SNAPSHOT_TIMES
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from forecourt.queries.defaults import EARLIER_LOAD, RECENT_LOAD, SNAPSHOT_TIMES
+from forecourt.queries.defaults import BUSINESS_DAY, EARLIER_LOAD, RECENT_LOAD, SNAPSHOT_TIMES
 from forecourt.queries.layers_sql import BEGINNING, TABLES, as_of, newest_first, standalone
 from forecourt.queries.loads_sql import BUILD_WAREHOUSE
 from forecourt.queries.quality_sql import CHECK_RELATIONSHIPS, CHECK_SALE_ROWS, CHECKS_BRONZE, stacked
@@ -112,6 +112,30 @@ SELECT sale_id, if(b.reasons IS NULL, 'released', 'held') AS status, a.reasons A
     month, amount_paid
 FROM ({as_of(_REASONS, EARLIER_LOAD)}) a FULL JOIN ({_REASONS}) b USING (sale_id) JOIN silver_sales USING (sale_id)"""
 
+_JUDGED = f"sale_id, amount_paid, reasons FROM silver_sales LEFT JOIN ({_REASONS}) USING (sale_id)"
+
+_JUDGED_BY_DAY = stacked(
+    [
+        *(as_of(f"SELECT DATE '{at.date()}' AS day, {_JUDGED}", at) for at in (EARLIER_LOAD, RECENT_LOAD)),
+        f"SELECT DATE '{BUSINESS_DAY}', {_JUDGED}",
+    ]
+)
+
+QUARANTINE_AGEING = f"""
+WITH numbered AS (
+    SELECT *, count(*) FILTER (reasons IS NULL) OVER (PARTITION BY sale_id ORDER BY day DESC) AS hold
+    FROM ({_JUDGED_BY_DAY})
+), holds AS (
+    SELECT if(bool_or(reasons IS NULL), 'released', 'held') AS status, max(day) - min(day) AS days,
+        coalesce(last(reasons ORDER BY day), first(reasons ORDER BY day)) AS listed,
+        last(amount_paid ORDER BY day) AS amount
+    FROM numbered GROUP BY sale_id, hold
+)
+SELECT reason, status,
+    CASE WHEN days >= 90 THEN 90 WHEN days >= 30 THEN 30 WHEN days >= 7 THEN 7 ELSE 0 END AS min_days,
+    count(*) AS sales_count, sum(amount) AS revenue, avg(days) AS avg_days, max(days) AS max_days
+FROM (SELECT *, unnest(string_split(listed, ',')) AS reason FROM holds) GROUP BY ALL"""
+
 _NOT_REFRESHED = ("silver_states", "silver_cities", "silver_dealerships", "dim_vehicle")
 
 REFRESH_SALES_AND_DEPENDANTS = standalone(

@@ -23,6 +23,7 @@ class Settings:
         extra_sales_columns: Further columns of the raw sales that silver sales and the fact carry along.
         customer_controls: The tables whose number of rows should be that of the customers.
         sales_controls: The tables whose rows and ``amount_paid`` should add up to those of the sales.
+        max_deleted_share: The share of a table's rows beyond which deletions are taken for a broken extract.
     """
 
     lookback: timedelta = timedelta(minutes=5)
@@ -42,6 +43,7 @@ class Settings:
     extra_sales_columns: tuple[str, ...] = ()
     customer_controls: tuple[str, ...] = ("customer_totals", "dealership_customers")
     sales_controls: tuple[str, ...] = ("purchase_list",)
+    max_deleted_share: float = 0.1
 
     @classmethod
     def from_toml(cls, text: str) -> "Settings":

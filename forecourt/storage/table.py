@@ -181,6 +181,10 @@ class Table:
         staying = self.read_partitions(partitions).join(outgoing, outgoing.columns, "left_anti")
         self.replace_partitions(partitions, incoming.unionByName(staying), notes)
 
+    def delete(self, leaving: DataFrame, keys: Sequence[str]) -> None:
+        """Take out some stored rows, given by their ``keys`` and the partition column. Other partitions stay."""
+        self.merge(self.partitions_of(leaving), leaving.select(*keys), self.read().limit(0))
+
     def annotate(self, notes: Mapping) -> None:
         """Update the notes of an existing table and leave its rows as they are."""
         base = self.version()

@@ -6,15 +6,16 @@ from shutil import copytree
 
 import pytest
 
-from forecourt.models.catalog import MARTS, Audit, names_of
+from forecourt.models.catalog import MARTS, Audit, DerivedTables, names_of
 from forecourt.plans import loads
 from forecourt.plans.backfill import backfill_sales
-from forecourt.plans.ingest import IngestError
+from forecourt.plans.deletions import TooManyDeletions, propagate_deletions
+from forecourt.plans.ingest import IngestError, ingest
 from forecourt.plans.inventory import inventory
 from forecourt.plans.publishing import ALL_TABLES, publish, with_dependants
 from forecourt.plans.run import Run, without_stamps
 from forecourt.plans.stages import StageFailed
-from forecourt.plans.warehouse import LAYERS, Warehouse
+from forecourt.plans.warehouse import DELETED_IDS, LAYERS, Warehouse
 from forecourt.quality.evaluation import QualityError
 from forecourt.settings import Settings
 from forecourt.storage.table import SchemaChanged, Table
@@ -129,6 +130,34 @@ def test_marts_replace_only_changed_months_and_catch_up_after_a_failure(warehous
     assert refreshed("third") == [{2}, set(), set(), {2}, set(), {2}]
 
 
+def test_deletions_reach_every_layer_also_across_a_crash_unless_they_are_too_many(warehouse, frame, monkeypatch):
+    # February's only sale is deleted, and so is Ana, who sold in January.
+    sales, sellers = [sale(1, 90, FIRST_SALE, at=FIRST_SALE)] * 2, [version(2, "Bruno", 2), version(None, "Ana", 1)]
+    source = network(frame, vehicle_sales=sales, sellers=sellers)
+    ingest(source, warehouse, Run(), ["vehicle_sales", "sellers"])
+    before = versions(warehouse)
+    with pytest.raises(TooManyDeletions, match="lacks 1 of 2 ids"):
+        propagate_deletions(warehouse, Run())
+    assert versions(warehouse) == before and DELETED_IDS not in warehouse
+
+    warehouse = Warehouse.reopened(warehouse, Settings(max_deleted_share=0.5))
+    monkeypatch.setattr(warehouse.table("fact_sales"), "publish", None)
+    with pytest.raises(TypeError):
+        propagate_deletions(warehouse, Run("second"))
+    warehouse = Warehouse.reopened(warehouse)
+    propagate_deletions(warehouse, Run("second"))
+    assert rows_of(warehouse[DELETED_IDS], "table_name", "id") == [("sellers", 1), ("vehicle_sales", 2)]
+    assert warehouse.table("fact_sales").rewritten_since(before["fact_sales"]) == {"2025-02"}
+    after, rebuilt = versions(warehouse), DerivedTables(source).sharing("fact_sales")
+    changed = {name for name in after if after[name] != before[name]}
+    assert changed == {"silver_sales", "silver_sellers", "dim_seller", "fact_sales", *names_of(MARTS)}
+    for name in changed:
+        assert rows_of(without_stamps(warehouse[name])) == rows_of(rebuilt[name])
+
+    assert not any(propagate_deletions(warehouse, Run("third")).values())
+    assert versions(warehouse) == after
+
+
 def test_a_new_column_is_refused_until_the_table_is_rebuilt_with_its_dependants(spark, warehouse, frame):
     before = versions(warehouse)
     warehouse = Warehouse.reopened(warehouse, Settings(extra_sales_columns=("arrived_at",)))

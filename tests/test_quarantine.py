@@ -1,10 +1,11 @@
 """Sales are held with their reasons, and released when they or their parents are mended."""
 
-from datetime import datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
 
+from forecourt.analytics.ageing import quarantine_ageing
 from forecourt.models.catalog import DerivedTables
 from forecourt.plans.quarantine import load_with_quarantine
 from forecourt.plans.run import Run
@@ -48,3 +49,24 @@ def test_sales_are_held_released_and_held_later_also_across_a_crash(spark, frame
     before = [rows_of(warehouse[name]) for name in LAYERS["quarantine"]]
     load_with_quarantine(second, warehouse, Run("third", TODAY))
     assert [rows_of(warehouse[name]) for name in LAYERS["quarantine"]] == before
+
+
+def test_a_wait_runs_from_the_load_that_began_the_hold(spark, frame, tmp_path):
+    warehouse, sales = Warehouse(spark, str(tmp_path)), []
+    deliveries = {
+        1: [(1, 90, None), (2, 0, None), (3, 70, 1)],
+        8: [(1, 95, 1), (2, 80, None)],
+        31: [(1, 95, None), (3, None, None)],
+    }
+    for day, changes in deliveries.items():
+        sales += [sale(key, amount, seller=seller, at=MARCH.replace(day=day)) for key, amount, seller in changes]
+        run = Run(today=TODAY, started_at=MARCH.replace(day=day, tzinfo=UTC))
+        load_with_quarantine(DerivedTables(network(frame, vehicle_sales=sales)), warehouse, run)
+    held, released = warehouse[HELD_SALES], warehouse[RELEASED_SALES]
+    assert rows_of(quarantine_ageing(held, released, date(2025, 3, 31))) == [
+        ("amount_paid.not_null", "held", 0, 1, None, 0, 0),
+        ("seller_id.not_null", "held", 0, 2, 95, 0, 0),
+        ("seller_id.not_null", "held", 30, 1, 80, 30, 30),
+        ("seller_id.not_null", "released", 7, 1, 95, 7, 7),
+    ]
+    assert rows_of(quarantine_ageing(held.limit(0), released.limit(0), TODAY)) == []
