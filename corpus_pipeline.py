@@ -9,6 +9,7 @@ A stage stores its decisions before it applies them, so Spark knows their size a
 
 from argparse import ArgumentParser
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from forecourt.llm.secrets import find_secrets, masked
 from forecourt.llm.toxicity import score_toxicity
 from forecourt.operators.joins import lookup_join, orphans
 from forecourt.session import build_session
-from forecourt.storage.scratch import materialize
+from forecourt.storage.scratch import materialize, staged
+from forecourt.storage.table import Table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,10 +77,31 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's documents through all stages, and return the packed pieces."""
+    """Take the folder's documents through all stages, and return the packed pieces.
+
+    What a stage has kept is removed from scratch space as soon as the next stage is stored.
+    """
+    *filters, last = (stage for _, stage in STAGES)
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with ExitStack() as stored:
+        for stage in filters:
+            with stored.pop_all():
+                docs = stored.enter_context(staged(stage(spark, docs, sf_dir)))
+        return materialize(last(spark, docs, sf_dir))
+
+
+def run_resumably(spark: SparkSession, sf_dir: str, stages_dir: str) -> DataFrame:
+    """As `run`, but keep each stage as a table in ``stages_dir``, and skip those that an earlier call has finished.
+
+    A stage is run again if the source is another folder or the stage before it has been run again. Changes inside
+    the source folder go unnoticed, so give each edition of a corpus a ``stages_dir`` of its own.
+    """
+    docs, origin = read_table(spark, sf_dir, "documents"), {"source": sf_dir}
+    for name, stage in STAGES:
+        table = Table(spark, f"{stages_dir}/{name}")
+        if table.version().notes != origin:
+            table.replace(stage(spark, docs, sf_dir), origin)
+        docs, origin = table.read(), origin | {name: table.version().number}
     return docs
 
 
@@ -87,8 +110,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
     parser.add_argument("source", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--stages", help="a folder that keeps every stage, so that a job that has died can carry on")
     args = parser.parse_args(argv)
-    run(build_session(), args.source).write.parquet(args.output)
+    spark = build_session()
+    packed = run_resumably(spark, args.source, args.stages) if args.stages else run(spark, args.source)
+    packed.write.parquet(args.output)
 
 
 def _carried(docs: DataFrame) -> DataFrame:
