@@ -1,5 +1,8 @@
 """The pipeline, stage by stage, on cases planted in a clean corpus."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,6 +43,34 @@ def test_each_stage_works_on_what_the_one_before_it_kept(spark, corpus, folder,
     assert sorted(row[:5] for row in found.collect()) == sorted(row[:5] for row in expected.collect())
 
 
+def test_a_stage_is_removed_from_scratch_space_once_the_next_is_stored(spark, folder, monkeypatch):
+    inputs, present = [], []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(Path(urlparse(docs.inputFiles()[0]).path))
+        present.append([path.exists() for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abc"])
+    assert corpus_pipeline.run(spark, folder).count() == len(CLEAN | TOXIC | PLANTED)
+    assert present == [[True], [True, True], [True, False, True]]
+    assert [path.exists() for path in inputs] == [True, False, False]
+
+
+def test_a_job_that_has_died_carries_on_after_its_last_finished_stage(spark, folder, tmp_path, monkeypatch):
+    def attempt(**conditions):
+        stages = [(name, lambda spark, docs, _, keep=keep: docs.where(keep)) for name, keep in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.main([folder, f"{tmp_path}/packed", "--stages", f"{tmp_path}/stages"])
+
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    outage = "raise_error('executor lost') IS NULL"
+    with pytest.raises(Exception, match="executor lost"):
+        attempt(first="doc_id >= 500", second=outage)
+    attempt(first=outage, second="doc_id < 502")
+    assert sorted(row.doc_id for row in spark.read.parquet(f"{tmp_path}/packed").collect()) == [500, 501]
+
+
 @pytest.mark.parametrize("name", FILTERS)
 def test_a_stage_passes_odd_rows_with_all_their_columns(spark, corpus, folder, name):
     docs = corpus(*ODD_ROWS)
