@@ -44,6 +44,13 @@ def test_an_outage_during_the_checks_is_retried_twice_and_is_not_bad_data(spark,
     assert rows_of(ends, "errors", "failures") == [(1, 0)] * 3
 
 
+def test_the_quarantine_can_be_filled_and_aged(forecourt, rough_dir, capsys):
+    assert forecourt("quarantine", "--source", rough_dir) == 0
+    capsys.readouterr()
+    assert forecourt("ageing") == 0
+    assert "seller_id.not_null" in capsys.readouterr().out
+
+
 @pytest.mark.usefixtures("forecourt")
 def test_a_query_can_be_written_to_a_folder(spark, rough_dir, tmp_path):
     output = str(tmp_path / "regions")

@@ -6,6 +6,7 @@ from shutil import copytree
 
 import pytest
 
+from forecourt import cli
 from forecourt.models.catalog import MARTS, Audit, DerivedTables, names_of
 from forecourt.plans import loads
 from forecourt.plans.backfill import backfill_sales
@@ -158,6 +159,13 @@ def test_deletions_reach_every_layer_also_across_a_crash_unless_they_are_too_man
     assert versions(warehouse) == after
 
 
+def test_an_empty_extract_deletes_nothing_and_counts_as_bad_data(spark, warehouse, frame, monkeypatch):
+    ingest(network(frame, customers=[]), warehouse, Run(), ["customers"])
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    assert cli.main(["propagate-deletions", "--target", warehouse.location]) == cli.EXIT_BAD_DATA
+    assert warehouse["silver_customers"].count() == 2
+
+
 def test_a_new_column_is_refused_until_the_table_is_rebuilt_with_its_dependants(spark, warehouse, frame):
     before = versions(warehouse)
     warehouse = Warehouse.reopened(warehouse, Settings(extra_sales_columns=("arrived_at",)))
