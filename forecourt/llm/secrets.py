@@ -80,7 +80,8 @@ def find_secrets(docs: DataFrame, *, detectors: Sequence[Detector] = STANDALONE
         return F.struct(kinds[part.detector].alias("kind"), part.start.alias("start"), part.end.alias("end"))
 
     reported = parts.where(~F.col("weak")).unionByName(_with_partner(parts, reach))
-    findings = reported.groupBy(*_DOCUMENT).agg(F.transform(in_order, finding).alias("secrets"))
+    # Stored, so that Spark knows their size before it decides whether the texts must be shuffled to meet them.
+    findings = materialize(reported.groupBy(*_DOCUMENT).agg(F.transform(in_order, finding).alias("secrets")))
     return lookup_join(rows, findings, _DOCUMENT, match_nulls=True).select(
         "row.*", F.coalesce("secrets", F.array().cast(_FINDINGS)).alias("secrets")
     )
