@@ -1,72 +1,68 @@
 """Letting a family of near copies count as one document while a model is fitted.
 
 A text that was pasted a thousand times would otherwise pass for a thousand witnesses of each of its words. The
-families that are large enough to sway a fit are those that show more than once in its samples. So their MinHash
-keys are few, and any task can tell their members by the text alone, without a shuffle.
+families are the `near_duplicate_groups` of all documents. Each of their links is confirmed on full shingle sets, so
+texts that merely share a passage stay apart.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.minhash import MinHasher, Similarity
-from forecourt.llm.texts import blocks
+from forecourt.llm.minhash import Similarity
+from forecourt.llm.near_duplicates import near_duplicate_groups
+from forecourt.llm.sieve import might_be_in
+from forecourt.operators.joins import lookup_join
+from forecourt.storage.scratch import materialize
 
-# Of texts with three quarters of their shingles in common, all but about one pair in a thousand share a key.
-_KEYS, _COORDINATES_PER_KEY = 8, 2
-_HASHER = MinHasher(Similarity(coordinates=_KEYS * _COORDINATES_PER_KEY))
+# Short signatures take less scratch space. The threshold and the miss rate are the usual ones.
+_SIMILARITY = Similarity(coordinates=32)
 
 
 class Families(NamedTuple):
-    """The keys that several sampled documents share, and for each the id of the one that stands for them."""
+    """The row that stands for each family, and the keys of the rows that are copies or repeats.
 
-    keys: pa.Array
-    heads: pa.Array
-
-    def without_copies(self, block: pa.RecordBatch) -> pa.RecordBatch:
-        """Those of a block of documents that no other one stands for."""
-        return block.filter(self.are_originals(block["doc_id"], _keys_of(block["text"])))
-
-    def are_originals(self, ids: pa.Array, keys: pa.Array) -> np.ndarray:
-        """Whether each document heads all the families that its keys, which lie end to end, belong to."""
-        heads = self.heads.take(pc.index_in(keys, self.keys))
-        is_head = pc.equal(heads, ids.take(np.arange(len(keys)) // _KEYS)).fill_null(False)
-        return pc.or_(heads.is_null(), is_head).to_numpy(False).reshape(-1, _KEYS).all(axis=1)
-
-
-def find_families(*samples: DataFrame) -> tuple[Families, list[float]]:
-    """The families in some bounded samples of ids and texts, and the share of originals in each; 0 if it is empty.
-
-    A family's head is its smallest id in the first sample that has any of its members.
+    A head has a ``doc_id``, a ``key``, and the numbers of all ``rows`` and of ``confirmed`` ones in its family.
+    A document without copies is a family of one.
     """
-    keyed = [_keyed(sample) for sample in samples]
-    ids, keys = (pa.concat_arrays(column).to_numpy() for column in zip(*keyed, strict=True))
-    holders = np.repeat(ids, _KEYS)
-    keys, first, family = np.unique(keys, return_index=True, return_inverse=True)
-    shared = np.unique(family[holders != holders[first][family]])
-    families = Families(pa.array(keys[shared]), pa.array(holders[first][shared]))
-    return families, [float(families.are_originals(*own).sum()) / max(len(own[0]), 1) for own in keyed]
 
+    heads: DataFrame
+    surplus: DataFrame
 
-def _keyed(sample: DataFrame) -> tuple[pa.Array, pa.Array]:
-    """The ascending ids of a bounded sample, and their keys end to end."""
+    def without_copies(self, texts: DataFrame) -> DataFrame:
+        """The id and text of each head, once. Only texts that might be surplus are shuffled."""
+        rows, doubtful = keyed(texts), might_be_in(self.surplus, "key")
+        cleared = rows.where(doubtful).join(self.heads.select("key"), "key", "left_semi").dropDuplicates(["key"])
+        return rows.where(~doubtful).unionByName(materialize(cleared)).drop("key")
 
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches):
-            bounds = np.arange(block.num_rows + 1, dtype=np.int32) * _KEYS
-            keys = pa.ListArray.from_arrays(bounds, _keys_of(block["text"]))
-            yield pa.record_batch({"doc_id": block["doc_id"], "keys": keys})
+    def shares_of_originals(self) -> tuple[float, float]:
+        """The share that is left of the confirmed rows and of all rows when each family counts once; 0 of none."""
+        shares = (F.try_divide(F.count_if(F.col(name) > 0), F.sum(name)) for name in ("confirmed", "rows"))
+        return tuple(share or 0.0 for share in self.heads.agg(*shares).first())
 
-    described = sample.mapInArrow(describe, "doc_id long, keys array<long>")
-    rows = described.groupBy("doc_id").agg(F.max("keys").alias("keys")).toArrow().sort_by("doc_id")
-    return rows["doc_id"].combine_chunks(), rows["keys"].combine_chunks().flatten()
 
+def find_families(texts: DataFrame, confirmed: DataFrame) -> Families:
+    """The families among all ids and texts. Rows that share an id, or have none, are judged one by one.
 
-def _keys_of(texts: pa.Array) -> pa.Array:
-    signatures = np.array([_HASHER.signature(shingles) for shingles in _HASHER.shingle_sets(texts)])
-    return pa.array(signatures.reshape(-1, _COORDINATES_PER_KEY).sum(axis=1))
+    A family's head is its smallest ``confirmed`` id, or else its smallest id.
+    """
+    rows = keyed(texts)
+    groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "text"), _SIMILARITY, sieve=True)
+    linked = groups.where("NOT kept").select(F.col("doc_id").alias("key"), "component_id").distinct()
+    marks = confirmed.select(F.col("doc_id").cast("long").alias("doc_id"), F.lit(True).alias("mark")).distinct()
+    counted = rows.groupBy("doc_id", "key").count()
+    members = materialize(lookup_join(lookup_join(counted, linked, "key"), marks, "doc_id"))
+    families = members.groupBy(F.coalesce("component_id", "key")).agg(
+        F.min(F.struct(F.isnull("mark"), F.isnull("doc_id"), "doc_id", "key")).alias("head"),
+        F.sum("count").alias("rows"),
+        F.sum(F.when(F.col("mark"), F.col("count")).otherwise(0)).alias("confirmed"),
+    )
+    heads = materialize(families.select("head.doc_id", "head.key", "rows", "confirmed"))
+    copies = members.select("key").join(heads.select("key"), "key", "left_anti")
+    return Families(heads, materialize(copies.union(members.where("count > 1").select("key"))))
+
+
+def keyed(texts: DataFrame) -> DataFrame:
+    """Add a 64-bit ``key`` that stands for a row's id and text together."""
+    return texts.withColumn("key", F.xxhash64("doc_id", "text"))

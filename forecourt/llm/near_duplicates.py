@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from forecourt.frames import union_all
 from forecourt.llm.minhash import MinHasher, Similarity
+from forecourt.llm.sieve import might_be_in
 from forecourt.llm.texts import blocks, ids_and_texts, mix
 from forecourt.operators.components import connected_components
 from forecourt.operators.joins import lookup_join
@@ -38,13 +39,14 @@ _SHINGLES_PER_PLACE = 1024
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), *, block_size: int = 256
+    docs: DataFrame, similarity: Similarity = Similarity(), *, block_size: int = 256, sieve: bool = False
 ) -> DataFrame:
     """Return each document's ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
     Words are split at ASCII white space, with A to Z lower-cased. The component is the smallest id that can be
     reached through links, and the document with that id is the one kept. ``block_size`` is about the number of
-    short documents that are compared at once; it does not affect the result.
+    short documents that are compared at once; it does not affect the result. Nor does ``sieve``, which broadcasts a
+    bitmap of the candidates so that few other texts are shuffled.
 
     A text that is null or has no words has no shingles and is linked with nothing. Every row is answered. Rows that
     share an id are one node with the links of all of them. A row without an id has a null component and is kept.
@@ -61,6 +63,8 @@ def near_duplicate_groups(
 
     prefixes = materialize(_prefixes(originals, linkable, hasher.min_collisions))
     members = materialize(_neighbourhoods(prefixes))
+    if sieve:
+        texts = texts.where(might_be_in(members, "doc_id"))
     near_hub = materialize(_link_within_blocks(members, texts, hasher, block_size))
     unsettled = materialize(_without_loners(near_hub.where("blocks > 1"), hasher))
     found = [copies, near_hub, _link_strays(unsettled, hasher, block_size)]

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.llm.families import Families, find_families
+from forecourt.llm.families import find_families, keyed
 from forecourt.llm.learning import fit_positive_unlabelled, sigmoid
 from forecourt.llm.sampling import bounded_sample
 from forecourt.llm.texts import (
@@ -66,14 +66,14 @@ def train_toxicity(
     if not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1")
     texts = ids_and_texts(docs)
-    ids = texts.select("doc_id").dropna().distinct()
-    examples = materialize(_sampled(texts, ids.join(confirmed.select("doc_id"), "doc_id", "left_semi"), max_confirmed))
-    unlabelled = _sampled(texts, ids, max_unlabelled, seed=1)
-    families, (toxic_originals, all_originals) = find_families(examples, unlabelled)
+    families = find_families(texts, confirmed)
+    toxic_originals, all_originals = families.shares_of_originals()
     if toxic_originals and all_originals:
         prior = min(prior * toxic_originals / all_originals, _HIGHEST_PRIOR)
-    cues = _choose_cues(examples, texts, families, prior, max_cues)
-    features = (_features(sample, families, cues) for sample in (examples, unlabelled))
+    examples = materialize(_sampled(texts, families.heads.where("confirmed > 0"), max_confirmed))
+    unlabelled = _sampled(texts, families.heads.dropna(), max_unlabelled, seed=1)
+    cues = _choose_cues(examples, families.without_copies(texts), prior, max_cues)
+    features = (_features(sample, cues) for sample in (examples, unlabelled))
     return ToxicityModel(cues, fit_positive_unlabelled(*features, prior))
 
 
@@ -95,15 +95,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", score(whole_text()))
 
 
-def _sampled(texts: DataFrame, ids: DataFrame, most: int, seed: int = 0) -> DataFrame:
-    """The texts of at most ``most`` of the ids. Their number bounds the broadcast, and no text is shuffled."""
-    return texts.join(F.broadcast(bounded_sample(ids, most, seed)), "doc_id", "left_semi")
+def _sampled(texts: DataFrame, heads: DataFrame, most: int, seed: int = 0) -> DataFrame:
+    """The texts of at most ``most`` of the heads, each once. Their number bounds the broadcast and the shuffle."""
+    keys = F.broadcast(bounded_sample(heads, most, seed).select("key"))
+    return keyed(texts).join(keys, "key", "left_semi").dropDuplicates(["key"]).drop("key")
 
 
-def _choose_cues(examples: DataFrame, texts: DataFrame, families: Families, prior: float, most: int) -> np.ndarray:
+def _choose_cues(examples: DataFrame, texts: DataFrame, prior: float, most: int) -> np.ndarray:
     """The words with the strongest evidence that the documents which hold them are mostly toxic."""
-    confirmed = _document_counts(examples, families, "confirmed")
-    everywhere = _document_counts(texts, families, "everywhere")
+    confirmed = _document_counts(examples, "confirmed")
+    everywhere = _document_counts(texts, "everywhere")
     counts = confirmed.unionByName(everywhere, allowMissingColumns=True).groupBy("word")
     words = materialize(counts.agg(*(F.sum(name).alias(name) for name in ("confirmed", "everywhere"))))
     usual = words.agg(F.try_divide(F.sum("confirmed"), F.sum("everywhere"))).first()[0]
@@ -117,13 +118,13 @@ def _choose_cues(examples: DataFrame, texts: DataFrame, families: Families, prio
     return np.array([row.word for row in chosen.orderBy(evidence.desc(), "word").take(most)], np.int64)
 
 
-def _document_counts(texts: DataFrame, families: Families, into: str) -> DataFrame:
-    """Partial counts of the original documents that hold each ``word``, which is a hash."""
+def _document_counts(texts: DataFrame, into: str) -> DataFrame:
+    """Partial counts of the documents that hold each ``word``, which is a hash."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, 1 << 24):
             held = []
-            for block in map(families.without_copies, blocks([batch])):
+            for block in blocks([batch]):
                 hashes, bounds = _words(block["text"])
                 held += map(distinct, np.split(hashes, bounds[1:-1]))
             yield pa.record_batch(list(np.unique(np.concatenate(held), return_counts=True)), ["word", into])
@@ -131,11 +132,11 @@ def _document_counts(texts: DataFrame, families: Families, into: str) -> DataFra
     return texts.mapInArrow(count, f"word long, {into} long")
 
 
-def _features(sample: DataFrame, families: Families, cues: np.ndarray) -> np.ndarray:
-    """One line of cue strengths for each original of a bounded sample, in the order of the ids."""
+def _features(sample: DataFrame, cues: np.ndarray) -> np.ndarray:
+    """One line of cue strengths for each document of a bounded sample, in the order of the ids."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in map(families.without_copies, blocks(batches)):
+        for block in blocks(batches):
             text, cue, strength = _cues_in(block["text"], cues)
             bounds = np.searchsorted(text, np.arange(block.num_rows + 1)).astype(np.int32)
             held, strengths = (pa.ListArray.from_arrays(bounds, values) for values in (cue, strength))

@@ -1,7 +1,6 @@
 """The toxicity and quality classifiers, judged on labels that they have not seen."""
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,14 +72,22 @@ def test_much_pasted_toxic_texts_neither_hide_other_insults_nor_condemn_their_ha
     assert {row.doc_id for row in score_toxicity(docs, model).where("score >= 0.5").collect()} == toxic
 
 
-def test_a_family_is_headed_from_the_first_sample_and_known_beyond_the_samples(frame):
+def test_a_family_is_headed_by_a_confirmed_id_and_known_throughout_the_corpus(frame):
     pasted, single = prose(200, 1), prose(200, 2)
-    first = frame(COLUMNS, (8, pasted), (9, with_edits(pasted, 1, 9)), (3, single), (3, single))
-    second = frame(COLUMNS, (1, with_edits(pasted, 2, 1)), (3, single))
-    families, originals = find_families(first, second, frame(COLUMNS))
-    assert originals == [2 / 3, 1 / 2, 0]
-    unseen = pa.record_batch({"doc_id": [8, 20, None, 21, 22], "text": [pasted, pasted, pasted, prose(200, 3), ""]})
-    assert families.without_copies(unseen)["doc_id"].to_pylist() == [8, 21, 22]
+    rows = [(8, pasted), (9, with_edits(pasted, 1, 9)), (3, single), (3, single), (1, with_edits(pasted, 2, 1))]
+    texts = frame(COLUMNS, *rows, (20, pasted), (None, pasted), (21, prose(200, 3)), (22, ""))
+    families = find_families(texts, frame("doc_id long", (8,), (9,), (3,)))
+    assert families.shares_of_originals() == (2 / 4, 4 / 9)
+    assert sorted(row.doc_id for row in families.without_copies(texts).collect()) == [3, 8, 21, 22]
+
+
+def test_toxic_texts_that_only_share_a_footer_each_teach_their_insults(corpus, frame):
+    # The words that begin with "zork" are made-up insults. Texts with the footer have a similarity of about 0.55.
+    footer, toxic = prose(100, 9000, 300), set(range(120))
+    rows = [(n, prose(35, n, 300) + f" zork{n % 30}" * 3 * (n in toxic)) for n in range(1500)]
+    docs = corpus(*((n, text + f" {footer}" * (n < 600)) for n, text in rows))
+    model = train_toxicity(docs, frame("doc_id long", *((n,) for n in toxic)), len(toxic) / len(rows))
+    assert {row.doc_id for row in score_toxicity(docs, model).where("score >= 0.5").collect()} == toxic
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, ()], ids=["odd", "empty"])
