@@ -1,8 +1,19 @@
-"""Fitting small linear classifiers on bounded samples. A model is its weights, followed by the intercept."""
+"""Fitting linear classifiers. A model is its weights, followed by the intercept."""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
 
+class Rows(NamedTuple):
+    """Rows of features, wherever they lie. For a model and a label, ``totals`` sums their loss and then its slope."""
+
+    size: int
+    width: int
+    totals: Callable[[np.ndarray, int], np.ndarray]
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     """The probabilities that log odds stand for."""
     return 0.5 + 0.5 * np.tanh(margins / 2)
@@ -41,7 +52,7 @@ def fit_calibration(margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def fit_positive_unlabelled(
-    positive: np.ndarray, unlabelled: np.ndarray, prior: float, ridge: float = 0.01, steps: int = 300
+    positive: Rows | np.ndarray, unlabelled: Rows | np.ndarray, prior: float, ridge: float = 0.01, steps: int = 300
 ) -> np.ndarray:
     """Minimize the non-negative positive-unlabelled risk of the logistic loss, with no weight below 0.
 
@@ -50,23 +61,32 @@ def fit_positive_unlabelled(
     drives this estimate below zero; a step is then taken to raise it again. See Kiryo, Niu, du Plessis and Sugiyama,
     "Positive-unlabeled learning with non-negative risk estimator" (2017). The steps are Adam's.
     """
-    model = np.append(np.zeros(positive.shape[1]), np.log(prior / (1 - prior))).astype(np.float32)
-    if not len(positive) or not len(unlabelled):
+    positive, unlabelled = (rows if isinstance(rows, Rows) else _dense_rows(rows) for rows in (positive, unlabelled))
+    model = np.append(np.zeros(positive.width), np.log(prior / (1 - prior)))
+    if not positive.size or not unlabelled.size:
         return model
 
-    def risk(rows: np.ndarray, label: int) -> tuple[float, np.ndarray]:
-        margins = log_odds(model, rows)
-        errors = sigmoid(margins) - label
-        return np.mean(np.logaddexp(0, margins) - label * margins), np.append(errors @ rows, errors.sum()) / len(rows)
+    def risk(rows: Rows, label: int) -> tuple[float, np.ndarray]:
+        means = rows.totals(model, label) / rows.size
+        return means[0], means[1:]
 
     mean, variance = np.zeros_like(model), np.zeros_like(model)
     for step in range(1, steps + 1):
         (mixed, mixed_slope), (hidden, hidden_slope) = risk(unlabelled, 0), risk(positive, 0)
         negative_slope = mixed_slope - prior * hidden_slope
         slope = prior * risk(positive, 1)[1] + negative_slope if mixed >= prior * hidden else -negative_slope
-        slope[:-1] += ridge / len(positive) * model[:-1]
+        slope[:-1] += ridge / positive.size * model[:-1]
         mean, variance = 0.9 * mean + 0.1 * slope, 0.99 * variance + 0.01 * slope**2
         direction = mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.99**step)) + 1e-8)
         model -= 0.1 * (1 - step / steps) * direction
         model[:-1] = np.maximum(model[:-1], 0)
     return model
+
+
+def _dense_rows(features: np.ndarray) -> Rows:
+    def totals(model: np.ndarray, label: int) -> np.ndarray:
+        margins = log_odds(model, features)
+        errors = sigmoid(margins) - label
+        return np.concatenate([[np.sum(np.logaddexp(0, margins) - label * margins)], errors @ features, [errors.sum()]])
+
+    return Rows(*features.shape, totals)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.families import find_families, keyed
 from forecourt.llm.learning import fit_positive_unlabelled, sigmoid
+from forecourt.llm.risks import sparse_rows
 from forecourt.llm.sampling import bounded_sample
 from forecourt.llm.texts import (
     LETTERS_AND_DIGITS,
@@ -51,16 +52,15 @@ def train_toxicity(
     prior: float,
     *,
     max_confirmed: int = 10_000,
-    max_unlabelled: int = 40_000,
     max_cues: int = 512,
 ) -> ToxicityModel:
     """Fit a classifier to the ``confirmed`` toxic ids, given the ``prior`` share of toxic documents in ``docs``.
 
     Words are counted over all documents to choose at most ``max_cues`` cues. Their weights are then fitted on
-    repeatable samples of at most ``max_confirmed`` examples and ``max_unlabelled`` documents. In both steps a
-    family of near copies counts once, so that the harmless words of a much-pasted insult do not become cues.
+    all documents and a repeatable sample of at most ``max_confirmed`` examples. In both steps a family of near
+    copies counts once, so that the harmless words of a much-pasted insult do not become cues.
 
-    Null, repeated and unknown confirmed ids are ignored, and of rows that share an id one is sampled. Without
+    Null, repeated and unknown confirmed ids are ignored, and different texts that share an id each count. Without
     examples or documents there are no cues, and every text scores the prior.
     """
     if not 0 < prior < 1:
@@ -71,10 +71,13 @@ def train_toxicity(
     if toxic_originals and all_originals:
         prior = min(prior * toxic_originals / all_originals, _HIGHEST_PRIOR)
     examples = materialize(_sampled(texts, families.heads.where("confirmed > 0"), max_confirmed))
-    unlabelled = _sampled(texts, families.heads.dropna(), max_unlabelled, seed=1)
-    cues = _choose_cues(examples, families.without_copies(texts), prior, max_cues)
-    features = (_features(sample, cues) for sample in (examples, unlabelled))
-    return ToxicityModel(cues, fit_positive_unlabelled(*features, prior))
+    originals = families.without_copies(texts)
+    cues = _choose_cues(examples, originals, prior, max_cues)
+    with (
+        sparse_rows(_features(examples, cues), len(cues)) as positive,
+        sparse_rows(_features(originals, cues), len(cues)) as unlabelled,
+    ):
+        return ToxicityModel(cues, fit_positive_unlabelled(positive, unlabelled, prior))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -95,9 +98,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("score", score(whole_text()))
 
 
-def _sampled(texts: DataFrame, heads: DataFrame, most: int, seed: int = 0) -> DataFrame:
+def _sampled(texts: DataFrame, heads: DataFrame, most: int) -> DataFrame:
     """The texts of at most ``most`` of the heads, each once. Their number bounds the broadcast and the shuffle."""
-    keys = F.broadcast(bounded_sample(heads, most, seed).select("key"))
+    keys = F.broadcast(bounded_sample(heads, most).select("key"))
     return keyed(texts).join(keys, "key", "left_semi").dropDuplicates(["key"]).drop("key")
 
 
@@ -132,24 +135,17 @@ def _document_counts(texts: DataFrame, into: str) -> DataFrame:
     return texts.mapInArrow(count, f"word long, {into} long")
 
 
-def _features(sample: DataFrame, cues: np.ndarray) -> np.ndarray:
-    """One line of cue strengths for each document of a bounded sample, in the order of the ids."""
+def _features(texts: DataFrame, cues: np.ndarray) -> DataFrame:
+    """For each text, the numbers of its cues as ``columns`` and their strengths as ``values``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             text, cue, strength = _cues_in(block["text"], cues)
             bounds = np.searchsorted(text, np.arange(block.num_rows + 1)).astype(np.int32)
             held, strengths = (pa.ListArray.from_arrays(bounds, values) for values in (cue, strength))
-            yield pa.record_batch({"doc_id": block["doc_id"], "cues": held, "strengths": strengths})
-
-    described = sample.mapInArrow(describe, "doc_id long, cues array<long>, strengths array<double>")
-    one_each = described.groupBy("doc_id").agg(F.max(F.struct("cues", "strengths")).alias("row"))
-    rows = one_each.select("doc_id", "row.*").toArrow().sort_by("doc_id")
-    features = np.zeros((len(rows), len(cues)), np.float32)
-    held = rows["cues"].combine_chunks()
-    lines = held.value_parent_indices().to_numpy()
-    features[lines, held.flatten().to_numpy()] = rows["strengths"].combine_chunks().flatten().to_numpy()
-    return features
+            yield pa.record_batch({"columns": held, "values": strengths})
+
+    return texts.mapInArrow(describe, "columns array<long>, values array<double>")
 
 
 def _cues_in(texts: pa.Array, cues: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

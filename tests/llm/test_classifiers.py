@@ -8,6 +8,7 @@ from forecourt.llm.families import find_families
 from forecourt.llm.learning import fit_logistic, fit_positive_unlabelled, log_odds
 from forecourt.llm.quality import co_train, describe, score_quality
 from forecourt.llm.queries import quality_scores, read_table, toxicity_scores
+from forecourt.llm.risks import sparse_rows
 from forecourt.llm.sampling import held_out, known_labels
 from forecourt.llm.toxicity import score_toxicity, train_toxicity
 from forecourt.storage.scratch import materialize
@@ -53,7 +54,7 @@ def test_unconfirmed_toxic_texts_are_found_among_odd_rows(corpus, frame):
     rows = [(n, prose(80, n, 300) + " Zork, grue!" * (n % 5 == 0)) for n in range(100, 900)]
     confirmed = frame("doc_id long", *((n,) for n in range(100, 900, 20)), (100,), (None,), (-5,))
     docs = corpus(*rows, *ODD_ROWS)
-    model = train_toxicity(docs, confirmed, 0.2, max_unlabelled=700)
+    model = train_toxicity(docs, confirmed, 0.2)
     scored = score_toxicity(docs, model).collect()
     assert len(scored) == len(rows) + len(ODD_ROWS) and all(0 <= row.score <= 1 for row in scored)
     assert {row.doc_id for row in scored if row.score >= 0.5} == set(range(100, 900, 5))
@@ -90,6 +91,29 @@ def test_toxic_texts_that_only_share_a_footer_each_teach_their_insults(corpus, f
     assert {row.doc_id for row in score_toxicity(docs, model).where("score >= 0.5").collect()} == toxic
 
 
+def test_the_fit_on_a_large_corpus_does_not_depend_on_which_ids_its_texts_have(spark):
+    # "Zork" is a made-up insult. Of the 50,000 different texts, 10,000 are there twice.
+    n = F.col("id") % 50_000
+    text = F.concat(F.format_string("a b c w%d", n), F.when(n % 10 == 0, " zork").otherwise(""))
+    models = []
+    for first_id in (0, 1_000_000):
+        docs = spark.range(60_000).withColumns({"doc_id": F.col("id") + first_id, "text": text})
+        models.append(train_toxicity(docs, docs.where("id % 70 = 0"), 0.1))
+    assert len(models[0].cues) == 1
+    assert models[0].weights == pytest.approx(models[1].weights)
+
+
+@pytest.mark.parametrize("values_at_once", [200, 10_000], ids=["several parts", "one part"])
+def test_sparse_rows_are_fitted_like_dense_ones_however_they_are_split(frame, values_at_once):
+    draw = np.random.default_rng(0)
+    dense = draw.integers(1, 4, (500, 4)) * (draw.random((500, 4)) < 0.3) / 2
+    rows = [(np.flatnonzero(row).tolist(), row[row > 0].tolist()) for row in dense]
+    positive = dense[dense[:, 0] > 0][:50]
+    with sparse_rows(frame("columns array<long>, values array<double>", *rows), 4, values_at_once) as unlabelled:
+        model = fit_positive_unlabelled(positive, unlabelled, 0.3, steps=10)
+    assert model == pytest.approx(fit_positive_unlabelled(positive, dense, 0.3, steps=10))
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, ()], ids=["odd", "empty"])
 def test_without_examples_every_text_scores_the_prior(corpus, frame, rows):
     model = train_toxicity(corpus(*rows), frame("doc_id long"), 0.2)
