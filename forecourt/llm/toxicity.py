@@ -47,16 +47,11 @@ class ToxicityModel(NamedTuple):
 
 
 def train_toxicity(
-    docs: DataFrame,
-    confirmed: DataFrame,
-    prior: float,
-    *,
-    max_confirmed: int = 10_000,
-    max_cues: int = 512,
+    docs: DataFrame, confirmed: DataFrame, prior: float, *, max_confirmed: int = 10_000
 ) -> ToxicityModel:
     """Fit a classifier to the ``confirmed`` toxic ids, given the ``prior`` share of toxic documents in ``docs``.
 
-    Words are counted over all documents to choose at most ``max_cues`` cues. Their weights are then fitted on
+    Words are counted over all documents, and each one with enough evidence is a cue. The weights are then fitted on
     all documents and a repeatable sample of at most ``max_confirmed`` examples. In both steps a family of near
     copies counts once, so that the harmless words of a much-pasted insult do not become cues.
 
@@ -72,7 +67,7 @@ def train_toxicity(
         prior = min(prior * toxic_originals / all_originals, _HIGHEST_PRIOR)
     examples = materialize(_sampled(texts, families.heads.where("confirmed > 0"), max_confirmed))
     originals = families.without_copies(texts)
-    cues = _choose_cues(examples, originals, prior, max_cues)
+    cues = _choose_cues(examples, originals, prior)
     with (
         sparse_rows(_features(examples, cues), len(cues)) as positive,
         sparse_rows(_features(originals, cues), len(cues)) as unlabelled,
@@ -104,8 +99,8 @@ def _sampled(texts: DataFrame, heads: DataFrame, most: int) -> DataFrame:
     return keyed(texts).join(keys, "key", "left_semi").dropDuplicates(["key"]).drop("key")
 
 
-def _choose_cues(examples: DataFrame, texts: DataFrame, prior: float, most: int) -> np.ndarray:
-    """The words with the strongest evidence that the documents which hold them are mostly toxic."""
+def _choose_cues(examples: DataFrame, texts: DataFrame, prior: float) -> np.ndarray:
+    """All words of the examples with enough evidence that the documents which hold them are mostly toxic."""
     confirmed = _document_counts(examples, "confirmed")
     everywhere = _document_counts(texts, "everywhere")
     counts = confirmed.unionByName(everywhere, allowMissingColumns=True).groupBy("word")
@@ -118,7 +113,7 @@ def _choose_cues(examples: DataFrame, texts: DataFrame, prior: float, most: int)
     evidence = hits * F.log(share / usual) + F.coalesce(misses * F.log((1 - share) / (1 - usual)), F.lit(0))
     # A word of toxic texts alone is 1 / prior times as common in the examples as usual. Halfway there is enough.
     chosen = words.where((hits > 1) & (share > usual / prior**0.5) & (evidence > _LEAST_EVIDENCE))
-    return np.array([row.word for row in chosen.orderBy(evidence.desc(), "word").take(most)], np.int64)
+    return np.sort(chosen.select("word").toArrow()["word"].to_numpy())
 
 
 def _document_counts(texts: DataFrame, into: str) -> DataFrame:

@@ -91,6 +91,16 @@ def test_toxic_texts_that_only_share_a_footer_each_teach_their_insults(corpus, f
     assert {row.doc_id for row in score_toxicity(docs, model).where("score >= 0.5").collect()} == toxic
 
 
+def test_every_insult_is_a_cue_however_many_there_are(corpus, frame):
+    # The 800 words that begin with "zork" are made-up insults. Each toxic text has four of them.
+    toxic = set(range(800))
+    insults = {n: "".join(f" zork{n % 200}x{form}" for form in range(4)) for n in toxic}
+    docs = corpus(*((n, prose(30, n, 300) + insults.get(n, "")) for n in range(8000)))
+    model = train_toxicity(docs, frame("doc_id long", *((n,) for n in toxic)), 0.1)
+    assert {row.doc_id for row in score_toxicity(docs, model).where("score >= 0.5").collect()} == toxic
+    assert len(model.cues) == 800
+
+
 def test_the_fit_on_a_large_corpus_does_not_depend_on_which_ids_its_texts_have(spark):
     # "Zork" is a made-up insult. Of the 50,000 different texts, 10,000 are there twice.
     n = F.col("id") % 50_000
