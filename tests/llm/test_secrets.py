@@ -13,11 +13,11 @@ from tests.llm.corpora import CLASHING, ODD_ROWS
 ACCESS, RANDOM, HEX = "AKIA" + "MADEUP00" * 2, "MadeUp0" * 5, "0123456789abcdef" * 2
 
 
-def plain_scan(text, reach=200):
+def plain_scan(text, reach=200, whole_matches=()):
     """Compare every weak part with every other part."""
     text = text or ""
     parts = sorted(
-        (match.start(detector.group), number, match.end(), detector)
+        (match.start(detector.group), number, match.end(), detector, match.start())
         for number, detector in enumerate(STANDALONE + WEAK)
         for match in re.finditer(detector.pattern, text, re.ASCII)
         if len(match[detector.group]) >= detector.shortest
@@ -28,7 +28,9 @@ def plain_scan(text, reach=200):
         near = other[0] <= one[2] + reach and other[2] >= one[0] - reach
         return near and not apart and (one[3].role == SECRET) != (other[3].role == SECRET)
 
-    return [(p[3].kind, p[0], p[2]) for p in parts if not p[3].weak or any(linked(p, other) for other in parts)]
+    kept = [p for p in parts if not p[3].weak or any(linked(p, other) for other in parts)]
+    spans = sorted((p[4] if p[3].kind in whole_matches else p[0], p[1], p[2], p[3].kind) for p in kept)
+    return [(kind, start, end) for start, _, end, kind in spans]
 
 
 @pytest.mark.parametrize("reach", [7, 200])
@@ -74,10 +76,24 @@ def test_a_dump_of_credentials_is_masked_throughout(corpus):
     assert found == "é user=[SECRET] pwd=[SECRET]\n" * 50_000
 
 
+def test_a_listed_assignment_begins_at_its_name(spark, corpus, tmp_path):
+    expected = {
+        f'😀 Token = "{HEX}"': (1, 0, 1, "assign:2:43,hex:11:43"),
+        f"my_apikey:{ACCESS}": (1, 1, 0, "assign:3:30,access:10:30"),
+        "secret=twelve_chars": (1, 0, 0, "assign:0:19"),
+        "secret=elevenchars": (0, 0, 0, ""),
+    }
+    corpus(*enumerate(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(secret_spans(spark, str(tmp_path)).collect()) == [
+        (doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for doc_id, (*counts, spans) in enumerate(expected.values())
+    ]
+
+
 def test_the_sample_corpus(spark, corpus_dir):
     expected = []
     for doc_id, text in read_table(spark, corpus_dir, "documents").select("doc_id", "text").collect():
-        found = plain_scan(text)
+        found = plain_scan(text, whole_matches=["assign"])
         spans = ",".join(f"{kind}:{start}:{end}" for kind, start, end in found)
         counts = [sum(kind == detector.kind for kind, *_ in found) for detector in STANDALONE]
         assert sum(counts) == len(found)
