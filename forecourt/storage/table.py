@@ -165,14 +165,19 @@ class Table:
 
         The batch always wins and is not deduplicated; a null key matches nothing. Only the partitions that a row
         enters or leaves are rewritten, and only the key is read to find them. The table is created if needed.
+
+        The keys that are found are stored first. They are usually far fewer than the batch's, and once Spark knows
+        that, it need not shuffle the rows that stay to meet them.
         """
-        if not self._base_for(batch).number:
+        base = self._base_for(batch)
+        if not base.number:
             self.replace(batch, notes)
             return
         with staged(batch) as incoming:
             outgoing = union_all(rows.select(*keys) for rows in (incoming, delete) if rows is not None).distinct()
-            leaving = within_key_range(self.read(), outgoing).join(outgoing, list(keys), "left_semi")
-            self.merge(self.partitions_of(incoming, leaving), outgoing, incoming, notes)
+            found = within_key_range(self.read(), outgoing).join(outgoing, list(keys), "left_semi")
+            with staged(found.select(*dict.fromkeys(filter(None, [*keys, base.partition_by])))) as leaving:
+                self.merge(self.partitions_of(incoming, leaving), leaving.select(*keys).distinct(), incoming, notes)
 
     def merge(
         self, partitions: Collection[Partition], outgoing: DataFrame, incoming: DataFrame, notes: Mapping | None = None

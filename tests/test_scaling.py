@@ -109,3 +109,18 @@ def test_the_monthly_summary_reads_the_sales_once_and_stores_only_subtotals(spar
     (plan,) = (plan for plan in executed_plans if "vehicle_sales" in plan)
     assert plan.count("vehicle_sales") == 1
     assert "HashAggregate" in plan.splitlines()[2]
+
+
+def test_a_large_batch_with_few_corrections_does_not_shuffle_stored_rows_by_key(
+    spark, tmp_path, configure, executed_plans
+):
+    def sales(first, last):
+        return spark.range(first, last).select("id", (F.col("id") % 2).alias("month"), F.lit("sold").alias("note"))
+
+    table = Table(spark, str(tmp_path), "month")
+    table.replace(sales(0, 50_000))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    table.upsert(sales(49_990, 100_000), ["id"])
+    (plan,) = (plan for plan in executed_plans if "LeftAnti" in plan)
+    assert re.search("BroadcastHashJoin.*LeftAnti", plan)
+    assert table.read().agg(F.count("*"), F.count_distinct("id")).first() == (100_000, 100_000)
