@@ -10,6 +10,9 @@ from forecourt.storage.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The compression for whole rows. Bare keys keep the session's, since Spark goes by file size in what it broadcasts.
+COMPACT = "zstd"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new, empty folder in the cluster's checkpoint folder. It lasts as long as the application."""
@@ -25,14 +28,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, compression: str | None = None) -> Iterator[DataFrame]:
     """As `materialize`, but only for a ``with`` block, so that a long job does not pile up scratch files."""
     with Folder(rows.sparkSession, _checkpoint_root(rows.sparkSession)).borrowed("step") as folder:
-        yield _stored_in(folder, rows)
+        yield _stored_in(folder, rows, compression)
 
 
-def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def _stored_in(folder: str, rows: DataFrame, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows", compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

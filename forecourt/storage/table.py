@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from forecourt.frames import MissingTable, from_records, union_all
 from forecourt.operators.joins import within_key_range
 from forecourt.storage.folder import Folder
-from forecourt.storage.scratch import staged
+from forecourt.storage.scratch import COMPACT, staged
 from forecourt.storage.views import parquet_files, publish_view
 
 # A value of the partition column as text. An unpartitioned table has the one partition None.
@@ -173,7 +173,7 @@ class Table:
         if not base.number:
             self.replace(batch, notes)
             return
-        with staged(batch) as incoming:
+        with staged(batch, COMPACT) as incoming:
             outgoing = union_all(rows.select(*keys) for rows in (incoming, delete) if rows is not None).distinct()
             found = within_key_range(self.read(), outgoing).join(outgoing, list(keys), "left_semi")
             with staged(found.select(*dict.fromkeys(filter(None, [*keys, base.partition_by])))) as leaving:
@@ -251,7 +251,7 @@ class Table:
         if columns:
             # Rebalancing gathers the rows of a rare value in one file, and splits a frequent one across tasks.
             rows = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *self.sort_by)
-        rows.write.partitionBy(*columns).parquet(f"{self.location}/{write}")
+        rows.write.partitionBy(*columns).parquet(f"{self.location}/{write}", compression=COMPACT)
         folders, latest = self._folder.glob(f"{write}/*=*") if columns else [write], {}
         if self.change_time:
             by_partition = self._scan(base, folders).groupBy(_as_partition(base.partition_by))

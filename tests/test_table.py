@@ -91,6 +91,11 @@ def test_a_month_stays_one_sorted_file_and_goes_when_it_is_emptied(monthly, fram
     assert len(monthly.version().folders) == len(monthly.read().inputFiles()) == 2
 
 
+def test_new_and_rewritten_rows_are_stored_compactly(table, frame):
+    table.upsert(frame(SALES, (2, "2024-03", "new")), ["id"])
+    assert {Path(file).suffixes[-2] for file in table.read().inputFiles()} == {".zstd"}
+
+
 def test_the_high_water_mark_follows_the_rows_up_and_down(spark, frame, tmp_path):
     table, schema = Table(spark, str(tmp_path), "month", change_time="at"), "id int, month string, at timestamp_ntz"
     times = [datetime(2025, 1, day, microsecond=day) for day in (1, 2, 3)]
