@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from forecourt.analytics import timeliness
 from forecourt.frames import Tables, union_all
 from forecourt.models import marts
+from forecourt.models.catalog import FACT
 from forecourt.plans.records import RunRecord
 from forecourt.plans.run import Run
 from forecourt.plans.warehouse import Warehouse
@@ -43,7 +44,8 @@ def checks_silver(spark: SparkSession, source_dir: str, *, today: date = BUSINES
 
 def checks_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check the keys of the dimensions, and the foreign ids, amounts and discounts of the fact."""
-    return _report(spark, "star", suites.star_checks(), derive(spark, source_dir)).select(*_REPORT_COLUMNS)
+    tables = derive(spark, source_dir).sharing(*FACT.inputs[1:])
+    return _report(spark, "star", suites.star_checks(), tables).select(*_REPORT_COLUMNS)
 
 
 def checks_marts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from forecourt.operators.joins import full_outer_join, lookup_join, orphans
 from forecourt.operators.ranking import rank_within
 from forecourt.quality.evaluation import count_failures
 from forecourt.quality.suites import bronze_checks
-from forecourt.queries import analyses, layers
+from forecourt.queries import analyses, layers, quality
 from forecourt.queries.defaults import derive
 from forecourt.sources.schemas import SOURCE_TABLES
 from forecourt.storage.table import Table
@@ -124,3 +124,9 @@ def test_a_large_batch_with_few_corrections_does_not_shuffle_stored_rows_by_key(
     (plan,) = (plan for plan in executed_plans if "LeftAnti" in plan)
     assert re.search("BroadcastHashJoin.*LeftAnti", plan)
     assert table.read().agg(F.count("*"), F.count_distinct("id")).first() == (100_000, 100_000)
+
+
+def test_the_star_checks_compute_the_lookups_of_the_fact_beforehand(spark, rough_dir, executed_plans):
+    quality.checks_star(spark, rough_dir)
+    (plan,) = (plan for plan in executed_plans if "vehicle_sales.parquet" in plan)
+    assert not re.search(r"/(vehicles|dealerships|cities|states)\.parquet", plan)
