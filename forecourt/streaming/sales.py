@@ -11,7 +11,7 @@ from forecourt.models.catalog import FACT
 from forecourt.operators.versions import superseding
 from forecourt.plans.run import Run
 from forecourt.sources.schemas import SALES
-from forecourt.storage.scratch import staged
+from forecourt.storage.scratch import COMPACT, staged
 from forecourt.storage.table import Table
 from forecourt.streaming.arrivals import StreamJob
 
@@ -55,7 +55,11 @@ def merge_sales(batch: DataFrame, target: Table, shape: Callable[[DataFrame], Da
         target.replace(shape(cleaned(latest)))
         return
     stored = target.read().withColumn("amount_paid", F.col(RAW_AMOUNT)).select(*latest.columns, "month")
-    with staged(latest) as incoming, staged(superseding(incoming, stored, [SALES.key])) as winners:
-        replaced = winners.where(F.isnotnull("replaces")).select("replaces.*")
+    with (
+        staged(latest, COMPACT) as incoming,
+        staged(superseding(incoming, stored, [SALES.key]), COMPACT) as winners,
+        # Stored apart, so that Spark sees how few they are before it shuffles the rows that stay to meet them.
+        staged(winners.where(F.isnotnull("replaces")).select(f"replaces.{SALES.key}", "replaces.month")) as replaced,
+    ):
         if months := target.partitions_of(cleaned(winners), replaced):
             target.merge(months, replaced.select(SALES.key), shape(cleaned(winners)))

@@ -135,6 +135,19 @@ def test_a_batch_searches_the_table_once_and_rewrites_only_its_months(spark, fra
     assert table.version().number == 2
 
 
+def test_many_new_sales_do_not_shuffle_the_stored_ones_by_key(spark, frame, tmp_path, configure, executed_plans):
+    table = Table(spark, str(tmp_path / "sales"), "month")
+    merge_sales(frame(SALES.schema, *(sale(key, 10, START) for key in range(1, 100))), table)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "4k"})
+    rng = random.Random(0)
+    keys = [1, *(rng.getrandbits(62) for _ in range(20_000))]
+    merge_sales(frame(SALES.schema, *(sale(key, 20, START, at=APRIL) for key in keys)), table)
+
+    (plan,) = (plan for plan in executed_plans if "LeftAnti" in plan)
+    assert re.search("BroadcastHashJoin.*LeftAnti", plan)
+    assert rows_of(table.read().groupBy("amount_paid").count()) == [(10, 98), (20, 20_001)]
+
+
 def test_a_row_is_late_after_one_load_and_the_lookback(frame):
     arrived_at = datetime(2025, 1, 2, 7)
     changes = [datetime(2025, 1, 1, 6, 55), datetime(2025, 1, 1, 6, 54, 59), None]
