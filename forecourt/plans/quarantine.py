@@ -17,7 +17,7 @@ from forecourt.quality import suites
 from forecourt.quality.checks import Unit, with_reasons
 from forecourt.settings import Settings
 from forecourt.sources.schemas import SALES, VEHICLES
-from forecourt.storage.scratch import staged
+from forecourt.storage.scratch import COMPACT, staged
 
 _HOLD_SCHEMA = "sale_id bigint, held_by string, first_reasons string, held_since date"
 
@@ -32,7 +32,7 @@ def load_with_quarantine(silver: Tables, warehouse: Warehouse, run: Run) -> None
     accepted, held, released = map(warehouse.table, (ACCEPTED_SALES, HELD_SALES, RELEASED_SALES))
     no_holds = from_records(warehouse.spark, [], _HOLD_SCHEMA)
     holds = held.read().select(*no_holds.columns) if held.exists() else no_holds
-    with RunRecord(warehouse, run), staged(_judged(silver, warehouse.settings, run)) as sales:
+    with RunRecord(warehouse, run), staged(_judged(silver, warehouse.settings, run), COMPACT) as sales:
         sound, unsound = sales.where(F.isnull("reasons")).drop("reasons"), sales.where(F.isnotnull("reasons"))
         day = F.lit(run.started_at.date())
         new_hold = {"held_by": F.lit(run.run_id), "first_reasons": F.col("reasons"), "held_since": day}

@@ -70,3 +70,10 @@ def test_a_wait_runs_from_the_load_that_began_the_hold(spark, frame, tmp_path):
         ("seller_id.not_null", "released", 7, 1, 95, 7, 7),
     ]
     assert rows_of(quarantine_ageing(held.limit(0), released.limit(0), TODAY)) == []
+
+
+def test_judged_sales_wait_in_compact_files(spark, frame, tmp_path, monkeypatch):
+    warehouse, files = Warehouse(spark, str(tmp_path)), []
+    monkeypatch.setattr(warehouse.table(ACCEPTED_SALES), "replace", lambda rows: files.extend(rows.inputFiles()))
+    load_with_quarantine(DerivedTables(network(frame, vehicle_sales=[sale(1, 90)])), warehouse, Run("first", TODAY))
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
