@@ -1,10 +1,11 @@
 """Telling, before a join, which rows cannot have a partner, so that their texts need not be shuffled."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.frames import from_records
+
 _MOST_CELLS = 1 << 20
 
 
@@ -12,17 +13,13 @@ def might_be_in(rows: DataFrame, column: str) -> Column:
     """A condition that holds for every value of ``column`` that ``rows`` have, and for some others by chance.
 
     It reads a bitmap of at most 8 MB. A crowded one lets more of the other values pass, but never loses one.
+    Spark looks the bits up itself, so a task that goes on to a Python function needs no second worker for them.
     """
     bitmap = np.zeros(min(rows.count() + 1, _MOST_CELLS), np.int64)
     place = F.pmod(F.xxhash64(column), F.lit(64 * len(bitmap)))
-    marks = rows.select(F.shiftright(place, 6).alias("cell"), (place % 64).cast("int").alias("bit"))
+    cell, bit = F.shiftright(place, 6).cast("int"), (place % 64).cast("int")
+    marks = rows.select(cell.alias("cell"), bit.alias("bit"))
     cells = marks.groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow()
     bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.arrow_udf("boolean")
-    def is_marked(places: pa.Array) -> pa.Array:
-        cell, bit = np.divmod(places.to_numpy(), 64)
-        return pa.array((shared.value[cell] >> bit) & 1 == 1)
-
-    return is_marked(place)
+    shared = from_records(rows.sparkSession, [{"bitmap": bitmap}], "bitmap array<long>").scalar()
+    return F.getbit(F.get(shared, cell), bit) == 1
