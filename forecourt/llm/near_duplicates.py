@@ -22,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +37,8 @@ from forecourt.storage.scratch import materialize
 
 # A document with this many shingles takes up a second place in a block, and so on.
 _SHINGLES_PER_PLACE = 1024
+# The shingles of a neighbourhood are counted in shards of about this many, which take 8 MB.
+_SHINGLES_PER_SHARD = 1 << 19
 
 
 def near_duplicate_groups(
@@ -154,28 +157,47 @@ def _without_loners(members: DataFrame, hasher: MinHasher) -> DataFrame:
 
     Shingles that no other member has count towards every union and towards no intersection. So a stray is at most as
     similar to any member as it would be to the smallest one, if that held all of its other shingles.
+
+    Each batch of texts sends a shard one list of its distinct shingles there, beside the strays that alone hold them.
     """
 
-    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            sets = list(hasher.shingle_sets(block["text"]))
+            sets, hubs = list(hasher.shingle_sets(block["text"])), block["hub"].to_numpy()
             row = np.repeat(np.arange(len(sets)), [len(shingles) for shingles in sets])
-            keys = np.concatenate(sets) ^ mix(block["hub"].to_numpy().view(np.uint64))[row]
+            if not len(row):
+                continue
+            keys = np.concatenate(sets) ^ mix(hubs.view(np.uint64))[row]
             keys, first, holders = np.unique(keys.view(np.int64), return_index=True, return_counts=True)
-            yield pa.record_batch({"shingle": keys, "holders": holders, "tag": block["tag"].take(row[first])})
-
-    by_hub = members.groupBy("hub").agg(F.min("n_shingles").alias("smallest"), F.bool_or("stray").alias("has_strays"))
+            owners = block["tag"].take(pa.array(row[first], mask=holders > 1))
+            places = np.stack([hubs[row[first]], keys % block["shards"].to_numpy()[row[first]]])
+            order = np.lexsort(places)
+            starts = np.flatnonzero(np.append(True, np.diff(places[:, order]).any(axis=0)))
+            bounds = np.append(starts, len(order)).astype(np.int32)
+            lists = (pa.ListArray.from_arrays(bounds, values.take(order)) for values in (keys, owners))
+            yield pa.record_batch([*places[:, order[starts]], *lists], ["hub", "shard", "shingles", "owners"])
+
+    def count_own(shard: pa.Table) -> pa.Table:
+        shingles = pc.list_flatten(shard["shingles"]).to_numpy()
+        _, first, lists = np.unique(shingles, return_index=True, return_counts=True)
+        owners = pc.list_flatten(shard["owners"]).take(first[lists == 1]).drop_null()
+        return pa.table(list(np.unique(owners.to_numpy(), return_counts=True)), ["tag", "own"])
+
+    by_hub = members.groupBy("hub").agg(
+        F.min("n_shingles").alias("smallest"),
+        F.bool_or("stray").alias("has_strays"),
+        F.ceil(F.sum("n_shingles") / _SHINGLES_PER_SHARD).alias("shards"),
+    )
     # Only strays have a tag. It covers the text, because rows that share an id are judged one by one.
     tag = F.when(F.col("stray"), F.xxhash64("hub", "doc_id", "text"))
     tagged = lookup_join(members, materialize(by_hub), "hub").where("has_strays").withColumn("tag", tag)
     own_shingles = (
-        tagged.select("hub", "tag", "text")
-        .mapInArrow(count_holders, "shingle long, holders long, tag long")
-        .groupBy("shingle")
-        .agg(F.sum("holders").alias("holders"), F.max("tag").alias("tag"))
-        .where("holders = 1 AND tag IS NOT NULL")
+        tagged.select("hub", "shards", "tag", "text")
+        .mapInArrow(list_shingles, "hub long, shard long, shingles array<long>, owners array<long>")
+        .groupBy("hub", "shard")
+        .applyInArrow(count_own, "tag long, own long")
         .groupBy("tag")
-        .agg(F.count("*").alias("own"))
+        .agg(F.sum("own").alias("own"))
     )
     own, shared = F.zeroifnull("own"), F.col("n_shingles") - F.zeroifnull("own")
     within_reach = 100 * shared >= hasher.similarity.percent * (own + F.greatest(shared, "smallest"))

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 
 from forecourt.llm import near_duplicates
-from forecourt.llm.minhash import Similarity
+from forecourt.llm.minhash import MinHasher, Similarity
 from forecourt.llm.near_duplicates import near_duplicate_groups
 from forecourt.llm.queries import read_table
 from tests.llm.corpora import ODD_ROWS, in_any_order, prose, with_edits
@@ -74,6 +74,24 @@ def test_of_a_crowd_around_one_passage_only_possible_copies_are_compared_with_al
     assert probes and probes <= {0, 1, 2, 200, 201, 202}
 
 
+@pytest.mark.parametrize("shard_size", [1000, 1 << 19])
+def test_the_shingles_of_a_crowd_are_counted_without_a_row_for_each(frame, monkeypatch, shard_size):
+    texts = [f"{prose(100, 999)} {prose(30, n)}" for n in range(150)]
+    rows = [(7, n, len(shingles_of(text)), text, True) for n, text in enumerate([*texts, f"{texts[0]} more"])]
+    members = frame("hub long, doc_id long, n_shingles long, text string, stray boolean", *rows).coalesce(3)
+    made, map_in_arrow = [], type(members).mapInArrow
+
+    def watched(*arguments):
+        made.append(map_in_arrow(*arguments))
+        return made[-1]
+
+    monkeypatch.setattr(type(members), "mapInArrow", watched)
+    monkeypatch.setattr(near_duplicates, "_SHINGLES_PER_SHARD", shard_size)
+    left = near_duplicates._without_loners(members, MinHasher(Similarity()))
+    assert sorted(row.doc_id for row in left.collect()) == [0, 150]
+    assert 0 < sum(each.count() for each in made) < len(rows)
+
+
 def test_odd_rows(corpus):
     copies = [(20, "ONE"), (21, "two  texts"), (22, "no id at all"), (23, ""), (24, prose(59_000, seed=1))]
     assert assert_exact(corpus(*ODD_ROWS, *copies)) == 3
