@@ -48,8 +48,8 @@ def near_duplicate_groups(
 
     Words are split at ASCII white space, with A to Z lower-cased. The component is the smallest id that can be
     reached through links, and the document with that id is the one kept. ``block_size`` is about the number of
-    short documents that are compared at once; it does not affect the result. Nor does ``sieve``, which broadcasts a
-    bitmap of the candidates so that few other texts are shuffled.
+    short documents that are compared at once; it does not affect the result. Nor does ``sieve``, which sends out
+    bitmaps of the candidates so that few other signatures, postings and texts are shuffled.
 
     A text that is null or has no words has no shingles and is linked with nothing. Every row is answered. Rows that
     share an id are one node with the links of all of them. A row without an id has a null component and is kept.
@@ -62,9 +62,11 @@ def near_duplicate_groups(
     )
     rooted = lookup_join(linkable.select("doc_id", "digest"), repeated_sets, "digest", ["root"])
     copies = materialize(rooted.where("doc_id > root"))
-    originals = linkable.join(copies, ["doc_id", "digest"], "left_anti")
+    doubtful = might_be_in(copies, "doc_id") if sieve else F.lit(True)
+    cleared = linkable.where(doubtful).join(copies, ["doc_id", "digest"], "left_anti")
+    originals = cleared.unionByName(linkable.where(~doubtful))
 
-    prefixes = materialize(_prefixes(originals, linkable, hasher.min_collisions))
+    prefixes = materialize(_prefixes(originals, linkable, hasher.min_collisions, sieve))
     members = materialize(_neighbourhoods(prefixes))
     if sieve:
         texts = texts.where(might_be_in(members, "doc_id"))
@@ -99,16 +101,20 @@ def _sketches(texts: DataFrame, hasher: MinHasher) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, signature array<long>")
 
 
-def _prefixes(originals: DataFrame, everything: DataFrame, min_collisions: int) -> DataFrame:
+def _prefixes(originals: DataFrame, everything: DataFrame, min_collisions: int, sieve: bool) -> DataFrame:
     """The shared postings of each original, without those on its ``min_collisions`` - 1 longest lists.
 
     Any common order of the lists will do, so their lengths are taken from ``everything``, which needs no join.
     """
     posting = F.explode("signature").alias("posting")
     shared_lists = everything.select(posting).groupBy("posting").count().where("count > 1")
+    postings = originals.select("doc_id", "n_shingles", posting)
+    if sieve:
+        shared_lists = materialize(shared_lists)
+        postings = postings.where(might_be_in(shared_lists, "posting"))
     shortest_first = F.sort_array(F.collect_set(F.struct("count", "posting")))
     return (
-        lookup_join(originals.select("doc_id", "n_shingles", posting), shared_lists, "posting")
+        lookup_join(postings, shared_lists, "posting")
         .where(F.isnotnull("count"))
         .groupBy("doc_id", "n_shingles")
         .agg(shortest_first.alias("lists"), F.sum("count").alias("centrality"))

@@ -102,6 +102,20 @@ def test_the_sample_corpus(spark, corpus_dir):
     assert assert_exact(read_table(spark, corpus_dir, "documents")) > 73
 
 
+def test_with_a_sieve_few_unshared_postings_are_joined(corpus, monkeypatch):
+    joined, lookup_join = [], near_duplicates.lookup_join
+
+    def watched(rows, lookup, on, *arguments):
+        if on == "posting":
+            joined.append(rows.count())
+        return lookup_join(rows, lookup, on, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "lookup_join", watched)
+    rows = [(n, prose(100, n)) for n in range(100)]
+    assert assert_exact(corpus(*rows, (200, rows[0][1]), (201, f"{rows[1][1]} more")), sieve=True) == 2
+    assert max(joined) < 10 * Similarity().coordinates
+
+
 def test_the_collision_threshold_follows_the_miss_rate():
     assert Similarity(miss_rate=1e-9).min_collisions() < Similarity().min_collisions() < 48
     assert Similarity(percent=100).min_collisions() == 64
