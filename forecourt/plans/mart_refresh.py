@@ -15,7 +15,7 @@ from forecourt.operators.joins import lookup_join, rows_with_keys
 from forecourt.operators.periods import growth
 from forecourt.plans.run import Run, without_stamps
 from forecourt.plans.warehouse import INPUT_VERSIONS, Warehouse
-from forecourt.storage.scratch import materialize
+from forecourt.storage.scratch import COMPACT, materialize
 from forecourt.storage.table import Partition, Table
 
 log = logging.getLogger(__name__)
@@ -33,14 +33,26 @@ def refresh_mart(warehouse: Warehouse, mart: Mart, run: Run) -> None:
         warehouse.load(mart.name, run)
         return
     inputs = {name: warehouse[name] for name in mart.dimensions} | {FACT.name: fact.read_partitions(months)}
-    fresh = materialize(mart.build(inputs, warehouse.settings))
+    fresh = materialize(mart.build(inputs, warehouse.settings), COMPACT)
     if "growth" in fresh.columns:
         fresh, months = _with_growth_carried_over(fresh, months, table, mart)
-    changed = table.partitions_of(_in_one_only(fresh, without_stamps(table.read_partitions(months))))
+    changed = changed_months(table, fresh, without_stamps(table.read_partitions(months)))
     log.info("Of %s, %d months were recomputed and %d have changed", mart.name, len(months), len(changed))
     table.replace_partitions(changed, run.stamp(fresh.where(table.lies_in(changed))), warehouse.input_notes(mart))
 
 
+def changed_months(table: Table, fresh: DataFrame, stored: DataFrame) -> set[Partition]:
+    """The months in which two states of a mart differ.
+
+    Unequal checksums prove a change without a shuffle of the rows. Equal ones prove nothing, so those months
+    are compared row by row.
+    """
+    checksum = F.bit_xor(F.xxhash64(*fresh.columns)).alias("checksum")
+    evident = table.partitions_of(_in_one_only(*(rows.groupBy("month").agg(checksum) for rows in (fresh, stored))))
+    doubtful = ~table.lies_in(evident)
+    return evident | table.partitions_of(_in_one_only(fresh.where(doubtful), stored.where(doubtful)))
+
+
 def _affected_months(warehouse: Warehouse, mart: Mart) -> set[Partition] | None:
     """The months whose sales were rewritten, or have an id whose labels changed; None if that cannot be told."""
     seen, fact = warehouse.table(mart.name).version().notes.get(INPUT_VERSIONS), warehouse.table(FACT.name)

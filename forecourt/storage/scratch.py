@@ -19,12 +19,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, _checkpoint_root(spark)).create_temporary(purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute a frame once into scratch space and return it read from there.
 
     Later steps can then read it several times, column by column, and Spark knows its true size.
     """
-    return _stored_in(scratch_folder(rows.sparkSession, "step"), rows)
+    return _stored_in(scratch_folder(rows.sparkSession, "step"), rows, compression)
 
 
 @contextmanager

@@ -2,6 +2,8 @@
 
 import os
 from pathlib import Path
+from types import SimpleNamespace
+from uuid import uuid4
 
 import pytest
 from pyspark.sql.types import StructType
@@ -85,3 +87,26 @@ def executed_plans(spark, monkeypatch, configure):
     monkeypatch.setattr(frames, "write", property(lambda rows: write(noted(rows))))
     monkeypatch.setattr(frames, "collect", lambda rows: collect(noted(rows)))
     return plans
+
+
+@pytest.fixture
+def shuffled(spark):
+    """Runs an action, and tells how many ``rows`` and ``bytes`` it has written to shuffles."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def measure(action):
+        group = uuid4().hex
+        context.setJobGroup(group, "measured", False)
+        try:
+            action()
+        finally:
+            context.clearJobGroup()
+        context.listenerBus().waitUntilEmpty()
+        ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        stages = [context.statusStore().lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
+        return SimpleNamespace(
+            rows=sum(stage.shuffleWriteRecords() for stage in stages),
+            bytes=sum(stage.shuffleWriteBytes() for stage in stages),
+        )
+
+    return measure
