@@ -24,6 +24,7 @@ class Model:
             are transformed and upserted by this column. Otherwise every load replaces it.
         partition_by: The column that its files are arranged by.
         options: The settings that ``transform`` takes as keyword arguments.
+        gathered: Whether, given stored inputs, ``transform`` leaves the rows of each partition together.
     """
 
     name: str
@@ -32,6 +33,7 @@ class Model:
     key: str | None = None
     partition_by: str | None = None
     options: tuple[str, ...] = ()
+    gathered: bool = False
 
     def build(self, tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
         """Compute the model from the tables that it reads."""
@@ -111,6 +113,7 @@ FACT = Model(
     "fact_sales",
     fact.sales,
     ("silver_sales", "dim_vehicle", "silver_dealerships", "silver_cities", "silver_states"),
+    gathered=True,
     **_STORED_AS_SALES,
 )
 

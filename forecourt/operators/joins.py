@@ -79,6 +79,12 @@ def full_outer_join(many: DataFrame, one: DataFrame, on: Keys) -> DataFrame:
     return lookup_join(many, one, on).unionByName(unpaired, allowMissingColumns=True)
 
 
+def joins_in_place(rows: DataFrame) -> bool:
+    """Whether Spark plans all joins of a frame as broadcasts, which leave each row in the task that has it."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    return "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def _join(
     left: DataFrame, right: DataFrame, keys: list[str], how: str, columns: Sequence[str] = (), match_nulls: bool = False
 ) -> DataFrame:

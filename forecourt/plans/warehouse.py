@@ -132,7 +132,8 @@ class Warehouse:
         else:
             log.info("Building %s in full", name)
             notes = self.input_notes(model) if source is None else {}
-            table.replace(run.stamp(model.build(inputs, self.settings)), notes)
+            rows = run.stamp(model.build(inputs, self.settings))
+            table.replace(rows, notes, gathered=model.gathered and source is None)
 
     def input_notes(self, model: Model) -> dict:
         """The note that ties a model's rows to the current versions of its stored inputs."""

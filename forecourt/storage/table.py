@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forecourt.frames import MissingTable, from_records, union_all
-from forecourt.operators.joins import within_key_range
+from forecourt.operators.joins import joins_in_place, within_key_range
 from forecourt.storage.folder import Folder
 from forecourt.storage.scratch import COMPACT, staged
 from forecourt.storage.views import parquet_files, publish_view
@@ -143,17 +143,21 @@ class Table:
         """The partitions that have been written or emptied after the version with that number."""
         return set(map(_partition_in, self.version(number).folders.keys() ^ self.version().folders.keys()))
 
-    def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
-        """Make ``rows`` the whole table, whatever columns and notes it had."""
+    def replace(self, rows: DataFrame, notes: Mapping | None = None, *, gathered: bool = False) -> None:
+        """Make ``rows`` the whole table, whatever columns and notes it had.
+
+        Rows are ``gathered`` if those of a partition already lie together in a few tasks. They are then written
+        from there, unless a join with a table that is too large to broadcast scatters them.
+        """
         empty = Version(self._newest_number(), rows.schema.jsonValue(), self.partition_by)
-        self.publish(empty.followed_by(self._write(empty, rows), notes))
+        self.publish(empty.followed_by(self._write(empty, rows, gathered), notes))
 
     def replace_partitions(
         self, partitions: Collection[Partition], rows: DataFrame, notes: Mapping | None = None
     ) -> None:
         """Make ``rows`` the content of the given partitions and of any others that they fall in."""
         base = self._base_for(rows)
-        written = self._write(base, rows)
+        written = self._write(base, rows, gathered=False)
         replaced = {*partitions, *map(_partition_in, written)}
         kept = {folder: time for folder, time in base.folders.items() if _partition_in(folder) not in replaced}
         self.publish(base.followed_by(kept | written, notes))
@@ -245,12 +249,13 @@ class Table:
             raise SchemaChanged(f"The new rows of {self.location} differ in {differing}; run a full refresh")
         return base
 
-    def _write(self, base: Version, rows: DataFrame) -> dict[str, str | None]:
+    def _write(self, base: Version, rows: DataFrame, gathered: bool) -> dict[str, str | None]:
         """Write rows to a new folder, and return the entries for them in a `Version`."""
         write, columns = f"_data/_write=w{uuid4().hex}", [base.partition_by] if base.partition_by else []
         if columns:
-            # Rebalancing gathers the rows of a rare value in one file, and splits a frequent one across tasks.
-            rows = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *self.sort_by)
+            if not (gathered and joins_in_place(rows)):
+                rows = gather(rows, base.partition_by)
+            rows = rows.sortWithinPartitions(*columns, *self.sort_by)
         rows.write.partitionBy(*columns).parquet(f"{self.location}/{write}", compression=COMPACT)
         folders, latest = self._folder.glob(f"{write}/*=*") if columns else [write], {}
         if self.change_time:
@@ -270,6 +275,11 @@ class Table:
         )
 
 
+def gather(rows: DataFrame, column: str) -> DataFrame:
+    """Shuffle rows so that those of a rare value meet in one task, while a frequent value is split across tasks."""
+    return rows.hint("rebalance", column)
+
+
 def _as_partition(column: str | None) -> Column:
     value = F.col(column) if column else F.lit(None)
     return F.nullif(value.cast("string"), F.lit(""))

@@ -3,7 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.models.catalog import FACT
 from forecourt.plans.mart_refresh import changed_months
+from forecourt.plans.publishing import publish, with_inputs
+from forecourt.plans.run import Run
+from forecourt.plans.warehouse import Warehouse
+from forecourt.sources.extracts import ParquetSource
 from forecourt.storage.table import Table
 
 ROWS = 40_000
@@ -16,6 +21,13 @@ def sales(spark):
     return spark.range(ROWS, numPartitions=2).select("id", month.alias("month"), F.sha1(F.hex("id")).alias("note"))
 
 
+@pytest.fixture(scope="module")
+def warehouse(spark, rough_dir):
+    loaded = Warehouse.temporary(spark)
+    publish(ParquetSource(spark, rough_dir), loaded, Run(), with_inputs([FACT.name, "dim_seller", "dim_dealership"]))
+    return loaded
+
+
 def test_months_that_plainly_differ_are_not_compared_row_by_row(spark, sales, tmp_path, shuffled):
     table, changed = Table(spark, str(tmp_path), "month"), set()
     table.replace(sales)
@@ -28,3 +40,16 @@ def test_months_with_equal_checksums_can_still_differ(spark, frame, tmp_path):
     table, schema = Table(spark, str(tmp_path), "month"), "month string, a int, b int"
     table.replace(frame(schema, (None, 1, None), ("2024-01", 1, None)))
     assert changed_months(table, frame(schema, (None, None, 1), ("2024-01", 1, None)), table.read()) == {None}
+
+
+def test_the_fact_is_rebuilt_from_stored_sales_without_shuffling_them(warehouse, shuffled):
+    traffic = shuffled(lambda: warehouse.load(FACT.name, Run(full_refresh=True)))
+    assert traffic.rows < warehouse[FACT.name].count() / 4
+    assert len(warehouse[FACT.name].inputFiles()) == len(warehouse.table(FACT.name).version().folders)
+
+
+def test_rows_that_a_join_scatters_are_gathered_again(spark, sales, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = Table(spark, str(tmp_path), "month")
+    table.replace(sales.repartition("month").join(spark.range(ROWS), "id"), gathered=True)
+    assert len(table.read().inputFiles()) == len(MONTHS)
