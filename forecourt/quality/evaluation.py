@@ -31,6 +31,9 @@ REPORT_SCHEMA = (
 # The ways in which Spark says that a check does not fit the columns of its table.
 _MISFITS = ("UNRESOLVED_COLUMN", "DATATYPE_MISMATCH")
 
+# Numbers that differ only in this many low bits are tallied side by side, and cross the shuffle as one row.
+_BLOCK_BITS = 4
+
 
 class Status(StrEnum):
     """The outcome of a check. ``ERROR`` means that it could not be evaluated."""
@@ -147,10 +150,20 @@ def _count_comparisons(checks: Mapping[int, Check], frames: Mapping[str, DataFra
     def counts(unit: Unit) -> Column:
         return F.col("check").isin([position for position, check in checks.items() if check.unit is unit])
 
+    places = range(1 << _BLOCK_BITS)
+    block, place = F.shiftright("number", _BLOCK_BITS), F.zeroifnull(F.pmod("number", len(places))).cast("int")
     tallies = (
         _evidence(checks, frames)
-        .groupBy("check", "number", "text")
-        .agg(F.count("*").alias("rows"), F.bool_or("from_parent").alias("has_parent"))
+        .withColumns({"block": block, "bit": F.call_function("shiftleft", F.lit(1), place)})
+        .withColumn("suspect", F.when(~F.col("from_parent"), F.col("bit")).otherwise(0))
+        .groupBy("check", "block", "text")
+        .agg(
+            F.array(*(F.count_if(F.col("suspect") == 1 << each) for each in places)).alias("counts"),
+            F.bit_or(F.col("bit") - F.col("suspect")).alias("parents"),
+        )
+        .select("check", "parents", F.posexplode("counts").alias("place", "rows"))
+        .where("rows > 0")
+        .withColumn("has_parent", F.getbit("parents", "place") == 1)
     )
     return (
         tallies.where(~F.col("has_parent") & (~counts(Unit.REPEATED_VALUE) | (F.col("rows") > 1)))
@@ -163,11 +176,12 @@ def _evidence(checks: Mapping[int, Check], frames: Mapping[str, DataFrame]) -> D
     """One row for each suspect and each parent row of each check, with the value that the check compares."""
     statements = defaultdict(list)
     for position, check in checks.items():
-        as_value = _as_number if _compares_integers(check, frames) else _as_text
-        statements[check.table].append((F.when(check.suspects_in(frames), position), False, *as_value(check.by)))
+        id_at = _integer_among(check, frames)
+        value = _as_value(check.by, id_at)
+        statements[check.table].append((F.when(check.suspects_in(frames), position), False, *value))
         if check.parent:
             table, column = check.parent
-            statements[table].append((position, True, *as_value([column])))
+            statements[table].append((position, True, *_as_value([column], id_at)))
 
     def stated_by(table: str) -> DataFrame:
         cells = [F.lit(cell) for statement in statements[table] for cell in statement]
@@ -177,19 +191,20 @@ def _evidence(checks: Mapping[int, Check], frames: Mapping[str, DataFrame]) -> D
     return union_all(map(stated_by, statements)).where(F.isnotnull("check"))
 
 
-def _compares_integers(check: Check, tables: Tables) -> bool:
-    if len(check.by) != 1:
-        return False
-    sides = filter(None, [(check.table, check.by[0]), check.parent])
-    return all(isinstance(tables[table].schema[column].dataType, IntegralType) for table, column in sides)
-
+def _integer_among(check: Check, tables: Tables) -> int | None:
+    """The index of the first compared column that holds integers, in the parent too if there is one."""
+    for index, name in enumerate(check.by):
+        sides = filter(None, [(check.table, name), check.parent])
+        if all(isinstance(tables[table].select(column).schema[0].dataType, IntegralType) for table, column in sides):
+            return index
+    return None
 
-def _as_number(columns: Sequence[str]) -> tuple[Column, Column]:
-    """An id as ``(number, text)``. Ids are most of the evidence, and numbers are far cheaper to tally."""
-    return F.col(columns[0]).cast("bigint"), F.lit("")
 
+def _as_value(columns: Sequence[str], id_at: int | None) -> tuple[Column, Column]:
+    """Any columns as ``(number, text)``, a pair that is equal exactly if all the columns are.
 
-def _as_text(columns: Sequence[str]) -> tuple[Column, Column]:
-    """Any columns as ``(number, text)``, with a text that is equal exactly if all the columns are."""
-    texts = [F.col(name).cast("string") for name in columns] or [F.lit("")]
-    return F.lit(0).cast("bigint"), texts[0] if len(texts) == 1 else F.to_json(F.array(*texts))
+    The column at ``id_at`` is the number. Ids are most of the evidence, and numbers are far cheaper to tally.
+    """
+    number = F.lit(0) if id_at is None else F.col(columns[id_at])
+    texts = [F.col(name).cast("string") for index, name in enumerate(columns) if index != id_at] or [F.lit("")]
+    return number.cast("bigint"), texts[0] if len(texts) == 1 else F.to_json(F.array(*texts))

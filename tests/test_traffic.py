@@ -8,6 +8,8 @@ from forecourt.plans.mart_refresh import changed_months
 from forecourt.plans.publishing import publish, with_inputs
 from forecourt.plans.run import Run
 from forecourt.plans.warehouse import Warehouse
+from forecourt.quality import checks
+from forecourt.quality.evaluation import run_checks
 from forecourt.sources.extracts import ParquetSource
 from forecourt.storage.table import Table
 
@@ -53,3 +55,22 @@ def test_rows_that_a_join_scatters_are_gathered_again(spark, sales, tmp_path, co
     table = Table(spark, str(tmp_path), "month")
     table.replace(sales.repartition("month").join(spark.range(ROWS), "id"), gathered=True)
     assert len(table.read().inputFiles()) == len(MONTHS)
+
+
+def test_neighbouring_ids_cross_the_shuffle_of_a_check_together(sales, shuffled):
+    rules = [checks.unique("t", "id"), checks.unique_combination("t", ["month", "id"])]
+    assert shuffled(lambda: run_checks(rules, {"t": sales})).rows < ROWS / 4
+
+
+def test_neighbouring_ids_are_still_told_apart(frame):
+    ids = [None, None, 0, 1, 1, 15, 16, 16, 16, -1, -1, -16, -17, 2**63 - 1, 2**63 - 1, -(2**63)]
+    tables = {
+        "t": frame("id bigint, kind string", *((each, None) for each in ids), (0, ""), (1, "a"), (None, "a")),
+        "parent": frame("id int", (None,), (1,), (1,), (17,), (-16,)),
+    }
+    rules = [
+        checks.unique("t", "id"),
+        checks.unique_combination("t", ["kind", "id"]),
+        checks.relationships("t", "id", "parent"),
+    ]
+    assert [result.failures for result in run_checks(rules, tables)] == [5, 5, 12]
