@@ -53,6 +53,11 @@ class Folder:
         lines = self._jvm.scala.Predef.genericWrapArray(matches).mkString("\n") if matches else ""
         return sorted(line.removeprefix(f"{self.location}/") for line in lines.splitlines())
 
+    def file_sizes(self, name: str) -> dict[str, int]:
+        """The bytes of each data file in a subfolder, by its path relative to the folder."""
+        sizes = {each.getPath().getName(): each.getLen() for each in self._fs.listStatus(self._child(name))}
+        return {f"{name}/{file}": size for file, size in sizes.items() if not file.startswith(("_", "."))}
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

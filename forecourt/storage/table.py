@@ -33,6 +33,9 @@ Partition = str | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A merge combines files below this size with the new rows of their partition, so that they do not pile up.
+_SMALL_FILE_BYTES = 256 * 1024
+
 
 class SchemaChanged(ValueError):
     """Rows cannot be added to a table whose columns differ from theirs."""
@@ -153,11 +156,16 @@ class Table:
         self.publish(empty.followed_by(self._write(empty, rows, gathered), notes))
 
     def replace_partitions(
-        self, partitions: Collection[Partition], rows: DataFrame, notes: Mapping | None = None
+        self,
+        partitions: Collection[Partition],
+        rows: DataFrame,
+        notes: Mapping | None = None,
+        *,
+        gathered: bool = False,
     ) -> None:
-        """Make ``rows`` the content of the given partitions and of any others that they fall in."""
+        """Make ``rows`` the content of the given partitions and of any others that they fall in. See `replace`."""
         base = self._base_for(rows)
-        written = self._write(base, rows, gathered=False)
+        written = self._write(base, rows, gathered)
         replaced = {*partitions, *map(_partition_in, written)}
         kept = {folder: time for folder, time in base.folders.items() if _partition_in(folder) not in replaced}
         self.publish(base.followed_by(kept | written, notes))
@@ -186,9 +194,24 @@ class Table:
     def merge(
         self, partitions: Collection[Partition], outgoing: DataFrame, incoming: DataFrame, notes: Mapping | None = None
     ) -> None:
-        """Exchange the rows with the ``outgoing`` keys for ``incoming``, where all of both lie in ``partitions``."""
-        staying = self.read_partitions(partitions).join(outgoing, outgoing.columns, "left_anti")
-        self.replace_partitions(partitions, incoming.unionByName(staying), notes)
+        """Exchange the rows with the ``outgoing`` keys for ``incoming``, where all of both lie in ``partitions``.
+
+        While the keys can be broadcast, only ``incoming`` and the rows of small files are shuffled. The other
+        files are rewritten by the tasks that read them.
+        """
+        base = self.version()
+        folders = [folder for folder in base.folders if _partition_in(folder) in partitions]
+
+        def staying(paths: Collection[str]) -> DataFrame:
+            return self._scan(base, paths).join(outgoing, outgoing.columns, "left_anti")
+
+        sizes = {file: size for folder in folders for file, size in self._folder.file_sizes(folder).items()}
+        large = {file for file, size in sizes.items() if size >= _SMALL_FILE_BYTES}
+        if base.partition_by and large and joins_in_place(unmoved := staying(large)):
+            moved = gather(incoming.unionByName(staying(sizes.keys() - large)), base.partition_by)
+            self.replace_partitions(partitions, moved.unionByName(unmoved), notes, gathered=True)
+        else:
+            self.replace_partitions(partitions, incoming.unionByName(staying(folders)), notes)
 
     def delete(self, leaving: DataFrame, keys: Sequence[str]) -> None:
         """Take out some stored rows, given by their ``keys`` and the partition column. Other partitions stay."""

@@ -1,5 +1,7 @@
 """Loads shuffle and store no more than their work needs."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from forecourt.quality import checks
 from forecourt.quality.evaluation import run_checks
 from forecourt.sources.extracts import ParquetSource
 from forecourt.storage.table import Table
+from tests.comparison import rows_of
 
 ROWS = 40_000
 MONTHS = {"2024-01", "2024-02"}
@@ -74,3 +77,16 @@ def test_neighbouring_ids_are_still_told_apart(frame):
         checks.relationships("t", "id", "parent"),
     ]
     assert [result.failures for result in run_checks(rules, tables)] == [5, 5, 12]
+
+
+def test_rows_that_stay_are_rewritten_without_a_shuffle(spark, sales, tmp_path, shuffled):
+    sales = sales.withColumn("month", F.when(F.col("id") % 2 == 0, "a/b: 100%"))
+    table = Table(spark, str(tmp_path), "month", sort_by=["id"])
+    table.replace(sales)
+    assert shuffled(lambda: table.delete(sales.where("id < 10"), ["id"])).rows < 100
+    for key in (10, 12, 14):
+        corrected = sales.where(F.col("id") == key).withColumn("note", F.lit("new"))
+        assert shuffled(partial(table.upsert, corrected, ["id"])).rows < 100
+    note = F.when(F.col("id").isin(10, 12, 14), "new").otherwise(F.col("note"))
+    assert rows_of(table.read()) == rows_of(sales.where("id >= 10").withColumn("note", note))
+    assert len(table.read().inputFiles()) == 3
