@@ -122,6 +122,7 @@ MARTS = (
         "mart_sales_by_seller",
         marts.sales_by_seller,
         ("fact_sales", "dim_seller", "dim_dealership"),
+        gathered=True,
         grain=("seller_id",),
         labels=(lambda tables: marts.seller_homes(tables["dim_seller"], tables["dim_dealership"]),),
     ),
@@ -129,6 +130,7 @@ MARTS = (
         "mart_sales_by_dealership",
         marts.sales_by_dealership,
         ("fact_sales", "dim_dealership"),
+        gathered=True,
         grain=("dealership_id",),
         labels=(_labels("dealership", *marts.DEALERSHIP_NAMES),),
     ),
@@ -143,6 +145,7 @@ MARTS = (
         "mart_discount_by_seller",
         marts.discount_by_seller,
         ("fact_sales", "dim_seller"),
+        gathered=True,
         grain=("seller_id", "segment"),
         labels=(_labels("seller", *marts.SELLER_NAMES),),
     ),

@@ -31,10 +31,9 @@ _CORE_MEASURES = ("sales_count", "revenue", "avg_ticket", "avg_discount")
 def sales_by_seller(fact: DataFrame, dim_seller: DataFrame, dim_dealership: DataFrame) -> DataFrame:
     """Sales, customers, rank and growth of each seller. The state is that of the seller's home dealership."""
     monthly = fact.groupBy("month", "seller_id").agg(*sales_volume(), *_averages(), *_reach("customer"))
-    ranked = rank_within(materialize(monthly), ["month"], "revenue", "revenue_rank")
-    homes = seller_homes(dim_seller, dim_dealership)
-    # No seller has more rows than there are months, so the join and the window can share one shuffle.
-    named = ranked.join(homes, "seller_id", "left").withColumn("growth", growth("revenue", "month", ["seller_id"]))
+    monthly = materialize(monthly.withColumn("growth", growth("revenue", "month", ["seller_id"])))
+    homes = materialize(seller_homes(dim_seller, dim_dealership))
+    named = lookup_join(rank_within(monthly, ["month"], "revenue", "revenue_rank"), homes, "seller_id")
     return named.select("month", *homes.columns, *_CORE_MEASURES, "customers", "revenue_rank", "growth")
 
 
@@ -49,7 +48,8 @@ def sales_by_dealership(fact: DataFrame, dim_dealership: DataFrame) -> DataFrame
     monthly = fact.groupBy("month", "dealership_id").agg(*sales_volume(), *_averages(), *_reach("customer", "seller"))
     monthly = materialize(monthly.withColumn("growth", growth("revenue", "month", ["dealership_id"])))
     ranked = rank_within(monthly, ["month"], "revenue", "revenue_rank")
-    compared = share_of_total(ranked, "month", "revenue", "revenue_share", totals_from=monthly)
+    totals = materialize(monthly.groupBy("month").agg(F.sum("revenue").alias("revenue")))
+    compared = share_of_total(ranked, "month", "revenue", "revenue_share", totals_from=totals)
     standing = ("revenue_share", "revenue_rank", "growth")
     return lookup_join(compared, dim_dealership, "dealership_id", DEALERSHIP_NAMES).select(
         "month", "dealership_id", *DEALERSHIP_NAMES, *_CORE_MEASURES, "customers", "sellers", *standing

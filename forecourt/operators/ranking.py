@@ -28,6 +28,7 @@ def rank_within(
     about ``rows_per_task`` rows, and at least one for each shuffle partition. Each range is ranked on its
     own, and shifted by the number of the group's rows in the ranges before it.
 
+    Neighbouring ranges share a task, so the result can be stored by group without another shuffle.
     ``rows`` is read several times and should come from storage.
     """
     direction = F.desc_nulls_first if descending else F.asc_nulls_last
@@ -41,8 +42,9 @@ def rank_within(
     )
     # All rows of an odd range tie, so they need not meet in one task.
     salt = F.when(F.col("_range") % 2 == 1, F.xxhash64(*rows.columns))
-    own_range = Window.partitionBy(*groups, "_range", salt).orderBy(direction(measure))
-    ranked = cut.withColumn("_rank", F.rank().over(own_range))
+    parts = [*groups, "_range", "_salt"]
+    own_range = Window.partitionBy(*parts).orderBy(direction(measure))
+    ranked = cut.withColumn("_salt", salt).repartitionByRange(*parts).withColumn("_rank", F.rank().over(own_range))
     shifted = lookup_join(ranked, offsets, [*groups, "_range"], match_nulls=True)
     return shifted.select(*rows.columns, (F.col("_offset") + F.col("_rank")).alias(into))
 

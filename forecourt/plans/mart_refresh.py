@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.frames import MissingTable
 from forecourt.models.catalog import FACT, Mart
-from forecourt.operators.joins import lookup_join, rows_with_keys
+from forecourt.operators.joins import joins_in_place, lookup_join, rows_with_keys
 from forecourt.operators.periods import growth
 from forecourt.plans.run import Run, without_stamps
 from forecourt.plans.warehouse import INPUT_VERSIONS, Warehouse
@@ -33,12 +33,14 @@ def refresh_mart(warehouse: Warehouse, mart: Mart, run: Run) -> None:
         warehouse.load(mart.name, run)
         return
     inputs = {name: warehouse[name] for name in mart.dimensions} | {FACT.name: fact.read_partitions(months)}
-    fresh = materialize(mart.build(inputs, warehouse.settings), COMPACT)
+    recomputed = mart.build(inputs, warehouse.settings)
+    fresh, gathered = materialize(recomputed, COMPACT), mart.gathered and joins_in_place(recomputed)
     if "growth" in fresh.columns:
         fresh, months = _with_growth_carried_over(fresh, months, table, mart)
     changed = changed_months(table, fresh, without_stamps(table.read_partitions(months)))
     log.info("Of %s, %d months were recomputed and %d have changed", mart.name, len(months), len(changed))
-    table.replace_partitions(changed, run.stamp(fresh.where(table.lies_in(changed))), warehouse.input_notes(mart))
+    rows = run.stamp(fresh.where(table.lies_in(changed)))
+    table.replace_partitions(changed, rows, warehouse.input_notes(mart), gathered=gathered)
 
 
 def changed_months(table: Table, fresh: DataFrame, stored: DataFrame) -> set[Partition]:

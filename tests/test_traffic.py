@@ -90,3 +90,11 @@ def test_rows_that_stay_are_rewritten_without_a_shuffle(spark, sales, tmp_path,
     note = F.when(F.col("id").isin(10, 12, 14), "new").otherwise(F.col("note"))
     assert rows_of(table.read()) == rows_of(sales.where("id >= 10").withColumn("note", note))
     assert len(table.read().inputFiles()) == 3
+
+
+@pytest.mark.parametrize("mart", ["mart_sales_by_seller", "mart_sales_by_dealership", "mart_discount_by_seller"])
+def test_a_ranked_mart_is_not_shuffled_again_with_its_names(warehouse, configure, executed_plans, mart):
+    configure({"spark.sql.shuffle.partitions": "4", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    warehouse.load(mart, Run())
+    assert "REBALANCE" not in executed_plans[-1]
+    assert len(warehouse[mart].inputFiles()) < len(warehouse.table(mart).version().folders) + 4
