@@ -1,9 +1,9 @@
 """The monthly marts that dashboards read.
 
-Each one reads the fact once and aggregates it first, so that names are looked up and windows computed over
-one row per month and id, not over the sales. Null and unknown ids form groups like any other, which is why
-all marts add up to the same revenue. A mart that reads its aggregate more than once computes it into
-scratch space as soon as its function is called. Only ``growth`` depends on other months than a row's own.
+Each one aggregates the fact first, so that names are looked up and windows computed over one row per month
+and id, not over the sales. Null and unknown ids form groups like any other, which is why all marts add up
+to the same revenue. A mart that reads its aggregate more than once computes it into scratch space as soon as
+its function is called. Only ``growth`` depends on other months than a row's own.
 """
 
 from collections.abc import Sequence
@@ -26,11 +26,12 @@ DEALERSHIP_NAMES = ("dealership", "city", "state", "state_code", "region")
 SELLER_NAMES = ("seller", "dealership")
 
 _CORE_MEASURES = ("sales_count", "revenue", "avg_ticket", "avg_discount")
+_VEHICLE, _SELLER, _DEALERSHIP = range(3)
 
 
 def sales_by_seller(fact: DataFrame, dim_seller: DataFrame, dim_dealership: DataFrame) -> DataFrame:
     """Sales, customers, rank and growth of each seller. The state is that of the seller's home dealership."""
-    monthly = fact.groupBy("month", "seller_id").agg(*sales_volume(), *_averages(), *_reach("customer"))
+    monthly = _monthly_with_reach(fact, "seller_id", ["customer"])
     monthly = materialize(monthly.withColumn("growth", growth("revenue", "month", ["seller_id"])))
     homes = materialize(seller_homes(dim_seller, dim_dealership))
     named = lookup_join(rank_within(monthly, ["month"], "revenue", "revenue_rank"), homes, "seller_id")
@@ -45,7 +46,7 @@ def seller_homes(dim_seller: DataFrame, dim_dealership: DataFrame) -> DataFrame:
 
 def sales_by_dealership(fact: DataFrame, dim_dealership: DataFrame) -> DataFrame:
     """Sales, reach, revenue share, rank and growth of each dealership."""
-    monthly = fact.groupBy("month", "dealership_id").agg(*sales_volume(), *_averages(), *_reach("customer", "seller"))
+    monthly = _monthly_with_reach(fact, "dealership_id", ["customer", "seller"])
     monthly = materialize(monthly.withColumn("growth", growth("revenue", "month", ["dealership_id"])))
     ranked = rank_within(monthly, ["month"], "revenue", "revenue_rank")
     totals = materialize(monthly.groupBy("month").agg(F.sum("revenue").alias("revenue")))
@@ -61,15 +62,8 @@ def sales_by_region(fact: DataFrame, dim_dealership: DataFrame) -> DataFrame:
 
     The region is the one that the dealership is in now, not the one that the sale was loaded with.
     """
-    subtotals = _by_staff_and_by("customer_id", with_region(fact, dim_dealership), ["month", "region"])
-    # This folds the many customer rows into one, so that only the few others meet the distinct counts.
-    by_staff = subtotals.groupBy("month", "region", "dealership_id", "seller_id", "by_staff").agg(
-        F.count("customer_id").alias("customers"), *(F.sum(name).alias(name) for name in _subtotals())
-    )
-    monthly = by_staff.groupBy("month", "region").agg(
-        *_core_measures_of_subtotals(), *_reach("dealership", "seller"), F.sum("customers").alias("customers")
-    )
-    return _compare_regions(monthly)
+    located = with_region(fact, dim_dealership)
+    return _compare_regions(_monthly_with_reach(located, "region", ["dealership", "seller", "customer"]))
 
 
 def region_revenue(sales: DataFrame, dim_dealership: DataFrame) -> DataFrame:
@@ -104,8 +98,9 @@ def discount_by_seller(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
         **class_counts,
     }
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    monthly = fact.groupBy("month", "seller_id", "segment").agg(*aggregates)
-    ranked = rank_within(materialize(monthly), ["month"], "discount_rate", "discount_rank")
+    monthly = materialize(fact.groupBy("month", "seller_id", "segment").agg(*aggregates).drop("discount_rate"))
+    rated = monthly.withColumn("discount_rate", money_ratio("discount_total", "list_total"))
+    ranked = rank_within(rated, ["month"], "discount_rate", "discount_rank")
     return lookup_join(ranked, dim_seller, "seller_id", SELLER_NAMES).select(
         "month", "seller_id", *SELLER_NAMES, "segment", *measures, "discount_rank"
     )
@@ -119,13 +114,22 @@ def product_mix(fact: DataFrame) -> DataFrame:
 
 def monthly_summary(fact: DataFrame, dim_vehicle: DataFrame, dim_seller: DataFrame) -> DataFrame:
     """The whole network's month: revenue, growth, best-selling vehicle and top seller."""
-    subtotals = materialize(_by_staff_and_by("vehicle_id", fact, ["month"]))
-    by_staff, by_vehicle = subtotals.where("by_staff"), subtotals.where("NOT by_staff")
-    monthly = by_staff.groupBy("month").agg(*_core_measures_of_subtotals(), *_reach("seller", "dealership"))
+    subtotals = materialize(_subtotals(fact))
+    entity = F.col("entity")
+    sales, paid = F.sum(F.when(entity == _DEALERSHIP, F.col("sales"))), F.when(entity == _SELLER, F.col("amount"))
+    discounted = F.sum(F.when(entity == _DEALERSHIP, F.col("amount")))
+    monthly = subtotals.groupBy("month").agg(
+        sales.alias("sales_count"),
+        money_sum(paid).alias("revenue"),
+        safe_divide(F.sum(paid), sales).alias("avg_ticket"),
+        safe_divide(discounted, F.sum("discounts")).alias("avg_discount"),
+        F.count(F.when(entity == _SELLER, F.col("id"))).alias("sellers"),
+        F.count(F.when(entity == _DEALERSHIP, F.col("id"))).alias("dealerships"),
+    )
     return (
         monthly.withColumn("growth", growth("revenue", "month"))
-        .join(_monthly_winner(by_vehicle, dim_vehicle, "vehicle", "sales"), "month", "left")
-        .join(_monthly_winner(by_staff, dim_seller, "seller", "paid"), "month", "left")
+        .join(_monthly_winner(subtotals.where(entity == _VEHICLE), dim_vehicle, "vehicle", "sales"), "month", "left")
+        .join(_monthly_winner(subtotals.where(entity == _SELLER), dim_seller, "seller", "amount"), "month", "left")
     )
 
 
@@ -143,42 +147,51 @@ def _avg_ticket() -> Column:
     return safe_divide(F.sum("amount_paid"), F.count("*")).alias("avg_ticket")
 
 
-def _averages() -> list[Column]:
-    return [_avg_ticket(), money_mean("discount_amount").alias("avg_discount")]
+def _monthly_with_reach(fact: DataFrame, group: str, entities: Sequence[str]) -> DataFrame:
+    """The core measures of each month and ``group``, with its number of distinct ids of each entity.
+
+    The ids are made distinct in a pass of their own. Counted in one aggregation with the sums, each id would
+    carry all of those through the shuffle.
+    """
+    listed = F.posexplode(F.array(*(f"{entity}_id" for entity in entities))).alias("entity", "id")
+    ids = fact.select("month", group, listed).where(F.isnotnull("id")).distinct().drop("id")
+    sales, sales_count = fact.select("month", group, "amount_paid", "discount_amount"), F.count_if(F.isnull("entity"))
+    return (
+        sales.unionByName(ids, allowMissingColumns=True)
+        .groupBy("month", group)
+        .agg(
+            sales_count.alias("sales_count"),
+            money_sum("amount_paid").alias("revenue"),
+            safe_divide(F.sum("amount_paid"), sales_count).alias("avg_ticket"),
+            money_mean("discount_amount").alias("avg_discount"),
+            *(F.count_if(F.col("entity") == index).alias(f"{entity}s") for index, entity in enumerate(entities)),
+        )
+    )
 
 
 def _reach(*entities: str) -> list[Column]:
     return [F.count_distinct(f"{entity}_id").alias(f"{entity}s") for entity in entities]
 
 
-def _subtotals() -> dict[str, Column]:
-    """The sums from which the core measures of any coarser grouping follow."""
-    return {
-        "sales": F.count("*"),
-        "paid": F.sum("amount_paid"),
-        "discounts": F.count("discount_amount"),
-        "discounted": F.sum("discount_amount"),
-    }
-
+def _subtotals(fact: DataFrame) -> DataFrame:
+    """In one pass, a narrow row for each month and vehicle, seller or dealership, with its number of ``sales``.
 
-def _by_staff_and_by(other: str, fact: DataFrame, within: Sequence[str]) -> DataFrame:
-    """In one pass, the `_subtotals` of each dealership and seller, marked ``by_staff``, and of each ``other`` id."""
-    staff = [*within, "dealership_id", "seller_id"]
-    return fact.groupingSets([staff, [*within, other]], *staff, other).agg(
-        (F.grouping(other) == 1).alias("by_staff"), *(total.alias(name) for name, total in _subtotals().items())
+    A seller's ``amount`` is what was paid. A dealership's is what was taken off, over its number of ``discounts``.
+    """
+    ids = F.array("vehicle_id", "seller_id", "dealership_id")
+    amounts = F.array(F.lit(None), "amount_paid", "discount_amount")
+    return (
+        fact.select("month", amounts.alias("amounts"), F.posexplode(ids).alias("entity", "id"))
+        .withColumn("amount", F.get("amounts", "entity"))
+        .groupBy("month", "entity", "id")
+        .agg(
+            F.count("*").alias("sales"),
+            F.sum("amount").alias("amount"),
+            F.count(F.when(F.col("entity") == _DEALERSHIP, F.col("amount"))).alias("discounts"),
+        )
     )
 
 
-def _core_measures_of_subtotals() -> list[Column]:
-    sales, paid, discounts, discounted = (F.when(F.col("by_staff"), F.col(name)) for name in _subtotals())
-    return [
-        F.sum(sales).alias("sales_count"),
-        money_sum(paid).alias("revenue"),
-        safe_divide(F.sum(paid), F.sum(sales)).alias("avg_ticket"),
-        safe_divide(F.sum(discounted), F.sum(discounts)).alias("avg_discount"),
-    ]
-
-
 def _compare_regions(monthly: DataFrame) -> DataFrame:
     # A month has one row for each region of the lookup table, so plain windows are enough.
     in_month = Window.partitionBy("month")
@@ -193,5 +206,5 @@ def _compare_regions(monthly: DataFrame) -> DataFrame:
 
 def _monthly_winner(subtotals: DataFrame, dimension: DataFrame, entity: str, score: str) -> DataFrame:
     """The winner goes by name, so namesakes pool their results, and so do all unnamed ids."""
-    named = lookup_join(subtotals, dimension, f"{entity}_id", [entity])
+    named = lookup_join(subtotals.withColumnRenamed("id", f"{entity}_id"), dimension, f"{entity}_id", [entity])
     return top_label(named, ["month"], entity, score, into=f"top_{entity}")

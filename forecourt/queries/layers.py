@@ -95,17 +95,17 @@ def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def mart_sales_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales, customers, rank and growth of each seller."""
-    return _publish(spark, "mart_sales_by_seller", derive(spark, source_dir).without_geography())
+    return _publish(spark, "mart_sales_by_seller", _with_stored_sales(spark, source_dir))
 
 
 def mart_sales_by_dealership(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales, reach, revenue share, rank and growth of each dealership."""
-    return _publish(spark, "mart_sales_by_dealership", derive(spark, source_dir).without_geography())
+    return _publish(spark, "mart_sales_by_dealership", _with_stored_sales(spark, source_dir))
 
 
 def mart_sales_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales, reach, revenue share, rank and growth of each region."""
-    return _publish(spark, "mart_sales_by_region", derive(spark, source_dir).without_geography())
+    return _publish(spark, "mart_sales_by_region", _with_stored_sales(spark, source_dir))
 
 
 def mart_discount_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,6 +129,12 @@ def composite_surrogate_key(spark: SparkSession, source_dir: str) -> DataFrame:
     return priced_sales(spark, source_dir).select(*grain).distinct().withColumn("row_key", surrogate_key(*grain))
 
 
+def _with_stored_sales(spark: SparkSession, source_dir: str) -> Tables:
+    """The inputs of a mart that reads the fact twice: once for its sums, and once for its distinct ids."""
+    columns = ("month", "seller_id", "customer_id", "dealership_id", "amount_paid", "discount_amount")
+    return derive(spark, source_dir).without_geography().sharing("fact_sales", columns=columns)
+
+
 def _publish(spark: SparkSession, name: str, inputs: Tables) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     warehouse.load(name, Run(), inputs)

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.models import marts
 from forecourt.models.catalog import FACT
 from forecourt.plans.mart_refresh import changed_months
 from forecourt.plans.publishing import publish, with_inputs
@@ -98,3 +99,15 @@ def test_a_ranked_mart_is_not_shuffled_again_with_its_names(warehouse, configure
     warehouse.load(mart, Run())
     assert "REBALANCE" not in executed_plans[-1]
     assert len(warehouse[mart].inputFiles()) < len(warehouse.table(mart).version().folders) + 4
+
+
+def test_distinct_ids_cross_the_shuffle_of_a_mart_without_its_sums(sales, frame, shuffled):
+    amount = "CAST(pmod(xxhash64(id), 99999999) / 100 AS decimal(10,2))"
+    ids = ("1L dealership_id", "id % 10 seller_id", "nullif(id, 0) customer_id")
+    fact = sales.selectExpr("month", *ids, f"{amount} amount_paid", f"-{amount} discount_amount")
+    mart = marts.sales_by_region(fact, frame("dealership_id bigint, region string", (1, "North")))
+    assert shuffled(mart.collect).bytes < 12 * ROWS
+    assert rows_of(mart, "month", "sales_count", "dealerships", "sellers", "customers") == [
+        ("2024-01", ROWS // 2, 1, 5, ROWS // 2 - 1),
+        ("2024-02", ROWS // 2, 1, 5, ROWS // 2),
+    ]
