@@ -205,8 +205,8 @@ class DerivedTables:
         self._frames[FACT.name] = fact.priced(self["silver_sales"], self["dim_vehicle"])
         return self
 
-    def sharing(self, *names: str, columns: Sequence[str] = ("*",)) -> "DerivedTables":
+    def sharing(self, *names: str, columns: Sequence[str] = ("*",), compression: str | None = None) -> "DerivedTables":
         """Compute the named tables, or some of their columns, now and once, because many others will read them."""
         for name in names:
-            self._frames[name] = materialize(self[name].select(*columns))
+            self._frames[name] = materialize(self[name].select(*columns), compression)
         return self

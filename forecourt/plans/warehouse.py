@@ -11,6 +11,7 @@ from forecourt.frames import MissingTable, Tables
 from forecourt.models.audits import control_table
 from forecourt.models.catalog import AUDITS, GOLD, MODELS, REVENUE_GAPS, SILVER, Model, names_of
 from forecourt.operators.incremental import load_limit, modified_since
+from forecourt.operators.joins import joins_in_place
 from forecourt.plans.run import Run
 from forecourt.session import run_concurrently, warn_of_hidden_hot_keys
 from forecourt.settings import DEFAULTS, Settings
@@ -18,7 +19,7 @@ from forecourt.sources.schemas import CONTROL_TABLES, LOOKUP_TABLES, SOURCE_TABL
 from forecourt.storage.folder import Folder
 from forecourt.storage.log import Log
 from forecourt.storage.scratch import scratch_folder
-from forecourt.storage.table import Table
+from forecourt.storage.table import Table, gather
 from forecourt.storage.views import APPLICATION, publish_view
 
 log = logging.getLogger(__name__)
@@ -132,8 +133,12 @@ class Warehouse:
         else:
             log.info("Building %s in full", name)
             notes = self.input_notes(model) if source is None else {}
-            rows = run.stamp(model.build(inputs, self.settings))
-            table.replace(rows, notes, gathered=model.gathered and source is None)
+            rows = model.build(inputs, self.settings)
+            if source is not None and model.key and model.gathered and joins_in_place(rows):
+                # Rows from elsewhere lie in any order, and are cheaper to gather before the lookups widen them.
+                inputs[model.inputs[0]] = gather(inputs[model.inputs[0]], model.partition_by)
+                rows = model.build(inputs, self.settings)
+            table.replace(run.stamp(rows), notes, gathered=model.gathered)
 
     def input_notes(self, model: Model) -> dict:
         """The note that ties a model's rows to the current versions of its stored inputs."""

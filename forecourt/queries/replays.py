@@ -15,7 +15,7 @@ from forecourt.analytics import ageing, drift
 from forecourt.frames import Tables, union_all
 from forecourt.functions.money import TOTAL
 from forecourt.models import silver
-from forecourt.models.catalog import MARTS, DerivedTables
+from forecourt.models.catalog import MARTS, MODELS, DerivedTables
 from forecourt.plans import loads, snapshots
 from forecourt.plans.ingest import EXTRACTED_TABLES, ingest
 from forecourt.plans.inventory import REVENUE_COLUMNS, profile
@@ -29,6 +29,7 @@ from forecourt.quality.suites import bronze_checks
 from forecourt.queries.defaults import BUSINESS_DAY, EARLIER_LOAD, RECENT_LOAD, SNAPSHOT_TIMES, derive
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.extracts import ParquetSource, SourceAsOf
+from forecourt.storage.scratch import COMPACT
 from forecourt.storage.table import SchemaChanged
 
 log = logging.getLogger(__name__)
@@ -66,7 +67,7 @@ def incremental_fact_sales(spark: SparkSession, source_dir: str, *, earlier: dat
 
 def fact_full_refresh(spark: SparkSession, source_dir: str, *, earlier: datetime = EARLIER_LOAD) -> DataFrame:
     """The sales that a full refresh adds to an incrementally loaded fact, or restates in it."""
-    tables = derive(spark, source_dir).sharing("silver_sales")
+    tables = derive(spark, source_dir).sharing("silver_sales", compression=COMPACT)
     warehouse = _load_twice(spark, tables, "fact_sales", earlier)
     before = warehouse["fact_sales"]
     warehouse.load("fact_sales", Run("run-3", full_refresh=True), tables)
@@ -200,9 +201,10 @@ def built_as_of(spark: SparkSession, source: Tables, moment: datetime, settings:
 
 
 def _load_twice(spark: SparkSession, tables: DerivedTables, name: str, earlier: datetime) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    warehouse.load(name, Run("run-1"), DerivedTables(SourceAsOf(tables, earlier)))
-    warehouse.load(name, Run("run-2"), tables)
+    # The lookups are stored first, so that Spark sees their size before it shuffles the sales to meet them.
+    warehouse, lookups = Warehouse.temporary(spark), MODELS[name].inputs[1:]
+    for run_id, extract in (("run-1", DerivedTables(SourceAsOf(tables, earlier))), ("run-2", tables)):
+        warehouse.load(name, Run(run_id), extract.sharing(*lookups, compression=COMPACT))
     return warehouse
 
 

@@ -13,6 +13,7 @@ from forecourt.plans.run import Run
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality import checks
 from forecourt.quality.evaluation import run_checks
+from forecourt.queries import replays
 from forecourt.sources.extracts import ParquetSource
 from forecourt.storage.table import Table
 from tests.comparison import rows_of
@@ -111,3 +112,9 @@ def test_distinct_ids_cross_the_shuffle_of_a_mart_without_its_sums(sales, frame,
         ("2024-01", ROWS // 2, 1, 5, ROWS // 2 - 1),
         ("2024-02", ROWS // 2, 1, 5, ROWS // 2),
     ]
+
+
+def test_sales_from_an_extract_are_gathered_before_they_are_enriched(spark, rough_dir, executed_plans):
+    replays.fact_full_refresh(spark, rough_dir)
+    *_, plan = (plan for plan in executed_plans if "REBALANCE" in plan)
+    assert plan.rindex("BroadcastHashJoin") < plan.index("REBALANCE")
