@@ -24,7 +24,7 @@ class Model:
             are transformed and upserted by this column. Otherwise every load replaces it.
         partition_by: The column that its files are arranged by.
         options: The settings that ``transform`` takes as keyword arguments.
-        gathered: Whether, given stored inputs, ``transform`` leaves the rows of each partition together.
+        gathered: Whether building it from stored inputs leaves the rows of each partition together.
     """
 
     name: str
@@ -39,8 +39,16 @@ class Model:
         """Compute the model from the tables that it reads."""
         return self._apply([tables[name] for name in self.inputs], settings)
 
-    def _apply(self, inputs: Iterable, settings: Settings):
-        return self.transform(*inputs, **{name: getattr(settings, name) for name in self.options})
+    def _apply(self, inputs: Iterable, settings: Settings, **arguments):
+        return self.transform(*inputs, **{name: getattr(settings, name) for name in self.options}, **arguments)
+
+
+class Silver(Model):
+    """The cleaned current version of each id in its first input."""
+
+    def build_unique(self, tables: Tables, settings: Settings = DEFAULTS) -> DataFrame:
+        """As `build` but without a shuffle, for a first input in which no id occurs twice."""
+        return self._apply([tables[name] for name in self.inputs], settings, unique=True)
 
 
 @dataclass(frozen=True)
@@ -89,13 +97,13 @@ def _labels(entity: str, *columns: str) -> Callable[[Tables], DataFrame]:
 _STORED_AS_SALES = {"key": "sale_id", "partition_by": "month", "options": ("extra_sales_columns",)}
 
 SILVER = (
-    Model("silver_states", silver.states, ("states", "state_regions"), key="state_id"),
-    Model("silver_cities", silver.cities, ("cities",), key="city_id"),
-    Model("silver_dealerships", silver.dealerships, ("dealerships",), key="dealership_id"),
-    Model("silver_customers", silver.customers, ("customers",), key="customer_id"),
-    Model("silver_sellers", silver.sellers, ("sellers",), key="seller_id"),
-    Model("silver_vehicles", silver.vehicles, ("vehicles",), key="vehicle_id"),
-    Model("silver_sales", silver.sales, ("vehicle_sales",), **_STORED_AS_SALES),
+    Silver("silver_states", silver.states, ("states", "state_regions"), key="state_id"),
+    Silver("silver_cities", silver.cities, ("cities",), key="city_id"),
+    Silver("silver_dealerships", silver.dealerships, ("dealerships",), key="dealership_id"),
+    Silver("silver_customers", silver.customers, ("customers",), key="customer_id"),
+    Silver("silver_sellers", silver.sellers, ("sellers",), key="seller_id"),
+    Silver("silver_vehicles", silver.vehicles, ("vehicles",), key="vehicle_id"),
+    Silver("silver_sales", silver.sales, ("vehicle_sales",), gathered=True, **_STORED_AS_SALES),
 )
 
 DIMENSIONS = (

@@ -33,6 +33,9 @@ COLUMNS = (
     *CHANGE_TIMES,
 )
 
+# All that the fact reads of the vehicle dimension.
+VEHICLE_COLUMNS = ("vehicle_id", "list_price", "standard_type", "segment", "segment_order")
+
 
 def sales(
     silver_sales: DataFrame,

@@ -6,16 +6,19 @@ to the same revenue. A mart that reads its aggregate more than once computes it
 its function is called. Only ``growth`` depends on other months than a row's own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.money import DISCOUNT_CLASSES, money_mean, money_ratio, money_sum, safe_divide
-from forecourt.operators.joins import lookup_join
+from forecourt.operators.joins import joins_in_place, lookup_join
 from forecourt.operators.periods import growth, share_of_total
 from forecourt.operators.ranking import rank_within, top_label
-from forecourt.storage.scratch import materialize
+from forecourt.storage import scratch
+
+materialize = partial(scratch.materialize, compression=scratch.COMPACT)
 
 # All that the marts read of the fact.
 FACT_COLUMNS = (
@@ -32,9 +35,9 @@ _VEHICLE, _SELLER, _DEALERSHIP = range(3)
 def sales_by_seller(fact: DataFrame, dim_seller: DataFrame, dim_dealership: DataFrame) -> DataFrame:
     """Sales, customers, rank and growth of each seller. The state is that of the seller's home dealership."""
     monthly = _monthly_with_reach(fact, "seller_id", ["customer"])
-    monthly = materialize(monthly.withColumn("growth", growth("revenue", "month", ["seller_id"])))
+    monthly = monthly.withColumn("growth", growth("revenue", "month", ["seller_id"]))
     homes = materialize(seller_homes(dim_seller, dim_dealership))
-    named = lookup_join(rank_within(monthly, ["month"], "revenue", "revenue_rank"), homes, "seller_id")
+    named = _ranked_sellers(monthly, homes, lambda rows: rank_within(rows, ["month"], "revenue", "revenue_rank"))
     return named.select("month", *homes.columns, *_CORE_MEASURES, "customers", "revenue_rank", "growth")
 
 
@@ -98,10 +101,13 @@ def discount_by_seller(fact: DataFrame, dim_seller: DataFrame) -> DataFrame:
         **class_counts,
     }
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    monthly = materialize(fact.groupBy("month", "seller_id", "segment").agg(*aggregates).drop("discount_rate"))
-    rated = monthly.withColumn("discount_rate", money_ratio("discount_total", "list_total"))
-    ranked = rank_within(rated, ["month"], "discount_rate", "discount_rank")
-    return lookup_join(ranked, dim_seller, "seller_id", SELLER_NAMES).select(
+    monthly = fact.groupBy("month", "seller_id", "segment").agg(*aggregates).drop("discount_rate")
+
+    def rank(rows: DataFrame) -> DataFrame:
+        rated = rows.withColumn("discount_rate", money_ratio("discount_total", "list_total"))
+        return rank_within(rated, ["month"], "discount_rate", "discount_rank")
+
+    return _ranked_sellers(monthly, materialize(dim_seller.select("seller_id", *SELLER_NAMES)), rank).select(
         "month", "seller_id", *SELLER_NAMES, "segment", *measures, "discount_rank"
     )
 
@@ -147,24 +153,42 @@ def _avg_ticket() -> Column:
     return safe_divide(F.sum("amount_paid"), F.count("*")).alias("avg_ticket")
 
 
+def _ranked_sellers(monthly: DataFrame, names: DataFrame, rank: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store and ``rank`` the sellers' monthly rows, and add their stored ``names``.
+
+    Ranking gathers each month, so it is the last shuffle: names that cannot be broadcast are joined before it.
+    A seller has only a few rows a month, which leaves that join no hot key to split.
+    """
+    if joins_in_place(lookup_join(names.select("seller_id"), names, "seller_id")):
+        return lookup_join(rank(materialize(monthly)), names, "seller_id")
+    return rank(materialize(monthly.join(names, "seller_id", "left")))
+
+
 def _monthly_with_reach(fact: DataFrame, group: str, entities: Sequence[str]) -> DataFrame:
     """The core measures of each month and ``group``, with its number of distinct ids of each entity.
 
-    The ids are made distinct in a pass of their own. Counted in one aggregation with the sums, each id would
-    carry all of those through the shuffle.
+    That is the number of sales with an id, less the repeats, which a pass of its own finds. Counted in one
+    aggregation with the sums, each id would carry all of those through the shuffle.
     """
-    listed = F.posexplode(F.array(*(f"{entity}_id" for entity in entities))).alias("entity", "id")
-    ids = fact.select("month", group, listed).where(F.isnotnull("id")).distinct().drop("id")
-    sales, sales_count = fact.select("month", group, "amount_paid", "discount_amount"), F.count_if(F.isnull("entity"))
+    columns = [f"{entity}_id" for entity in entities]
+    ids = fact.select("month", group, F.posexplode(F.array(*columns)).alias("entity", "id")).where(F.isnotnull("id"))
+    repeated = ids.groupBy(*ids.columns).agg((F.count("*") - 1).alias("repeats")).where("repeats > 0").drop("id")
+    sales = fact.select("month", group, *columns, "amount_paid", "discount_amount")
+    sales_count = F.count_if(F.isnull("entity"))
+
+    def distinct(index: int) -> Column:
+        has_id = F.isnotnull(columns[index]).cast("int")
+        return F.zeroifnull(F.sum(F.when(F.col("entity") == index, -F.col("repeats")).otherwise(has_id)))
+
     return (
-        sales.unionByName(ids, allowMissingColumns=True)
+        sales.unionByName(repeated, allowMissingColumns=True)
         .groupBy("month", group)
         .agg(
             sales_count.alias("sales_count"),
             money_sum("amount_paid").alias("revenue"),
             safe_divide(F.sum("amount_paid"), sales_count).alias("avg_ticket"),
             money_mean("discount_amount").alias("avg_discount"),
-            *(F.count_if(F.col("entity") == index).alias(f"{entity}s") for index, entity in enumerate(entities)),
+            *(distinct(index).alias(f"{entity}s") for index, entity in enumerate(entities)),
         )
     )
 

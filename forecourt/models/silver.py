@@ -1,6 +1,7 @@
 """The silver layer: one clean, current row for each entity, with no business rules yet.
 
-The current version is chosen on the raw values, and only that version is cleaned.
+The current version is chosen on the raw values, and only that version is cleaned. Raw rows that are known to be
+``unique``, with no id twice, leave nothing to choose and are not shuffled.
 """
 
 from collections.abc import Sequence
@@ -11,52 +12,53 @@ from forecourt.functions.money import to_money
 from forecourt.functions.text import normalize_text, normalize_upper, safe_trim
 from forecourt.functions.times import modified_at, month_key
 from forecourt.operators.joins import lookup_join
-from forecourt.operators.versions import dedup_latest
+from forecourt.operators.versions import dedup_latest, drop_null_keys
 from forecourt.sources.schemas import CITIES, CUSTOMERS, DEALERSHIPS, SALES, SELLERS, STATES, VEHICLES, Entity
 
 CHANGE_TIMES = ("created_at", "updated_at", "modified_at")
 SALES_COLUMNS = (*SALES.fields, "month", *CHANGE_TIMES)
 
 
-def current_versions(raw: DataFrame, entity: Entity, extra: Sequence[str] = ()) -> DataFrame:
+def current_versions(raw: DataFrame, entity: Entity, extra: Sequence[str] = (), *, unique: bool = False) -> DataFrame:
     """The newest version of each entity with its ``modified_at``, uncleaned. ``extra`` columns break ties last."""
-    return dedup_latest(raw.select(*entity.columns, modified_at().alias("modified_at"), *extra), [entity.key])
+    versions = raw.select(*entity.columns, modified_at().alias("modified_at"), *extra)
+    return drop_null_keys(versions, [entity.key]) if unique else dedup_latest(versions, [entity.key])
 
 
-def states(raw: DataFrame, state_regions: DataFrame) -> DataFrame:
+def states(raw: DataFrame, state_regions: DataFrame, *, unique: bool = False) -> DataFrame:
     """States with a tidy name, an upper-case code and the region that the lookup gives that code."""
-    cleaned = current_versions(raw, STATES).withColumns(
+    cleaned = current_versions(raw, STATES, unique=unique).withColumns(
         {"state": normalize_text("state"), "state_code": normalize_upper("state_code")}
     )
     region = ("region", "region_order")
     return lookup_join(cleaned, state_regions, "state_code", region).select(*STATES.fields, *region, *CHANGE_TIMES)
 
 
-def cities(raw: DataFrame) -> DataFrame:
+def cities(raw: DataFrame, *, unique: bool = False) -> DataFrame:
     """Cities with a tidy name."""
-    return current_versions(raw, CITIES).withColumn("city", normalize_text("city"))
+    return current_versions(raw, CITIES, unique=unique).withColumn("city", normalize_text("city"))
 
 
-def dealerships(raw: DataFrame) -> DataFrame:
+def dealerships(raw: DataFrame, *, unique: bool = False) -> DataFrame:
     """Dealerships with a tidy name."""
-    return current_versions(raw, DEALERSHIPS).withColumn("dealership", normalize_text("dealership"))
+    return current_versions(raw, DEALERSHIPS, unique=unique).withColumn("dealership", normalize_text("dealership"))
 
 
-def sellers(raw: DataFrame) -> DataFrame:
+def sellers(raw: DataFrame, *, unique: bool = False) -> DataFrame:
     """Sellers with a tidy name."""
-    return current_versions(raw, SELLERS).withColumn("seller", normalize_text("seller"))
+    return current_versions(raw, SELLERS, unique=unique).withColumn("seller", normalize_text("seller"))
 
 
-def customers(raw: DataFrame) -> DataFrame:
+def customers(raw: DataFrame, *, unique: bool = False) -> DataFrame:
     """Customers with a tidy name. The address is only trimmed, since its line breaks carry meaning."""
-    return current_versions(raw, CUSTOMERS).withColumns(
+    return current_versions(raw, CUSTOMERS, unique=unique).withColumns(
         {"customer": normalize_text("customer"), "address": safe_trim("address")}
     )
 
 
-def vehicles(raw: DataFrame) -> DataFrame:
+def vehicles(raw: DataFrame, *, unique: bool = False) -> DataFrame:
     """The catalogue with tidy names, upper-case body types and prices in whole cents."""
-    return current_versions(raw, VEHICLES).withColumns(
+    return current_versions(raw, VEHICLES, unique=unique).withColumns(
         {
             "vehicle": normalize_text("vehicle"),
             "vehicle_type": normalize_upper("vehicle_type"),
@@ -65,9 +67,10 @@ def vehicles(raw: DataFrame) -> DataFrame:
     )
 
 
-def sales(raw: DataFrame, extra_sales_columns: Sequence[str] = ()) -> DataFrame:
+def sales(raw: DataFrame, extra_sales_columns: Sequence[str] = (), *, unique: bool = False) -> DataFrame:
     """Sales with the amount in whole cents and the month in which they were made."""
-    return clean_sales(current_versions(raw, SALES, extra_sales_columns)).select(*SALES_COLUMNS, *extra_sales_columns)
+    versions = current_versions(raw, SALES, extra_sales_columns, unique=unique)
+    return clean_sales(versions).select(*SALES_COLUMNS, *extra_sales_columns)
 
 
 def clean_sales(versions: DataFrame) -> DataFrame:

@@ -4,10 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from forecourt.functions.times import BEGINNING, local_time
 from forecourt.operators.joins import within_key_range
 
+# This many consecutive ids are counted side by side, and cross the shuffle as one row.
+_NEIGHBOURS = 16
+
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows that lack any part of the key. Unlike ``dropna``, the filter reaches the scan."""
@@ -33,6 +37,21 @@ def dedup_latest(rows: DataFrame, keys: Sequence[str], modified: str = "modified
     )
 
 
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The non-null keys that have several versions. Only the key is read and shuffled to find them."""
+    keyed, kind = drop_null_keys(rows, [key]), rows.select(key).schema[0].dataType
+    if not isinstance(kind, IntegralType):
+        return keyed.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key)
+    place = F.pmod(key, _NEIGHBOURS)
+    return (
+        keyed.groupBy((F.col(key) - place).alias("first"))
+        .agg(F.array(*(F.count_if(place == each) for each in range(_NEIGHBOURS))).alias("counts"))
+        .select("first", F.posexplode("counts").alias("place", "rows"))
+        .where("rows > 1")
+        .select((F.col("first") + F.col("place")).cast(kind).alias(key))
+    )
+
+
 def superseding(
     incoming: DataFrame, stored: DataFrame, keys: Sequence[str], modified: str = "modified_at"
 ) -> DataFrame:

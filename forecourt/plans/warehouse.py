@@ -9,17 +9,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.frames import MissingTable, Tables
 from forecourt.models.audits import control_table
-from forecourt.models.catalog import AUDITS, GOLD, MODELS, REVENUE_GAPS, SILVER, Model, names_of
+from forecourt.models.catalog import AUDITS, FACT, GOLD, MODELS, REVENUE_GAPS, SILVER, Model, Silver, names_of
+from forecourt.models.fact import VEHICLE_COLUMNS
 from forecourt.operators.incremental import load_limit, modified_since
 from forecourt.operators.joins import joins_in_place
+from forecourt.operators.membership import possibly_among
+from forecourt.operators.versions import repeated_keys
 from forecourt.plans.run import Run
 from forecourt.session import run_concurrently, warn_of_hidden_hot_keys
 from forecourt.settings import DEFAULTS, Settings
 from forecourt.sources.schemas import CONTROL_TABLES, LOOKUP_TABLES, SOURCE_TABLES
 from forecourt.storage.folder import Folder
 from forecourt.storage.log import Log
-from forecourt.storage.scratch import scratch_folder
-from forecourt.storage.table import Table, gather
+from forecourt.storage.scratch import COMPACT, materialize, scratch_folder
+from forecourt.storage.table import Table, gather, lies_together
 from forecourt.storage.views import APPLICATION, publish_view
 
 log = logging.getLogger(__name__)
@@ -133,8 +136,8 @@ class Warehouse:
         else:
             log.info("Building %s in full", name)
             notes = self.input_notes(model) if source is None else {}
-            rows = model.build(inputs, self.settings)
-            if source is not None and model.key and model.gathered and joins_in_place(rows):
+            rows = self._from_storage(model, inputs) if source is None else model.build(inputs, self.settings)
+            if source is not None and model is FACT and joins_in_place(rows):
                 # Rows from elsewhere lie in any order, and are cheaper to gather before the lookups widen them.
                 inputs[model.inputs[0]] = gather(inputs[model.inputs[0]], model.partition_by)
                 rows = model.build(inputs, self.settings)
@@ -164,6 +167,32 @@ class Warehouse:
         if not self.spark.catalog.tableExists(self.view_name(name)):
             self.table(name).register()
 
+    def _from_storage(self, model: Model, inputs: dict[str, DataFrame]) -> DataFrame:
+        """All rows of a model, from stored inputs, which are cheap to read more than once."""
+        if isinstance(model, Silver):
+            return self._cleaned(model, inputs)
+        rows = model.build(inputs, self.settings)
+        if model is FACT and not joins_in_place(rows):
+            # Spark overrates the size of a few columns of a wide table. Stored alone, they may fit a broadcast.
+            prices = materialize(inputs["dim_vehicle"].select(*VEHICLE_COLUMNS), COMPACT)
+            return model.build(inputs | {"dim_vehicle": prices}, self.settings)
+        return rows
+
+    def _cleaned(self, model: Silver, inputs: dict[str, DataFrame]) -> DataFrame:
+        """A whole silver table from its stored inputs, with the rows of each partition gathered.
+
+        A row is shuffled only if its id may have another version, or if its task has few rows of its partition.
+        """
+        name = model.inputs[0]
+        raw = inputs[name]
+        contested = possibly_among(repeated_keys(raw, model.key), raw.count())
+        single = model.build_unique(inputs | {name: raw.where(~contested)}, self.settings)
+        chosen = model.build(inputs | {name: raw.where(contested)}, self.settings)
+        if not model.partition_by:
+            return chosen.unionByName(single)
+        staying = lies_together(single, model.partition_by)
+        return gather(chosen.unionByName(single.where(~staying)), model.partition_by).unionByName(single.where(staying))
+
     def _storage(self, name: str) -> Table | Log:
         return self.log(name) if name in LAYERS["records"] else self.table(name)
 

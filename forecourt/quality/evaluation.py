@@ -34,6 +34,8 @@ _MISFITS = ("UNRESOLVED_COLUMN", "DATATYPE_MISMATCH")
 # Numbers that differ only in this many low bits are tallied side by side, and cross the shuffle as one row.
 _BLOCK_BITS = 4
 
+_HASHED_KEY = r"\A[0-9a-f]{32}\z"
+
 
 class Status(StrEnum):
     """The outcome of a check. ``ERROR`` means that it could not be evaluated."""
@@ -204,7 +206,11 @@ def _as_value(columns: Sequence[str], id_at: int | None) -> tuple[Column, Column
     """Any columns as ``(number, text)``, a pair that is equal exactly if all the columns are.
 
     The column at ``id_at`` is the number. Ids are most of the evidence, and numbers are far cheaper to tally.
+    Without one, the number tells whether the text is a hashed key, whose digits are then packed two to a byte.
     """
-    number = F.lit(0) if id_at is None else F.col(columns[id_at])
     texts = [F.col(name).cast("string") for index, name in enumerate(columns) if index != id_at] or [F.lit("")]
-    return number.cast("bigint"), texts[0] if len(texts) == 1 else F.to_json(F.array(*texts))
+    text = texts[0] if len(texts) == 1 else F.to_json(F.array(*texts))
+    if id_at is not None:
+        return F.col(columns[id_at]).cast("bigint"), text.cast("binary")
+    hashed = text.rlike(_HASHED_KEY)
+    return F.when(hashed, 1).otherwise(0).cast("bigint"), F.when(hashed, F.unhex(text)).otherwise(text.cast("binary"))

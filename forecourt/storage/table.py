@@ -36,6 +36,9 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # A merge combines files below this size with the new rows of their partition, so that they do not pile up.
 _SMALL_FILE_BYTES = 256 * 1024
 
+# A task with fewer rows of a partition than this does not write a file of its own for them.
+_SMALL_FILE_ROWS = 2_000
+
 
 class SchemaChanged(ValueError):
     """Rows cannot be added to a table whose columns differ from theirs."""
@@ -138,9 +141,7 @@ class Table:
 
     def lies_in(self, partitions: Collection[Partition]) -> Column:
         """Whether a row belongs in one of the partitions."""
-        named = [value for value in partitions if value is not None]
-        own = _as_partition(self.version().partition_by)
-        return F.when(own.isNull(), None in partitions).otherwise(own.isin(named))
+        return _lies_in(self.version().partition_by, partitions)
 
     def rewritten_since(self, number: int) -> set[Partition]:
         """The partitions that have been written or emptied after the version with that number."""
@@ -303,6 +304,21 @@ def gather(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
+def lies_together(rows: DataFrame, column: str) -> Column:
+    """Whether a row need not be gathered, because the average task that has its value has enough rows for a file.
+
+    The column is read once to find out, so ``rows`` should come from storage.
+    """
+    by_task = rows.groupBy(_as_partition(column).alias("value"), F.spark_partition_id()).count()
+    dense = by_task.groupBy("value").agg(F.avg("count").alias("rows")).where(F.col("rows") >= _SMALL_FILE_ROWS)
+    return _lies_in(column, [row.value for row in dense.collect()])
+
+
+def _lies_in(column: str | None, partitions: Collection[Partition]) -> Column:
+    own, named = _as_partition(column), [value for value in partitions if value is not None]
+    return F.when(own.isNull(), None in partitions).otherwise(own.isin(named))
+
+
 def _as_partition(column: str | None) -> Column:
     value = F.col(column) if column else F.lit(None)
     return F.nullif(value.cast("string"), F.lit(""))

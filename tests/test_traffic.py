@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.models import marts
-from forecourt.models.catalog import FACT
+from forecourt.models.catalog import FACT, MODELS
 from forecourt.plans.mart_refresh import changed_months
 from forecourt.plans.publishing import publish, with_inputs
-from forecourt.plans.run import Run
+from forecourt.plans.run import Run, without_stamps
 from forecourt.plans.warehouse import Warehouse
 from forecourt.quality import checks
 from forecourt.quality.evaluation import run_checks
@@ -118,3 +118,62 @@ def test_sales_from_an_extract_are_gathered_before_they_are_enriched(spark, roug
     replays.fact_full_refresh(spark, rough_dir)
     *_, plan = (plan for plan in executed_plans if "REBALANCE" in plan)
     assert plan.rindex("BroadcastHashJoin") < plan.index("REBALANCE")
+
+
+def test_a_full_silver_load_shuffles_only_rival_versions_and_rare_months(spark, shuffled):
+    start = "TIMESTAMP_NTZ '2024-01-01 00:00:00'"
+    raw = spark.range(ROWS, numPartitions=2).selectExpr(
+        f"nullif(id % {ROWS - 101}, 7) sale_id",
+        *(f"id {name}_id" for name in ("vehicle", "dealership", "seller", "customer")),
+        "CAST(id / 8 AS decimal(10,3)) amount_paid",
+        f"CASE WHEN id % 1000 = 0 THEN {start} + INTERVAL 1 MONTH WHEN id % 2 = 0 THEN {start} END sold_at",
+        f"{start} created_at",
+        f"timestampadd(HOUR, nullif(id % 3, 0), {start}) updated_at",
+    )
+    warehouse = Warehouse.temporary(spark)
+    warehouse.table("vehicle_sales").replace(raw)
+    assert shuffled(lambda: warehouse.load("silver_sales", Run())).rows < ROWS / 5
+    stored = warehouse["silver_sales"]
+    assert rows_of(without_stamps(stored)) == rows_of(MODELS["silver_sales"].build({"vehicle_sales": raw}))
+    assert sum("month=2024-02" in file for file in stored.inputFiles()) == 1
+
+
+@pytest.mark.parametrize("mart", ["mart_sales_by_seller", "mart_discount_by_seller"])
+def test_names_too_large_to_broadcast_are_joined_before_the_ranking(warehouse, configure, executed_plans, mart):
+    expected = rows_of(MODELS[mart].build(warehouse))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert rows_of(MODELS[mart].build(warehouse)) == expected
+    assert not any("Join" in line and "seller_id" in line for line in executed_plans[-1].splitlines())
+
+
+def test_long_vehicle_names_do_not_make_the_fact_shuffle_its_sales(spark, warehouse, configure, shuffled):
+    wide = Warehouse.temporary(spark)
+    name = F.expr("concat_ws('', transform(sequence(1, 500), part -> sha1(vehicle_id || '-' || part)))")
+    for table in FACT.inputs:
+        rows = warehouse[table]
+        wide.table(table).replace(rows.withColumn("vehicle", name) if table == "dim_vehicle" else rows)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    assert shuffled(lambda: wide.load(FACT.name, Run())).rows < warehouse[FACT.name].count() / 4
+    assert rows_of(without_stamps(wide[FACT.name])) == rows_of(without_stamps(warehouse[FACT.name]))
+
+
+def test_hashed_keys_cross_the_shuffle_of_a_check_packed(sales, shuffled):
+    tables = {"t": sales.select(F.md5("note").alias("key"), F.upper(F.md5("note")).alias("text"))}
+    key, text = (shuffled(partial(run_checks, [checks.unique("t", name)], tables)).bytes for name in ("key", "text"))
+    assert key < 0.8 * text
+
+
+def test_packed_keys_are_still_told_apart_from_other_texts(frame):
+    key = "6a" * 16
+    values = [key, key, "j" * 16, key.upper(), f"{key}\n", f"0{key}", "", None]
+    tables = {"t": frame("key string", *((each,) for each in values)), "parent": frame("key string", (key,))}
+    rules = [checks.unique("t", "key"), checks.relationships("t", "key", "parent")]
+    assert [result.failures for result in run_checks(rules, tables)] == [1, 5]
+
+
+def test_ids_that_occur_once_cross_only_one_shuffle_of_a_mart(sales, frame, configure, shuffled):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ids = ("1L dealership_id", "1L seller_id", "id customer_id")
+    fact = sales.selectExpr("string(id DIV 20) month", *ids, "1.0BD amount_paid", "0.0BD discount_amount")
+    mart = marts.sales_by_region(fact, frame("dealership_id bigint, region string", (1, "North")))
+    assert shuffled(mart.collect).rows < 1.5 * ROWS
